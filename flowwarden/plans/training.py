@@ -140,6 +140,12 @@ def knn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@empty_without_clean_flows(DAILY_REPORT)
+def drift_triggered_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk through the days, retraining and registering the forest after significant drift."""
+    return retrain_on_drift(read_flows(spark, data_dir), scratch_folder(spark, "retraining"))
+
+
 def raw_files_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the capture files, train, tune and register, then raise explained alerts on the flows."""
     _, headers = load_catalog(spark, data_dir)
