@@ -10,9 +10,20 @@ from pyspark.sql import functions as F
 from flowwarden.schema import FEATURES
 
 
-def feature_vector(names: Sequence[str] = FEATURES) -> Column:
-    """The named columns packed into one array."""
-    return F.expr("array(" + ", ".join(f"`{name}`" for name in names) + ")").cast("array<double>")
+def feature_vector() -> Column:
+    """The feature columns packed into one array."""
+    return F.expr(f"CAST(array({', '.join(FEATURES)}) AS array<double>)")
+
+
+def feature_of(name: str) -> Column:
+    """One feature, read from the ``features`` column."""
+    return F.expr(f"features[{FEATURES.index(name)}]")
+
+
+def subvector(names: Sequence[str]) -> Column:
+    """The named features of the ``features`` column as a shorter vector."""
+    positions = ", ".join(str(FEATURES.index(name)) for name in names)
+    return F.expr(f"transform(CAST(array({positions}) AS array<int>), at -> features[at])")
 
 
 def name_array(names: Sequence[str]) -> Column:

@@ -9,7 +9,7 @@ from flowwarden.runtime import concurrently
 from flowwarden.schema import ATTACK
 from flowwarden.sources.requests import batch_flows
 from flowwarden.sources.storage import Snapshots
-from flowwarden.sources.uploads import original_columns, upload_lines
+from flowwarden.sources.uploads import upload_lines, with_original_columns
 
 UNREADABLE = "ERR"
 
@@ -40,8 +40,7 @@ def score_uploads(uploads: DataFrame, detectors: Detectors, output_dir: str) ->
     spark = uploads.sparkSession
     stored = Snapshots(spark, f"{output_dir}/results").publish(upload_results(uploads, detectors))
     results = stored.drop("names", "fields")
-    line, outcome = results.columns[:2], results.columns[2:]
-    export = stored.select(*line, *original_columns(detectors.header_names), *outcome)
+    export = with_original_columns(stored, detectors.header_names)
     concurrently(
         spark,
         lambda: Snapshots(spark, f"{output_dir}/export", file_format="csv").publish(export),

@@ -26,7 +26,7 @@ from flowwarden.errors import EmptyInputError
 from flowwarden.functions.vectors import to_matrix
 from flowwarden.models.growth import Grower, quantile_bins
 from flowwarden.models.trees import Forest, Trees, pack_nodes, with_leaf_means, with_tree_means
-from flowwarden.runtime import materialize
+from flowwarden.runtime import materialize, n_cores
 from flowwarden.schema import NODES_TYPE
 
 DEEPEST = 60
@@ -34,7 +34,7 @@ MAX_LABELS = 256
 _MAX_CELLS = 1 << 16
 _CROWN_SAMPLE_ROWS = 4_096
 _CROWN_NODE_ROWS = 64
-_VALUES_PER_STEP = 1 << 18
+_ROWS_PER_STEP = 1 << 16
 _PART = "tree bigint, node bigint, feature_pos bigint, cut double, cover double, node_value double"
 
 
@@ -93,7 +93,7 @@ def _per_cell(rows: DataFrame, n_cells: int, grow) -> DataFrame:
         nodes = grow(key[0].as_py(), cell.sort_by("ticket"))
         return pa.Table.from_pandas(nodes, preserve_index=False)
 
-    n_tasks = min(n_cells, 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = min(n_cells, 4 * n_cores(rows.sparkSession))
     return rows.repartitionById(n_tasks, "cell").groupBy("cell").applyInArrow(grow_cell, _PART)
 
 
@@ -154,7 +154,7 @@ class _Training:
             grove, root = cells[cell_no]
             grower, copies = self.grower(cell, (1, grove, root), **limits), cell["copies"].to_numpy()
             tree_ids = np.arange(grove, spec.n_trees, spec.groves)
-            step = max(_VALUES_PER_STEP // (len(cell) * self.n_tried), 1)
+            step = max(_ROWS_PER_STEP // len(cell), 1)
             parts = []
             for batch in np.split(tree_ids, range(step, len(tree_ids), step)):
                 bags = grower.rng.multinomial(copies.sum(), copies / copies.sum(), len(batch))
@@ -194,7 +194,7 @@ class _Training:
                 value[parent] = cover[left : left + 2] @ value[left : left + 2] / cover[parent]
             return pa.table({"tree_id": key, "nodes": _pack(nodes.assign(cover=cover, node_value=value))})
 
-        n_tasks = min(self.spec.n_trees, parts.sparkSession.sparkContext.defaultParallelism)
+        n_tasks = min(self.spec.n_trees, n_cores(parts.sparkSession))
         by_tree = parts.repartition(n_tasks, "tree").groupBy("tree")
         return by_tree.applyInArrow(join_parts, f"tree_id bigint, nodes {NODES_TYPE}")
 

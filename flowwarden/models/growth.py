@@ -13,15 +13,15 @@ N_BINS = 64
 
 
 def quantile_bins(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each value's bin, and per feature the cut that closes each bin."""
-    bins = np.empty(features.shape, dtype=np.uint8)
+    """With one row per feature: each value's bin, and the cut that closes each bin."""
+    bins = np.empty(features.T.shape, dtype=np.uint8)
     cuts = np.zeros((features.shape[1], N_BINS))
     for position, column in enumerate(features.T.copy()):
         values, counts = np.unique(column, return_counts=True)
         between = values[:-1] / 2 + values[1:] / 2
         if len(values) > N_BINS:
             between = between[np.diff(counts.cumsum()[:-1] * N_BINS // len(column), prepend=0) > 0]
-        bins[:, position] = np.searchsorted(between, column)
+        bins[position] = np.searchsorted(between, column)
         cuts[position, : len(between)] = between
     return bins, cuts
 
@@ -49,7 +49,7 @@ class Grower:
         owner, row = np.nonzero(bags)
         draws, n_classes = bags[owner, row].astype(float), len(self.class_weights)
         tree, node = np.arange(len(bags)), np.full(len(bags), root)
-        varying = np.flatnonzero(self.bins.any(axis=0))
+        varying = np.flatnonzero(self.bins.any(axis=1))
         levels = []
         while len(node):
             counts = np.bincount(owner * n_classes + self.classes[row], draws, len(node) * n_classes)
@@ -64,20 +64,23 @@ class Grower:
 
             is_split = feature >= 0
             owner, row, draws = _of_nodes(is_split, owner, row, draws)
-            owner = 2 * owner + (self.bins[row, feature[is_split][owner]] > last_bin[is_split][owner])
+            bins = self.bins.take((feature[is_split] * len(self.classes))[owner] + row)
+            owner = 2 * owner + (bins > last_bin[is_split][owner])
             tree, node = tree[is_split].repeat(2), (2 * node[is_split, None] + [0, 1]).ravel()
         *columns, counts = map(np.concatenate, zip(*levels))
         return pd.DataFrame(dict(zip(("tree", "node", "feature_pos", "cut"), columns))), counts
 
     def _split(self, owner, row, draws, counts, varying) -> tuple[np.ndarray, np.ndarray]:
         """Each node's best feature among a random few, or -1, and the last bin that goes left."""
-        tried = self.rng.permuted(np.tile(varying, (len(counts), 1)), axis=1)[:, : self.n_tried]
-        n_tried, size = tried.shape[1], tried.size * N_BINS
-        slots = (self.classes[row] * size + owner * (n_tried * N_BINS))[:, None]
-        slots = slots + np.arange(n_tried) * N_BINS
-        slots += self.bins.take(tried[owner] + (row * self.bins.shape[1])[:, None])
-        histogram = np.bincount(slots.ravel(), draws.repeat(n_tried), size * counts.shape[1])
-        histogram = histogram.reshape(-1, size)
+        if self.n_tried >= len(varying):
+            tried, bins = np.tile(varying, (len(counts), 1)), self.bins[varying].take(row, axis=1)
+        else:
+            tried = varying[self.rng.random((len(counts), len(varying))).argsort()[:, : self.n_tried]]
+            bins = self.bins.take((tried.T * len(self.classes)).take(owner, axis=1) + row)
+        (n_nodes, n_tried), n_classes = tried.shape, counts.shape[1]
+        slots = (self.classes[row] * n_nodes + owner) * N_BINS
+        tallies = [np.bincount(slots + column, draws, counts.size * N_BINS) for column in bins]
+        histogram = np.hstack([tally.reshape(-1, N_BINS) for tally in tallies]).reshape(n_classes, -1)
 
         occupied = np.flatnonzero(histogram.any(axis=0))
         trial = occupied // N_BINS

@@ -14,7 +14,7 @@ from flowwarden.operators.joins import lookup_join
 from flowwarden.operators.neighbours import farthest, nearest, nearest_others
 from flowwarden.operators.ordered import running
 from flowwarden.operators.sampling import class_counts
-from flowwarden.runtime import broadcast_if_small, materialize
+from flowwarden.runtime import broadcast_if_small, materialize, n_cores
 
 _COPIES_PER_ROW = 10_000
 
@@ -56,7 +56,7 @@ def random_oversample(clean: DataFrame, seed: int = SEED) -> DataFrame:
     firsts = F.sequence(F.lit(1), F.col("count"), F.lit(_COPIES_PER_ROW))
     repeated = repeated.withColumn("first", F.explode(firsts))
     if classes.shortfall > classes.n_minority * _COPIES_PER_ROW:
-        repeated = repeated.repartition(clean.sparkSession.sparkContext.defaultParallelism)
+        repeated = repeated.repartition(n_cores(clean.sparkSession))
     last = F.least(F.col("first") + _COPIES_PER_ROW - 1, F.col("count"))
     copy_no = F.explode(F.sequence("first", last).cast("array<int>"))
     copies = repeated.select(*clean.columns, copy_no.alias("copy_no"))

@@ -21,7 +21,7 @@ from flowwarden.functions.decisions import DEFAULT_THRESHOLD
 from flowwarden.functions.measures import CELLS, measure
 from flowwarden.operators.curves import score_curve
 from flowwarden.operators.thresholds import grid_points
-from flowwarden.runtime import materialize, small_table
+from flowwarden.runtime import materialize, n_cores, small_table
 
 MAX_BLOCKS = 1 << 17
 CELLS_PER_TASK = 1 << 21
@@ -106,7 +106,7 @@ def _resample(
     visits = replicates.mapInPandas(draw_blocks, ", ".join(f"{name} bigint" for name in columns))
     visits = materialize(visits)
     visited = points.join(visits.select("block", "chunk").distinct(), "block")
-    cores = points.sparkSession.sparkContext.defaultParallelism
+    cores = n_cores(points.sparkSession)
     left, right = (
         side.toDF(*side.columns).repartition(cores, "block", "chunk").groupBy("block", "chunk")
         for side in (visits, visited)

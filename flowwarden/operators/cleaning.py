@@ -4,6 +4,7 @@ Most operators take *clean flows*: the input columns plus ``features`` (all feat
 array), ``is_attack`` and ``binary_label``. Columns that a query does not use are pruned.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from flowwarden.config import DEFAULTS, Settings
 from flowwarden.functions.labels import class_name, is_attack
 from flowwarden.functions.numbers import is_finite
 from flowwarden.functions.vectors import feature_vector
+from flowwarden.runtime import materialize, n_cores, splits_per_core
+from flowwarden.schema import FEATURES
 
 
 def has_finite_features() -> Column:
@@ -36,7 +39,11 @@ def on_days(days: Sequence[str]) -> Column:
 
 def finite_flows(flows: DataFrame) -> DataFrame:
     """The flows that a model can score, labelled or not, with their ``features``."""
-    return flows.where(has_finite_features()).withColumn("features", feature_vector())
+    # A filter cannot sink below a generator, so the vector is built once for test and result.
+    packed = flows.withColumn("vector", feature_vector()).selectExpr("*", "stack(1, vector) AS features")
+    # NaN counts as the largest value, and a null element makes array_contains null.
+    finite = (F.array_max("features") < math.inf) & ~F.array_contains("features", -math.inf)
+    return packed.where(finite).drop("vector")
 
 
 def with_classes(labelled: DataFrame) -> DataFrame:
@@ -51,6 +58,21 @@ def clean_flows(flows: DataFrame, days: Sequence[str] | None = None) -> DataFram
     return finite_flows(with_classes(flows if days is None else flows.where(on_days(days))))
 
 
+def working_set(
+    flows: DataFrame, days: Sequence[str] | None = None, labelled: bool = True
+) -> DataFrame:
+    """Clean, or just finite, flows for a job that passes over their ``features`` repeatedly.
+
+    A small input is cleaned once into a checkpoint that all cores share. A large one is scanned
+    anew in each pass, which costs less than writing a copy of it.
+    """
+    chosen = flows if days is None else flows.where(on_days(days))
+    usable = finite_flows(with_classes(chosen) if labelled else chosen).drop(*FEATURES)
+    if splits_per_core(flows) > 1:
+        return usable
+    return materialize(usable.repartition(n_cores(flows.sparkSession), "flow_id"))
+
+
 def split_by_day(flows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The flows of the training and test days, with ``split_name``.
 

@@ -21,6 +21,7 @@ from flowwarden.functions.decisions import (
 from flowwarden.functions.labels import class_name
 from flowwarden.functions.numbers import is_finite
 from flowwarden.functions.signatures import BUILT_IN, FeatureReader, SignatureSet, snapshot_feature
+from flowwarden.functions.vectors import feature_of
 from flowwarden.operators.ordered import newest, running
 from flowwarden.operators.quantiles import values_at_ranks
 from flowwarden.runtime import materialize
@@ -81,12 +82,12 @@ def flow_alerts(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """An ``ALERT_RECORD`` for every scored flow that a model or a signature flags."""
-    decided = with_signatures(scored, signatures, F.col, ensemble_flag("or", threshold))
+    decided = with_signatures(scored, signatures, feature_of, ensemble_flag("or", threshold))
     context = {
         "rf_prediction": class_name(forest_flag(threshold)),
         "rf_confidence": confidence(),
         "if_prediction": class_name(isolation_flag()),
-        "feature_snapshot": F.struct(*SNAPSHOT_FEATURES),
+        "feature_snapshot": F.struct(*(feature_of(name).alias(name) for name in SNAPSHOT_FEATURES)),
     }
     alerts = to_alerts(decided, "flow_id", "captured_at").withColumns(context)
     return alerts.select(*StructType.fromDDL(ALERT_RECORD).names, *keep)
@@ -217,7 +218,7 @@ def coverage(scored: DataFrame, signatures: SignatureSet = BUILT_IN) -> DataFram
     """Per label of scored flows, how many each model and the signatures catch, and none does."""
     by_rule, by_model = F.col("rule_override"), either_flag()
     return (
-        with_signatures(scored, signatures, F.col)
+        with_signatures(scored, signatures, feature_of)
         .groupBy("label")
         .agg(
             F.count("*").alias("n_flows"),

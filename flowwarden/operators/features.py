@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.numbers import double_array
-from flowwarden.functions.vectors import feature_name, feature_vector
+from flowwarden.functions.vectors import feature_name, feature_position, subvector
 from flowwarden.operators.cleaning import feature_values
 from flowwarden.operators.quantiles import exact_quantiles
 from flowwarden.runtime import small_table
@@ -204,11 +204,11 @@ def with_ratio_features(flows: DataFrame) -> DataFrame:
 
 def with_group_vectors(flows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add one array column per feature group, holding the group's values in catalog order."""
-    entries = catalog.select("feature_pos", "feature", "feature_group")
-    entries = sorted(entries.where(F.col("feature").isin(flows.columns)).collect())
+    listed = catalog.where(feature_position(F.col("feature")) >= 0)
+    entries = sorted(listed.select("feature_pos", "feature", "feature_group").collect())
     return flows.withColumns(
         {
-            group: feature_vector([row.feature for row in entries if row.feature_group == group])
+            group: subvector([row.feature for row in entries if row.feature_group == group])
             for group in FEATURE_GROUPS
         }
     )

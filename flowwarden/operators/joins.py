@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowwarden.runtime import n_cores
+
 HOT_KEY_ROWS = 4_000
 MAX_HOT_KEYS = 1_000
 _PROBE_RATE = 0.01
@@ -32,8 +34,8 @@ def lookup_join(
     if not frequent:
         return many.join(one, list(keys), how)
 
-    cores = many.sparkSession.sparkContext.defaultParallelism
-    salts = F.when(key_hash.isin([row.key_hash for row in frequent]), 4 * cores).otherwise(1)
+    is_hot = key_hash.isin([row.key_hash for row in frequent])
+    salts = F.when(is_hot, 4 * n_cores(many.sparkSession)).otherwise(1)
     salt = F.pmod(F.hash(identity, F.spark_partition_id()), salts)
     repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return many.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")

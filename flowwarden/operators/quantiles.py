@@ -12,8 +12,8 @@ WINDOW_ROWS = 100_000
 
 
 def log_bucket(value: Column) -> Column:
-    """An order-preserving bucket about 1% wide; all doubles fall into fewer than 200,000."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 128)
+    """An order-preserving bucket about 3% wide; all doubles fall into fewer than 50,000."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 32)
 
 
 def values_at_ranks(

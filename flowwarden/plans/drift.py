@@ -5,18 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from flowwarden.config import TEST_DAYS, TRAIN_DAYS, WEEKDAYS
 from flowwarden.operators import drift
 from flowwarden.operators.cleaning import on_days
-from flowwarden.plans.inputs import read_clean
+from flowwarden.plans.inputs import read_clean, scan_clean
 
 
 def mean_shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature's mean has moved, graded OK, WARNING or ALERT."""
-    return drift.mean_shift(read_clean(spark, data_dir, WEEKDAYS), is_live=on_days(TEST_DAYS))
+    return drift.mean_shift(scan_clean(spark, data_dir, WEEKDAYS), is_live=on_days(TEST_DAYS))
 
 
 def psi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's population stability index, graded STABLE, MODERATE or SIGNIFICANT."""
-    baseline = drift.DriftBaseline.fit(read_clean(spark, data_dir, TRAIN_DAYS))
-    return baseline.compare(read_clean(spark, data_dir, TEST_DAYS)).select("feature", "psi", "status")
+    flows = read_clean(spark, data_dir, WEEKDAYS)
+    baseline = drift.DriftBaseline.fit(flows.where(on_days(TRAIN_DAYS)))
+    return baseline.compare(flows.where(on_days(TEST_DAYS))).select("feature", "psi", "status")
 
 
 def kl_divergence_report(spark: SparkSession, data_dir: str) -> DataFrame:

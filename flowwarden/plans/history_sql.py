@@ -1,5 +1,7 @@
 """DuckDB versions of the queries on the metric history and the model registry."""
 
+from flowwarden.plans.inputs_sql import unless_nan
+
 _NUMBER_TYPES = "('DOUBLE', 'BIGINT', 'UBIGINT')"
 
 _REPORTS = f"""
@@ -54,8 +56,8 @@ lifetimes AS (
 MODEL_REGISTRY_MANIFEST = f"""
 WITH {_LIFETIMES}
 SELECT event_id, model_name, model_version, model_tag, happened_at AS registered_at,
-    nullif(quality.f1, 'nan'::DOUBLE) AS f1, nullif(quality.recall, 'nan'::DOUBLE) AS recall,
-    nullif(quality.fpr, 'nan'::DOUBLE) AS fpr, nullif(quality.auc, 'nan'::DOUBLE) AS auc
+    {unless_nan("quality.f1")} AS f1, {unless_nan("quality.recall")} AS recall,
+    {unless_nan("quality.fpr")} AS fpr, {unless_nan("quality.auc")} AS auc
 FROM lifetimes WHERE removed_in IS NULL
 """
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.errors import EmptyInputError
 from flowwarden.functions.decisions import has_valid_scores
-from flowwarden.operators.cleaning import clean_flows, with_classes
-from flowwarden.runtime import small_table, spread
+from flowwarden.operators.cleaning import clean_flows, with_classes, working_set
+from flowwarden.runtime import small_table
 from flowwarden.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -18,18 +18,18 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def read_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uncleaned flows, on all cores even if they lie in one small file."""
-    return spread(read_table(spark, data_dir, "flows"))
+    """The uncleaned flows."""
+    return read_table(spark, data_dir, "flows")
 
 
 def read_clean(spark: SparkSession, data_dir: str, days: Sequence[str] | None = None) -> DataFrame:
-    """The clean flows of some or all days, for work on their features."""
-    return clean_flows(read_flows(spark, data_dir), days)
+    """The clean flows of some or all days, for several passes or heavy work on their features."""
+    return working_set(read_flows(spark, data_dir), days)
 
 
 def scan_clean(spark: SparkSession, data_dir: str, days: Sequence[str] | None = None) -> DataFrame:
-    """Like :func:`read_clean`, for work so light that spreading a small file would not pay."""
-    return clean_flows(read_table(spark, data_dir, "flows"), days)
+    """The clean flows of some or all days, for a single light pass."""
+    return clean_flows(read_flows(spark, data_dir), days)
 
 
 def read_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

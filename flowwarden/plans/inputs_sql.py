@@ -63,6 +63,11 @@ def share(part: str, whole: str) -> str:
     return f"coalesce(({part}) / nullif({whole}, 0), 0)"
 
 
+def unless_nan(number: str) -> str:
+    """The number, or null for NaN."""
+    return f"if(isnan({number}), NULL, {number})"
+
+
 def cells(flag: str, over: str = "") -> str:
     """The four confusion counts of a decision, as aggregates or over a window."""
     return f"""
@@ -142,8 +147,8 @@ walk AS (
 scored AS MATERIALIZED (
     SELECT * FROM to_score LEFT JOIN (
         SELECT id,
-            avg(node_value ORDER BY tree_id) FILTER (model_name = 'random_forest') AS attack_prob,
-            -pow(2, -avg(node_value ORDER BY tree_id) FILTER (model_name = 'isolation_forest'))
+            favg(node_value) FILTER (model_name = 'random_forest') AS attack_prob,
+            -pow(2, -favg(node_value) FILTER (model_name = 'isolation_forest'))
                 - max(score_offset) AS if_score
         FROM walk JOIN tree_nodes USING (tree_id, node) WHERE left_child IS NULL GROUP BY id
     ) USING (id)
@@ -151,11 +156,11 @@ scored AS MATERIALIZED (
 
 
 def rule_matches(feature: str) -> str:
-    """The matching signatures; ``feature`` is a template that reads the feature named by ``{}``."""
+    """The matching signatures; ``feature`` is a template that reads the feature named by ``{0}``."""
     syn, packets = feature.format("syn_flag_count"), feature.format("total_fwd_packets")
     port = feature.format("destination_port")
     return f"""list_filter([
-    if({packets} IS NOT NULL AND nullif({syn} / greatest({packets}, 1), 'nan'::DOUBLE) > 0.9,
+    if({packets} IS NOT NULL AND {unless_nan(f"{syn} / greatest({packets}, 1)")} > 0.9,
         'SYN_FLOOD', NULL),
     if({feature.format("flow_duration")} < 500000 AND {packets} <= 2
         AND {port} BETWEEN 1 AND 1023 AND {port} = floor({port}), 'PORT_SCAN', NULL),

@@ -14,9 +14,10 @@ from flowwarden.plans.inputs_sql import (
     decision,
     measured,
     rule_matches,
+    unless_nan,
 )
 
-_SNAPSHOT_MATCHES = rule_matches("nullif(coalesce(feature_snapshot.{}, 0), 'nan'::DOUBLE)")
+_SNAPSHOT_MATCHES = rule_matches(unless_nan("coalesce(feature_snapshot.{0}, 0)"))
 
 DAILY_ALERT_SUMMARY = f"""
 WITH {USABLE_DETECTIONS}

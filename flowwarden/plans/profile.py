@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.operators import profile
 from flowwarden.operators.cleaning import split_by_day
-from flowwarden.plans.inputs import read_clean, scan_clean
+from flowwarden.plans.inputs import scan_clean
 from flowwarden.runtime import materialize
 from flowwarden.sources.tables import read_table
 
@@ -35,12 +35,12 @@ def attack_type_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation and range of every feature, for attacks and for benign traffic."""
-    return profile.feature_summary(read_clean(spark, data_dir))
+    return profile.feature_summary(scan_clean(spark, data_dir))
 
 
 def label_correlation_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty features most correlated with being an attack."""
-    return profile.label_correlation(read_clean(spark, data_dir))
+    return profile.label_correlation(scan_clean(spark, data_dir))
 
 
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

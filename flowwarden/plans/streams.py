@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.config import TRAIN_DAYS
 from flowwarden.models.detectors import Detectors, load_catalog
-from flowwarden.operators.cleaning import finite_flows, on_days
+from flowwarden.operators.cleaning import on_days, working_set
 from flowwarden.operators.drift import DriftBaseline
 from flowwarden.plans.inputs import read_flows
 from flowwarden.runtime import scratch_folder
@@ -70,10 +70,9 @@ def stream_hourly_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _watch_drift(spark: SparkSession, data_dir: str, job_type):
-    trained = on_days(TRAIN_DAYS)
-    baseline = DriftBaseline.fit(finite_flows(read_flows(spark, data_dir).where(trained)))
+    baseline = DriftBaseline.fit(working_set(read_flows(spark, data_dir), TRAIN_DAYS, labelled=False))
     job = job_type(spark, scratch_folder(spark, "drift"), baseline)
-    job.start(stream_table(spark, data_dir, "flows").where(~trained)).awaitTermination()
+    job.start(stream_table(spark, data_dir, "flows").where(~on_days(TRAIN_DAYS))).awaitTermination()
     return job
 
 

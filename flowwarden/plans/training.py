@@ -14,7 +14,7 @@ from flowwarden.models import isolation, tuning
 from flowwarden.models.baselines import compare_baselines, neighbour_vote
 from flowwarden.models.detectors import load_catalog, save_models
 from flowwarden.models.forest import fit_forest, to_examples, with_attack_prob
-from flowwarden.operators.cleaning import split_by_day
+from flowwarden.operators.cleaning import on_days, split_by_day
 from flowwarden.operators.features import Scaler
 from flowwarden.plans.inputs import empty_without_clean_flows, read_clean, read_flows
 from flowwarden.runtime import materialize, scratch_folder, spread
@@ -25,8 +25,8 @@ _QUALITY = f"{_COUNTS}, macro_precision double, macro_recall double, macro_f1 do
 
 
 def _scaled_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    scaler = Scaler.fit(read_clean(spark, data_dir, TRAIN_DAYS))
-    scaled = scaler.apply(split_by_day(read_clean(spark, data_dir)))
+    flows = split_by_day(read_clean(spark, data_dir))
+    scaled = Scaler.fit(flows.where(on_days(TRAIN_DAYS))).apply(flows)
     scaled = materialize(scaled.select("flow_id", "split_name", "is_attack", "features"))
     return scaled.where("split_name = 'train'"), scaled.where("split_name = 'test'")
 
@@ -34,7 +34,7 @@ def _scaled_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 @empty_without_clean_flows("flow_id bigint, split_name string, class_code int, scaled array<float>")
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data job: both splits, cleaned, labelled and scaled by the training days alone."""
-    flows = spread(read_table(spark, data_dir, "flows", verify=True))
+    flows = read_table(spark, data_dir, "flows", verify=True)
     return prepare(flows, scratch_folder(spark, "prepared"))
 
 
@@ -49,9 +49,10 @@ def train_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the supervised detector and give every test flow an attack probability."""
-    forest = fit_forest(to_examples(read_clean(spark, data_dir, TRAIN_DAYS)))
+    flows = read_clean(spark, data_dir)
+    forest = fit_forest(to_examples(flows.where(on_days(TRAIN_DAYS))))
     save_models(scratch_folder(spark, "models"), {FOREST: forest})
-    return with_attack_prob(read_clean(spark, data_dir, TEST_DAYS), forest).select(
+    return with_attack_prob(flows.where(on_days(TEST_DAYS)), forest).select(
         "flow_id", "binary_label", "attack_prob", class_name(forest_flag()).alias("prediction")
     )
 

@@ -51,18 +51,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def n_cores(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def broadcast_if_small(frame: DataFrame, rows: int, row_bytes: int = 64) -> DataFrame:
     """Mark ``frame`` for broadcast if its counted size allows it, else leave it to a shuffle."""
     return F.broadcast(frame) if rows * row_bytes <= BROADCAST_BYTES else frame
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan before costly per-row work.
+def splits_per_core(scan: DataFrame) -> float:
+    """How many waves of tasks a scan takes; at most 1 means that its input is small."""
+    return scan.select().rdd.getNumPartitions() / n_cores(scan.sparkSession)
 
-    A scan that already has more splits than there are cores is returned unshuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.select().rdd.getNumPartitions() < cores else scan
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a small scan before costly per-row work; a large one stays put."""
+    return scan.repartition(n_cores(scan.sparkSession)) if splits_per_core(scan) < 1 else scan
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

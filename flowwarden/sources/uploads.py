@@ -27,15 +27,17 @@ def check_columns(uploads: DataFrame, feature_headers: Sequence[str] = HEADER_NA
     )
 
 
+def _column_of(name: Column) -> Column:
+    return F.array_position("names", name).cast("int") - 1
+
+
 def upload_lines(uploads: DataFrame, feature_headers: Sequence[str] = HEADER_NAMES) -> DataFrame:
     """Every data line with its header's ``names``, its ``fields`` and the model's ``features``.
 
     An absent feature is 0. ``features`` is null if the line does not match its header or a
     feature is not a finite decimal number.
     """
-    columns = F.transform(
-        name_array(feature_headers), lambda name: F.array_position("names", name).cast("int") - 1
-    )
+    columns = F.transform(name_array(feature_headers), _column_of)
     headed = uploads.withColumn("names", header_names("csv_text")).withColumn("columns", columns)
 
     def value(column: Column) -> Column:
@@ -52,18 +54,19 @@ def upload_lines(uploads: DataFrame, feature_headers: Sequence[str] = HEADER_NAM
     )
 
 
-def original_columns(feature_headers: Sequence[str] = HEADER_NAMES) -> list[Column]:
-    """A line's unchanged fields in one layout for all uploads.
+def with_original_columns(lines: DataFrame, feature_headers: Sequence[str] = HEADER_NAMES) -> DataFrame:
+    """Replace ``names`` and ``fields`` by the unchanged fields, in one layout for all uploads.
 
     Each feature stands under its header name; the upload's other columns and any surplus fields
     follow as JSON in ``other_columns``.
     """
+    expected = name_array(feature_headers)
+    texts = F.transform(expected, lambda name: F.get("fields", _column_of(name)))
     cells = F.arrays_zip(F.col("names").alias("column"), F.col("fields").alias("value"))
-    others = F.filter(
-        cells, lambda cell: ~F.array_contains(name_array(feature_headers), cell.column).eqNullSafe(True)
+    others = F.filter(cells, lambda cell: ~F.array_contains(expected, cell.column).eqNullSafe(True))
+    kept = lines.drop("names", "fields").columns
+    return (
+        lines.select(*kept, texts.alias("texts"), F.to_json(others).alias("others"))
+        .selectExpr(*kept, *(f"get(texts, {at})" for at in range(len(feature_headers))), "others")
+        .toDF(*kept, *feature_headers, "other_columns")
     )
-    features = [
-        F.get("fields", F.array_position("names", name).cast("int") - 1).alias(name)
-        for name in feature_headers
-    ]
-    return [*features, F.to_json(others).alias("other_columns")]
