@@ -12,6 +12,11 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < math.inf
 
 
+def all_finite(values: Column | str) -> Column:
+    """Every element is an ordinary number: NaN is an array's maximum, and a null gives null."""
+    return (F.array_max(values) < math.inf) & ~F.array_contains(values, -math.inf)
+
+
 def is_missing(value: Column | str) -> Column:
     """True for null and NaN."""
     return F.isnull(value) | F.isnan(value)

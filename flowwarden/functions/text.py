@@ -7,14 +7,18 @@ DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 LINE_END = r"\r?\n"
 
 
-def is_decimal(text: Column) -> Column:
-    """The whole text is a decimal number, with or without an exponent."""
-    return text.rlike(rf"\A{DECIMAL}\z")
+def is_decimal_list(text: Column) -> Column:
+    """The whole text is one or more decimal numbers, exponents allowed, separated by commas."""
+    return text.rlike(rf"\A{DECIMAL}(?:,{DECIMAL})*+\z")
 
 
-def is_numeric(text: Column) -> Column:
-    """The text is a decimal number, NaN or an infinity, perhaps padded with blanks."""
-    return text.rlike(rf"\A\s*+(?:{DECIMAL}|(?i:nan|[+-]?+inf(?:inity)?+))\s*+\z")
+def has_non_numeric(texts: str, values: str) -> Column:
+    """Some element of ``texts`` is not null, a decimal number, NaN or an infinity.
+
+    ``values`` is ``texts`` cast to doubles. That cast also accepts Java's ``1d`` and ``0x1p3``.
+    """
+    uncast = F.size(F.array_compact(values)) < F.size(F.array_compact(texts))
+    return uncast | F.array_join(texts, ",").rlike(r"[dDfFxX](?<=[\d.].)")
 
 
 def header_names(csv_text: Column | str) -> Column:
@@ -92,7 +96,7 @@ def json_list(value: Column, element_type: str) -> Column:
 
 def json_number(value: Column) -> Column:
     """A JSON number as a double; null for anything else, numeric text included."""
-    return F.when(is_decimal(F.to_json(value)), F.try_variant_get(value, "$", "double"))
+    return F.when(is_decimal_list(F.to_json(value)), F.try_variant_get(value, "$", "double"))
 
 
 def json_text(value: Column) -> Column:

@@ -4,7 +4,6 @@ Most operators take *clean flows*: the input columns plus ``features`` (all feat
 array), ``is_attack`` and ``binary_label``. Columns that a query does not use are pruned.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.config import DEFAULTS, Settings
 from flowwarden.functions.labels import class_name, is_attack
-from flowwarden.functions.numbers import is_finite
+from flowwarden.functions.numbers import all_finite, is_finite
 from flowwarden.functions.vectors import feature_vector
 from flowwarden.runtime import materialize, n_cores, splits_per_core
 from flowwarden.schema import FEATURES
@@ -41,9 +40,7 @@ def finite_flows(flows: DataFrame) -> DataFrame:
     """The flows that a model can score, labelled or not, with their ``features``."""
     # A filter cannot sink below a generator, so the vector is built once for test and result.
     packed = flows.withColumn("vector", feature_vector()).selectExpr("*", "stack(1, vector) AS features")
-    # NaN counts as the largest value, and a null element makes array_contains null.
-    finite = (F.array_max("features") < math.inf) & ~F.array_contains("features", -math.inf)
-    return packed.where(finite).drop("vector")
+    return packed.where(all_finite("features")).drop("vector")
 
 
 def with_classes(labelled: DataFrame) -> DataFrame:

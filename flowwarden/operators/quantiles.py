@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowwarden.operators.ordered import running
-from flowwarden.runtime import broadcast_if_small, materialize
+from flowwarden.runtime import fits_broadcast, materialize
 
 WINDOW_ROWS = 100_000
 
@@ -30,12 +30,12 @@ def values_at_ranks(
     The first scan counts values per bucket, which tells the bucket of every position. The
     second scan orders the distinct values of those few buckets only.
     """
-    cell = [*keys, "bucket"]
-    bucketed = values.select(*keys, "value", bucket(F.col("value")).alias("bucket"))
+    value, keys = F.col("value"), list(keys)
+    values = values.select(*keys, value, bucket(value).alias("bucket"))
     group = Window.partitionBy(*keys)
     wanted = materialize(
-        bucketed.groupBy(*cell)
-        .agg(F.count("*").alias("size"))
+        values.groupBy(*keys, "bucket")
+        .agg(F.count("*").alias("size"), F.min(value).alias("low"), F.max(value).alias("high"))
         .withColumns(
             {
                 "n_values": F.sum("size").over(group),
@@ -44,22 +44,24 @@ def values_at_ranks(
         )
         .select("*", F.posexplode(F.array(*ranks(F.col("n_values")))).alias("index", "rank"))
         .withColumn("offset", F.col("rank") - F.col("below"))
-        .where((F.col("offset") >= 0) & (F.col("offset") < F.col("size")))
+        .where("offset >= 0 AND offset < size")
     )
     n_wanted, largest = wanted.agg(F.count("*"), F.max("size")).first()
-    wanted = broadcast_if_small(wanted, n_wanted)
+    if fits_broadcast(n_wanted):
+        inside = values.drop("bucket").join(F.broadcast(wanted), keys).where("value BETWEEN low AND high")
+    else:
+        inside = values.join(wanted, [*keys, "bucket"])
 
-    counts = bucketed.join(wanted, cell, "left_semi").groupBy(*cell, "value").count()
+    search = [*keys, "index"]
+    counts = inside.groupBy(*search, "n_values", "offset", value).count()
     if (largest or 0) <= WINDOW_ROWS:
-        ascending = Window.partitionBy(*cell).orderBy("value")
-        counts = counts.withColumn("through", F.sum("count").over(ascending))
+        counts = counts.withColumn("through", F.sum("count").over(Window.partitionBy(search).orderBy(value)))
     else:
-        counts = running(counts, cell, ["value"], sums={"through": F.col("count")})
+        counts = running(counts, search, [value], sums={"through": F.col("count")})
     return (
-        counts.join(wanted, cell)
-        .where(F.col("offset").between(F.col("through") - F.col("count"), F.col("through") - 1))
+        counts.where("offset >= through - count AND offset < through")
         .groupBy(*keys, "n_values")
-        .agg(F.map_from_entries(F.collect_list(F.struct("index", "value"))).alias("found"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("index", value))).alias("found"))
     )
 
 

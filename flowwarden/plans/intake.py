@@ -43,14 +43,14 @@ def upload_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every line of every upload with the saved detectors and export the results."""
-    uploads, detectors = read_table(spark, data_dir, "uploads"), Detectors.load(spark, data_dir)
-    return score_uploads(uploads, detectors, scratch_folder(spark, "uploads"))
+    uploads = spread(read_table(spark, data_dir, "uploads"))
+    return score_uploads(uploads, Detectors.load(spark, data_dir), scratch_folder(spark, "uploads"))
 
 
 def upload_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows, attacks and unreadable lines per upload."""
-    uploads, detectors = read_table(spark, data_dir, "uploads"), Detectors.load(spark, data_dir)
-    return upload_summary(upload_results(uploads, detectors))
+    uploads = spread(read_table(spark, data_dir, "uploads"))
+    return upload_summary(upload_results(uploads, Detectors.load(spark, data_dir)))
 
 
 def validate_batch_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

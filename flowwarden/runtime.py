@@ -22,6 +22,8 @@ def build_session(app_name: str = "flowwarden") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .getOrCreate()
     )
 
@@ -56,9 +58,14 @@ def n_cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def fits_broadcast(rows: int, row_bytes: int = 64) -> bool:
+    """Whether a table of so many counted rows may be sent to every executor."""
+    return rows * row_bytes <= BROADCAST_BYTES
+
+
 def broadcast_if_small(frame: DataFrame, rows: int, row_bytes: int = 64) -> DataFrame:
     """Mark ``frame`` for broadcast if its counted size allows it, else leave it to a shuffle."""
-    return F.broadcast(frame) if rows * row_bytes <= BROADCAST_BYTES else frame
+    return F.broadcast(frame) if fits_broadcast(rows, row_bytes) else frame
 
 
 def splits_per_core(scan: DataFrame) -> float:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.functions.numbers import is_finite, is_infinite, is_missing
-from flowwarden.functions.text import is_numeric, json_list, json_members
+from flowwarden.functions.numbers import all_finite, is_infinite, is_missing
+from flowwarden.functions.text import has_non_numeric, json_list, json_members
 from flowwarden.functions.vectors import name_array
 from flowwarden.schema import FEATURES, HEADER_NAMES
 
@@ -24,11 +24,10 @@ def _has_wrong_length() -> Column:
 
 def _checked(vectors: DataFrame, request_fault: Column) -> DataFrame:
     """Turn ``texts`` into a ``status`` and, where that is "ok", ``features``."""
-    numeric = F.forall("texts", lambda text: is_numeric(text).eqNullSafe(True))
     vector_status = (
         F.when(_has_wrong_length(), "wrong_length")
-        .when(~numeric, "non_numeric")
-        .when(~F.forall("values", is_finite), "not_finite")
+        .when(F.exists("texts", F.isnull) | has_non_numeric("texts", "values"), "non_numeric")
+        .when(~all_finite("values"), "not_finite")
         .otherwise("ok")
     )
     return (
@@ -93,7 +92,7 @@ def batch_problems(
 
     problem = (
         F.when(F.col("fault").isNotNull(), F.col("fault"))
-        .when(F.isnull("texts") | F.exists("texts", lambda text: ~is_numeric(text)), "non_numeric")
+        .when(F.isnull("texts") | has_non_numeric("texts", "values"), "non_numeric")
         .when(_has_wrong_length(), "wrong_length")
         .when(F.exists("values", is_missing) & F.lit(not allow_nan), "nan")
         .when(F.exists("values", is_infinite) & F.lit(not allow_infinite), "infinite")

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.functions.numbers import is_finite
-from flowwarden.functions.text import data_lines, fingerprint, header_names, is_decimal
+from flowwarden.functions.numbers import all_finite
+from flowwarden.functions.text import data_lines, fingerprint, header_names, is_decimal_list
 from flowwarden.functions.vectors import name_array
-from flowwarden.runtime import spread
 from flowwarden.schema import HEADER_NAMES
 
 
@@ -39,17 +38,14 @@ def upload_lines(uploads: DataFrame, feature_headers: Sequence[str] = HEADER_NAM
     """
     columns = F.transform(name_array(feature_headers), _column_of)
     headed = uploads.withColumn("names", header_names("csv_text")).withColumn("columns", columns)
-
-    def value(column: Column) -> Column:
-        field = F.get("fields", column)
-        return F.when(column < 0, 0.0).when(is_decimal(field), field.try_cast("double"))
-
-    usable = (F.size("fields") == F.size("names")) & F.forall("values", is_finite)
+    texts = F.transform("columns", lambda column: F.coalesce(F.get("fields", column), F.lit("0")))
+    readable = (F.size("fields") == F.size("names")) & is_decimal_list(F.array_join("texts", ","))
     return (
-        spread(data_lines(headed, "upload_id", "names", "columns"))
+        data_lines(headed, "upload_id", "names", "columns")
         .withColumn("fields", F.split("line", ","))
-        .withColumn("values", F.transform("columns", value))
-        .withColumn("features", F.when(usable, F.col("values")))
+        .withColumn("texts", texts)
+        .withColumn("values", F.when(readable, F.col("texts").try_cast("array<double>")))
+        .withColumn("features", F.when(all_finite("values"), F.col("values")))
         .select("upload_id", "line_no", "names", "fields", "features")
     )
 
