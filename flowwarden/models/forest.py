@@ -26,7 +26,7 @@ from flowwarden.errors import EmptyInputError
 from flowwarden.functions.vectors import to_matrix
 from flowwarden.models.growth import Grower, quantile_bins
 from flowwarden.models.trees import Forest, Trees, pack_nodes, with_leaf_means, with_tree_means
-from flowwarden.runtime import materialize, n_cores
+from flowwarden.runtime import materialize, n_tasks
 from flowwarden.schema import NODES_TYPE
 
 DEEPEST = 60
@@ -93,8 +93,8 @@ def _per_cell(rows: DataFrame, n_cells: int, grow) -> DataFrame:
         nodes = grow(key[0].as_py(), cell.sort_by("ticket"))
         return pa.Table.from_pandas(nodes, preserve_index=False)
 
-    n_tasks = min(n_cells, 4 * n_cores(rows.sparkSession))
-    return rows.repartitionById(n_tasks, "cell").groupBy("cell").applyInArrow(grow_cell, _PART)
+    width = min(n_cells, 4 * n_tasks(rows.sparkSession))
+    return rows.repartitionById(width, "cell").groupBy("cell").applyInArrow(grow_cell, _PART)
 
 
 @dataclass(frozen=True)
@@ -194,8 +194,7 @@ class _Training:
                 value[parent] = cover[left : left + 2] @ value[left : left + 2] / cover[parent]
             return pa.table({"tree_id": key, "nodes": _pack(nodes.assign(cover=cover, node_value=value))})
 
-        n_tasks = min(self.spec.n_trees, n_cores(parts.sparkSession))
-        by_tree = parts.repartition(n_tasks, "tree").groupBy("tree")
+        by_tree = parts.repartition(min(self.spec.n_trees, n_tasks(parts.sparkSession)), "tree").groupBy("tree")
         return by_tree.applyInArrow(join_parts, f"tree_id bigint, nodes {NODES_TYPE}")
 
 

@@ -14,7 +14,7 @@ from flowwarden.operators.joins import lookup_join
 from flowwarden.operators.neighbours import farthest, nearest, nearest_others
 from flowwarden.operators.ordered import running
 from flowwarden.operators.sampling import class_counts
-from flowwarden.runtime import broadcast_if_small, materialize, n_cores
+from flowwarden.runtime import broadcast_if_small, materialize, n_tasks
 
 _COPIES_PER_ROW = 10_000
 
@@ -40,8 +40,9 @@ class _Imbalance:
         n_draws = self.shortfall if self.n_minority >= needs else 0
         slot = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(max(self.n_minority, 1))) + 1
         slots = running(self.minority.select("flow_id"), [], ["flow_id"], number="slot")
+        spark = self.minority.sparkSession
         return (
-            self.minority.sparkSession.range(1, n_draws + 1)
+            spark.range(1, n_draws + 1, numPartitions=n_tasks(spark))
             .select(F.col("id").alias("draw_no"), slot.alias("slot"))
             .join(broadcast_if_small(slots, self.n_minority), "slot")
             .drop("slot")
@@ -56,7 +57,7 @@ def random_oversample(clean: DataFrame, seed: int = SEED) -> DataFrame:
     firsts = F.sequence(F.lit(1), F.col("count"), F.lit(_COPIES_PER_ROW))
     repeated = repeated.withColumn("first", F.explode(firsts))
     if classes.shortfall > classes.n_minority * _COPIES_PER_ROW:
-        repeated = repeated.repartition(n_cores(clean.sparkSession))
+        repeated = repeated.repartition(n_tasks(clean.sparkSession))
     last = F.least(F.col("first") + _COPIES_PER_ROW - 1, F.col("count"))
     copy_no = F.explode(F.sequence("first", last).cast("array<int>"))
     copies = repeated.select(*clean.columns, copy_no.alias("copy_no"))

@@ -21,7 +21,7 @@ from flowwarden.functions.decisions import DEFAULT_THRESHOLD
 from flowwarden.functions.measures import CELLS, measure
 from flowwarden.operators.curves import score_curve
 from flowwarden.operators.thresholds import grid_points
-from flowwarden.runtime import materialize, n_cores, small_table
+from flowwarden.runtime import materialize, n_tasks, small_table
 
 MAX_BLOCKS = 1 << 17
 CELLS_PER_TASK = 1 << 21
@@ -93,12 +93,15 @@ def _resample(
 
     def draw_points(key, visits, block):
         block, visits = block.sort_values("point_no"), visits.sort_values("replicate")
-        counts = block[["attacks", "benign"]].to_numpy().ravel()
         rng = np.random.default_rng([seed, 1, *key])
-        drawn = rng.multinomial(visits.attacks + visits.benign, counts / max(counts.sum(), 1))
-        drawn[visits.replicate == 0] = counts
+
+        def scatter(name: str) -> np.ndarray:
+            drawn = rng.multinomial(visits[name], block[name] / max(block[name].sum(), 1))
+            drawn[visits.replicate == 0] = block[name]
+            return drawn
+
         start = Cells(*(visits[[cell]].to_numpy() for cell in CELLS))
-        summary = summarise(block.threshold.to_numpy(float), start, drawn[:, ::2], drawn[:, 1::2])
+        summary = summarise(block.threshold.to_numpy(float), start, scatter("attacks"), scatter("benign"))
         return summary.assign(replicate=visits.replicate.to_numpy()[summary.index])
 
     columns = ("replicate", "chunk", "block", "attacks", "benign", *CELLS)
@@ -106,9 +109,8 @@ def _resample(
     visits = replicates.mapInPandas(draw_blocks, ", ".join(f"{name} bigint" for name in columns))
     visits = materialize(visits)
     visited = points.join(visits.select("block", "chunk").distinct(), "block")
-    cores = n_cores(points.sparkSession)
     left, right = (
-        side.toDF(*side.columns).repartition(cores, "block", "chunk").groupBy("block", "chunk")
+        side.toDF(*side.columns).repartition(n_tasks(side.sparkSession), "block", "chunk").groupBy("block", "chunk")
         for side in (visits, visited)
     )
     return left.cogroup(right).applyInPandas(draw_points, f"replicate bigint, {schema}")

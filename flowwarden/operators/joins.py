@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.runtime import n_cores
+from flowwarden.runtime import n_tasks
 
 HOT_KEY_ROWS = 4_000
 MAX_HOT_KEYS = 1_000
@@ -35,7 +35,7 @@ def lookup_join(
         return many.join(one, list(keys), how)
 
     is_hot = key_hash.isin([row.key_hash for row in frequent])
-    salts = F.when(is_hot, 4 * n_cores(many.sparkSession)).otherwise(1)
+    salts = F.when(is_hot, 4 * n_tasks(many.sparkSession)).otherwise(1)
     salt = F.pmod(F.hash(identity, F.spark_partition_id()), salts)
     repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return many.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowwarden.runtime import materialize
+from flowwarden.runtime import materialize, n_tasks
 
 
 def running(
@@ -39,7 +39,7 @@ def running(
         local[name] = F.last(value, ignorenulls=True).over(before_row)
     # Range boundaries come from a sample, so both readers below must see the same evaluation.
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged.withColumns(local))
+    ranged = materialize(ranged.repartitionById(n_tasks(rows.sparkSession), "_range").withColumns(local))
 
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     reached = [F.sum(name).over(earlier).alias(name) for name in sums]

@@ -58,6 +58,11 @@ def n_cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def n_tasks(spark: SparkSession) -> int:
+    """How wide a large stage should be: the configured shuffle width, at least one task per core."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "1")), n_cores(spark))
+
+
 def fits_broadcast(rows: int, row_bytes: int = 64) -> bool:
     """Whether a table of so many counted rows may be sent to every executor."""
     return rows * row_bytes <= BROADCAST_BYTES
