@@ -20,7 +20,7 @@ from flowwarden.operators.cleaning import on_days, working_set
 from flowwarden.operators.drift import DriftBaseline
 from flowwarden.plans.inputs import Query
 from flowwarden.runtime import build_session, spread
-from flowwarden.sources.captures import CuratedFlows, read_capture_folder
+from flowwarden.sources.captures import CuratedFlows, list_capture_folder
 from flowwarden.sources.tables import read_table, stream_table
 from flowwarden.streaming.drift import DriftMonitor, HourlyDrift
 from flowwarden.streaming.feedback import AdaptiveThresholds, MetricSnapshots, QualityTracker, VerdictMatching
@@ -52,7 +52,7 @@ def _flows(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _deliveries(spark: SparkSession, options: Namespace, streaming: bool = False) -> DataFrame:
     if options.csv_files:
-        return read_capture_folder(spark, options.data, streaming)
+        return list_capture_folder(spark, options.data, streaming)
     return (stream_table if streaming else read_table)(spark, options.data, "capture_files")
 
 
@@ -102,7 +102,7 @@ def prepare(spark: SparkSession, options: Namespace) -> DataFrame:
 def train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Train both detectors into a new model folder."""
     flows = CuratedFlows(spark, options.data).read() if options.curated else _flows(spark, options)
-    return training.train(flows.drop("features"), options.output, _settings(options))
+    return training.train(flows, options.output, _settings(options))
 
 
 def evaluate(spark: SparkSession, options: Namespace) -> DataFrame:

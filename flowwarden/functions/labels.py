@@ -27,9 +27,9 @@ ATTACK_TYPES = (
 DAMAGED_DASHES = "\N{REPLACEMENT CHARACTER}\x96\N{EN DASH}"
 
 
-def is_attack(label: str = "label") -> Column:
-    """Anything but the exact text BENIGN counts as an attack."""
-    return F.col(label) != BENIGN
+def is_attack(label: str = "label", trim: bool = False) -> Column:
+    """Anything but the exact text BENIGN counts as an attack; ``trim`` forgives blanks around it."""
+    return (F.trim(label) if trim else F.col(label)) != BENIGN
 
 
 def class_name(attack: Column) -> Column:

@@ -1,10 +1,11 @@
-"""Batch scoring of uploaded CSV files and of JSON batch requests."""
+"""Batch scoring of stored flows, uploaded CSV files and JSON batch requests."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.decisions import predictions
 from flowwarden.models.detectors import Detectors
+from flowwarden.operators.cleaning import working_set
 from flowwarden.runtime import concurrently
 from flowwarden.schema import ATTACK
 from flowwarden.sources.requests import batch_flows
@@ -14,6 +15,12 @@ from flowwarden.sources.uploads import upload_lines, with_original_columns
 UNREADABLE = "ERR"
 
 
+def score_flows(flows: DataFrame, detectors: Detectors) -> DataFrame:
+    """Both scores, each detector's class and the deployed decision for every finite flow."""
+    scored = detectors.score(working_set(flows, labelled=False))
+    return scored.select("flow_id", "attack_prob", "if_score").withColumns(predictions())
+
+
 def upload_results(uploads: DataFrame, detectors: Detectors) -> DataFrame:
     """Every line of every upload with its scores and predictions; ERR and 0 if it is unreadable."""
     decided = predictions()

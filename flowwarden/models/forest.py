@@ -13,6 +13,7 @@ which is many times slower for trees this deep, and it has no minimum size for a
 """
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,23 +25,24 @@ from pyspark.sql import functions as F
 from flowwarden.config import SEED
 from flowwarden.errors import EmptyInputError
 from flowwarden.functions.vectors import to_matrix
-from flowwarden.models.growth import Grower, quantile_bins
+from flowwarden.models.growth import DEEPEST, Grower, quantile_bins
 from flowwarden.models.trees import Forest, Trees, pack_nodes, with_leaf_means, with_tree_means
 from flowwarden.runtime import materialize, n_tasks
 from flowwarden.schema import NODES_TYPE
 
-DEEPEST = 60
 MAX_LABELS = 256
-_MAX_CELLS = 1 << 16
+
+_TREES_PER_GROVE = 16
 _CROWN_SAMPLE_ROWS = 4_096
 _CROWN_NODE_ROWS = 64
 _ROWS_PER_STEP = 1 << 16
-_PART = "tree bigint, node bigint, feature_pos bigint, cut double, cover double, node_value double"
+_NODE = ("node", "feature_pos", "cut", "cover", "node_value")
+_NODE_TYPE = "struct<node: bigint, feature_pos: bigint, cut: double, cover: double, node_value: double>"
 
 
 @dataclass(frozen=True)
 class ForestSpec:
-    """Hyperparameters. More ``groves`` give more varied trees and shuffle the rows more often."""
+    """The hyperparameters of a random forest; ``balanced`` gives both classes the same weight."""
 
     n_trees: int = 150
     max_depth: int | None = 20
@@ -49,17 +51,37 @@ class ForestSpec:
     max_features: str = "sqrt"
     balanced: bool = True
     seed: int = SEED
-    groves: int = 8
-    cell_rows: int = 16_384
+
+    def __post_init__(self):
+        if self.max_features not in ("sqrt", "log2", "all"):
+            raise ValueError(f"max_features must be 'sqrt', 'log2' or 'all', not {self.max_features!r}")
+        if min(self.n_trees, self.depth_limit, self.min_leaf_rows) < 1:
+            raise ValueError("n_trees, max_depth and min_leaf_rows must be at least 1")
+
+    @property
+    def depth_limit(self) -> int:
+        """``max_depth``, or the deepest possible."""
+        return DEEPEST if self.max_depth is None else min(self.max_depth, DEEPEST)
 
     def features_per_split(self, n_features: int) -> int:
         """How many random features each split chooses from."""
         options = {"sqrt": math.sqrt(n_features), "log2": math.log2(n_features), "all": n_features}
-        if self.max_features not in options:
-            raise ValueError(f"max_features must be one of {list(options)}")
         return max(int(options[self.max_features]), 1)
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """How training is laid out. More ``groves`` vary the trees more and shuffle the rows more often.
+
+    Cells grow beyond ``cell_rows`` rather than a crown beyond about ``max_cells``, which bounds
+    what is collected and sent to the tasks.
+    """
+
+    groves: int = 8
+    cell_rows: int = 16_384
+    max_cells: int = 65_536
+
+
 def to_examples(clean: DataFrame, *keep: str, class_no: Column | None = None) -> DataFrame:
     """Training rows, reusable across fits. Equal flows become one row, so no cell is indivisible."""
     class_no = F.col("is_attack").cast("int") if class_no is None else class_no
@@ -69,156 +91,156 @@ def to_examples(clean: DataFrame, *keep: str, class_no: Column | None = None) ->
     )
 
 
-def _pack(nodes: pd.DataFrame) -> pa.ListArray:
-    return pack_nodes(*(nodes[name].to_numpy() for name in nodes.columns[-4:]))
+def _binned(cell: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return *quantile_bins(to_matrix(cell["features"])), cell["class_no"].to_numpy().astype(np.intp)
 
 
-def _in_cells(examples: DataFrame, crowns: pd.DataFrame, rates: np.ndarray) -> DataFrame:
-    """Each example once per grove with its ``cell``, sampled at that cell's rate."""
-    trees = Trees.of(pa.concat_arrays([_pack(crown) for _, crown in crowns.groupby("tree")]))
-    cell_of_node = np.cumsum(crowns.feature_pos.to_numpy() < 0) - 1
-    scramblers = np.random.default_rng(0).integers(1 << 63, size=len(trees.roots)) | 1
+def _per_cell(
+    examples: DataFrame, crowns: pd.DataFrame, rates: np.ndarray, work: Callable, schema: str
+) -> DataFrame:
+    """Shuffle each cell's examples, sampled at its rate, to ``work(grove, root, rate, rows)``."""
+    tops = [pack_nodes(*(top[name].to_numpy() for name in _NODE[1:])) for _, top in crowns.groupby("tree")]
+    trees = Trees.of(np.arange(len(tops)), pa.concat_arrays(tops))
+    is_cell = crowns.feature_pos.to_numpy() < 0
+    cell_of_node, cells = is_cell.cumsum() - 1, crowns.loc[is_cell, ["tree", "node"]].to_numpy()
+    scramblers = np.random.default_rng(0).integers(1 << 63, size=len(tops)) | 1
 
     @F.arrow_udf("array<int>")
     def route(features: pa.Array, tickets: pa.Array) -> pa.Array:
-        cells = cell_of_node[trees.leaves(to_matrix(features))]
-        sent = tickets.to_numpy()[:, None] * scramblers / 2.0**64 + 0.5 <= rates[cells]
-        return pa.ListArray.from_arrays(np.append(0, sent.sum(axis=1).cumsum()), cells[sent])
-
-    return examples.withColumn("cell", F.explode(route("features", "ticket")))
+        reached = cell_of_node[trees.leaves(to_matrix(features))]
+        sent = tickets.to_numpy()[:, None] * scramblers / 2.0**64 + 0.5 <= rates[reached]
+        return pa.ListArray.from_arrays(np.append(0, sent.sum(axis=1).cumsum()), reached[sent])
+
+    def work_on_cell(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        return work(*cells[key[0].as_py()], rates[key[0].as_py()], rows.sort_by("ticket"))
+
+    return (
+        examples.withColumn("cell", F.explode(route("features", "ticket")))
+        .repartitionById(min(len(cells), 4 * n_tasks(examples.sparkSession)), "cell")
+        .groupBy("cell")
+        .applyInArrow(work_on_cell, schema)
+    )
 
 
-def _per_cell(rows: DataFrame, n_cells: int, grow) -> DataFrame:
-    def grow_cell(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
-        nodes = grow(key[0].as_py(), cell.sort_by("ticket"))
-        return pa.Table.from_pandas(nodes, preserve_index=False)
+def _grow_crowns(examples: DataFrame, n_rows: int, groves: int, cell_rows: float, seed: int) -> pd.DataFrame:
+    """The nodes of all crowns, ``tree`` being the grove and ``cover`` the estimated rows."""
+
+    def divide(grove: int, root: int, rate: float, sample: pa.Table) -> pa.Table:
+        bins, cuts, classes = _binned(sample)
+        grower = Grower(
+            bins,
+            cuts,
+            classes,
+            class_weights=1 / np.maximum(np.bincount(classes), 1),
+            rng=np.random.default_rng([seed, 0, grove, root]),
+            n_tried=math.isqrt(len(bins)),
+            min_split_rows=max(cell_rows * rate, min(_CROWN_NODE_ROWS, cell_rows)),
+            even=True,
+        )
+        nodes, counts = grower.grow(np.ones((1, len(sample))), root)
+        return pa.table(nodes.assign(tree=grove, cover=counts.sum(axis=1) / rate))
 
-    width = min(n_cells, 4 * n_tasks(rows.sparkSession))
-    return rows.repartitionById(width, "cell").groupBy("cell").applyInArrow(grow_cell, _PART)
+    crowns = pd.DataFrame({"tree": range(groves), **dict(zip(_NODE, (1, -1, 0.0, float(n_rows), 0.0)))})
+    schema = "tree bigint, node bigint, feature_pos bigint, cut double, cover double"
+    n_nodes = 0
+    while n_nodes < len(crowns) and (sizes := crowns.cover[crowns.feature_pos < 0]).max() > cell_rows:
+        n_nodes = len(crowns)
+        rates = np.where(sizes > cell_rows, np.minimum(_CROWN_SAMPLE_ROWS / sizes, 1), -1)
+        grown = _per_cell(examples, crowns, rates, divide, schema).toArrow().to_pandas()
+        crowns = pd.concat([grown.assign(node_value=0.0), crowns]).drop_duplicates(["tree", "node"])
+        crowns = crowns.sort_values(["tree", "node"], ignore_index=True)
+    return crowns
 
 
 @dataclass(frozen=True)
-class _Training:
-    spec: ForestSpec
-    class_weights: np.ndarray
-    n_tried: int
-    max_depth: int
+class _Plantation:
+    """The trees to grow. Their ids count through the specs in order, and groves take turns."""
+
+    specs: Sequence[ForestSpec]
+    groves: int
+    balanced_weights: np.ndarray
     votes: bool
 
-    def grower(self, cell: pa.Table, stream: tuple[int, ...], **limits) -> Grower:
-        bins, cuts = quantile_bins(to_matrix(cell["features"]))
-        classes = cell["class_no"].to_numpy().astype(np.intp)
-        rng = np.random.default_rng([self.spec.seed, *stream])
-        settings = self.class_weights, rng, self.n_tried, self.max_depth
-        return Grower(bins, cuts, classes, *settings, **limits)
-
-    def grow_crowns(self, examples: DataFrame, n_rows: int) -> pd.DataFrame:
-        """The nodes of all crowns, ``tree`` being the grove and ``cover`` the estimated rows.
-
-        Cells grow with very large inputs, which bounds the size of a crown.
-        """
-        cell_rows = max(self.spec.cell_rows, n_rows / _MAX_CELLS)
-        groves = range(min(self.spec.groves, self.spec.n_trees))
-        root = {"node": 1, "feature_pos": -1, "cut": 0.0, "cover": float(n_rows), "node_value": 0.0}
-        crowns = pd.DataFrame({"tree": groves, **root})
-        while True:
-            cells = crowns[crowns.feature_pos < 0]
-            too_large = (cells.cover > cell_rows) & (cells.node < 1 << self.max_depth)
-            if not too_large.any():
-                return crowns
-            rates = np.where(too_large, np.minimum(_CROWN_SAMPLE_ROWS / cells.cover, 1), -1)
-            divide = self._cell_divider(cells[["tree", "node"]].to_numpy(), rates, cell_rows)
-            grown = _per_cell(_in_cells(examples, crowns, rates), len(cells), divide)
-            grown = pd.concat([grown.toArrow().to_pandas(), crowns]).drop_duplicates(["tree", "node"])
-            if len(grown) == len(crowns):
-                return crowns
-            crowns = grown.sort_values(["tree", "node"], ignore_index=True)
-
-    def _cell_divider(self, cells: np.ndarray, rates: np.ndarray, cell_rows: float):
-        def divide(cell_no: int, sample: pa.Table) -> pd.DataFrame:
-            (grove, root), rate = cells[cell_no], rates[cell_no]
-            enough = max(cell_rows * rate, min(_CROWN_NODE_ROWS, cell_rows))
-            grower = self.grower(sample, (0, grove, root), min_split_rows=enough, even=True)
-            nodes, counts = grower.grow(np.ones((1, len(sample))), root)
-            return nodes.assign(tree=grove, cover=counts.sum(axis=1) / rate, node_value=0.0)
-
-        return divide
-
-    def grow_parts(self, examples: DataFrame, crowns: pd.DataFrame) -> DataFrame:
-        """The nodes of all trees from their cells downwards."""
-        spec = self.spec
-        cells = crowns.loc[crowns.feature_pos < 0, ["tree", "node"]].to_numpy()
-        limits = {"min_split_rows": spec.min_split_rows, "min_leaf_rows": spec.min_leaf_rows}
-
-        def grow(cell_no: int, cell: pa.Table) -> pd.DataFrame:
-            grove, root = cells[cell_no]
-            grower, copies = self.grower(cell, (1, grove, root), **limits), cell["copies"].to_numpy()
-            tree_ids = np.arange(grove, spec.n_trees, spec.groves)
-            step = max(_ROWS_PER_STEP // len(cell), 1)
-            parts = []
+    def grow_parts(self, grove: int, root: int, _rate: float, cell: pa.Table) -> pa.Table:
+        """One row per tree of the grove, with its nodes from this cell downwards."""
+        binned, copies, spec_of_tree = _binned(cell), cell["copies"].to_numpy(), _spec_numbers(self.specs)
+        in_grove, step = np.arange(grove, len(spec_of_tree), self.groves), max(_ROWS_PER_STEP // len(cell), 1)
+        parts = []
+        for spec_no in np.unique(spec_of_tree[in_grove]):
+            spec, tree_ids = self.specs[spec_no], in_grove[spec_of_tree[in_grove] == spec_no]
+            weights = self.balanced_weights if spec.balanced else np.ones_like(self.balanced_weights)
+            rng = np.random.default_rng([spec.seed, 1, grove, root])
+            limits = spec.depth_limit, spec.min_split_rows, spec.min_leaf_rows
+            grower = Grower(*binned, weights, rng, spec.features_per_split(len(binned[0])), *limits)
             for batch in np.split(tree_ids, range(step, len(tree_ids), step)):
-                bags = grower.rng.multinomial(copies.sum(), copies / copies.sum(), len(batch))
+                bags = rng.multinomial(copies.sum(), copies / copies.sum(), len(batch))
                 nodes, counts = grower.grow(bags, root)
-                mass = counts * self.class_weights
-                cover = mass.sum(axis=1)
+                mass, cover = counts * weights, counts @ weights
                 value = mass.argmax(axis=1).astype(float) if self.votes else mass[:, 1] / cover
                 parts.append(nodes.assign(tree=batch[nodes.tree], cover=cover, node_value=value))
-            return pd.concat(parts)
-
-        rows = _in_cells(examples, crowns, np.ones(len(cells)))
-        at_limit = cells[:, 1] >= 1 << self.max_depth
-        if at_limit.any():
-            # Such a cell may hold any number of rows, but as a leaf it needs only class totals.
-            marks = F.lit(at_limit.tobytes())
-            is_leaf = F.substring(marks, F.col("cell") + 1, 1) == F.lit(b"\x01")
-            totals = rows.where(is_leaf).groupBy("cell", "class_no")
-            totals = totals.agg(
-                F.sum("copies").alias("copies"),
-                F.min("ticket").alias("ticket"),
-                F.array(F.lit(0.0)).alias("features"),
-            )
-            rows = rows.where(~is_leaf).unionByName(totals)
-        return _per_cell(rows, len(cells), grow)
+        nodes = pd.concat(parts).sort_values("tree", kind="stable")
+        tree_ids, starts = np.unique(nodes.tree, return_index=True)
+        structs = pa.StructArray.from_arrays([nodes[name].to_numpy() for name in _NODE], _NODE)
+        per_tree = pa.ListArray.from_arrays([*starts, len(nodes)], structs)
+        return pa.table({"tree_id": tree_ids, "part": per_tree})
 
     def assemble(self, parts: DataFrame, crowns: pd.DataFrame) -> DataFrame:
-        """Put each tree's crown on its parts, summing the crown's statistics up from them."""
-        splits, groves = crowns[crowns.feature_pos >= 0], self.spec.groves
+        """Put each tree's crown on its parts, sum its statistics up, and cut it at the depth limit."""
+        splits = crowns[crowns.feature_pos >= 0]
+        tops = [[splits[name][splits.tree == at].to_numpy() for name in _NODE] for at in range(self.groves)]
+        spec_of_tree = _spec_numbers(self.specs)
+
+        def join_parts(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+            tree_id, below = key[0].as_py(), rows["part"].combine_chunks().flatten().flatten()
+            top, limit = tops[tree_id % self.groves], 1 << self.specs[spec_of_tree[tree_id]].depth_limit
+            columns = [np.concatenate(pair) for pair in zip(top, below)]
+            level_order = columns[0].argsort()
+            node, feature, cut, cover, value = (column[level_order] for column in columns)
+            for parent, left in np.searchsorted(node, [top[0], 2 * top[0]]).T[::-1]:
+                covers, values = cover[left : left + 2], value[left : left + 2]
+                cover[parent] = covers.sum()
+                value[parent] = values[covers.argmax()] if self.votes else covers @ values / covers.sum()
+            feature[node >= limit] = -1
+            kept = (column[node < 2 * limit] for column in (feature, cut, cover, value))
+            return pa.table({"tree_id": key, "nodes": pack_nodes(*kept)})
+
+        return (
+            parts.repartition(min(len(spec_of_tree), n_tasks(parts.sparkSession)), "tree_id")
+            .groupBy("tree_id")
+            .applyInArrow(join_parts, f"tree_id bigint, nodes {NODES_TYPE}")
+        )
 
-        def join_parts(key: tuple[pa.Scalar, ...], part: pa.Table) -> pa.Table:
-            crown = splits[splits.tree == key[0].as_py() % groves]
-            nodes = pd.concat([crown, part.to_pandas()]).sort_values("node")
-            cover, value = nodes.cover.to_numpy(copy=True), nodes.node_value.to_numpy(copy=True)
-            parents, lefts = np.searchsorted(nodes.node, [crown.node, 2 * crown.node])
-            for parent, left in zip(parents[::-1], lefts[::-1]):
-                cover[parent] = cover[left] + cover[left + 1]
-                value[parent] = cover[left : left + 2] @ value[left : left + 2] / cover[parent]
-            return pa.table({"tree_id": key, "nodes": _pack(nodes.assign(cover=cover, node_value=value))})
 
-        by_tree = parts.repartition(min(self.spec.n_trees, n_tasks(parts.sparkSession)), "tree").groupBy("tree")
-        return by_tree.applyInArrow(join_parts, f"tree_id bigint, nodes {NODES_TYPE}")
+def _spec_numbers(specs: Sequence[ForestSpec]) -> np.ndarray:
+    return np.arange(len(specs)).repeat([spec.n_trees for spec in specs])
 
 
 def fit_forest(
-    examples: DataFrame, spec: ForestSpec = ForestSpec(), n_labels: int | None = None
+    examples: DataFrame,
+    *specs: ForestSpec,
+    n_labels: int | None = None,
+    partitioning: Partitioning = Partitioning(),
 ) -> Forest:
-    """Train on :func:`to_examples`. The same rows give the same forest in any order.
+    """Train on :func:`to_examples`. The same rows give the same trees in any order.
 
-    A leaf holds its weighted share of attacks or, given ``n_labels``, its majority class.
+    A leaf holds its weighted share of attacks or, given ``n_labels``, its majority class. Several
+    specs share one shuffle and one tree table; :func:`with_attack_probs` tells them apart.
     """
-    examples = examples.select("features", "class_no", "copies", "ticket")
-    per_class = examples.groupBy("class_no")
-    per_class = per_class.agg(F.sum("copies"), F.count("*"), F.max(F.size("features"))).collect()
+    specs, examples = specs or (ForestSpec(),), examples.select("features", "class_no", "copies", "ticket")
+    per_class = examples.groupBy("class_no").agg(F.sum("copies"), F.count("*")).collect()
     if not per_class:
         raise EmptyInputError("there are no flows to train a random forest on")
-    class_nos, n_flows, n_rows, widths = np.array(per_class).T
+    class_nos, n_flows, n_rows = np.array(per_class).T
     weights = np.ones(n_labels or 2)
-    if spec.balanced:
-        weights[class_nos] = n_flows.sum() / (len(class_nos) * n_flows)
+    weights[class_nos] = n_flows.sum() / (len(class_nos) * n_flows)
 
-    max_depth = min(spec.max_depth or DEEPEST, DEEPEST)
-    training = _Training(spec, weights, spec.features_per_split(widths[0]), max_depth, bool(n_labels))
-    crowns = training.grow_crowns(examples, n_rows.sum())
-    return Forest(materialize(training.assemble(training.grow_parts(examples, crowns), crowns)))
+    groves = min(partitioning.groves, math.ceil(len(_spec_numbers(specs)) / _TREES_PER_GROVE))
+    cell_rows = max(partitioning.cell_rows, n_rows.sum() / partitioning.max_cells)
+    crowns = _grow_crowns(examples, n_rows.sum(), groves, cell_rows, specs[0].seed)
+    plantation, every_row = _Plantation(specs, groves, weights, bool(n_labels)), np.ones(len(crowns))
+    schema = f"tree_id bigint, part array<{_NODE_TYPE}>"
+    parts = _per_cell(examples, crowns, every_row, plantation.grow_parts, schema)
+    return Forest(materialize(plantation.assemble(parts, crowns)))
 
 
 def with_attack_prob(flows: DataFrame, forest: Forest) -> DataFrame:
@@ -226,6 +248,17 @@ def with_attack_prob(flows: DataFrame, forest: Forest) -> DataFrame:
     return with_leaf_means(flows, {"attack_prob": forest})
 
 
+def with_attack_probs(flows: DataFrame, forest: Forest, specs: Sequence[ForestSpec]) -> DataFrame:
+    """The flows with ``attack_probs``, one for each of the specs that were trained together."""
+    membership = np.eye(len(specs))[_spec_numbers(specs)]
+    weights = membership / membership.mean(axis=0)
+
+    def sums_per_spec(trees: Trees, rows: np.ndarray) -> np.ndarray:
+        return trees.value.take(trees.leaves(rows)) @ weights[trees.ids]
+
+    return with_tree_means(flows, {"attack_probs": forest}, sums_per_spec)
+
+
 @dataclass(frozen=True)
 class LabelForest:
     """A forest that names the attack type by majority vote of its trees."""
@@ -240,7 +273,8 @@ class LabelForest:
         if len(labels) > MAX_LABELS:
             raise ValueError(f"more than {MAX_LABELS} distinct labels; map them to a taxonomy first")
         class_no = F.array_position(F.lit(labels).cast("array<string>"), F.col("label")) - 1
-        return cls(tuple(labels), fit_forest(to_examples(clean, class_no=class_no), spec, len(labels)))
+        examples = to_examples(clean, class_no=class_no)
+        return cls(tuple(labels), fit_forest(examples, spec, n_labels=len(labels)))
 
     def predict(self, flows: DataFrame) -> DataFrame:
         """The flows with their ``predicted_label``."""

@@ -10,6 +10,8 @@ import numpy as np
 import pandas as pd
 
 N_BINS = 64
+# Heap numbers must fit 64 bits.
+DEEPEST = 60
 
 
 def quantile_bins(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -36,7 +38,7 @@ class Grower:
     class_weights: np.ndarray
     rng: np.random.Generator
     n_tried: int
-    max_depth: int
+    max_depth: int = DEEPEST
     min_split_rows: float = 2
     min_leaf_rows: int = 1
     even: bool = False

@@ -20,12 +20,15 @@ from flowwarden.runtime import materialize, small_table
 from flowwarden.schema import FEATURES
 
 NODES_PER_SHARD = 4_000_000
-_STEPS_PER_BLOCK = 1 << 15
+_ROWS_PER_TILE = 512
+_WALKS_PER_TILE = 12_800
+_STEPS_BETWEEN_CHECKS = 8
 
 
 class Trees(NamedTuple):
     """Trees as flat arrays over all their nodes. A leaf has itself as both children."""
 
+    ids: np.ndarray
     roots: np.ndarray
     feature: np.ndarray
     cut: np.ndarray
@@ -35,7 +38,7 @@ class Trees(NamedTuple):
     depth: int
 
     @classmethod
-    def of(cls, trees: pa.ListArray) -> "Trees":
+    def of(cls, ids: np.ndarray, trees: pa.ListArray) -> "Trees":
         """Flatten the ``nodes`` column of a tree table."""
         sizes = trees.value_lengths().to_numpy().astype(np.intp)
         roots, nodes = sizes.cumsum() - sizes, trees.flatten()
@@ -50,21 +53,26 @@ class Trees(NamedTuple):
         while len(level := children[level[~is_leaf[level]]].ravel()):
             depth += 1
         values = field("cover"), field("node_value")
-        return cls(roots, field("feature_pos"), field("cut"), children, *values, depth)
+        return cls(ids, roots, field("feature_pos"), field("cut"), children, *values, depth)
 
     def leaves(self, rows: np.ndarray) -> np.ndarray:
-        """The node that each row reaches in each tree."""
-        reached = np.empty((len(rows), len(self.roots)), dtype=np.intp)
-        step = max(_STEPS_PER_BLOCK // len(self.roots), 1)
-        for first in range(0, len(rows), step):
-            block = rows[first : first + step]
-            row_starts = np.arange(len(block))[:, None] * rows.shape[1]
-            at = self.roots
-            for _ in range(self.depth):
-                goes_right = block.take(row_starts + self.feature.take(at)) > self.cut.take(at)
+        """The node that each row reaches in each tree, found in tiles that fit the processor's cache."""
+        n_trees = max(_WALKS_PER_TILE // min(len(rows), _ROWS_PER_TILE), 1)
+        groups = np.split(self.roots, range(n_trees, len(self.roots), n_trees))
+        blocks = np.split(rows, range(_ROWS_PER_TILE, len(rows), _ROWS_PER_TILE))
+        return np.block([[self._walk(block, roots) for roots in groups] for block in blocks])
+
+    def _walk(self, rows: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        reached = np.tile(roots, len(rows))
+        walking = np.arange(len(reached))
+        while len(walking):
+            at, row_starts = reached[walking], walking // len(roots) * rows.shape[1]
+            for _ in range(min(self.depth, _STEPS_BETWEEN_CHECKS)):
+                goes_right = rows.take(row_starts + self.feature.take(at)) > self.cut.take(at)
                 at = self.children.take(2 * at + goes_right)
-            reached[first : first + step] = at
-        return reached
+            reached[walking] = at
+            walking = walking[self.children.take(2 * at) != at]
+        return reached.reshape(len(rows), -1)
 
 
 def pack_nodes(
@@ -108,7 +116,8 @@ class Forest:
             return self._only_shard
         tree_ids = self.shards[shard_no]
         table = self.trees.where(F.col("tree_id").between(tree_ids[0], tree_ids[-1])).toArrow()
-        trees = Trees.of(table.sort_by("tree_id")["nodes"].combine_chunks())
+        table = table.sort_by("tree_id")
+        trees = Trees.of(table["tree_id"].to_numpy(), table["nodes"].combine_chunks())
         shard = self.trees.sparkSession.sparkContext.broadcast(tuple(trees))
         if len(self.shards) == 1:
             self._only_shard = shard

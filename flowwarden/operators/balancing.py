@@ -29,11 +29,14 @@ class _Imbalance:
     shortfall: int
 
     @classmethod
-    def of(cls, clean: DataFrame) -> "_Imbalance":
+    def of(cls, clean: DataFrame, ratio: float = 1.0) -> "_Imbalance":
+        if not 0 < ratio <= 1:
+            raise ValueError(f"the ratio of minority to majority must lie in (0, 1], not {ratio}")
         attacks, benign = class_counts(clean)
         is_minority = F.col("is_attack") == (attacks <= benign)
-        sizes = min(attacks, benign), abs(attacks - benign)
-        return cls(clean.where(is_minority), clean.where(~is_minority), *sizes)
+        fewer, more = sorted([attacks, benign])
+        shortfall = max(int(more * ratio) - fewer, 0)
+        return cls(clean.where(is_minority), clean.where(~is_minority), fewer, shortfall)
 
     def draws(self, needs: int, seed: int) -> DataFrame:
         """The shortfall drawn with replacement: ``draw_no`` from 1 and a minority ``flow_id``."""
@@ -49,9 +52,9 @@ class _Imbalance:
         )
 
 
-def random_oversample(clean: DataFrame, seed: int = SEED) -> DataFrame:
-    """All flows with ``copy_no`` 0, and random repeats of the minority until the classes match."""
-    classes = _Imbalance.of(clean)
+def random_oversample(clean: DataFrame, seed: int = SEED, ratio: float = 1.0) -> DataFrame:
+    """All flows with ``copy_no`` 0, and random repeats of the minority up to ``ratio`` of the majority."""
+    classes = _Imbalance.of(clean, ratio)
     repeats = classes.draws(needs=1, seed=seed).groupBy("flow_id").count()
     repeated = classes.minority.join(broadcast_if_small(repeats, classes.n_minority), "flow_id")
     firsts = F.sequence(F.lit(1), F.col("count"), F.lit(_COPIES_PER_ROW))
@@ -64,12 +67,13 @@ def random_oversample(clean: DataFrame, seed: int = SEED) -> DataFrame:
     return clean.withColumn("copy_no", F.lit(0)).unionByName(copies)
 
 
-def smote(scaled: DataFrame, k: int = 5, seed: int = SEED) -> DataFrame:
+def smote(scaled: DataFrame, k: int = 5, seed: int = SEED, ratio: float = 1.0) -> DataFrame:
     """Synthetic minority flows, each between a random flow and one of its ``k`` nearest.
 
+    They bring the minority to ``ratio`` of the majority.
     After Chawla et al., "SMOTE: Synthetic Minority Over-sampling Technique", 2002.
     """
-    classes = _Imbalance.of(scaled)
+    classes = _Imbalance.of(scaled, ratio)
     vectors = materialize(classes.minority.select("flow_id", "is_attack", "features"))
     bases = nearest_others(vectors, k).select("flow_id", F.col("neighbours.flow_id").alias("near"))
     bases = bases.join(vectors.withColumnRenamed("features", "base"), "flow_id")

@@ -20,6 +20,7 @@ from flowwarden.config import SEED
 from flowwarden.functions.decisions import DEFAULT_THRESHOLD
 from flowwarden.functions.measures import CELLS, measure
 from flowwarden.operators.curves import score_curve
+from flowwarden.operators.joins import cogrouped
 from flowwarden.operators.thresholds import grid_points
 from flowwarden.runtime import materialize, n_tasks, small_table
 
@@ -66,7 +67,7 @@ def _resample(
     a column per point. ``worth_visiting(start, attacks, benign)`` sees one replicate's block
     totals and may rule blocks out. ``start`` is the confusion counts before the block.
     """
-    n_points = points.count()
+    spark, n_points, schema = points.sparkSession, points.count(), f"replicate bigint, {schema}"
     width = max(math.isqrt(n_points), math.ceil(n_points / MAX_BLOCKS), 128)
     points = points.select(
         "point_no", "threshold", "attacks", "benign", F.expr(f"(point_no - 1) div {width} AS block")
@@ -74,7 +75,7 @@ def _resample(
     blocks = sorted(points.groupBy("block").sum("attacks", "benign").collect())
     totals = np.array([block[1:] for block in blocks], dtype=np.int64).reshape(-1, 2)
     if not totals.any():
-        return small_table(points.sparkSession, [], f"replicate bigint, {schema}")
+        return small_table(spark, [], schema)
     per_chunk = max(CELLS_PER_TASK // width, 1)
 
     def draw_blocks(batches):
@@ -105,15 +106,11 @@ def _resample(
         return summary.assign(replicate=visits.replicate.to_numpy()[summary.index])
 
     columns = ("replicate", "chunk", "block", "attacks", "benign", *CELLS)
-    replicates = points.sparkSession.range(n_iter + 1)
+    replicates = spark.range(n_iter + 1)
     visits = replicates.mapInPandas(draw_blocks, ", ".join(f"{name} bigint" for name in columns))
     visits = materialize(visits)
     visited = points.join(visits.select("block", "chunk").distinct(), "block")
-    left, right = (
-        side.toDF(*side.columns).repartition(n_tasks(side.sparkSession), "block", "chunk").groupBy("block", "chunk")
-        for side in (visits, visited)
-    )
-    return left.cogroup(right).applyInPandas(draw_points, f"replicate bigint, {schema}")
+    return cogrouped(visits, visited, ["block", "chunk"], n_tasks(spark)).applyInPandas(draw_points, schema)
 
 
 def _resampled_optima(

@@ -222,3 +222,28 @@ def class_score_summary(scored: DataFrame, score: Column) -> DataFrame:
         F.col("quantiles")[0].alias("median_score"),
         F.col("quantiles")[1].alias("p95_score"),
     )
+
+
+def class_density(scored: DataFrame, score: Column, n_bins: int = 100) -> DataFrame:
+    """The density of ``score`` in each class, on equal bins over the joint range, empty bins included."""
+    low, high = scored.agg(F.min(score), F.max(score)).fillna(0.0).first()
+    width = (high - low) / n_bins or 1.0
+    bin_no = F.least(F.floor((score - low) / width), F.lit(n_bins - 1)).cast("int")
+    n_rows = F.coalesce(F.col("counts")[F.col("bin_no")], F.lit(0))
+    return (
+        scored.groupBy("is_attack", bin_no.alias("bin_no"))
+        .count()
+        .groupBy("is_attack")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts"),
+            F.sum("count").alias("total"),
+        )
+        .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))))
+        .select(
+            class_name(F.col("is_attack")).alias("binary_label"),
+            "bin_no",
+            (low + F.col("bin_no") * width).alias("bin_start"),
+            n_rows.alias("n_rows"),
+            (n_rows / F.col("total") / width).alias("density"),
+        )
+    )

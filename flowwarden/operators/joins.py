@@ -1,4 +1,4 @@
-"""A many-to-one join that spreads hot keys over the cluster."""
+"""Ways of bringing two tables together that spread the work evenly."""
 
 from collections.abc import Sequence
 
@@ -39,3 +39,12 @@ def lookup_join(
     salt = F.pmod(F.hash(identity, F.spark_partition_id()), salts)
     repeated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return many.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def cogrouped(left: DataFrame, right: DataFrame, keys: Sequence[str], width: int):
+    """Cogroup for compute-heavy work, in ``width`` tasks that Spark does not merge by their bytes.
+
+    Each side gets fresh column identities, since both may derive from the same frame.
+    """
+    left, right = (side.toDF(*side.columns).repartition(width, *keys) for side in (left, right))
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from flowwarden.runtime import materialize, n_tasks
 
+_HEATS = 256
+
 
 def running(
     rows: DataFrame,
@@ -69,20 +71,22 @@ def running(
 def newest(rows: DataFrame, key: str, time: str, identity: str, limit: int) -> DataFrame:
     """Each key's newest ``limit`` rows, with ``position`` from 1; redelivered rows count once.
 
-    Every input partition first drops all but its own newest rows per key, so little is
-    shuffled, however busy a key is and however often a row was redelivered.
+    Spark prunes every input partition to its own newest rows before shuffling. The survivors
+    compete in up to ``_HEATS`` salted groups per key, and only those winners meet in one task.
     """
-    recency = [F.desc(time), F.desc(identity)]
-    in_partition = Window.partitionBy(key, "_partition").orderBy(*recency)
-    return (
-        rows.withColumn("_partition", F.spark_partition_id())
-        .withColumn("position", F.dense_rank().over(in_partition))
-        .where(F.col("position") <= limit)
-        .drop("_partition", "position")
-        .dropDuplicates([identity])
-        .withColumn("position", F.row_number().over(Window.partitionBy(key).orderBy(*recency)))
-        .where(F.col("position") <= limit)
-    )
+
+    def winners(contenders: DataFrame, *group: str) -> DataFrame:
+        recency = Window.partitionBy(*group).orderBy(F.desc(time), F.desc(identity))
+        is_copy = F.lag(identity).over(recency).eqNullSafe(F.col(identity))
+        return (
+            contenders.withColumn("position", F.dense_rank().over(recency))
+            .where(F.col("position") <= limit)
+            .withColumn("_is_copy", is_copy)
+            .where("NOT _is_copy")
+        )
+
+    heats = winners(rows.withColumn("_heat", F.spark_partition_id() % _HEATS), key, "_heat")
+    return winners(heats, key).drop("_heat", "_is_copy")
 
 
 def ranked(report: DataFrame, *order: Column | str, name: str = "rank_no") -> DataFrame:

@@ -48,12 +48,16 @@ def values_at_ranks(
     )
     n_wanted, largest = wanted.agg(F.count("*"), F.max("size")).first()
     if fits_broadcast(n_wanted):
-        inside = values.drop("bucket").join(F.broadcast(wanted), keys).where("value BETWEEN low AND high")
+        inside = values.select(*keys, value, F.lit(1).alias("count")).join(F.broadcast(wanted), keys)
     else:
-        inside = values.join(wanted, [*keys, "bucket"])
+        inside = values.groupBy(*keys, "bucket", value).count().join(wanted, [*keys, "bucket"])
 
     search = [*keys, "index"]
-    counts = inside.groupBy(*search, "n_values", "offset", value).count()
+    counts = (
+        inside.where("value BETWEEN low AND high")
+        .groupBy(*search, "n_values", "offset", value)
+        .agg(F.sum("count").alias("count"))
+    )
     if (largest or 0) <= WINDOW_ROWS:
         counts = counts.withColumn("through", F.sum("count").over(Window.partitionBy(search).orderBy(value)))
     else:

@@ -1,6 +1,6 @@
 """Queries that measure detection quality from stored scores and their truth."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.decisions import (
@@ -27,7 +27,7 @@ BASELINE_DAY = "Tuesday"
 LATER_DAYS = ("Wednesday", "Thursday", "Friday")
 
 
-def _anomaly_score():
+def _anomaly_score() -> Column:
     return model_scores(ISOLATION)[ISOLATION]
 
 
@@ -96,6 +96,11 @@ def score_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.class_ecdf(read_backtest(spark, data_dir), _anomaly_score())
 
 
+def score_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anomaly score's density in each class, which shows where the classes overlap."""
+    return curves.class_density(read_backtest(spark, data_dir), _anomaly_score())
+
+
 def score_ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far apart attack and benign scores lie, as the Kolmogorov-Smirnov statistic."""
     return curves.ks_statistics(read_backtest(spark, data_dir), model_scores(FOREST, ISOLATION))
@@ -123,6 +128,12 @@ def approx_daily_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.approximate_roc_areas(read_backtest(spark, data_dir), scores, ["capture_day"])
 
 
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of 1,000 forest thresholds would cost in misses and false alarms."""
+    counts = thresholds.grid_counts(read_backtest(spark, data_dir))
+    return counts.select("point_no", "threshold", *measures("n_flags", "attack_recall", "fpr", "macro_f1"))
+
+
 def threshold_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest threshold with the best macro F1 beside the usual fixed ones."""
     scored = read_backtest(spark, data_dir)
@@ -142,7 +153,7 @@ def bootstrap_threshold_interval(spark: SparkSession, data_dir: str) -> DataFram
     """How stable the forest's best threshold is, as a 95% interval."""
     n_iter = 200
 
-    def figure(quantity: str, column: str):
+    def figure(quantity: str, column: str) -> Column:
         return F.max(F.when(F.col("quantity") == quantity, F.col(column)))
 
     return bootstrap.threshold_interval(read_backtest(spark, data_dir), n_iter).agg(

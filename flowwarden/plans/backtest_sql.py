@@ -192,3 +192,23 @@ SELECT setting, if(setting = 'optimal' AND macro_f1 = 0, 0.5, threshold) AS thre
 FROM measured
 QUALIFY row_number() OVER (PARTITION BY setting ORDER BY macro_f1 DESC, measured.threshold) = 1
 """
+
+THRESHOLD_SWEEP = f"""
+WITH {_SCORED}, {measured(_THRESHOLD_COUNTS)}
+SELECT row_number() OVER (ORDER BY threshold DESC)::INT AS point_no, threshold, tp + fp AS n_flags,
+    attack_recall, fpr, macro_f1
+FROM measured WHERE setting = 'optimal'
+"""
+
+SCORE_DENSITY = f"""
+WITH {_SCORED},
+bins AS (
+    SELECT bin::INT AS bin_no, low + bin * width AS bin_start, low + (bin + 1) * width AS bin_end, width
+    FROM (SELECT min(-if_score) AS low, (max(-if_score) - low) / 100 AS width FROM scored),
+        range(100) AS numbers(bin)
+)
+SELECT binary_label, bin_no, bin_start,
+    count(*) FILTER (-if_score >= bin_start AND (-if_score < bin_end OR bin_no = 99)) AS n_rows,
+    n_rows / count(*) / max(width) AS density
+FROM scored, bins GROUP BY binary_label, bin_no, bin_start
+"""

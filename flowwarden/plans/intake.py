@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowwarden.functions.vectors import feature_vector
 from flowwarden.jobs.scoring import score_batches, score_uploads, upload_results, upload_summary
 from flowwarden.models.detectors import Detectors, load_catalog
+from flowwarden.operators.cleaning import with_classes
 from flowwarden.runtime import scratch_folder, spread
 from flowwarden.sources.captures import CuratedFlows, delivery_report
 from flowwarden.sources.requests import batch_problems
@@ -21,7 +23,8 @@ def _ingested(spark: SparkSession, data_dir: str) -> CuratedFlows:
 def ingest_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, clean and label the capture files into a curated table by day, and list its rows."""
     columns = ("file_id", "line_no", "file_name", "capture_day", "features", "label", "binary_label")
-    return _ingested(spark, data_dir).read().select(*columns)
+    flows = with_classes(_ingested(spark, data_dir).read())
+    return flows.withColumn("features", feature_vector()).select(*columns)
 
 
 def capture_ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def rule_override_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def configured_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flows that the site's declarative rules match; enabled but invalid rules are logged."""
     rules = read_table(spark, data_dir, "detection_rules")
-    for rule in site_rules.invalid_rules(rules).collect():
+    for rule in site_rules.invalid_rules(rules).toLocalIterator():
         log.warning("rule %s is enabled but cannot apply: %s", rule.rule_name, rule.problem)
     return site_rules.rule_hits(finite_flows(read_table(spark, data_dir, "flows")), rules)
 

@@ -1,12 +1,16 @@
-"""Queries that evaluate and explain the saved detectors on the test days."""
+"""Queries that apply the saved detectors, and evaluate and explain them on the test days."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowwarden.config import TEST_DAYS
-from flowwarden.jobs import evaluation
+from flowwarden.functions.decisions import forest_flag
+from flowwarden.jobs import evaluation, scoring
 from flowwarden.models import shapley
 from flowwarden.models.detectors import Detectors
+from flowwarden.models.trees import Forest
 from flowwarden.operators.detections import coverage
+from flowwarden.operators.features import Scaler
 from flowwarden.plans.inputs import read_clean, read_flows
 from flowwarden.runtime import scratch_folder
 
@@ -16,11 +20,16 @@ def _test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.labelled_scores(detectors, read_clean(spark, data_dir, TEST_DAYS))
 
 
-def _to_explain(spark: SparkSession, data_dir: str) -> tuple:
+def _to_explain(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Forest, Scaler]:
     detectors = Detectors.load(spark, data_dir)
     return read_clean(spark, data_dir, TEST_DAYS), detectors.forest, detectors.scaler
 
 
+def score_all_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores and decisions of the saved detectors for every flow with finite features."""
+    return scoring.score_flows(read_flows(spark, data_dir), Detectors.load(spark, data_dir))
+
+
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluation job: a report on both detectors and their OR ensemble."""
     results_dir = scratch_folder(spark, "results")
@@ -63,7 +72,20 @@ def shap_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shap_alert_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features that drove each of the forest's attack predictions, and their direction."""
-    return shapley.explain_attacks(*_to_explain(spark, data_dir))
+    return shapley.explain(*_to_explain(spark, data_dir), chosen=forest_flag(), top=10)
+
+
+def shap_benign_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen features that weighed most for each benign flow that the forest rightly let pass."""
+    passed = ~forest_flag() & ~F.col("is_attack")
+    return shapley.explain(*_to_explain(spark, data_dir), chosen=passed, top=15)
+
+
+def shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the strongest feature's contribution depends on its value and on the second strongest."""
+    subject = _to_explain(spark, data_dir)
+    first, second = shapley.strongest_features(*subject, count=2)
+    return shapley.dependence(*subject, first, second)
 
 
 def shap_vs_impurity_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ from flowwarden.plans.inputs_sql import (
     BOTH,
     CLEAN_FLOWS,
     EITHER,
+    FINITE_FLOWS,
     FOREST,
     ISOLATION,
     THREE_MODELS,
     auc,
     cells,
+    decision,
     measured,
     measured_models,
     rule_matches,
@@ -18,6 +20,13 @@ from flowwarden.plans.inputs_sql import (
 SCORED_TEST_FLOWS = f"""{CLEAN_FLOWS},
 {scored_by_saved_models("SELECT * FROM clean WHERE split_name = 'test'")}"""
 
+SCORE_ALL_FLOWS = f"""
+WITH RECURSIVE {FINITE_FLOWS}, {scored_by_saved_models("SELECT * FROM finite")}
+SELECT flow_id, attack_prob, if_score, {decision(FOREST)} AS rf_prediction,
+    {decision(ISOLATION)} AS if_prediction, {decision(EITHER)} AS final_decision
+FROM scored
+"""
+
 _REPORTED = {"RandomForest": FOREST, "IsolationForest": ISOLATION, "Ensemble (OR)": EITHER}
 
 EVALUATE_SAVED_MODELS = f"""

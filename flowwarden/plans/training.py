@@ -15,6 +15,7 @@ from flowwarden.models.baselines import compare_baselines, neighbour_vote
 from flowwarden.models.detectors import load_catalog, save_models
 from flowwarden.models.forest import fit_forest, to_examples, with_attack_prob
 from flowwarden.operators.cleaning import on_days, split_by_day
+from flowwarden.operators.confusion import label_confusion, label_report
 from flowwarden.operators.features import Scaler
 from flowwarden.plans.inputs import empty_without_clean_flows, read_clean, read_flows
 from flowwarden.runtime import materialize, scratch_folder, spread
@@ -110,6 +111,11 @@ def multiclass_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.study_attack_naming(flows, scratch_folder(spark, "results"))
 
 
+def multiclass_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support with which the forest names each held-out label."""
+    return label_report(label_confusion(multiclass_forest(spark, data_dir).where("held_out")))
+
+
 @empty_without_clean_flows(tuning.CROSS_VALIDATION)
 def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's stability over five stratified folds of all training flows."""

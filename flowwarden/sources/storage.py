@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from flowwarden.runtime import small_table
 
@@ -80,8 +81,8 @@ class _NumberedFolders:
                 raise OSError(f"could not commit {self.folder(number)}; is another writer active?")
         return number
 
-    def _scan(self, path: str, schema) -> DataFrame:
-        reader = self.spark.read.options(**_OPTIONS.get(self.file_format, {}))
+    def _scan(self, path: str | list[str], schema: StructType | str | None, **options: str) -> DataFrame:
+        reader = self.spark.read.options(**_OPTIONS.get(self.file_format, {}), **options)
         return reader.load(path, self.file_format, schema)
 
 
@@ -114,18 +115,19 @@ class Log(_NumberedFolders):
         """Add ``frame`` as the next or the given load and return the load's number."""
         return self._commit(frame, load)
 
-    def read_load(self, load: int) -> DataFrame:
-        """The rows of one load."""
-        return self._scan(self.folder(load), self.schema)
+    def read_loads(self, *loads: int) -> DataFrame:
+        """The rows of these loads, with their ``load``; other folders are not even listed."""
+        return self._read([self.folder(load) for load in loads])
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those before a load, with their ``load``; an absent table reads as empty."""
-        schema = f"{self.schema}, load bigint"
-        if self.newest(before) is None:
-            return small_table(self.spark, [], schema)
-        rows = self._scan(self.path, schema)
+        rows = self._read([] if self.newest(before) is None else [self.path])
         return rows if before is None else rows.where(rows["load"] < before)
 
+    def _read(self, paths: list[str]) -> DataFrame:
+        schema = f"{self.schema}, load bigint"
+        return self._scan(paths, schema, basePath=self.path) if paths else small_table(self.spark, [], schema)
+
 
 def write_report(report: DataFrame, path: str, formats: Sequence[str] = ("csv",)) -> DataFrame:
     """Publish a report of a few rows as one file per format and return it as stored."""

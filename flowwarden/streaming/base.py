@@ -7,14 +7,15 @@ write is numbered by its micro-batch, which makes a replay after a failure harml
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowwarden.operators.joins import lookup_join
-from flowwarden.runtime import materialize
-from flowwarden.sources.storage import Log
+from flowwarden.runtime import fits_broadcast, materialize
+from flowwarden.sources.storage import Log, Snapshots
 
 
 class StreamJob(ABC):
@@ -57,30 +58,54 @@ class StreamJob(ABC):
         return self.result()
 
 
+def with_keys_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Narrow a large table to the keys of a small micro-batch, so that it is scanned, not shuffled.
+
+    For a batch too large to broadcast, the table stays whole.
+    """
+    if not fits_broadcast(batch.count(), row_bytes=16):
+        return table
+    return table.join(F.broadcast(batch.select(key)), key, "left_semi")
+
+
 class Ledger(Log):
     """A log that admits each id once, whenever and however often it is delivered."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, identity: str, time: str):
-        super().__init__(spark, path, f"{schema}, event_date date")
+        super().__init__(spark, path, schema)
         self.identity = identity
         self.time = time
+        self._spans: dict[int, tuple[datetime, datetime]] = {}
+        self._n_indexed = 0
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Append the rows of a micro-batch that are new, and return them.
 
-        Copies share their event time, so only the history of the batch's own dates is searched.
+        Copies share their event time, so only the loads that overlap the batch are searched.
         """
-        rows = batch.dropDuplicates([self.identity]).withColumn("event_date", F.to_date(self.time))
-        if self.newest(before=batch_id) is not None:
+        rows = batch.dropDuplicates([self.identity])
+        if batch_id > 0:
             rows = materialize(rows)
-            rows = rows.join(self.around(rows, before=batch_id), self.identity, "left_anti")
-        return self.read_load(self.append(rows, batch_id))
-
-    def around(self, rows: DataFrame, before: int, days: int = 0) -> DataFrame:
-        """The earlier rows within ``days`` of the dates of ``rows``; Parquet skips the rest."""
-        date = F.col("event_date")
-        first, last = rows.agg(F.min(date) - days, F.max(date) + days).first()
-        return self.read(before).where(date.between(F.lit(first), F.lit(last)))
+            seen = with_keys_of(self.overlapping(rows, self.time, batch_id), rows, self.identity)
+            rows = rows.join(seen.select(self.identity), self.identity, "left_anti")
+        return self.read_loads(self.append(rows, batch_id))
+
+    def overlapping(
+        self, rows: DataFrame, time: str, before: int, margin: timedelta = timedelta()
+    ) -> DataFrame:
+        """The earlier loads with event times within ``margin`` of those in a column of ``rows``."""
+        unindexed = self.read_loads(*range(self._n_indexed, before))
+        spans = unindexed.groupBy("load").agg(F.min(self.time), F.max(self.time)).collect()
+        self._spans |= {load: (first, last) for load, first, last in spans}
+        self._n_indexed = max(self._n_indexed, before)
+
+        start, end = rows.agg(F.min(time) - margin, F.max(time) + margin).first()
+        near = [
+            load
+            for load, (first, last) in self._spans.items()
+            if load < before and start is not None and first <= end and start <= last
+        ]
+        return self.read_loads(*near)
 
 
 class Resets(Log):
@@ -89,11 +114,14 @@ class Resets(Log):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "sensor_id bigint, through_batch bigint")
 
-    def request(self, known: DataFrame, sensor_ids: Collection[int] | None, batch_id: int) -> None:
-        """Record a reset of the given sensors, or else of every ``sensor_id`` in ``known``."""
-        sensors = known if sensor_ids is None else known.where(F.col("sensor_id").isin(*sensor_ids))
-        through = F.lit(batch_id).cast("bigint").alias("through_batch")
-        self.append(sensors.select("sensor_id", through).distinct())
+    def request(self, state: Snapshots, sensor_ids: Collection[int] | None) -> None:
+        """Record a reset of the given sensors, or else of all, as of the newest version of ``state``."""
+        if (batch_id := state.newest()) is None:
+            return
+        sensors = state.read().select("sensor_id").distinct()
+        if sensor_ids is not None:
+            sensors = sensors.where(F.col("sensor_id").isin(*sensor_ids))
+        self.append(sensors.withColumn("through_batch", F.lit(batch_id).cast("bigint")))
 
     def surviving(self, rows: DataFrame, batch_column: str, identity: str) -> DataFrame:
         """The rows that came after their sensor's last reset."""

@@ -53,8 +53,7 @@ class DriftMonitor(StreamJob):
 
     def reset(self, sensor_ids: Collection[int] | None = None) -> None:
         """Empty the windows of these sensors, or of all; the stream may keep running."""
-        if (batch_id := self._reports.newest()) is not None:
-            self._resets.request(self._reports.read(), sensor_ids, batch_id)
+        self._resets.request(self._reports, sensor_ids)
 
     def feature_reports(self) -> DataFrame:
         """The stability index and mean shift of every feature in every sensor's window."""

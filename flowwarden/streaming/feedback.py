@@ -29,7 +29,7 @@ from flowwarden.operators.ordered import newest
 from flowwarden.runtime import concurrently, materialize
 from flowwarden.sources.metric_store import MetricStore, metric_value
 from flowwarden.sources.storage import Log, Snapshots
-from flowwarden.streaming.base import Ledger, Resets, StreamJob
+from flowwarden.streaming.base import Ledger, Resets, StreamJob, with_keys_of
 
 _ARRIVAL = "labelled_at timestamp_ntz, verdict_id bigint"
 
@@ -97,10 +97,10 @@ class VerdictMatching(StreamJob):
         )
         pairs = self._match(verdicts, detections)
         if batch_id > 0:
-            days = self.horizon.days + 1
-            late_verdicts = self._match(verdicts, self._detections.around(verdicts, batch_id, days))
-            late_detections = self._match(self._verdicts.around(detections, batch_id, days), detections)
-            pairs = pairs.union(late_verdicts).union(late_detections)
+            judged = self._detections.overlapping(verdicts, "labelled_at", batch_id, self.horizon)
+            waiting = self._verdicts.overlapping(detections, "scored_at", batch_id, self.horizon)
+            pairs = pairs.union(self._match(verdicts, with_keys_of(judged, verdicts, "detection_id")))
+            pairs = pairs.union(self._match(with_keys_of(waiting, detections, "detection_id"), detections))
         self.pairs.append(pairs, batch_id)
 
     def result(self) -> DataFrame:
@@ -121,7 +121,8 @@ class _FeedbackJob(StreamJob):
 
     def new_outcomes(self, verdicts: DataFrame, batch_id: int) -> DataFrame:
         """The micro-batch's outcomes that no earlier one brought."""
-        return self.history.admit(outcomes(self.detections(), verdicts), batch_id)
+        judged = with_keys_of(self.detections(), verdicts, "detection_id")
+        return self.history.admit(outcomes(judged, verdicts), batch_id)
 
     def prepare(self, verdicts: DataFrame) -> DataFrame:
         return verdicts.select(*ARRIVAL_ORDER, "detection_id", "verdict")
@@ -155,11 +156,10 @@ class _SensorTracker(_FeedbackJob):
 
     def reset(self, sensor_ids: Collection[int] | None = None) -> None:
         """Have these sensors, or all, start afresh; the stream may keep running."""
-        if (batch_id := self._states.newest()) is not None:
-            self._resets.request(self._states.read(), sensor_ids, batch_id)
+        self._resets.request(self._states, sensor_ids)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        pending = self.new_outcomes(batch, batch_id).withColumn("load", F.lit(batch_id))
+        pending = self.new_outcomes(batch, batch_id)
         states = self.states(before=batch_id)
         if batch_id > 0:
             firsts = pending.groupBy("sensor_id").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))

@@ -1,5 +1,7 @@
 """Streams over logged detections: live feeds, alert queues and hourly alert counts."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from flowwarden.functions.decisions import either_flag, has_valid_scores, predic
 from flowwarden.functions.numbers import is_finite
 from flowwarden.operators.detections import FEED_SIZE, feed_columns, feeds, to_alerts
 from flowwarden.sources.storage import Snapshots
-from flowwarden.streaming.base import Ledger, StreamJob
+from flowwarden.streaming.base import Ledger, Resets, StreamJob
 
 QUEUE_SIZE = 500
 
@@ -29,17 +31,26 @@ class LatestFeed(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, size: int = FEED_SIZE):
         super().__init__(spark, folder)
         self.size = size
-        self.kept = Snapshots(spark, f"{folder}/newest", f"{_DETECTION}, position int")
+        self._resets = Resets(spark, f"{folder}/resets")
+        self._newest = Snapshots(spark, f"{folder}/newest", f"{_DETECTION}, batch_id bigint, position int")
 
     def prepare(self, detections: DataFrame) -> DataFrame:
         return detections.select(*_COLUMNS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.kept.read(before=batch_id).drop("position")
-        self.kept.publish(feeds(batch.unionByName(stored), self.size), batch_id)
+        rows = batch.withColumn("batch_id", F.lit(batch_id)).unionByName(self.kept(batch_id).drop("position"))
+        self._newest.publish(feeds(rows, self.size), batch_id)
+
+    def kept(self, before: int | None = None) -> DataFrame:
+        """The stored detections that came after their sensor was last cleared."""
+        return self._resets.surviving(self._newest.read(before), "batch_id", "detection_id")
+
+    def reset(self, sensor_ids: Collection[int] | None = None) -> None:
+        """Clear what these sensors, or all, have sent so far; the stream may keep running."""
+        self._resets.request(self._newest, sensor_ids)
 
     def result(self) -> DataFrame:
-        feed = self.kept.read().withColumns(feed_columns("scored_at"))
+        feed = self.kept().withColumns(feed_columns("scored_at"))
         return feed.select(
             "sensor_id",
             F.col("position").alias("feed_position"),
@@ -65,7 +76,7 @@ class AlertQueue(LatestFeed):
         return super().prepare(detections.where(either_flag()))
 
     def result(self) -> DataFrame:
-        alerts = to_alerts(self.kept.read().withColumns(predictions()), "detection_id", "scored_at")
+        alerts = to_alerts(self.kept().withColumns(predictions()), "detection_id", "scored_at")
         return alerts.select(
             "sensor_id",
             F.col("position").alias("queue_position"),

@@ -3,6 +3,7 @@
 import importlib
 import importlib.util
 import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -18,6 +19,17 @@ NAN, INF = math.nan, math.inf
 QUERIES = available_queries()
 
 
+@contextmanager
+def configured(spark, settings: dict[str, str]):
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def at(minutes: float) -> datetime:
     return datetime(2025, 3, 9) + timedelta(minutes=minutes)
 

@@ -104,9 +104,10 @@ def test_macro_measures_average_over_the_classes_present(spark):
 
 
 def test_class_codes_decode_to_their_names(spark):
-    rows = small_table(spark, [("BENIGN",), ("benign",), (None,)], "label string")
+    rows = small_table(spark, [("BENIGN",), (" BENIGN",), (None,)], "label string")
     code = labels.class_code(labels.is_attack())
     assert values(rows, code) == [1, 0, None]
+    assert values(rows, labels.is_attack(trim=True)) == [False, False, None]
     assert values(rows, labels.class_of_code(code)) == ["BENIGN", "ATTACK", None]
 
 

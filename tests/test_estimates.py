@@ -48,8 +48,12 @@ def test_metric_intervals(spark, monkeypatch):
 
 def test_threshold_interval(spark):
     intervals = bootstrap.threshold_interval(scored(spark), n_iter=600).collect()
-    assert_like_resampling(intervals, "threshold", lambda rows: GRID[macro_f1(*counts_at(GRID, rows)).argmax()])
-    assert_like_resampling(intervals, "f1", lambda rows: macro_f1(*counts_at(GRID, rows)).max())
+
+    def on_grid(rows):
+        return macro_f1(*counts_at(GRID, rows))
+
+    assert_like_resampling(intervals, "threshold", lambda rows: GRID[on_grid(rows).argmax()])
+    assert_like_resampling(intervals, "f1", lambda rows: on_grid(rows).max())
 
 
 def test_cutoff_intervals(spark):

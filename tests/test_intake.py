@@ -11,10 +11,10 @@ from flowwarden.jobs.scoring import score_uploads
 from flowwarden.models.detectors import Detectors
 from flowwarden.schema import HEADER_NAMES
 from flowwarden.sources import requests
-from flowwarden.sources.captures import CuratedFlows, delivery_report, read_capture_folder
+from flowwarden.sources.captures import CuratedFlows, delivery_report, list_capture_folder
 from flowwarden.sources.storage import Snapshots
 from flowwarden.sources.uploads import check_columns, upload_lines
-from tests.support import INF, NAN, assert_rows, at, table
+from tests.support import INF, NAN, assert_rows, at, configured, table
 
 HEADER = ",".join(" " + name.removesuffix(".1") for name in (*HEADER_NAMES, "Label"))
 
@@ -73,16 +73,32 @@ def test_a_newer_delivery_replaces_a_file_and_an_older_one_does_not(spark, folde
     )
 
 
-def test_a_folder_of_files_reads_as_deliveries(spark, tmp_path):
-    (tmp_path / "Friday-x.csv").write_bytes(capture(line(label="Web \N{EN DASH} XSS")).encode("cp1252"))
-    (tmp_path / ".Friday-hidden.csv").write_text(capture(line()))
-    (tmp_path / "notes.txt").write_text("not a capture")
-    (delivery,) = read_capture_folder(spark, str(tmp_path)).collect()
-    assert delivery.file_name == "Friday-x.csv"
-    assert delivery.csv_text == capture(line(label="Web \N{REPLACEMENT CHARACTER} XSS"))
+def test_files_in_a_folder_are_read_in_splits(spark, tmp_path, folder):
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    lines = [line(str(number), "Web \N{EN DASH} XSS") if number % 7 else "" for number in range(2, 200)]
+    (drop / "Friday-a b+[1]%.csv").write_bytes(capture(*lines).encode("cp1252"))
+    (drop / "Friday-headless.csv").write_text(line() + "\n" + line())
+    (drop / ".Friday-hidden.csv").write_text(capture(line()))
+    (drop / "notes.txt").write_text(capture(line()))
 
+    curated = CuratedFlows(spark, folder)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        curated.upsert(list_capture_folder(spark, str(drop)))
+    expected = [(n, float(n), "Web \N{REPLACEMENT CHARACTER} XSS") for n in range(2, 200) if n % 7]
+    assert_rows(curated.read().select("line_no", "destination_port", "label"), expected)
+    assert_rows(
+        curated.manifest().select("file_name", "status", "n_lines"),
+        [("Friday-a b+[1]%.csv", "ok", len(expected)), ("Friday-headless.csv", "bad_header", 1)],
+    )
+
+
+UPLOAD = """Note, Flow Duration ,Fwd Header Length,Fwd Header Length,idle min
+say "hi",1e2,3,4,5
 
-UPLOAD = "Note, Flow Duration ,Fwd Header Length,Fwd Header Length,idle min\nsay \"hi\",1e2,3,4,5\n\nx,,3,4,5\nx,1\n"
+x,,3,4,5
+x,1
+"""
 
 
 def test_uploads_are_read_by_their_own_header(spark):

@@ -25,7 +25,8 @@ def report(folder: str, name: str) -> pd.DataFrame:
 
 def test_prepared_flows_are_scaled_by_the_training_days_alone(spark, tiny_dir):
     prepared = QUERIES["prepare_training_data"](spark, tiny_dir).toPandas().set_index("flow_id").sort_index()
-    flows, train = clean_with_pandas(tiny_dir, WEEKDAYS), clean_with_pandas(tiny_dir, TRAIN_DAYS)[list(FEATURES)]
+    flows = clean_with_pandas(tiny_dir, WEEKDAYS)
+    train = clean_with_pandas(tiny_dir, TRAIN_DAYS)[list(FEATURES)]
     expected = (flows[list(FEATURES)] - train.mean()) / train.std(ddof=0).replace(0, 1)
     np.testing.assert_allclose(np.stack(prepared.scaled), expected, rtol=1e-6, atol=1e-9)
     assert (prepared.class_code == (flows.label == "BENIGN")).all()

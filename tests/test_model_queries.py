@@ -38,7 +38,8 @@ def test_the_forest_catches_known_attack_types(run, train, later):
 
 def test_the_isolation_forest_flags_one_percent_and_separates_attacks(run):
     scores = run("isolation_forest_scores")
-    normal, test = scores.query("split_name == 'train' and binary_label == 'BENIGN'"), scores.query("split_name == 'test'")
+    normal = scores.query("split_name == 'train' and binary_label == 'BENIGN'")
+    test = scores.query("split_name == 'test'")
     assert (normal.prediction == "ATTACK").mean() == pytest.approx(0.01, abs=0.001)
     assert pairwise_auc(-test.if_score, test.binary_label == "ATTACK") > 0.6
 
@@ -46,7 +47,8 @@ def test_the_isolation_forest_flags_one_percent_and_separates_attacks(run):
 def test_training_summary(run, train, later):
     summary = run("train_detectors").set_index("model_name")
     assert_counts_add_up(summary, later)
-    assert summary.n_train.to_dict() == {"random_forest": len(train), "isolation_forest": (train.label == "BENIGN").sum()}
+    assert summary.n_train["random_forest"] == len(train)
+    assert summary.n_train["isolation_forest"] == (train.label == "BENIGN").sum()
     assert (summary.auc > 0.6).all() and summary.macro_f1["random_forest"] > 0.65
 
 
@@ -102,24 +104,63 @@ def test_elimination_drops_five_at_a_time(run, train):
     assert (train[ranking.feature[ranking.is_selected]].nunique() > 1).all()
 
 
-def test_explanations_agree_with_the_contributions(run, tiny_dir):
-    values = run("shap_values", tiny_dir).set_index("flow_id")
-    parts = pd.DataFrame(np.stack(values.contributions), values.index, FEATURES).sort_index(axis=1)
-    np.testing.assert_allclose(values.base_value + parts.sum(axis=1), values.attack_prob, atol=1e-12)
+def test_twenty_different_settings_are_searched(run, train):
+    trials = run("forest_random_search").set_index("trial_no")
+    assert len(trials.loc[:, "n_trees":"balanced"].drop_duplicates()) == 20
+    assert (trials.n_flows == len(train)).all() and (trials.fold_f1.map(len) == 3).all()
+    assert list(trials.index[trials.is_best]) == [trials.mean_f1.idxmax()]
+    assert trials.mean_f1.max() > 0.88
 
-    strongest = parts.abs().mean().nlargest(20)
-    assert list(run("shap_top_features", tiny_dir).sort_values("rank_no").feature) == list(strongest.index)
 
-    reasons = run("shap_alert_explanations", tiny_dir).sort_values("rank_no").groupby("flow_id").feature.agg(list)
-    attacks = parts[values.attack_prob >= 0.5]
-    assert reasons.to_dict() == {i: list(row.abs().nlargest(10).index) for i, row in attacks.iterrows()}
+def test_label_report_counts_the_hold_out(run, tiny_dir):
+    held = run("multiclass_forest", tiny_dir).query("held_out")
+    recall = (held.label == held.predicted_label).groupby(held.label).mean()
+    report = run("multiclass_label_report", tiny_dir).set_index("label")
+    np.testing.assert_allclose(report.class_recall[recall.index], recall)
+    assert report.support.sum() == len(held)
 
-    overlap = run("shap_vs_impurity_overlap", tiny_dir).set_index("feature")
-    assert set(overlap.index[overlap.membership != "impurity_only"]) == set(strongest.index)
-    shares = []
-    for tree in pd.read_parquet(f"{tiny_dir}/model_trees.parquet").query("model_name == 'random_forest'").nodes:
+
+@pytest.fixture(scope="module")
+def attributed(run, tiny_dir):
+    return run("shap_values", tiny_dir).set_index("flow_id")
+
+
+@pytest.fixture(scope="module")
+def parts(attributed):
+    return pd.DataFrame(np.stack(attributed.contributions), attributed.index, FEATURES).sort_index(axis=1)
+
+
+def test_contributions_add_up_to_the_probability(attributed, parts):
+    np.testing.assert_allclose(attributed.base_value + parts.sum(axis=1), attributed.attack_prob, atol=1e-12)
+
+
+def test_explanations_list_the_strongest_contributions(run, tiny_dir, attributed, parts):
+    flagged = attributed.attack_prob >= 0.5
+    passed = ~flagged & (clean_with_pandas(tiny_dir, TEST_DAYS).label == "BENIGN")
+    cases = [("shap_alert_explanations", flagged, 10), ("shap_benign_explanations", passed, 15)]
+    for name, chosen, top in cases:
+        expected = {i: list(row.abs().nlargest(top).index) for i, row in parts.loc[chosen].iterrows()}
+        reasons = run(name, tiny_dir).sort_values("rank_no").groupby("flow_id").feature.agg(list)
+        assert expected and reasons.to_dict() == expected
+
+
+def test_global_explanations_follow_the_mean_contributions(run, tiny_dir, parts):
+    strongest = list(parts.abs().mean().nlargest(20).index)
+    assert list(run("shap_top_features", tiny_dir).sort_values("rank_no").feature) == strongest
+    overlap = run("shap_vs_impurity_overlap", tiny_dir)
+    assert set(overlap.feature[overlap.membership != "impurity_only"]) == set(strongest)
+    dependence = run("shap_dependence", tiny_dir).set_index("flow_id")
+    assert set(dependence.partner) == {strongest[1]}
+    np.testing.assert_allclose(dependence.contribution, parts[strongest[0]][dependence.index])
+
+
+def test_saved_importance_equals_the_gains_of_its_splits(run, tiny_dir):
+    trees, shares = pd.read_parquet(f"{tiny_dir}/model_trees.parquet"), []
+    for tree in trees.query("model_name == 'random_forest'").nodes:
         nodes = pd.DataFrame(list(tree))
-        impurity, splits = (nodes.cover * nodes.node_value * (1 - nodes.node_value)).to_numpy(), nodes.dropna().astype(int)
+        impurity = (nodes.cover * nodes.node_value * (1 - nodes.node_value)).to_numpy()
+        splits = nodes.dropna().astype(int)
         gains = impurity[splits.index] - impurity[splits.left_child] - impurity[splits.right_child]
         shares.append(np.bincount(splits.feature_pos, gains, len(FEATURES)) / gains.sum())
-    np.testing.assert_allclose(overlap.importance, pd.Series(np.mean(shares, axis=0), FEATURES)[overlap.index])
+    found = run("shap_vs_impurity_overlap", tiny_dir).set_index("feature").importance
+    np.testing.assert_allclose(found, pd.Series(np.mean(shares, axis=0), FEATURES)[found.index])

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from flowwarden.errors import EmptyInputError
 from flowwarden.models import isolation, shapley, tuning
-from flowwarden.models.forest import ForestSpec, fit_forest, to_examples, with_attack_prob
+from flowwarden.models.forest import ForestSpec, Partitioning, fit_forest, to_examples, with_attack_prob
 from flowwarden.models.growth import Grower, quantile_bins
 from flowwarden.models.trees import Forest, impurity_importance
 from flowwarden.operators.features import Scaler
 from tests.support import pairwise_auc, vectors
 
-SPEC = ForestSpec(n_trees=24, max_depth=12, groves=4)
+SPEC = ForestSpec(n_trees=24, max_depth=12)
+SMALL_CELLS = Partitioning(cell_rows=600)
 
 
 def noisy_rule(n_rows: int, seed: int):
@@ -40,7 +41,7 @@ def unseen(spark):
 
 @pytest.fixture(scope="module")
 def forest(train):
-    return fit_forest(to_examples(train), replace(SPEC, cell_rows=600))
+    return fit_forest(to_examples(train), SPEC, partitioning=SMALL_CELLS)
 
 
 def accuracy(forest, flows) -> float:
@@ -55,13 +56,13 @@ def expected_value(nodes, row, known, at: int = 0) -> float:
     if node.feature_pos in known:
         child = node.left_child if row[node.feature_pos] <= node.cut else node.right_child
         return expected_value(nodes, row, known, child)
-    children = node.left_child, node.right_child
-    return sum(nodes[child].cover * expected_value(nodes, row, known, child) for child in children) / node.cover
+    sides = node.left_child, node.right_child
+    return sum(nodes[side].cover * expected_value(nodes, row, known, side) for side in sides) / node.cover
 
 
 def depth(nodes, at: int = 0) -> int:
-    node = nodes[at]
-    return 0 if node.left_child is None else 1 + max(depth(nodes, node.left_child), depth(nodes, node.right_child))
+    left, right = nodes[at].left_child, nodes[at].right_child
+    return 0 if left is None else 1 + max(depth(nodes, left), depth(nodes, right))
 
 
 def test_the_first_split_has_the_lowest_weighted_gini():
@@ -84,7 +85,8 @@ def test_partitioned_training_is_as_accurate_as_spark_ml(forest, train, unseen):
     def for_spark_ml(flows):
         return flows.select(array_to_vector("features").alias("features"), F.expr("int(is_attack) AS label"))
 
-    model = RandomForestClassifier(numTrees=SPEC.n_trees, maxDepth=SPEC.max_depth, seed=1).fit(for_spark_ml(train))
+    estimator = RandomForestClassifier(numTrees=SPEC.n_trees, maxDepth=SPEC.max_depth, seed=1)
+    model = estimator.fit(for_spark_ml(train))
     yardstick = model.transform(for_spark_ml(unseen)).selectExpr("avg(int(prediction = label))").first()[0]
     assert accuracy(forest, unseen) > max(yardstick - 0.01, 0.95)
 
@@ -97,11 +99,12 @@ def test_trees_are_well_formed(forest):
         assert nodes[0].node_value == pytest.approx(expected_value(nodes, None, ()))
         for node in nodes:
             if node.left_child is not None:
-                assert node.cover == pytest.approx(nodes[node.left_child].cover + nodes[node.right_child].cover)
+                left, right = nodes[node.left_child], nodes[node.right_child]
+                assert node.cover == pytest.approx(left.cover + right.cover)
 
 
 def test_row_order_does_not_change_the_forest(forest, train):
-    again = fit_forest(to_examples(train.repartition(3)), replace(SPEC, cell_rows=600))
+    again = fit_forest(to_examples(train.repartition(3)), SPEC, partitioning=SMALL_CELLS)
     assert sorted(again.trees.collect()) == sorted(forest.trees.collect())
 
 
@@ -109,11 +112,12 @@ def test_size_limits_hold_and_every_row_counts(spark):
     rows, attacks = noisy_rule(3000, 2)
     rows[::3] = 7.0
     examples = to_examples(vectors(spark, rows, attacks))
-    limited = ForestSpec(4, None, min_split_rows=30, min_leaf_rows=8, balanced=False, cell_rows=500)
-    for _, nodes in fit_forest(examples, limited).trees.collect():
+    limited = ForestSpec(4, None, min_split_rows=30, min_leaf_rows=8, balanced=False)
+    for _, nodes in fit_forest(examples, limited, partitioning=Partitioning(cell_rows=500)).trees.collect():
         assert nodes[0].cover == 3000
         assert all(node.cover >= (8 if node.left_child is None else 30) for node in nodes)
-    for _, nodes in fit_forest(examples, replace(limited, max_depth=2, cell_rows=100)).trees.collect():
+    stumps = fit_forest(examples, replace(limited, max_depth=2), partitioning=Partitioning(cell_rows=100))
+    for _, nodes in stumps.trees.collect():
         assert (depth(nodes), nodes[0].cover) == (2, 3000)
 
 
@@ -128,7 +132,7 @@ def test_one_class_and_no_rows(spark):
 @pytest.mark.parametrize("nodes_per_shard", [10**6, 4000], ids=["one shard", "several shards"])
 def test_scores_equal_a_plain_walk(forest, unseen, nodes_per_shard):
     trees = [tree.nodes for tree in forest.trees.collect()]
-    flows = unseen.where("flow_id < 4040").withColumn("features", F.expr("if(flow_id % 7 = 0, NULL, features)"))
+    flows = unseen.where("flow_id < 4040").selectExpr("if(flow_id % 7 = 0, NULL, features) AS features")
     sharded = Forest(forest.trees, nodes_per_shard)
     assert (len(sharded.shards) > 1) == (nodes_per_shard == 4000)
     for row in with_attack_prob(flows, sharded).collect():

@@ -42,15 +42,15 @@ def awkward_dir(spark, tmp_path_factory):
         entry = one_of("a", "A", None), one_of("", None, "x", "X"), one_of(*[False] * 6, True, None), quality
         return event_id, at(int(rng.integers(20))), kind, f"v{rng.integers(25)}", *entry
 
-    detections = [
-        (i, one_of(1, 1, 2, 3), at(30 * int(rng.integers(48))), at(0), *scores(), one_of(2.0, -1.0, NAN, i / 7))
-        + (snapshot(),)
-        for i in range(900)
-    ]
-    verdicts = [
-        (i, one_of(3, i, i // 2), at(int(rng.integers(50))), one_of("ATTACK", "BENIGN", "benign", None), "", "")
-        for i in range(1000)
-    ]
+    def detection(i):
+        scored_at, latency = at(30 * int(rng.integers(48))), one_of(2.0, -1.0, NAN, i / 7)
+        return i, one_of(1, 1, 2, 3), scored_at, at(0), *scores(), latency, snapshot()
+
+    def verdict(i):
+        text = one_of("ATTACK", "BENIGN", "benign", None)
+        return i, one_of(3, i, i // 2), at(int(rng.integers(50))), text, "siem", None
+
+    detections, verdicts = list(map(detection, range(900))), list(map(verdict, range(1000)))
     tables = {
         "flows": [flow_row(i) for i in range(400)],
         "backtest_scores": [(0, "Monday", "BENIGN", 0.1, 0.1)]

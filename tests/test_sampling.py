@@ -46,6 +46,10 @@ def test_oversampling_numbers_copies_without_gaps(spark, n_attacks, n_rows):
     assert (copies.nunique() == copies.max() + 1).all() and (copies.nunique() == copies.size()).all()
 
 
+def test_oversampling_can_stop_short_of_equal_classes(flows):
+    assert sampling.class_counts(balancing.random_oversample(flows, ratio=0.5)) == (2251, 4502)
+
+
 def test_sampling_queries_meet_their_sizes(spark, data_dir):
     attacks = clean_with_pandas(data_dir, TRAIN_DAYS).label != "BENIGN"
 

@@ -65,13 +65,14 @@ def test_metric_store(spark, folder):
     assert store.numbers().isEmpty()
     store.append(reports.where("report_id = 0"))
     store.append(reports)
+    second = {"model": 3.0, "f1": 0.75, "source": 100.0, 'a "b".c': -2.0}
     assert_rows(
         store.numbers().select("report_id", "metric", "model_name", "metric_value"),
-        [(0, "f1", "m", 0.5)]
-        + [(1, name, None, value) for name, value in {"model": 3.0, "f1": 0.75, "source": 100.0, 'a "b".c': -2.0}.items()],
+        [(0, "f1", "m", 0.5), *((1, name, None, value) for name, value in second.items())],
     )
     assert "text" not in "".join(path.read_text() for path in Path(folder).rglob("*.json"))
-    assert_rows(trend(store.reports(), "f1", reporter="").select("step_no", "f1_change"), [(1, None), (2, 0.25)])
+    history = trend(store.reports(), "f1", reporter="")
+    assert_rows(history.select("step_no", "f1_change"), [(1, None), (2, 0.25)])
     assert_rows(last_reports(store.reports(), 1).select("report_id", "reported_at"), [(1, at(1))])
 
     store.clear()

@@ -12,8 +12,10 @@ from flowwarden.config import TRAIN_DAYS
 from flowwarden.models.detectors import Detectors
 from flowwarden.operators.cleaning import on_days, working_set
 from flowwarden.operators.drift import DriftBaseline
+from flowwarden.runtime import small_table
 from flowwarden.sources.tables import read_table, stream_table
 from flowwarden.streaming import drift, feedback, feeds, ingest, scoring
+from flowwarden.streaming.base import Ledger
 from tests.support import assert_matches_sql, assert_rows, at, flow, table
 
 
@@ -106,7 +108,10 @@ def test_feedback_out_of_order(spark, data_dir, folder, in_pieces, name, job_typ
 
 @pytest.mark.parametrize(
     ("name", "job_type"),
-    [("stream_quality_tracker", feedback.QualityTracker), ("stream_adaptive_threshold", feedback.AdaptiveThresholds)],
+    [
+        ("stream_quality_tracker", feedback.QualityTracker),
+        ("stream_adaptive_threshold", feedback.AdaptiveThresholds),
+    ],
 )
 def test_feedback_in_order_continues_from_state(spark, data_dir, folder, inbox, name, job_type):
     verdicts = pq.read_table(f"{data_dir}/verdicts.parquet")
@@ -119,7 +124,8 @@ def test_feedback_in_order_continues_from_state(spark, data_dir, folder, inbox,
 
 
 @pytest.mark.parametrize(
-    ("name", "job_type"), [("stream_drift_monitor", drift.DriftMonitor), ("stream_hourly_psi", drift.HourlyDrift)]
+    ("name", "job_type"),
+    [("stream_drift_monitor", drift.DriftMonitor), ("stream_hourly_psi", drift.HourlyDrift)],
 )
 def test_drift_streams(spark, data_dir, folder, in_pieces, baseline, name, job_type):
     job = in_pieces(partial(job_type, spark, folder, baseline), "flows", where=~on_days(TRAIN_DAYS))
@@ -161,6 +167,30 @@ def test_resetting_a_sensor_clears_its_quality_window_and_alerts(spark, folder,
     assert_rows(false_alarms(range(20, 28)), [(1, 2, 0), (2, 11, 5)])
 
 
+def test_a_cleared_queue_fills_again(spark, folder, inbox):
+    job = feeds.AlertQueue(spark, folder, size=3)
+
+    def queued(ids):
+        inbox.deliver("detections", [(i, 1, at(i), at(i), 0.9, 0.1, 1.0, None) for i in ids])
+        return job.catch_up(inbox.stream("detections")).select("queue_position", "alert_id")
+
+    assert_rows(queued(range(5)), [(1, "ALT-4"), (2, "ALT-3"), (3, "ALT-2")])
+    job.reset()
+    assert_rows(queued([7]), [(1, "ALT-7")])
+
+
+def test_a_ledger_searches_only_loads_that_overlap_in_time(spark, folder):
+    schema = "id bigint, time timestamp_ntz"
+    ledger = Ledger(spark, folder, schema, "id", "time")
+
+    def rows(*ids):
+        return small_table(spark, [(i, at(i)) for i in ids], schema)
+
+    for batch_id, (ids, new) in enumerate([((1, 1, 2), 2), ((), 0), ((50, 60), 2), ((2, 3), 1)]):
+        assert ledger.admit(rows(*ids), batch_id).count() == new
+    assert_rows(ledger.overlapping(rows(55), "time", before=4).select("id"), [(50,), (60,)])
+
+
 def test_resetting_empties_the_drift_windows(spark, folder, inbox, baseline):
     job = drift.DriftMonitor(spark, folder, baseline, size=4)
 
