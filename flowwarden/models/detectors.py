@@ -96,14 +96,13 @@ class Detectors:
         """Train on clean flows; the isolation forest sees the ``normal``, by default benign, ones."""
         normal = ~F.col("is_attack") if normal is None else normal
         scaler = Scaler.fit(train)
-        scaled = scaler.apply(train).select("flow_id", "is_attack", "features", normal.alias("normal"))
-        scaled = materialize(scaled)
+        scaled = scaler.apply(train)
 
         def supervised() -> Forest:
             return fit_forest(to_examples(scaled), ForestSpec(settings.forest_trees, seed=settings.seed))
 
         def unsupervised() -> tuple[Forest, float]:
-            usual = scaled.where("normal")
+            usual = scaled.where(normal)
             isolation = fit_isolation_forest(usual, settings.isolation_trees, settings.seed)
             offsets = score_offsets(with_path_length(usual, isolation), [settings.contamination])
             return isolation, offsets[0]

@@ -5,7 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.functions.decisions import EITHER, FOREST, either_flag, model_flags, model_scores
+from flowwarden.functions.decisions import (
+    EITHER,
+    FOREST,
+    either_flag,
+    has_valid_scores,
+    model_flags,
+    model_scores,
+)
 from flowwarden.functions.measures import CELLS, MACRO, cell_conditions, measure, measures
 from flowwarden.functions.numbers import is_infinite, is_missing
 from flowwarden.operators.confusion import confusion_counts
@@ -138,7 +145,7 @@ def acceptance(
         return macro.unpivot([], list(MACRO), "metric", "observed").union(area)
 
     def latency() -> DataFrame:
-        pooled = detections.withColumn("metric", F.lit("p95_latency_ms"))
+        pooled = detections.where(has_valid_scores()).withColumn("metric", F.lit("p95_latency_ms"))
         return latency_statistics(pooled, ["metric"]).select("metric", "p95_ms")
 
     spark = detections.sparkSession

@@ -144,13 +144,16 @@ walk AS (
     SELECT id, tree_id, if(z <= cut, left_child, right_child)
     FROM walk JOIN tree_nodes USING (tree_id, node) JOIN standardised USING (id, feature_pos)
 ),
+leaf_means AS (
+    -- Decimals add up alike in any order, so flows that reach the same leaves stay tied.
+    SELECT id, model_name, score_offset, sum(node_value::DECIMAL(38, 18))::DOUBLE / count(*) AS mean
+    FROM walk JOIN tree_nodes USING (tree_id, node) WHERE left_child IS NULL GROUP BY ALL
+),
 scored AS MATERIALIZED (
     SELECT * FROM to_score LEFT JOIN (
-        SELECT id,
-            favg(node_value) FILTER (model_name = 'random_forest') AS attack_prob,
-            -pow(2, -favg(node_value) FILTER (model_name = 'isolation_forest'))
-                - max(score_offset) AS if_score
-        FROM walk JOIN tree_nodes USING (tree_id, node) WHERE left_child IS NULL GROUP BY id
+        SELECT id, max(mean) FILTER (model_name = 'random_forest') AS attack_prob,
+            max(-pow(2, -mean) - score_offset) FILTER (model_name = 'isolation_forest') AS if_score
+        FROM leaf_means GROUP BY id
     ) USING (id)
 )"""
 

@@ -145,7 +145,7 @@ FROM (
     SELECT unnest(['macro_f1', 'macro_recall', 'macro_precision', 'auc', 'p95_latency_ms']) AS metric,
         unnest([
             macro_f1, macro_recall, macro_precision, {auc("attack_prob", "truths")},
-            (SELECT {_tail(95)} FROM latencies)
+            (SELECT {_tail(95)} FROM latencies SEMI JOIN usable USING (detection_id))
         ]) AS observed,
         unnest([0.9, 0.92, 0.85, 0.95, 10])::DOUBLE AS required
     FROM measured

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowwarden.operators.cleaning import with_classes
 from flowwarden.runtime import spread
 from flowwarden.schema import HEADER_NAMES
 from flowwarden.sources.captures import CuratedFlows
@@ -24,5 +25,5 @@ class CaptureIngest(StreamJob):
         self.curated.upsert(spread(batch))
 
     def result(self) -> DataFrame:
-        per_file = self.curated.read().groupBy("file_name", "file_id")
+        per_file = with_classes(self.curated.read()).groupBy("file_name", "file_id")
         return per_file.agg(F.count("*").alias("n_rows"), F.count_if("is_attack").alias("n_attacks"))
