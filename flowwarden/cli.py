@@ -207,4 +207,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flowwarden").setLevel(logging.INFO)
-    options.run(build_session(), options).show()
+    options.run(SparkSession.getActiveSession() or build_session(), options).show()

@@ -38,6 +38,6 @@ def double_array(values: Iterable[float]) -> Column:
     return F.expr(f"CAST(array({items}) AS array<double>)")
 
 
-def uniform(*seeds: Column | str) -> Column:
-    """A draw from [0, 1) that depends only on ``seeds``, so that task retries repeat it."""
-    return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(2**53)
+def uniform(seed: int, purpose: str, *keys: str) -> Column:
+    """A draw from [0, 1) per value of ``keys``, repeated on a retry and unrelated between purposes."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose} {seed}"), *keys), 11) / float(2**53)

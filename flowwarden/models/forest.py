@@ -254,7 +254,8 @@ def with_attack_probs(flows: DataFrame, forest: Forest, specs: Sequence[ForestSp
     weights = membership / membership.mean(axis=0)
 
     def sums_per_spec(trees: Trees, rows: np.ndarray) -> np.ndarray:
-        return trees.value.take(trees.leaves(rows)) @ weights[trees.ids]
+        blocks = np.array_split(rows, min(len(rows), len(specs)))
+        return np.vstack([trees.value.take(trees.leaves(block)) @ weights[trees.ids] for block in blocks])
 
     return with_tree_means(flows, {"attack_probs": forest}, sums_per_spec)
 

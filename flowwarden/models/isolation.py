@@ -63,9 +63,9 @@ def fit_isolation_forest(normal: DataFrame, n_trees: int = 100, seed: int = SEED
     pool_size = min(n_flows, max(n_trees, 4) * ROWS_PER_TREE)
     tree_ids = F.sequence(F.lit(0), F.lit(n_trees - 1)).cast("array<bigint>")
     trees = (
-        normal.where(uniform(F.lit(seed), "flow_id") < pool_size / n_flows)
+        normal.where(uniform(seed, "pool", "flow_id") < pool_size / n_flows)
         .select("flow_id", "features", F.explode(tree_ids).alias("tree_id"))
-        .withColumn("ticket", uniform(F.lit(seed), "flow_id", "tree_id"))
+        .withColumn("ticket", uniform(seed, "tree", "flow_id", "tree_id"))
         .where(F.col("ticket") < 2 * ROWS_PER_TREE / pool_size)
         .groupBy("tree_id")
         .applyInArrow(grow_tree, f"tree_id bigint, nodes {NODES_TYPE}")

@@ -4,7 +4,8 @@ Each step depends on the one before, yet a busy sensor must not end up in one ta
 is therefore cut into segments that all run at once from a guessed state. Each segment then
 restarts from the state that its predecessor ended in, until no start changes any more. That
 fixed point is exactly the sequential result. It comes quickly, because the controller forgets:
-it sees only the latest outcomes and keeps running into its limits.
+it sees only the latest outcomes and keeps running into its limits. For feedback so regular that
+it never forgets, each further pass streams longer chains of segments through one task.
 """
 
 from collections import deque
@@ -12,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.operators.feedback import ARRIVAL_ORDER
@@ -22,6 +23,10 @@ from flowwarden.runtime import materialize
 SEGMENT_ROWS = 10_000
 STATE_TYPE = "struct<level: int, recent: array<int>>"
 
+_STATE = pa.struct({"level": pa.int32(), "recent": pa.list_(pa.int32())})
+_RUN = pa.struct({"end": _STATE, "flags": pa.list_(pa.bool_()), "levels": pa.list_(pa.int32())})
+_SEGMENT = ["sensor_id", "segment"]
+_CHAIN_GROWTH = 4
 _ATTACK, _PASSED, _FALSE_ALARM = range(3)
 
 
@@ -58,15 +63,30 @@ class Controller:
             levels.append(level)
         return {"end": {"level": level, "recent": list(recent)}, "flags": flags, "levels": levels}
 
-    def run_segment(self) -> Column:
-        """:meth:`advance` over a segment's ``steps`` from its ``start``."""
 
-        @F.arrow_udf(f"struct<end: {STATE_TYPE}, flags: array<boolean>, levels: array<int>>")
-        def advance(starts: pa.Array, probabilities: pa.Array, attacks: pa.Array) -> pa.Array:
-            segments = zip(starts.to_pylist(), probabilities, attacks)
-            return pa.array([self.advance(s, p.as_py(), a.as_py()) for s, p, a in segments])
-
-        return advance("start", "steps.attack_prob", "steps.is_attack")
+def _run_chains(segments: DataFrame, controller: Controller, chain_length: int) -> DataFrame:
+    """Add each segment's ``run``. Within a chain, a segment starts where the one before ends."""
+
+    def run(batches):
+        successor, end = None, None
+        for batch in batches:
+            keys = zip(batch["sensor_id"].to_pylist(), batch["segment"].to_pylist())
+            starts, runs = [], []
+            for (sensor, segment), start, steps in zip(keys, batch["start"].to_pylist(), batch["steps"]):
+                starts.append(end if (sensor, segment) == successor else start)
+                feedback = (steps.values.field(name).to_pylist() for name in ("attack_prob", "is_attack"))
+                runs.append(controller.advance(starts[-1], *feedback))
+                successor, end = (sensor, segment + 1), runs[-1]["end"]
+            results = {"start": pa.array(starts, _STATE), "run": pa.array(runs, _RUN)}
+            yield pa.record_batch({name: batch[name] for name in (*_SEGMENT, "steps")} | results)
+
+    run_type = f"struct<end: {STATE_TYPE}, flags: array<boolean>, levels: array<int>>"
+    segments = segments.select(*_SEGMENT, "steps", "start")
+    return (
+        segments.repartition("sensor_id", F.expr(f"segment div {chain_length}"))
+        .sortWithinPartitions(*_SEGMENT)
+        .mapInArrow(run, segments.withColumn("run", F.lit(None).cast(run_type)).schema)
+    )
 
 
 def run_segments(
@@ -79,9 +99,8 @@ def run_segments(
 
     ``states`` may hold a ``state`` per ``sensor_id`` to continue from.
     """
-    key = ["sensor_id", "segment"]
     rows = outcomes.select("sensor_id", *ARRIVAL_ORDER, "attack_prob", "is_attack")
-    step = F.struct("step_no", *ARRIVAL_ORDER, "attack_prob", "is_attack")
+    step = F.struct("step_no", "verdict_id", "attack_prob", "is_attack")
     segments = (
         running(rows, ["sensor_id"], ARRIVAL_ORDER, number="step_no")
         .groupBy("sensor_id", F.expr(f"(step_no - 1) div {segment_rows} AS segment"))
@@ -90,21 +109,23 @@ def run_segments(
     start = F.struct(F.lit(controller.start_level), F.array()).cast(STATE_TYPE)
     if states is not None:
         known = states.select("sensor_id", F.lit(0).alias("segment"), "state")
-        segments, start = segments.join(known, key, "left"), F.coalesce("state", start)
-    segments = segments.select(*key, "steps", start.alias("start"))
-    segments = materialize(segments.withColumn("run", controller.run_segment()))
+        segments = segments.join(known, _SEGMENT, "left")
+        start = F.coalesce("state", start)
+    segments = materialize(_run_chains(segments.withColumn("start", start), controller, 1))
 
+    chain_length = 1
     while True:
-        handovers = segments.select(
-            "sensor_id", (F.col("segment") + 1).alias("segment"), F.col("run.end").alias("handed")
-        )
-        stale = segments.join(handovers, key).where("start != handed")
-        stale = materialize(stale.select(*key, F.col("handed").alias("start")))
+        handovers = segments.selectExpr("sensor_id", "segment + 1 AS segment", "run.end AS handed")
+        stale = segments.join(handovers, _SEGMENT).where("start != handed")
+        stale = materialize(stale.select(*_SEGMENT, "handed"))
         if stale.isEmpty():
             return segments
-        restarted = segments.select(*key, "steps").join(stale, key)
-        restarted = restarted.withColumn("run", controller.run_segment())
-        segments = materialize(segments.join(stale, key, "left_anti").unionByName(restarted))
+        first_stale = stale.groupBy("sensor_id").agg(F.min("segment").alias("first_stale"))
+        marked = segments.join(first_stale, "sensor_id", "left").join(stale, _SEGMENT, "left")
+        settled = marked.where("first_stale IS NULL OR segment < first_stale").select(segments.columns)
+        in_doubt = marked.where("segment >= first_stale").withColumn("start", F.coalesce("handed", "start"))
+        segments = materialize(settled.union(_run_chains(in_doubt, controller, chain_length)))
+        chain_length *= _CHAIN_GROWTH
 
 
 def threshold_trace(segments: DataFrame) -> DataFrame:

@@ -77,12 +77,12 @@ def smote(scaled: DataFrame, k: int = 5, seed: int = SEED, ratio: float = 1.0) -
     vectors = materialize(classes.minority.select("flow_id", "is_attack", "features"))
     bases = nearest_others(vectors, k).select("flow_id", F.col("neighbours.flow_id").alias("near"))
     bases = bases.join(vectors.withColumnRenamed("features", "base"), "flow_id")
-    choice = uniform(F.lit(seed), "draw_no", F.lit("neighbour")) * F.size("near")
+    choice = uniform(seed, "neighbour", "draw_no") * F.size("near")
     pairs = (
         classes.draws(needs=2, seed=seed)
         .join(broadcast_if_small(bases, classes.n_minority, row_bytes=800), "flow_id")
         .withColumn("neighbour_flow_id", F.get("near", choice.cast("int")))
-        .withColumn("gap", uniform(F.lit(seed), "draw_no", F.lit("gap")))
+        .withColumn("gap", uniform(seed, "gap", "draw_no"))
     )
     targets = vectors.select(F.col("flow_id").alias("neighbour_flow_id"), "features")
     between = F.zip_with("base", "features", lambda a, b: a + F.col("gap") * (b - a))

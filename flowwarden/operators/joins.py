@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from flowwarden.runtime import n_tasks
+from flowwarden.runtime import fits_broadcast, n_tasks
 
 HOT_KEY_ROWS = 4_000
 MAX_HOT_KEYS = 1_000
@@ -41,7 +41,17 @@ def lookup_join(
     return many.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def cogrouped(left: DataFrame, right: DataFrame, keys: Sequence[str], width: int):
+def with_keys_of(table: DataFrame, load: DataFrame, key: str) -> DataFrame:
+    """Narrow a large table to the keys of a small load before joining them, so it is not shuffled.
+
+    For a load too large to broadcast, the table stays whole.
+    """
+    if not fits_broadcast(load.count(), row_bytes=16):
+        return table
+    return table.join(F.broadcast(load.select(key)), key, "left_semi")
+
+
+def cogrouped(left: DataFrame, right: DataFrame, keys: Sequence[str], width: int) -> PandasCogroupedOps:
     """Cogroup for compute-heavy work, in ``width`` tasks that Spark does not merge by their bytes.
 
     Each side gets fresh column identities, since both may derive from the same frame.

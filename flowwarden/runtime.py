@@ -1,9 +1,11 @@
 """Session helpers: shared scratch space, lineage cuts and size-checked broadcasts."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -14,18 +16,21 @@ from pyspark.sql.types import StructType
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Fused into one method, the code for 78 feature columns takes the JVM very long to compile.
+    "spark.sql.codegen.maxFields": "60",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression makes building plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "flowwarden") -> SparkSession:
-    """A session for the command line; master and sizing come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .getOrCreate()
-    )
+    """A session with settings that suit the jobs; master and sizing come from ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,11 +39,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root and context.master.split("[")[0] != "local":
+    named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named:
+        if current is None or posixpath.normpath(urlsplit(named).path) not in current:
+            context.setCheckpointDir(named)
+    elif current is None:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="flowwarden-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="flowwarden-"))
     return context.getCheckpointDir()
 
 

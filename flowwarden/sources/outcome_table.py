@@ -8,6 +8,7 @@ from flowwarden.functions.labels import class_name
 from flowwarden.functions.measures import cell_conditions
 from flowwarden.operators.detections import valid_detections
 from flowwarden.operators.feedback import is_definite, latest_verdict
+from flowwarden.operators.joins import with_keys_of
 from flowwarden.schema import ATTACK
 from flowwarden.sources.storage import Log
 
@@ -35,13 +36,15 @@ class OutcomeTable:
         decisions = valid_detections(detections).select(
             "detection_id", class_name(either_flag()).alias("decision")
         )
-        self._decisions.append(decisions.join(self._decisions.read(), "detection_id", "left_anti"))
+        stored = with_keys_of(self._decisions.read(), detections, "detection_id")
+        self._decisions.append(decisions.join(stored, "detection_id", "left_anti"))
 
     def upsert_verdicts(self, verdicts: DataFrame) -> None:
         """Store each detection's latest definite verdict, if it is newer than the stored one."""
+        stored = with_keys_of(self._truths.read(), verdicts, "detection_id")
         newer = (
             _latest(verdicts.where(is_definite()), "offered")
-            .join(_latest(self._truths.read(), "stored"), "detection_id", "left")
+            .join(_latest(stored, "stored"), "detection_id", "left")
             .where("stored IS NULL OR offered > stored")
         )
         self._truths.append(newer.select("detection_id", "offered.*"))

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowwarden.operators.joins import lookup_join
-from flowwarden.runtime import fits_broadcast, materialize
+from flowwarden.operators.joins import lookup_join, with_keys_of
+from flowwarden.runtime import materialize
 from flowwarden.sources.storage import Log, Snapshots
 
 
@@ -58,16 +58,6 @@ class StreamJob(ABC):
         return self.result()
 
 
-def with_keys_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Narrow a large table to the keys of a small micro-batch, so that it is scanned, not shuffled.
-
-    For a batch too large to broadcast, the table stays whole.
-    """
-    if not fits_broadcast(batch.count(), row_bytes=16):
-        return table
-    return table.join(F.broadcast(batch.select(key)), key, "left_semi")
-
-
 class Ledger(Log):
     """A log that admits each id once, whenever and however often it is delivered."""
 

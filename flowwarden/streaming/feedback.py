@@ -24,12 +24,12 @@ from flowwarden.operators.feedback import (
     quality_measures,
     rolling_measures,
 )
-from flowwarden.operators.joins import lookup_join
+from flowwarden.operators.joins import lookup_join, with_keys_of
 from flowwarden.operators.ordered import newest
 from flowwarden.runtime import concurrently, materialize
 from flowwarden.sources.metric_store import MetricStore, metric_value
 from flowwarden.sources.storage import Log, Snapshots
-from flowwarden.streaming.base import Ledger, Resets, StreamJob, with_keys_of
+from flowwarden.streaming.base import Ledger, Resets, StreamJob
 
 _ARRIVAL = "labelled_at timestamp_ntz, verdict_id bigint"
 
