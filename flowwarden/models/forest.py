@@ -13,7 +13,7 @@ which is many times slower for trees this deep, and it has no minimum size for a
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -102,7 +102,9 @@ def _per_cell(
     tops = [pack_nodes(*(top[name].to_numpy() for name in _NODE[1:])) for _, top in crowns.groupby("tree")]
     trees = Trees.of(np.arange(len(tops)), pa.concat_arrays(tops))
     is_cell = crowns.feature_pos.to_numpy() < 0
-    cell_of_node, cells = is_cell.cumsum() - 1, crowns.loc[is_cell, ["tree", "node"]].to_numpy()
+    cell_of_node = is_cell.cumsum() - 1
+    cells = crowns.loc[is_cell, ["tree", "node"]].to_numpy()
+    # Multiplying the tickets by its own odd number gives each grove a different sample.
     scramblers = np.random.default_rng(0).integers(1 << 63, size=len(tops)) | 1
 
     @F.arrow_udf("array<int>")
@@ -140,13 +142,14 @@ def _grow_crowns(examples: DataFrame, n_rows: int, groves: int, cell_rows: float
         nodes, counts = grower.grow(np.ones((1, len(sample))), root)
         return pa.table(nodes.assign(tree=grove, cover=counts.sum(axis=1) / rate))
 
-    crowns = pd.DataFrame({"tree": range(groves), **dict(zip(_NODE, (1, -1, 0.0, float(n_rows), 0.0)))})
+    whole = {"node": 1, "feature_pos": -1, "cut": 0.0, "cover": float(n_rows), "node_value": 0.0}
+    crowns = pd.DataFrame({"tree": range(groves), **whole})
     schema = "tree bigint, node bigint, feature_pos bigint, cut double, cover double"
-    n_nodes = 0
-    while n_nodes < len(crowns) and (sizes := crowns.cover[crowns.feature_pos < 0]).max() > cell_rows:
-        n_nodes = len(crowns)
+    while (sizes := crowns.cover[crowns.feature_pos < 0]).max() > cell_rows:
         rates = np.where(sizes > cell_rows, np.minimum(_CROWN_SAMPLE_ROWS / sizes, 1), -1)
         grown = _per_cell(examples, crowns, rates, divide, schema).toArrow().to_pandas()
+        if (grown.feature_pos < 0).all():
+            break
         crowns = pd.concat([grown.assign(node_value=0.0), crowns]).drop_duplicates(["tree", "node"])
         crowns = crowns.sort_values(["tree", "node"], ignore_index=True)
     return crowns
@@ -163,53 +166,72 @@ class _Plantation:
 
     def grow_parts(self, grove: int, root: int, _rate: float, cell: pa.Table) -> pa.Table:
         """One row per tree of the grove, with its nodes from this cell downwards."""
-        binned, copies, spec_of_tree = _binned(cell), cell["copies"].to_numpy(), _spec_numbers(self.specs)
-        in_grove, step = np.arange(grove, len(spec_of_tree), self.groves), max(_ROWS_PER_STEP // len(cell), 1)
+        bins, cuts, classes = _binned(cell)
+        spec_of_tree = _spec_numbers(self.specs)
+        in_grove = np.arange(grove, len(spec_of_tree), self.groves)
         parts = []
-        for spec_no in np.unique(spec_of_tree[in_grove]):
-            spec, tree_ids = self.specs[spec_no], in_grove[spec_of_tree[in_grove] == spec_no]
-            weights = self.balanced_weights if spec.balanced else np.ones_like(self.balanced_weights)
-            rng = np.random.default_rng([spec.seed, 1, grove, root])
-            limits = spec.depth_limit, spec.min_split_rows, spec.min_leaf_rows
-            grower = Grower(*binned, weights, rng, spec.features_per_split(len(binned[0])), *limits)
-            for batch in np.split(tree_ids, range(step, len(tree_ids), step)):
-                bags = rng.multinomial(copies.sum(), copies / copies.sum(), len(batch))
-                nodes, counts = grower.grow(bags, root)
-                mass, cover = counts * weights, counts @ weights
-                value = mass.argmax(axis=1).astype(float) if self.votes else mass[:, 1] / cover
-                parts.append(nodes.assign(tree=batch[nodes.tree], cover=cover, node_value=value))
+        for spec_no, spec in enumerate(self.specs):
+            grower = Grower(
+                bins,
+                cuts,
+                classes,
+                class_weights=np.where(spec.balanced, self.balanced_weights, 1.0),
+                rng=np.random.default_rng([spec.seed, 1, grove, root]),
+                n_tried=spec.features_per_split(len(bins)),
+                max_depth=spec.depth_limit,
+                min_split_rows=spec.min_split_rows,
+                min_leaf_rows=spec.min_leaf_rows,
+            )
+            tree_ids = in_grove[spec_of_tree[in_grove] == spec_no]
+            parts += self._bootstrap(grower, tree_ids, cell["copies"].to_numpy(), root)
+
         nodes = pd.concat(parts).sort_values("tree", kind="stable")
-        tree_ids, starts = np.unique(nodes.tree, return_index=True)
         structs = pa.StructArray.from_arrays([nodes[name].to_numpy() for name in _NODE], _NODE)
-        per_tree = pa.ListArray.from_arrays([*starts, len(nodes)], structs)
-        return pa.table({"tree_id": tree_ids, "part": per_tree})
+        offsets = [*np.searchsorted(nodes.tree, in_grove), len(nodes)]
+        return pa.table({"tree_id": in_grove, "part": pa.ListArray.from_arrays(offsets, structs)})
+
+    def _bootstrap(self, grower: Grower, tree_ids: np.ndarray, copies: np.ndarray, root: int) -> Iterator:
+        """Yield the nodes of these trees, a few trees at a time, each from its own resample."""
+        step = max(_ROWS_PER_STEP // len(copies), 1)
+        for first in range(0, len(tree_ids), step):
+            batch = tree_ids[first : first + step]
+            bags = grower.rng.multinomial(copies.sum(), copies / copies.sum(), len(batch))
+            nodes, counts = grower.grow(bags, root)
+            mass = counts * grower.class_weights
+            cover = mass.sum(axis=1)
+            value = mass.argmax(axis=1).astype(float) if self.votes else mass[:, 1] / cover
+            yield nodes.assign(tree=batch[nodes.tree], cover=cover, node_value=value)
 
     def assemble(self, parts: DataFrame, crowns: pd.DataFrame) -> DataFrame:
-        """Put each tree's crown on its parts, sum its statistics up, and cut it at the depth limit."""
+        """Group the parts by tree and put its grove's crown on each."""
         splits = crowns[crowns.feature_pos >= 0]
         tops = [[splits[name][splits.tree == at].to_numpy() for name in _NODE] for at in range(self.groves)]
-        spec_of_tree = _spec_numbers(self.specs)
+        depth_limits = [self.specs[spec_no].depth_limit for spec_no in _spec_numbers(self.specs)]
 
         def join_parts(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-            tree_id, below = key[0].as_py(), rows["part"].combine_chunks().flatten().flatten()
-            top, limit = tops[tree_id % self.groves], 1 << self.specs[spec_of_tree[tree_id]].depth_limit
-            columns = [np.concatenate(pair) for pair in zip(top, below)]
-            level_order = columns[0].argsort()
-            node, feature, cut, cover, value = (column[level_order] for column in columns)
-            for parent, left in np.searchsorted(node, [top[0], 2 * top[0]]).T[::-1]:
-                covers, values = cover[left : left + 2], value[left : left + 2]
-                cover[parent] = covers.sum()
-                value[parent] = values[covers.argmax()] if self.votes else covers @ values / covers.sum()
-            feature[node >= limit] = -1
-            kept = (column[node < 2 * limit] for column in (feature, cut, cover, value))
-            return pa.table({"tree_id": key, "nodes": pack_nodes(*kept)})
+            tree_id = key[0].as_py()
+            below = rows["part"].combine_chunks().flatten()
+            nodes = self._graft(tops[tree_id % self.groves], below, depth_limits[tree_id])
+            return pa.table({"tree_id": key, "nodes": nodes})
 
         return (
-            parts.repartition(min(len(spec_of_tree), n_tasks(parts.sparkSession)), "tree_id")
+            parts.repartition(min(len(depth_limits), n_tasks(parts.sparkSession)), "tree_id")
             .groupBy("tree_id")
             .applyInArrow(join_parts, f"tree_id bigint, nodes {NODES_TYPE}")
         )
 
+    def _graft(self, top: list[np.ndarray], below: pa.StructArray, depth_limit: int) -> pa.ListArray:
+        """One tree: the crown's statistics are summed up from below, and too deep nodes are cut off."""
+        columns = [np.concatenate(pair) for pair in zip(top, below.flatten())]
+        level_order = columns[0].argsort()
+        node, feature, cut, cover, value = (column[level_order] for column in columns)
+        for parent, left in np.searchsorted(node, [top[0], 2 * top[0]]).T[::-1]:
+            covers, values = cover[left : left + 2], value[left : left + 2]
+            cover[parent] = covers.sum()
+            value[parent] = values[covers.argmax()] if self.votes else covers @ values / covers.sum()
+        feature[node >= 1 << depth_limit] = -1
+        return pack_nodes(*(column[node < 2 << depth_limit] for column in (feature, cut, cover, value)))
+
 
 def _spec_numbers(specs: Sequence[ForestSpec]) -> np.ndarray:
     return np.arange(len(specs)).repeat([spec.n_trees for spec in specs])
@@ -226,7 +248,8 @@ def fit_forest(
     A leaf holds its weighted share of attacks or, given ``n_labels``, its majority class. Several
     specs share one shuffle and one tree table; :func:`with_attack_probs` tells them apart.
     """
-    specs, examples = specs or (ForestSpec(),), examples.select("features", "class_no", "copies", "ticket")
+    specs = specs or (ForestSpec(),)
+    examples = examples.select("features", "class_no", "copies", "ticket")
     per_class = examples.groupBy("class_no").agg(F.sum("copies"), F.count("*")).collect()
     if not per_class:
         raise EmptyInputError("there are no flows to train a random forest on")
@@ -237,7 +260,8 @@ def fit_forest(
     groves = min(partitioning.groves, math.ceil(len(_spec_numbers(specs)) / _TREES_PER_GROVE))
     cell_rows = max(partitioning.cell_rows, n_rows.sum() / partitioning.max_cells)
     crowns = _grow_crowns(examples, n_rows.sum(), groves, cell_rows, specs[0].seed)
-    plantation, every_row = _Plantation(specs, groves, weights, bool(n_labels)), np.ones(len(crowns))
+    plantation = _Plantation(specs, groves, weights, votes=n_labels is not None)
+    every_row = np.ones(len(crowns))
     schema = f"tree_id bigint, part array<{_NODE_TYPE}>"
     parts = _per_cell(examples, crowns, every_row, plantation.grow_parts, schema)
     return Forest(materialize(plantation.assemble(parts, crowns)))

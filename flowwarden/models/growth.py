@@ -5,6 +5,7 @@ different tasks fit together without renumbering.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,12 +23,25 @@ def quantile_bins(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         values, counts = np.unique(column, return_counts=True)
         between = values[:-1] / 2 + values[1:] / 2
         if len(values) > N_BINS:
-            between = between[np.diff(counts.cumsum()[:-1] * N_BINS // len(column), prepend=0) > 0]
+            quantiles = counts.cumsum()[:-1] * N_BINS // len(column)
+            between = between[np.diff(quantiles, prepend=0) > 0]
         bins[position] = np.searchsorted(between, column)
         cuts[position, : len(between)] = between
     return bins, cuts
 
 
+class _Members(NamedTuple):
+    """The drawn rows of one level: the node that each is in, its row number, and its draws."""
+
+    owner: np.ndarray
+    row: np.ndarray
+    draws: np.ndarray
+
+    def of_nodes(self, chosen: np.ndarray) -> "_Members":
+        kept = np.flatnonzero(chosen[self.owner])
+        return _Members((chosen.cumsum() - 1)[self.owner[kept]], self.row[kept], self.draws[kept])
+
+
 @dataclass
 class Grower:
     """Grows trees on binned rows. With ``even`` it favours equal halves and splits pure nodes."""
@@ -48,54 +62,60 @@ class Grower:
 
         Gives the nodes (``tree``, ``node``, ``feature_pos``, ``cut``) and their rows per class.
         """
-        owner, row = np.nonzero(bags)
-        draws, n_classes = bags[owner, row].astype(float), len(self.class_weights)
+        members = _Members(*np.nonzero(bags), bags[bags > 0].astype(float))
         tree, node = np.arange(len(bags)), np.full(len(bags), root)
+        n_classes = len(self.class_weights)
         varying = np.flatnonzero(self.bins.any(axis=1))
         levels = []
         while len(node):
-            counts = np.bincount(owner * n_classes + self.classes[row], draws, len(node) * n_classes)
-            counts = counts.reshape(-1, n_classes)
+            slots = members.owner * n_classes + self.classes[members.row]
+            counts = np.bincount(slots, members.draws, len(node) * n_classes).reshape(-1, n_classes)
             is_open = (counts.sum(axis=1) >= self.min_split_rows) & (node < 1 << self.max_depth)
             is_open &= self.even | ((counts > 0).sum(axis=1) > 1)
             feature, last_bin = np.full(len(node), -1), np.zeros(len(node), dtype=int)
             if is_open.any() and len(varying):
-                entries = _of_nodes(is_open, owner, row, draws)
-                feature[is_open], last_bin[is_open] = self._split(*entries, counts[is_open], varying)
+                tried, histogram = self._histogram(members.of_nodes(is_open), is_open.sum(), varying)
+                feature[is_open], last_bin[is_open] = self._best_splits(tried, histogram, counts[is_open])
             levels.append((tree, node, feature, self.cuts[feature, last_bin], counts))
 
             is_split = feature >= 0
-            owner, row, draws = _of_nodes(is_split, owner, row, draws)
+            owner, row, draws = members.of_nodes(is_split)
             bins = self.bins.take((feature[is_split] * len(self.classes))[owner] + row)
-            owner = 2 * owner + (bins > last_bin[is_split][owner])
+            members = _Members(2 * owner + (bins > last_bin[is_split][owner]), row, draws)
             tree, node = tree[is_split].repeat(2), (2 * node[is_split, None] + [0, 1]).ravel()
         *columns, counts = map(np.concatenate, zip(*levels))
         return pd.DataFrame(dict(zip(("tree", "node", "feature_pos", "cut"), columns))), counts
 
-    def _split(self, owner, row, draws, counts, varying) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best feature among a random few, or -1, and the last bin that goes left."""
+    def _histogram(self, members: _Members, n_nodes: int, varying: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The features that each node tries, and per class the rows by node, tried feature and bin."""
         if self.n_tried >= len(varying):
-            tried, bins = np.tile(varying, (len(counts), 1)), self.bins[varying].take(row, axis=1)
+            tried = np.tile(varying, (n_nodes, 1))
+            bins = self.bins[varying].take(members.row, axis=1)
         else:
-            tried = varying[self.rng.random((len(counts), len(varying))).argsort()[:, : self.n_tried]]
-            bins = self.bins.take((tried.T * len(self.classes)).take(owner, axis=1) + row)
-        (n_nodes, n_tried), n_classes = tried.shape, counts.shape[1]
-        slots = (self.classes[row] * n_nodes + owner) * N_BINS
-        tallies = [np.bincount(slots + column, draws, counts.size * N_BINS) for column in bins]
-        histogram = np.hstack([tally.reshape(-1, N_BINS) for tally in tallies]).reshape(n_classes, -1)
-
+            tried = varying[self.rng.random((n_nodes, len(varying))).argsort()[:, : self.n_tried]]
+            bins = self.bins.take((tried.T * len(self.classes)).take(members.owner, axis=1) + members.row)
+        n_classes = len(self.class_weights)
+        slots = (self.classes[members.row] * n_nodes + members.owner) * N_BINS
+        tallies = [np.bincount(slots + each, members.draws, n_classes * n_nodes * N_BINS) for each in bins]
+        return tried, np.hstack([tally.reshape(-1, N_BINS) for tally in tallies]).reshape(n_classes, -1)
+
+    def _best_splits(self, tried: np.ndarray, histogram: np.ndarray, counts: np.ndarray) -> tuple:
+        """Each node's best feature, or -1 if it has no valid split, and the last bin that goes left."""
+        n_nodes, n_tried = tried.shape
         occupied = np.flatnonzero(histogram.any(axis=0))
         trial = occupied // N_BINS
+        # Each trial's bins add up to its node's counts, so one running sum serves all trials.
         totals = counts.T.repeat(n_tried, axis=1)
-        right = totals.cumsum(axis=1).take(trial, axis=1) - histogram.take(occupied, 1).cumsum(axis=1)
+        right = totals.cumsum(axis=1).take(trial, axis=1) - histogram.take(occupied, axis=1).cumsum(axis=1)
         left = totals.take(trial, axis=1) - right
         n_left, n_right = left.sum(axis=0), right.sum(axis=0)
         merit = self._purity(left) + self._purity(right)
         if self.even:
-            merit = (merit / self._purity(left + right) - 0.99) * n_left * n_right
+            relative_gain = merit / self._purity(left + right) - 1
+            merit = (relative_gain + 0.01) * n_left * n_right
         merit[np.minimum(n_left, n_right) < self.min_leaf_rows] = 0
 
-        starts = np.searchsorted(trial, np.arange(len(counts)) * n_tried)
+        starts = np.searchsorted(trial, np.arange(n_nodes) * n_tried)
         top = np.maximum.reduceat(merit, starts)
         winners = np.flatnonzero(merit == top[trial // n_tried])
         best = winners[np.searchsorted(winners, starts)]
@@ -103,9 +123,5 @@ class Grower:
         return np.where(top > 0, tried.ravel()[trial[best]], -1), mid_gap % N_BINS
 
     def _purity(self, counts: np.ndarray) -> np.ndarray:
+        """Weighted rows times (1 - Gini impurity); 0 for no rows."""
         return self.class_weights**2 @ counts**2 / (self.class_weights @ counts + 1e-300)
-
-
-def _of_nodes(chosen: np.ndarray, owner: np.ndarray, row: np.ndarray, draws: np.ndarray):
-    kept = np.flatnonzero(chosen[owner])
-    return (chosen.cumsum() - 1)[owner[kept]], row[kept], draws[kept]

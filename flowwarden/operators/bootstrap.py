@@ -24,6 +24,7 @@ from flowwarden.operators.joins import cogrouped
 from flowwarden.operators.thresholds import grid_points
 from flowwarden.runtime import materialize, n_tasks, small_table
 
+# Only the blocks' totals are collected, so their number is bounded.
 MAX_BLOCKS = 1 << 17
 CELLS_PER_TASK = 1 << 21
 
@@ -67,7 +68,9 @@ def _resample(
     a column per point. ``worth_visiting(start, attacks, benign)`` sees one replicate's block
     totals and may rule blocks out. ``start`` is the confusion counts before the block.
     """
-    spark, n_points, schema = points.sparkSession, points.count(), f"replicate bigint, {schema}"
+    spark = points.sparkSession
+    schema = f"replicate bigint, {schema}"
+    n_points = points.count()
     width = max(math.isqrt(n_points), math.ceil(n_points / MAX_BLOCKS), 128)
     points = points.select(
         "point_no", "threshold", "attacks", "benign", F.expr(f"(point_no - 1) div {width} AS block")
@@ -87,7 +90,7 @@ def _resample(
                 drawn = drawn if replicate else totals
                 before = drawn.cumsum(axis=0) - drawn
                 start = Cells(*before.T, *(drawn.sum(axis=0) - before).T)
-                visit = drawn.any(axis=1) if not worth_visiting else worth_visiting(start, *drawn.T)
+                visit = worth_visiting(start, *drawn.T) if worth_visiting else drawn.any(axis=1)
                 labels = np.broadcast_arrays(replicate, replicate // per_chunk, range(len(drawn)))
                 parts.append(np.column_stack([*labels, drawn, *start])[visit])
             yield pd.DataFrame(np.concatenate(parts))

@@ -132,7 +132,7 @@ def running_counts(detections: DataFrame) -> DataFrame:
 def feeds(detections: DataFrame, size: int = FEED_SIZE) -> DataFrame:
     """Each sensor's newest ``size`` usable detections, with ``position`` 1 for the newest."""
     usable = detections.where(has_valid_scores())
-    return newest(usable, "sensor_id", "scored_at", "detection_id", size)
+    return newest(usable, ["sensor_id"], "scored_at", "detection_id", size)
 
 
 def feed_columns(time: str) -> dict[str, Column]:

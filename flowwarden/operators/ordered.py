@@ -68,7 +68,7 @@ def running(
     )
 
 
-def newest(rows: DataFrame, key: str, time: str, identity: str, limit: int) -> DataFrame:
+def newest(rows: DataFrame, keys: Sequence[str], time: str, identity: str, limit: int) -> DataFrame:
     """Each key's newest ``limit`` rows, with ``position`` from 1; redelivered rows count once.
 
     Spark prunes every input partition to its own newest rows before shuffling. The survivors
@@ -85,8 +85,8 @@ def newest(rows: DataFrame, key: str, time: str, identity: str, limit: int) -> D
             .where("NOT _is_copy")
         )
 
-    heats = winners(rows.withColumn("_heat", F.spark_partition_id() % _HEATS), key, "_heat")
-    return winners(heats, key).drop("_heat", "_is_copy")
+    heats = winners(rows.withColumn("_heat", F.spark_partition_id() % _HEATS), *keys, "_heat")
+    return winners(heats, *keys).drop("_heat", "_is_copy")
 
 
 def ranked(report: DataFrame, *order: Column | str, name: str = "rank_no") -> DataFrame:

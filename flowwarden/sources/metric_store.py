@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.functions.clock import iso_time
 from flowwarden.functions.text import json_members, json_number, json_text
-from flowwarden.operators.ordered import ranked, running
+from flowwarden.operators.ordered import newest, ranked, running
 from flowwarden.runtime import small_table
 from flowwarden.sources.storage import Log, Snapshots
 
@@ -13,10 +13,10 @@ _HISTORY_ORDER = ("reported_at", "report_id")
 
 
 def parse_reports(reports: DataFrame) -> DataFrame:
-    """The reports whose body is a JSON object, each once, with its ``members``."""
+    """The reports whose body is a JSON object, with its ``members``; redeliveries remain."""
     # As a generator the body is parsed once; a filter on a parsed column would parse it again.
     members = F.explode(F.array_compact(F.array(json_members("json_body"))))
-    return reports.distinct().select(
+    return reports.select(
         "report_id",
         "reported_at",
         F.coalesce("reporter", F.lit("")).alias("reporter"),
@@ -40,9 +40,8 @@ def trend(parsed: DataFrame, metric: str, reporter: str | None = None) -> DataFr
         parsed = parsed.where(F.col("reporter") == reporter)
     values = parsed.select("report_id", "reporter", "reported_at", metric_value(metric).alias("value"))
     value = F.col("value")
-    steps = running(
-        values.dropna(), ["reporter"], _HISTORY_ORDER, number="step_no", previous={"before": value}
-    )
+    values = values.where(value.isNotNull()).distinct()
+    steps = running(values, ["reporter"], _HISTORY_ORDER, number="step_no", previous={"before": value})
     return steps.select(
         "report_id",
         "reporter",
@@ -55,7 +54,7 @@ def trend(parsed: DataFrame, metric: str, reporter: str | None = None) -> DataFr
 
 def last_reports(parsed: DataFrame, count: int) -> DataFrame:
     """The last ``count`` reports, with ``step_no`` from 1 for the oldest of them."""
-    last = parsed.orderBy(*map(F.desc, _HISTORY_ORDER)).limit(count)
+    last = newest(parsed, [], *_HISTORY_ORDER, count).drop("position")
     return ranked(last, *_HISTORY_ORDER, name="step_no")
 
 
@@ -73,7 +72,7 @@ class MetricStore:
         members = F.map_filter(
             "members", lambda name, value: (name == "model") | json_text(value).isNull()
         )
-        records = parse_reports(reports.join(self.records(), "report_id", "left_anti")).select(
+        records = parse_reports(reports.join(self.records(), "report_id", "left_anti").distinct()).select(
             "report_id",
             iso_time("reported_at").alias("timestamp"),
             F.col("reporter").alias("source"),

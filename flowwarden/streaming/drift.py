@@ -47,7 +47,7 @@ class DriftMonitor(StreamJob):
         this_batch = F.lit(batch_id).cast("bigint")
         stored = self._resets.surviving(self._windows.read(before=batch_id), "batch_id", "flow_id")
         flows = batch.withColumn("batch_id", this_batch).unionByName(stored)
-        windows = newest(flows, "sensor_id", "captured_at", "flow_id", self.size).drop("position")
+        windows = newest(flows, ["sensor_id"], "captured_at", "flow_id", self.size).drop("position")
         report = self.baseline.compare(spread(self._windows.publish(windows, batch_id)), ["sensor_id"])
         self._reports.publish(report.withColumn("batch_id", this_batch), batch_id)
 

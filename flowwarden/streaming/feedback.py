@@ -158,19 +158,23 @@ class _SensorTracker(_FeedbackJob):
         """Have these sensors, or all, start afresh; the stream may keep running."""
         self._resets.request(self._states, sensor_ids)
 
+    def _rewind(self, pending: DataFrame, states: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Trade the state of every sensor that was reset or is out of order for its stored outcomes."""
+        firsts = pending.groupBy("sensor_id").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
+        in_order = states.join(firsts, "sensor_id", "left").where("first IS NULL OR first > last")
+        states = materialize(in_order.drop("first"))
+        rewound = self._states.read(before=batch_id).join(states, "sensor_id", "left_anti")
+        rewound = materialize(rewound.select("sensor_id"))
+        if rewound.isEmpty():
+            return pending, states
+        history = self._resets.surviving(self.history.read(before=batch_id), "load", "verdict_id")
+        return pending.unionByName(lookup_join(history, rewound, ["sensor_id"], "verdict_id")), states
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         pending = self.new_outcomes(batch, batch_id)
         states = self.states(before=batch_id)
         if batch_id > 0:
-            firsts = pending.groupBy("sensor_id").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
-            in_order = states.join(firsts, "sensor_id", "left").where("first IS NULL OR first > last")
-            states = materialize(in_order.drop("first"))
-            rewound = self._states.read(before=batch_id).join(states, "sensor_id", "left_anti")
-            rewound = materialize(rewound.select("sensor_id"))
-            if not rewound.isEmpty():
-                history = self._resets.surviving(self.history.read(batch_id), "load", "verdict_id")
-                replayed = lookup_join(history, rewound, ["sensor_id"], "verdict_id")
-                pending = pending.unionByName(replayed)
+            pending, states = self._rewind(pending, states, batch_id)
 
         spans = pending.select("sensor_id", F.struct(*ARRIVAL_ORDER).alias("last"), "load")
         spans = (
@@ -216,7 +220,7 @@ class QualityTracker(_SensorTracker):
             )
         )
         recent = (
-            newest(judged, "sensor_id", *ARRIVAL_ORDER, self.window - 1)
+            newest(judged, ["sensor_id"], *ARRIVAL_ORDER, self.window - 1)
             .groupBy("sensor_id")
             .agg(F.collect_list(F.struct(*outcome)).alias("recent"))
         )

@@ -50,7 +50,7 @@ def test_running_splits_a_single_key(spark):
 
 def test_newest_counts_copies_once_and_prunes_before_the_shuffle(spark, capsys):
     rows = spark.range(4000, numPartitions=5).selectExpr("if(id % 3 = 0, 3998, id) AS id")
-    found = newest(rows.selectExpr("id", "id % 2 AS key", "id div 10 AS time"), "key", "time", "id", 3)
+    found = newest(rows.selectExpr("id", "id % 2 AS key", "id div 10 AS time"), ["key"], "time", "id", 3)
     expected = [(3998, 1), (3994, 2), (3992, 3), (3997, 1), (3995, 2), (3991, 3)]
     assert_rows(found.select("id", "position"), expected)
     assert "dense_rank(time" in plan_of(found, capsys).partition("Partial")[0]

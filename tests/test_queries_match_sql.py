@@ -1,14 +1,18 @@
 """Every deterministic query against its DuckDB version."""
 
+import re
+
 import numpy as np
 import pytest
 
-from tests.support import INF, NAN, QUERIES, assert_matches_sql, at, flow, sql_version, table
+from tests.support import INF, NAN, QUERIES, assert_matches_sql, at, flow, plan_of, sql_version, table
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_version(name)])
-def test_on_sample_data(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+def test_on_sample_data(spark, data_dir, capsys, name):
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, name, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result, capsys))
 
 
 @pytest.fixture(scope="module")

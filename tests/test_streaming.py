@@ -29,7 +29,8 @@ class Inbox:
         rows = table(self.spark, name, rows).toArrow() if isinstance(rows, list) else rows
         self.n_files += 1
         (self.folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(rows, self.folder / f"{name}.parquet" / f"{self.n_files}.parquet")
+        pq.write_table(rows, self.folder / "arriving")
+        (self.folder / "arriving").rename(self.folder / f"{name}.parquet" / f"{self.n_files}.parquet")
 
     def stream(self, name: str):
         return stream_table(self.spark, str(self.folder), name)
@@ -167,6 +168,20 @@ def test_resetting_a_sensor_clears_its_quality_window_and_alerts(spark, folder,
     assert_rows(false_alarms(range(20, 28)), [(1, 2, 0), (2, 11, 5)])
 
 
+def test_a_running_stream_picks_up_new_files(spark, folder, inbox):
+    job = feeds.HourlyAlertCounts(spark, folder)
+    query = job.start(inbox.stream("detections"), every="100 milliseconds")
+    try:
+        for ids, n_alerts in (([1, 2], 2), ([2, 3], 3)):
+            inbox.deliver("detections", [(i, 1, at(i), at(i), 0.9, 0.1, 1.0, None) for i in ids])
+            # The first wait may end with a trigger that listed the folder before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert_rows(job.result(), [(at(0), "HIGH", n_alerts, 0.9)])
+    finally:
+        query.stop()
+
+
 def test_a_cleared_queue_fills_again(spark, folder, inbox):
     job = feeds.AlertQueue(spark, folder, size=3)
 
