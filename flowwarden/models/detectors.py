@@ -50,10 +50,13 @@ def load_forest(spark: SparkSession, model_dir: str, model_name: str = FOREST) -
     return forest
 
 
-def _load_offset(spark: SparkSession, model_dir: str) -> float | None:
+def load_offset(spark: SparkSession, model_dir: str) -> float:
+    """The saved isolation forest's anomaly cut-off."""
     trees = _saved_table(spark, model_dir, "model_trees", "anomaly cut-off")
     row = trees.where(F.col("model_name") == ISOLATION).select("score_offset").first()
-    return row and row.score_offset
+    if row is None:
+        raise MissingArtifactError(f"anomaly cut-off not found: {model_dir} has no {ISOLATION}")
+    return row.score_offset
 
 
 def save_scaler(spark: SparkSession, model_dir: str, scaler: Scaler) -> None:
@@ -118,7 +121,7 @@ class Detectors:
             lambda: load_catalog(spark, model_dir),
             lambda: load_forest(spark, model_dir, FOREST),
             lambda: load_forest(spark, model_dir, ISOLATION),
-            lambda: _load_offset(spark, model_dir),
+            lambda: load_offset(spark, model_dir),
         )
         return cls(scaler, forest, isolation, offset, header_names)
 

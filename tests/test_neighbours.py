@@ -10,7 +10,8 @@ from flowwarden.schema import FEATURES
 from tests.support import QUERIES, assert_rows, clean_with_pandas, distances, vectors
 
 SIZINGS = {
-    "broadcast": Sizing(),
+    "one cell": Sizing(),
+    "broadcast cells": Sizing(cell_rows=20, task_rows=400, undivided_distances=0),
     "nested cells": Sizing(broadcast_rows=10, cell_rows=8, task_rows=60, fan_out=8),
 }
 
