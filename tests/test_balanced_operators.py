@@ -1,5 +1,7 @@
 """The operators that replace windows, joins and percentiles where a key may be hot."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -53,7 +55,7 @@ def test_newest_counts_copies_once_and_prunes_before_the_shuffle(spark, capsys):
     found = newest(rows.selectExpr("id", "id % 2 AS key", "id div 10 AS time"), ["key"], "time", "id", 3)
     expected = [(3998, 1), (3994, 2), (3992, 3), (3997, 1), (3995, 2), (3991, 3)]
     assert_rows(found.select("id", "position"), expected)
-    assert "dense_rank(time" in plan_of(found, capsys).partition("Partial")[0]
+    assert re.search(r"_heat.*dense_rank\(time.*Partial", plan_of(found, capsys))
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
