@@ -13,14 +13,22 @@ _PROBE_RATE = 0.01
 
 
 def lookup_join(
-    many: DataFrame, one: DataFrame, keys: Sequence[str], identity: str, how: str = "inner"
+    many: DataFrame,
+    one: DataFrame,
+    keys: Sequence[str],
+    identity: str,
+    how: str = "inner",
+    n_keys: int | None = None,
 ) -> DataFrame:
     """Join ``many`` to ``one``, which holds each key at most once; ``how`` is inner or left.
 
     A probe of ``many`` finds its most frequent keys. Their rows are salted and their partner is
     repeated once per salt. The probe affects only the balance, never the result. Adaptive skew
     handling cannot do this job, because it skips joins whose side comes from an aggregation.
+    If ``one`` is narrow and known to have at most ``n_keys`` rows, it is broadcast where that fits.
     """
+    if n_keys is not None and fits_broadcast(n_keys):
+        return many.join(F.broadcast(one), list(keys), how)
     key_hash = F.xxhash64(*keys)
     frequent = (
         many.select(key_hash.alias("key_hash"))

@@ -3,18 +3,20 @@
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BROADCAST_BYTES = 64 * 1024 * 1024
+OUTPUT_SETTING = "spark.flowwarden.output.dir"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -25,6 +27,11 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams remember every id. That state belongs on disk, and a micro-batch should save only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -55,12 +62,39 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """Where a query saves models, reports or stores: below ``OUTPUT_SETTING``, or else in scratch space."""
+    chosen = spark.conf.get(OUTPUT_SETTING, None)
+    return f"{chosen}/{purpose}" if chosen else scratch_folder(spark, purpose)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for a block of work."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a reliable checkpoint, which survives the loss of executors."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
+def materialize_counted(frame: DataFrame, *conditions: Column) -> tuple:
+    """The materialized frame, its number of rows, and how many of them meet each condition."""
+    tally = Observation()
+    counts = (F.count_if(rule).alias(f"n_{at}") for at, rule in enumerate([F.lit(True), *conditions]))
+    return materialize(frame.observe(tally, *counts)), *tally.get.values()
+
+
 def n_cores(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
