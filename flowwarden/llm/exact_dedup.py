@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.llm.frames import keep_winners, row_key, text_or_empty, unpack
 from flowwarden.operators.joins import lookup_join
-from flowwarden.runtime import broadcast_if_small, fits_broadcast, materialize
+from flowwarden.runtime import broadcast_if_small, fits_broadcast, materialize, materialize_counted
 
 _SURVIVOR = {"smallest": F.min, "largest": F.max}
 
@@ -49,7 +49,7 @@ def exact_duplicates(
 
     collided, n_collided = _repeated_hashes(groups)
     if not n_collided:
-        return _verdicts(lookup_join(index, groups.where("group_size > 1"), ["hash"], "doc_id", "left"))
+        return _verdicts(lookup_join(index, groups.where("group_size > 1"), ["hash"], "doc_id", "left", n_shared))
     sound, colliding = index.join(collided, "hash", "left_anti"), hashed.join(collided, "hash", "left_semi")
     by_hash = lookup_join(sound, groups, ["hash"], "doc_id", "left")
     by_bytes = lookup_join(colliding, equal_texts(colliding), ["hash", "text"], "doc_id")
@@ -64,8 +64,7 @@ def drop_exact_duplicates(documents: DataFrame, keep: str = "smallest") -> DataF
 
 def _repeated_hashes(rows: DataFrame) -> tuple[DataFrame, int]:
     """The hashes that several rows have, marked for broadcast if they are few, and their number."""
-    hashes = materialize(rows.groupBy("hash").count().where("count > 1").select("hash"))
-    count = hashes.count()
+    hashes, count = materialize_counted(rows.groupBy("hash").count().where("count > 1").select("hash"))
     return broadcast_if_small(hashes, count), count
 
 

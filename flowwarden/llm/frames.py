@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.llm.arrays import SLICE_BYTES, slices
-from flowwarden.runtime import broadcast_if_small, materialize, spread
+from flowwarden.runtime import broadcast_if_small, materialize_counted, spread
 from flowwarden.sources.tables import table_path
 
 
@@ -85,12 +85,8 @@ def keep_winners(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Of rows that share id and text, the one that comes first as JSON stays.
     """
-    contested = materialize(
-        verdicts.groupBy("key")
-        .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
-        .where("NOT kept OR n_rows > 1")
-    )
-    n_contested, n_repeated = contested.agg(F.count("*"), F.count_if("kept")).first()
+    per_key = verdicts.groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+    contested, n_contested, n_repeated = materialize_counted(per_key.where("NOT kept OR n_rows > 1"), F.col("kept"))
     keyed = documents.select(F.struct("*").alias("row"), row_key().alias("key"))
     winners = keyed.join(broadcast_if_small(contested, n_contested), "key", "left_anti")
     if n_repeated:
