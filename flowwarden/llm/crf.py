@@ -61,7 +61,7 @@ class ChainCrf:
         np.add.at(d_transitions, sequences.steps[later], pairs)
         return (np.exp(through[:, 1] - total) - labels) @ sequences.features, d_transitions
 
-    def train(self, batches: list[tuple[Sequences, np.ndarray]], steps: int = 600, decay: float = 0.002) -> None:
+    def train(self, batches: list[tuple[Sequences, np.ndarray]], steps: int = 600, decay: float = 0.1) -> None:
         """Maximise the likelihood of labelled batches, one per step, with weight decay."""
         parameters, order = (self.weights, self.transitions), iter(np.arange(steps) % len(batches))
 

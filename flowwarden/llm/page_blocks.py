@@ -58,6 +58,7 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LAYOUT_OPTION = re.compile(r"\b(?:with|has|no) \w+")
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -173,6 +174,6 @@ def _read_attributes(source: str) -> tuple[tuple[str, ...], bool]:
     attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(source)}
     hides = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = " ".join(_NAME_WORD.findall(names)).lower()
+    words = _LAYOUT_OPTION.sub("", " ".join(_NAME_WORD.findall(names)).lower())
     cues = tuple(cue for cue, pattern in _CUE_PATTERNS.items() if pattern.search(words)) if words else ()
     return tuple(cue for cue in cues if cue != "content") or cues, hides

@@ -14,7 +14,7 @@ from flowwarden.llm.page_blocks import CONTAINER_TAGS, CUES, PROSE_TAGS, Block,
 
 _LENGTHS = (12, 40, 100, 300)
 _LINK_SHARES = (0.01, 0.5, 0.8)
-_TEXT_SHARES = (0.05, 0.2, 0.5)
+_TEXT_SHARES = (0.05, 0.2, 0.5, 0.99)
 _FAR = 4
 _LEGAL = re.compile(r"©|all rights reserved|\bcookies\b", re.IGNORECASE)
 
@@ -24,7 +24,8 @@ FEATURES = (
     *(f"length:{level}" for level in range(len(_LENGTHS) + 1)),
     *(f"links:{level}" for level in range(len(_LINK_SHARES) + 1)),
     *(f"container_text:{level}" for level in range(len(_TEXT_SHARES) + 1)),
-    *"sentence legal loose clutter in_marked outside_marked headline before_headline in_story outside_story".split(),
+    *"sentence legal loose clutter in_marked outside_marked headline before_headline".split(),
+    *"in_story outside_story in_fullest outside_fullest".split(),
 )
 N_STEP_KINDS = 4 * (_FAR + 1)
 _BIT = {name: 1 << place for place, name in enumerate(FEATURES)}
@@ -78,6 +79,8 @@ class _Layout:
         plain_marks = {self.marks[block.element] for block in self.blocks if self._is_plain(block)}
         content_mark = next((mark for mark in _CONTENT_MARKS if any(marks & mark for marks in plain_marks)), 0)
         story, all_prose = self._find_story(), self.container_prose.total() or 1
+        fullest = max(self.container_prose, key=self.container_prose.get, default=None)
+        core, kind = (story, "story") if story else (fullest, "fullest")
         for number, block in enumerate(self.blocks):
             marks, container = self.marks[block.element], self.container[block.element]
             if number == self.headline:
@@ -93,7 +96,7 @@ class _Layout:
                 content_mark and ("in_marked" if marks & content_mark else "outside_marked"),
                 number == self.headline and "headline",
                 number < self.headline and "before_headline",
-                story and ("in_story" if story.first_block <= number < story.end_block else "outside_story"),
+                core and (f"in_{kind}" if core.first_block <= number < core.end_block else f"outside_{kind}"),
             ]
             yield marks | _bits(names), self._step_kind(self.blocks[number - 1].element, block.element)
 
@@ -105,7 +108,7 @@ class _Layout:
         return marks
 
     def _is_wrapper(self, element: Element) -> bool:
-        """Names like "with-sidebar", or a form around everything, say nothing about what is inside."""
+        """Names like "sidebar-layout", or a form around everything, say nothing about what is inside."""
         if not element.cues and element.tag != "form":
             return False
         first, end = element.first_block, element.end_block
@@ -134,7 +137,7 @@ class _Layout:
         return -position if best >= 3 else -1
 
     def _find_story(self) -> Element | None:
-        """The smallest element with the headline and the next plain text; else the fullest container."""
+        """The smallest element with the headline and the next plain text."""
         if self.headline >= 0:
             story = self.blocks[self.headline].element
             for number in range(self.headline + 1, len(self.blocks)):
@@ -142,7 +145,7 @@ class _Layout:
                     while story.end_block <= number and story.tag != "article":
                         story = story.parent
                     return story
-        return max(self.container_prose, key=self.container_prose.get, default=None)
+        return None
 
     def _step_kind(self, before: Element, after: Element) -> int:
         """How far apart two blocks are in the tree, and whether they share container and clutter marks."""

@@ -32,6 +32,7 @@ class _Composer:
     def __init__(self, seed: int):
         self.random, self.main_text = random.Random(seed), []
         self.uses_landmarks, self.naming = self.chance(0.5), self.random.choice([1, 1, 0.7, 0])
+        self.busyness = self.random.choices([1, 0.4, 0], [14, 3, 2])[0]
         self.title, self.site = self.phrase(1, 12) + self.random.choice(["", "."]), self.phrase(1, 3)
 
     def page(self) -> dict[str, str]:
@@ -62,6 +63,8 @@ class _Composer:
         frame = self.random.choices(["{}", "<section>{}</section>", self.part("content", "{}")], [4, 1, 2])[0]
         inner = lead + "".join(map(frame.format, sections))
         inner += self.some(self.related, self.comments, self.footer, self.form, share=0.15 * (self.naming == 1))
+        if self.busyness < 1 and self.chance(0.4):
+            return inner
         tag = self.random.choice(["article", "article", "article", "main"])
         return f"<{tag}>{inner}</{tag}>" if self.uses_landmarks else self.part("content", inner)
 
@@ -159,7 +162,7 @@ class _Composer:
         return " ".join(f"{self.random.getrandbits(20):x}" for _ in range(self.count(fewest, most)))
 
     def some(self, *writers, share: float) -> str:
-        return "".join(write() for write in writers if self.chance(share))
+        return "".join(write() for write in writers if self.chance(share * self.busyness))
 
     def count(self, fewest: int, most: int) -> int:
         """Evenly spread on a logarithmic scale, so that small counts are common."""
