@@ -62,7 +62,8 @@ class MainTextExtractor:
             parsed = [Page(markup) for markup in markups.to_pylist()]
             sequences = describe(parsed)
             labels = np.split(model.decode(sequences), sequences.offsets[1:-1])
-            texts = ["\n".join(block.text for block in compress(page.blocks, main)) for page, main in zip(parsed, labels)]
+            chosen = (compress(page.blocks, is_main) for page, is_main in zip(parsed, labels))
+            texts = ["\n".join(block.text for block in blocks) for blocks in chosen]
             return struct_array(text=texts, n_chars=list(map(len, texts)))
 
         return with_fields(pages, map_texts(extract_slice, "text string, n_chars bigint", "html"))

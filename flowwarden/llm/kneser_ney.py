@@ -123,7 +123,8 @@ class CharacterModels:
         self.n_models, self.levels = len(models), []
         model_of, order_of = estimates["model"].to_numpy(), estimates["order"].to_numpy()
         for order in range(1, ORDER + 1):
-            self.levels.append([_level(estimates.filter((model_of == model) & (order_of == order))) for model in models])
+            contexts = (estimates.filter((model_of == model) & (order_of == order)) for model in models)
+            self.levels.append(list(map(_level, contexts)))
 
     def probabilities(self, grams: np.ndarray, order: int = ORDER) -> np.ndarray:
         """Per model and gram, the probability of the gram's last character after the others."""

@@ -166,7 +166,7 @@ class Page:
 
 
 def _decoded(text: str) -> str:
-    return html.unescape(_ENDLESS_REFERENCE.sub("�", text)) if "&" in text else text
+    return html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
 def _read_attributes(source: str) -> tuple[tuple[str, ...], bool]:

@@ -103,7 +103,7 @@ class _Layout:
     def _inherited_marks(self, wrappers) -> dict[Element, int]:
         marks = {None: 0}
         for element in self.page.elements:
-            own = _BIT.get(f"in:{element.tag}", 0) | (_bits(f"cue:{cue}" for cue in element.cues) if element.cues else 0)
+            own = _bits([f"in:{element.tag}", *(f"cue:{cue}" for cue in element.cues)])
             marks[element] = marks[element.parent] | (own & ~_SUSPICIONS if element in wrappers else own)
         return marks
 

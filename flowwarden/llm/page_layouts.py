@@ -58,7 +58,8 @@ class _Composer:
         lead += self.some(self.byline, share=0.25 * (self.naming > 0))
         if self.chance(0.2):
             lead = f"<header>{lead}</header>" if self.uses_landmarks else f"<div>{lead}</div>"
-        paragraph = self.random.choices(["<p>{}</p>", "<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>"], [9, 2, 1, 1])
+        styles = {"<p>{}</p>": 9, "<div>{}</div>": 2, "<div><p>{}</p></div>": 1, "{}<br><br>": 1}
+        paragraph = self.random.choices(list(styles), styles.values())
         sections = [self.section(*paragraph) for _ in range(self.random.choice([1, 1, 1, 2, 3]))]
         frame = self.random.choices(["{}", "<section>{}</section>", self.part("content", "{}")], [4, 1, 2])[0]
         inner = lead + "".join(map(frame.format, sections))
@@ -112,7 +113,8 @@ class _Composer:
         return f'<p class="{self.random.choice(CUES["byline"])}">{self.with_link(self.phrase(2, 8))}</p>'
 
     def sidebar(self) -> str:
-        return self.part("sidebar", self.heading() + self.paragraphs() * self.chance(0.6) + self.links(8) * self.chance(0.6))
+        inner = self.heading() + self.paragraphs() * self.chance(0.6) + self.links(8) * self.chance(0.6)
+        return self.part("sidebar", inner)
 
     def related(self) -> str:
         return self.part("related", self.heading() + self.links(10) + self.some(self.paragraphs, share=0.2))
@@ -146,7 +148,8 @@ class _Composer:
 
     def links(self, most_words: int) -> str:
         links = [self.link(self.phrase(1, most_words)) for _ in range(self.count(2, 8))]
-        return self.random.choice([f"<ul><li>{'<li>'.join(links)}</ul>", f"<p>{' | '.join(links)}</p>", " ".join(links)])
+        listed, in_a_line = f"<ul><li>{'<li>'.join(links)}</ul>", f"<p>{' | '.join(links)}</p>"
+        return self.random.choice([listed, in_a_line, " ".join(links)])
 
     def link(self, text: str) -> str:
         return f'<a href="/">{text}</a>'

@@ -53,7 +53,8 @@ def test_both_versions_convert_and_read_back(spark, crawl, folder):
     assert rows_of(manifest, "n_records", "n_revisits", "skipped_bytes", "error") == [(3, 0, 0, None)] * 2
 
     records = read_warc(manifest)
-    assert rows_of(records.where("url IS NOT NULL"), "url", "record_type", "date", "payload", "payload_digest") == in_order(
+    captures = records.where("url IS NOT NULL")
+    assert rows_of(captures, "url", "record_type", "date", "payload", "payload_digest") == in_order(
         [
             ("http://example.org/a%20b", "response", "1999-01-02T03:04:05Z", IMPOSTOR, digest(IMPOSTOR)),
             ("dns:example.org", "resource", "1999-01-02T03:04:00Z", b"192.0.2.1", digest(b"192.0.2.1")),
@@ -72,7 +73,7 @@ def test_both_versions_convert_and_read_back(spark, crawl, folder):
 
 
 def test_repeated_payloads_revisit_the_earliest_capture(crawl, folder):
-    captures = [("late", b"same payload", "2001"), ("early", b"same payload", "1998"), ("tied", b"same payload", "1998")]
+    captures = [(name, b"same payload", year) for name, year in (("late", "2001"), ("early", "1998"), ("tied", "1998"))]
     captures += [("small", b"tiny", "2001"), ("small", b"tiny", "2001")]
     records = [record(1, f"http://example.org/{name}", HEAD + body, f"{year}0101") for name, body, year in captures]
     files = crawl({"a.arc": description(1) + records[0], "b.arc": description(1) + b"".join(records[1:])})

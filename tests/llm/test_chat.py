@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.llm.chat import Template, audit_examples, reply_examples
 from flowwarden.runtime import small_table
-from tests.llm.support import rows_of, with_clashes
+from tests.llm.support import with_clashes
 from tests.support import plan_of
 
 

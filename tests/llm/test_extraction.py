@@ -20,13 +20,15 @@ TITLE, FIRST, SECOND = "Harbour reopens", f"{prose(1, 40)}.", f"{prose(2, 25)}."
 CLUTTER = f"{prose(3, 35)}."
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/about">About us</a></ul>'
 STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
+SOUP = [" ", *'< > </ <!-- = " x p h1 a td li div form article svg br class=ad hidden'.split()]
 LAYOUTS = {
     "landmarks": f"""<header><h1>The Daily Post</h1><p>{CLUTTER}</p><nav>{MENU}</nav></header><main><article>{STORY}
         </article><section id="comments"><h2>2 replies</h2><article><p>{CLUTTER * 9}</p></article></section></main>
         <aside><p>{CLUTTER}</p></aside><form><p>{CLUTTER}</p><input></form><footer><p>{CLUTTER}</p></footer>""",
     "class names": f"""<div class="cookieBar">{CLUTTER}</div><div id="top-menu">{MENU}</div><div class="has-sidebar">
         <div class="post-body">{STORY}</div><div class="sidebar-content"><p>{CLUTTER}</p></div></div>
-        <div class="commentlist"><div class="comment-text"><p>{CLUTTER}</p></div></div><div id="foot">{CLUTTER}</div>""",
+        <div class="commentlist"><div class="comment-text"><p>{CLUTTER}</p></div></div>
+        <div id="foot">{CLUTTER}</div>""",
     "clutter inside the article": f"""<article><header><h1>{TITLE}</h1><p class="byline">By A. Writer</p></header>
         <p>{FIRST}<div class="ad-slot"><p>{CLUTTER}</p></div><p>Yes.<aside>{CLUTTER}</aside><p>{SECOND}
         <div class="share">{MENU}</div><footer>{CLUTTER}</footer><div class="comments"><p>{CLUTTER}</div></article>""",
@@ -43,7 +45,8 @@ def extractor(spark):
 
 
 def pages(spark, pairs):
-    return with_clashes(small_table(spark, [(*pair, "mine") for pair in pairs], "page_id string, html string, text string"))
+    rows = [(*pair, "mine") for pair in pairs]
+    return with_clashes(small_table(spark, rows, "page_id string, html string, text string"))
 
 
 @pytest.mark.parametrize(
@@ -55,7 +58,7 @@ def pages(spark, pairs):
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul></div></span>e", ["a", "b", "c", "d", "e"]),
         ('a<span hidden><span>x</span>x</span>b<svg/>c<div style="display: none"><p>x</div>d', ["abc", "d"]),
         ("<div><button>x</div>kept<p>cut <a href=", ["kept", "cut"]),
-        (f"&#{'9' * 5_000};<script>never closed", ["�"]),
+        (f"&#{'9' * 5_000};<script>never closed", ["\ufffd"]),
     ],
     ids=range(7),
 )
@@ -64,7 +67,7 @@ def test_blocks(markup, expected):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <!-- = \" x p h1 a td li div form article svg br class=ad hidden".split() + [" "])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_can_be_described(parts):
     page = Page("".join(parts) + "".join(f"<{part}>t</{other}>" for part, other in zip(parts, reversed(parts))))
     assert len(describe([page]).features) == len(page.blocks)
@@ -96,7 +99,8 @@ def test_hand_written_layouts(spark, extractor):
 def test_held_out_composed_pages(spark, extractor):
     unseen = composed_pages(spark, MAX_TRAINING_PAGES + 400).exceptAll(composed_pages(spark, MAX_TRAINING_PAGES))
     lines = [(set(row.text.split("\n")), set(row.main_text.split("\n"))) for row in extractor.extract(unseen).collect()]
-    assert 2 * sum(len(found & true) for found, true in lines) / sum(len(found) + len(true) for found, true in lines) > 0.97
+    n_right = sum(len(found & true) for found, true in lines)
+    assert 2 * n_right / sum(len(found) + len(true) for found, true in lines) > 0.97
 
 
 def test_odd_pages(spark, extractor):

@@ -71,7 +71,7 @@ def test_unseen_texts_get_their_language_whatever_their_label(spark, identifier)
 
 def test_foreign_and_letterless_texts_are_rejected(spark, identifier):
     known, foreign = prose(1, 50, SYLLABLES["aa"]), prose(1, 50, ("xq", "wy", "ol", "im"))
-    pairs = [(1, None), (2, ""), (3, "12 + 3 ́"), (4, foreign), (5, known), (5, known), (None, known)]
+    pairs = [(1, None), (2, ""), (3, "12 + 3 \u0301"), (4, foreign), (5, known), (5, known), (None, known)]
     rows = with_clashes(documents(spark, pairs))
     found = identifier.identify(rows)
     assert rows_of(found.where("doc_id < 4"), "lang_pred", "score", "rejected") == [("und", 0.0, True)] * 3

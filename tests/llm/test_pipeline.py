@@ -34,7 +34,8 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, tmp_path, fol
         pairs += [(431, f"{prose(431, 90)} ")] * (name == "decontamination")
         stored = spark.read.parquet(f"{folder}/{name}/version=0")
         assert stored.dtypes == rows.dtypes
-        assert rows_of(stored, "doc_id", "text", "n_chars") == rows_of(documents(spark, pairs), "doc_id", "text", "n_chars")
+        columns = "doc_id", "text", "n_chars"
+        assert rows_of(stored, *columns) == rows_of(documents(spark, pairs), *columns)
     assert tokens.where("n_tokens = size(token_ids) AND n_tokens > 0 AND decoded != ''").count() == len(pairs)
 
     files = sorted(Path(folder).rglob("*"))

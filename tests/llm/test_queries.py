@@ -42,7 +42,8 @@ def test_main_texts_are_the_articles(spark, data_dir):
 
     pages = pd.read_parquet(f"{data_dir}/pages.parquet")
     texts = pages.html.map(article)
-    assert rows_of(queries.page_main_texts(spark, data_dir)) == in_order(zip(pages.page_id, pages.url, texts, texts.map(len)))
+    expected = zip(pages.page_id, pages.url, texts, texts.map(len))
+    assert rows_of(queries.page_main_texts(spark, data_dir)) == in_order(expected)
 
 
 def test_token_digests_are_those_of_the_library(spark, tiny_dir, corpus):

@@ -22,8 +22,9 @@ from tests.llm.support import documents, in_order, prose, rows_of, with_clashes
 
 # Made up to be awkward: control strings, odd white space, cases that change length, endless words.
 PIECES = [
-    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "</w>", "'s", "'LL", "'", "don't", "Word", "é", "é"),
-    *(" ", "  ", "\n", "\r\n", "\t", " ", " ", "\x1c", "\x85", "\x00", "​", "­", "̸"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "</w>", "'s", "'LL", "'", "don't", "Word", "é"),
+    *("e\u0301", "\u212b", "\u3000", "\ufeff"),
+    *(" ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2028", "\x1c", "\x85", "\x00", "\u200b", "\u00ad", "\u0338"),
     *("ΟΔΟΣ", "İ", "ẞ", "ǅ", "Å", "×", "ÿ", "中文", "😀", "42", "²", ".", "!!", "=", "a" * 70, "ab" * 40),
 ]
 
@@ -121,7 +122,8 @@ def test_totals_follow_inserts_deletes_and_revisions_exactly_once(spark, folder,
 
     store = TokenTotals(spark, folder, fold_every=2)
     assert totals() == []
-    loaded = counts([(1, "a b c"), (1, "a b c"), (2, None), (None, "a " * 9_000), (4, "a")], ["en", "en", "en", None, "de"])
+    pairs = [(1, "a b c"), (1, "a b c"), (2, None), (None, "a " * 9_000), (4, "a")]
+    loaded = counts(pairs, ["en", "en", "en", None, "de"])
     assert store.commit(0, loaded) and not store.commit(0, loaded)
     store.commit(1, counts([], []))
     store.commit(3, deletions(counts(["a"], ["de"])))
