@@ -1,43 +1,45 @@
-"""Random forest training in which Spark partitions the rows by the top of the trees.
+"""Random forest training in which every split sees all of its node's rows.
 
-After Gieseke and Igel, "Training Big Random Forests with Little Resources", 2018:
+After Panda et al., "PLANET", 2009:
 
-1. The trees are divided into a few *groves*. The trees of a grove share their top splits, the
-   *crown*, which is grown on samples until every leaf of it, a *cell*, fits a task.
-2. All rows are shuffled to their cell in each grove, once.
-3. Each cell grows its part of every tree of the grove, from a bootstrap sample of its own.
-4. The parts are grouped by tree into a tree table.
+1. A node too large for one task is split from histograms that all partitions contribute to. One
+   scan of the binned examples serves a whole level of many trees. These nodes are a tree's *trunk*.
+2. The rows of each node that fits a task, a *cell*, are shuffled there, and the task finishes it.
+3. Trunk and subtrees are put together, in several rows if the tree is large.
 
-Spark ML's forest instead scans all rows and ships histograms of all open nodes at every level,
-which is many times slower for trees this deep, and it has no minimum size for a split.
+Size decides where a node is worked on, never which split it gets. Spark ML's forest instead scans
+all rows at every level down to the leaves, and it has no minimum size for a split.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import batched, groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowwarden.config import SEED
 from flowwarden.errors import EmptyInputError
 from flowwarden.functions.vectors import to_matrix
-from flowwarden.models.growth import DEEPEST, Grower, quantile_bins
-from flowwarden.models.trees import Forest, Trees, pack_nodes, with_leaf_means, with_tree_means
-from flowwarden.runtime import materialize, n_tasks
+from flowwarden.models.binning import N_BINS, Examples, to_examples
+from flowwarden.models.growth import DEEPEST, Grower, Members, bootstrap
+from flowwarden.models.trees import NODES_PER_SHARD, Forest, Trees, pack_nodes, with_leaf_means, with_tree_means
+from flowwarden.operators.joins import lookup_join
+from flowwarden.operators.ordered import running
+from flowwarden.runtime import materialize, n_cores, n_tasks, small_table
 from flowwarden.schema import NODES_TYPE
 
-MAX_LABELS = 256
-
-_TREES_PER_GROVE = 16
-_CROWN_SAMPLE_ROWS = 4_096
-_CROWN_NODE_ROWS = 64
-_ROWS_PER_STEP = 1 << 16
-_NODE = ("node", "feature_pos", "cut", "cover", "node_value")
-_NODE_TYPE = "struct<node: bigint, feature_pos: bigint, cut: double, cover: double, node_value: double>"
+_ROWS_PER_STEP = 1 << 17
+_NODE = ("node", "feature_pos", "last_bin", "cover", "node_value")
+_NODE_FIELDS = "node bigint, feature_pos bigint, last_bin bigint, cover double, node_value double"
+_SUBTREES = f"tree_id bigint, root bigint, subtree array<struct<{_NODE_FIELDS}>>"
+_TALLIES = "tree bigint, node bigint, class_no bigint, slots array<bigint>, draws array<double>"
 
 
 @dataclass(frozen=True)
@@ -71,200 +73,231 @@ class ForestSpec:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How training is laid out. More ``groves`` vary the trees more and shuffle the rows more often.
+    """How training is laid out; it has no bearing on the forest's predictions.
 
-    Cells grow beyond ``cell_rows`` rather than a crown beyond about ``max_cells``, which bounds
-    what is collected and sent to the tasks.
+    A task holds at most ``cell_rows`` examples, and a stored row about ``row_nodes`` nodes.
     """
 
-    groves: int = 8
-    cell_rows: int = 16_384
-    max_cells: int = 65_536
+    cell_rows: int = 1_000_000
+    row_nodes: int = 500_000
 
 
-def to_examples(clean: DataFrame, *keep: str, class_no: Column | None = None) -> DataFrame:
-    """Training rows, reusable across fits. Equal flows become one row, so no cell is indivisible."""
-    class_no = F.col("is_attack").cast("int") if class_no is None else class_no
-    distinct = clean.groupBy("features", class_no.alias("class_no"), *keep)
-    return materialize(
-        distinct.agg(F.count("*").alias("copies"), F.xxhash64(F.min("flow_id")).alias("ticket"))
-    )
+def _spec_numbers(specs: Sequence[ForestSpec]) -> np.ndarray:
+    return np.arange(len(specs)).repeat([spec.n_trees for spec in specs])
 
 
-def _binned(cell: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return *quantile_bins(to_matrix(cell["features"])), cell["class_no"].to_numpy().astype(np.intp)
+def _bins_of(rows: pa.Table) -> np.ndarray:
+    """The ``bins`` column as a matrix with one row per example."""
+    packed = rows["bins"].cast(pa.binary(len(rows["bins"][0].as_py()))).combine_chunks()
+    return np.frombuffer(packed.buffers()[1], np.uint8, len(rows) * packed.type.byte_width).reshape(len(rows), -1)
 
 
-def _per_cell(
-    examples: DataFrame, crowns: pd.DataFrame, rates: np.ndarray, work: Callable, schema: str
-) -> DataFrame:
-    """Shuffle each cell's examples, sampled at its rate, to ``work(grove, root, rate, rows)``."""
-    tops = [pack_nodes(*(top[name].to_numpy() for name in _NODE[1:])) for _, top in crowns.groupby("tree")]
-    trees = Trees.of(np.arange(len(tops)), pa.concat_arrays(tops))
-    is_cell = crowns.feature_pos.to_numpy() < 0
-    cell_of_node = is_cell.cumsum() - 1
-    cells = crowns.loc[is_cell, ["tree", "node"]].to_numpy()
-    # Multiplying the tickets by its own odd number gives each grove a different sample.
-    scramblers = np.random.default_rng(0).integers(1 << 63, size=len(tops)) | 1
-
-    @F.arrow_udf("array<int>")
-    def route(features: pa.Array, tickets: pa.Array) -> pa.Array:
-        reached = cell_of_node[trees.leaves(to_matrix(features))]
-        sent = tickets.to_numpy()[:, None] * scramblers / 2.0**64 + 0.5 <= rates[reached]
-        return pa.ListArray.from_arrays(np.append(0, sent.sum(axis=1).cumsum()), reached[sent])
-
-    def work_on_cell(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        return work(*cells[key[0].as_py()], rates[key[0].as_py()], rows.sort_by("ticket"))
-
-    return (
-        examples.withColumn("cell", F.explode(route("features", "ticket")))
-        .repartitionById(min(len(cells), 4 * n_tasks(examples.sparkSession)), "cell")
-        .groupBy("cell")
-        .applyInArrow(work_on_cell, schema)
-    )
-
-
-def _grow_crowns(examples: DataFrame, n_rows: int, groves: int, cell_rows: float, seed: int) -> pd.DataFrame:
-    """The nodes of all crowns, ``tree`` being the grove and ``cover`` the estimated rows."""
-
-    def divide(grove: int, root: int, rate: float, sample: pa.Table) -> pa.Table:
-        bins, cuts, classes = _binned(sample)
-        grower = Grower(
-            bins,
-            cuts,
-            classes,
-            class_weights=1 / np.maximum(np.bincount(classes), 1),
-            rng=np.random.default_rng([seed, 0, grove, root]),
-            n_tried=math.isqrt(len(bins)),
-            min_split_rows=max(cell_rows * rate, min(_CROWN_NODE_ROWS, cell_rows)),
-            even=True,
-        )
-        nodes, counts = grower.grow(np.ones((1, len(sample))), root)
-        return pa.table(nodes.assign(tree=grove, cover=counts.sum(axis=1) / rate))
-
-    whole = {"node": 1, "feature_pos": -1, "cut": 0.0, "cover": float(n_rows), "node_value": 0.0}
-    crowns = pd.DataFrame({"tree": range(groves), **whole})
-    schema = "tree bigint, node bigint, feature_pos bigint, cut double, cover double"
-    while (sizes := crowns.cover[crowns.feature_pos < 0]).max() > cell_rows:
-        rates = np.where(sizes > cell_rows, np.minimum(_CROWN_SAMPLE_ROWS / sizes, 1), -1)
-        grown = _per_cell(examples, crowns, rates, divide, schema).toArrow().to_pandas()
-        if (grown.feature_pos < 0).all():
-            break
-        crowns = pd.concat([grown.assign(node_value=0.0), crowns]).drop_duplicates(["tree", "node"])
-        crowns = crowns.sort_values(["tree", "node"], ignore_index=True)
-    return crowns
+def _is_open_leaf(nodes: pd.DataFrame) -> np.ndarray:
+    return (nodes.is_open & (nodes.feature_pos < 0)).to_numpy()
 
 
 @dataclass(frozen=True)
 class _Plantation:
-    """The trees to grow. Their ids count through the specs in order, and groves take turns."""
-
-    specs: Sequence[ForestSpec]
-    groves: int
-    balanced_weights: np.ndarray
-    votes: bool
-
-    def grow_parts(self, grove: int, root: int, _rate: float, cell: pa.Table) -> pa.Table:
-        """One row per tree of the grove, with its nodes from this cell downwards."""
-        bins, cuts, classes = _binned(cell)
-        spec_of_tree = _spec_numbers(self.specs)
-        in_grove = np.arange(grove, len(spec_of_tree), self.groves)
-        parts = []
-        for spec_no, spec in enumerate(self.specs):
-            grower = Grower(
-                bins,
-                cuts,
-                classes,
-                class_weights=np.where(spec.balanced, self.balanced_weights, 1.0),
-                rng=np.random.default_rng([spec.seed, 1, grove, root]),
-                n_tried=spec.features_per_split(len(bins)),
-                max_depth=spec.depth_limit,
-                min_split_rows=spec.min_split_rows,
-                min_leaf_rows=spec.min_leaf_rows,
-            )
-            tree_ids = in_grove[spec_of_tree[in_grove] == spec_no]
-            parts += self._bootstrap(grower, tree_ids, cell["copies"].to_numpy(), root)
-
+    """What tasks do for the trees. Tree ids count through the specs in order."""
+
+    growers: Sequence[Grower]
+    seeds: np.ndarray
+    cuts: np.ndarray
+    cell_rows: int
+
+    def tally(self, trunks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A partition's sparse histograms of the nodes that are still too large."""
+        for rows in self._chunks(batches):
+            columns = _bins_of(rows).T.copy()
+            for tree, nodes, members in self._route(trunks.value, rows, large=True):
+                owner, class_no, _, stratum = members.strata()
+                tried = self.growers[tree].tried(self.seeds[[tree]], nodes)
+                tallies = members.histograms(columns, tried, stratum, len(owner)).reshape(len(owner), -1)
+                line, slot = np.nonzero(tallies)
+                lists = partial(pa.ListArray.from_arrays, np.searchsorted(line, np.arange(len(owner) + 1)))
+                keys = {"tree": np.full(len(owner), tree), "node": nodes[owner], "class_no": class_no}
+                yield pa.record_batch(keys | {"slots": lists(slot), "draws": lists(tallies[line, slot])})
+
+    def split(self, key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up one node's histograms, and give the node with its split and its two children."""
+        tree, node = (np.array([part.as_py()]) for part in key)
+        grower, sums = self.growers[tree[0]], {}
+        tried = grower.tried(self.seeds[tree], node)
+        for batch in batches:
+            for class_no, slots, draws in zip(batch["class_no"].to_pylist(), batch["slots"], batch["draws"]):
+                total = sums.setdefault(class_no, np.zeros(tried.size * N_BINS))
+                total[slots.values.to_numpy()] += draws.values.to_numpy()
+        classes = np.array(sorted(sums))
+        tallies = np.array([sums[class_no] for class_no in classes]).reshape(len(classes), -1, N_BINS)
+        (feature,), (last_bin,) = grower.best_splits(tried, tallies, classes[:, None])
+
+        chosen = tallies[:, (tried[0] == feature).argmax()]
+        counts = np.concatenate([side.sum(axis=1) for side in (chosen, *np.hsplit(chosen, [last_bin + 1]))])
+        family = np.concatenate([node, 2 * node, 2 * node + 1])
+        nodes = grower.describe(family, np.arange(3).repeat(len(classes)), np.tile(classes, 3), counts)
+        is_split = feature >= 0 and nodes["is_open"][0]
+        nodes["is_open"][0] = False
+        if is_split:
+            nodes["feature_pos"][0], nodes["last_bin"][0] = feature, last_bin
+        yield pa.record_batch({"tree": tree.repeat(3), **nodes})[: 3 if is_split else 1]
+
+    def deal(self, trunks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each example once for every cell that it is drawn into."""
+        for rows in self._chunks(batches):
+            for tree, nodes, members in self._route(trunks.value, rows, large=False):
+                dealt = rows.take(members.row).append_column("tree", [np.full(len(members.row), tree)])
+                yield from dealt.append_column("root", [nodes[members.owner]]).to_batches()
+
+    def finish(self, stride: int, key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        """Grow the subtree of a cell, in its own tree and in every ``stride``-th tree after it."""
+        (first, root), bins = (part.as_py() for part in key), _bins_of(rows).T.copy()
+        step, parts = max(_ROWS_PER_STEP // len(rows), 1), []
+        for _, alike in groupby(range(first, len(self.seeds), stride), lambda tree: id(self.growers[tree])):
+            for trees in map(np.array, batched(alike, step)):
+                nodes = self.growers[trees[0]].grow(bins, self._draw(trees, rows), self.seeds[trees], root)
+                parts.append(nodes.assign(tree=trees[nodes.tree]))
         nodes = pd.concat(parts).sort_values("tree", kind="stable")
+        trees, starts = np.unique(nodes.tree, return_index=True)
         structs = pa.StructArray.from_arrays([nodes[name].to_numpy() for name in _NODE], _NODE)
-        offsets = [*np.searchsorted(nodes.tree, in_grove), len(nodes)]
-        return pa.table({"tree_id": in_grove, "part": pa.ListArray.from_arrays(offsets, structs)})
-
-    def _bootstrap(self, grower: Grower, tree_ids: np.ndarray, copies: np.ndarray, root: int) -> Iterator:
-        """Yield the nodes of these trees, a few trees at a time, each from its own resample."""
-        step = max(_ROWS_PER_STEP // len(copies), 1)
-        for first in range(0, len(tree_ids), step):
-            batch = tree_ids[first : first + step]
-            bags = grower.rng.multinomial(copies.sum(), copies / copies.sum(), len(batch))
-            nodes, counts = grower.grow(bags, root)
-            mass = counts * grower.class_weights
-            cover = mass.sum(axis=1)
-            value = mass.argmax(axis=1).astype(float) if self.votes else mass[:, 1] / cover
-            yield nodes.assign(tree=batch[nodes.tree], cover=cover, node_value=value)
-
-    def assemble(self, parts: DataFrame, crowns: pd.DataFrame) -> DataFrame:
-        """Group the parts by tree and put its grove's crown on each."""
-        splits = crowns[crowns.feature_pos >= 0]
-        tops = [[splits[name][splits.tree == at].to_numpy() for name in _NODE] for at in range(self.groves)]
-        depth_limits = [self.specs[spec_no].depth_limit for spec_no in _spec_numbers(self.specs)]
-
-        def join_parts(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-            tree_id = key[0].as_py()
-            below = rows["part"].combine_chunks().flatten()
-            nodes = self._graft(tops[tree_id % self.groves], below, depth_limits[tree_id])
-            return pa.table({"tree_id": key, "nodes": nodes})
-
-        return (
-            parts.repartition(min(len(depth_limits), n_tasks(parts.sparkSession)), "tree_id")
-            .groupBy("tree_id")
-            .applyInArrow(join_parts, f"tree_id bigint, nodes {NODES_TYPE}")
-        )
-
-    def _graft(self, top: list[np.ndarray], below: pa.StructArray, depth_limit: int) -> pa.ListArray:
-        """One tree: the crown's statistics are summed up from below, and too deep nodes are cut off."""
-        columns = [np.concatenate(pair) for pair in zip(top, below.flatten())]
-        level_order = columns[0].argsort()
-        node, feature, cut, cover, value = (column[level_order] for column in columns)
-        for parent, left in np.searchsorted(node, [top[0], 2 * top[0]]).T[::-1]:
-            covers, values = cover[left : left + 2], value[left : left + 2]
-            cover[parent] = covers.sum()
-            value[parent] = values[covers.argmax()] if self.votes else covers @ values / covers.sum()
-        feature[node >= 1 << depth_limit] = -1
-        return pack_nodes(*(column[node < 2 << depth_limit] for column in (feature, cut, cover, value)))
-
-
-def _spec_numbers(specs: Sequence[ForestSpec]) -> np.ndarray:
-    return np.arange(len(specs)).repeat([spec.n_trees for spec in specs])
+        subtrees = pa.ListArray.from_arrays([*starts, len(nodes)], structs)
+        return pa.table({"tree_id": trees, "root": np.full(len(trees), root), "subtree": subtrees})
+
+    def graft(self, trunks: Broadcast, key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        """One row of a tree: its trunk with some subtrees. The rows of a tree add up to it.
+
+        In part 0 the other cells are leaves. The other parts hold only what their subtrees add to
+        those leaves' values.
+        """
+        tree, part = (value.as_py() for value in key)
+        trunk, subtrees = trunks.value[tree], rows["subtree"].combine_chunks()
+        below = pa.Table.from_struct_array(subtrees.flatten()).to_pandas()
+        if part:
+            sizes = subtrees.value_lengths().to_numpy()
+            trunk = trunk.assign(node_value=0.0)
+            below.node_value -= below.node_value.to_numpy()[sizes.cumsum() - sizes].repeat(sizes)
+        _, level_order = np.unique(np.concatenate([below.node, trunk.node]), return_index=True)
+        feature, last_bin, cover, value = (np.concatenate([below[n], trunk[n]])[level_order] for n in _NODE[1:])
+        return pa.table({"tree_id": [tree], "nodes": pack_nodes(feature, self.cuts[feature, last_bin], cover, value)})
+
+    def _chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= self.cell_rows:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held = []
+        if held:
+            yield pa.Table.from_batches(held).combine_chunks()
+
+    def _draw(self, trees: np.ndarray, rows: pa.Table) -> Members:
+        draws = bootstrap(self.seeds[trees], rows["ticket"].to_numpy(), rows["copies"].to_numpy())
+        owner, row = np.nonzero(draws)
+        return Members(owner, row, rows["class_no"].to_numpy()[row], draws[owner, row])
+
+    def _route(self, trunks: dict[int, pd.DataFrame], rows: pa.Table, large: bool) -> Iterator[tuple]:
+        """Per tree, the large or else the small open leaves that these rows reach, and their members."""
+        bins = _bins_of(rows)
+        for tree, trunk in trunks.items():
+            wanted = _is_open_leaf(trunk) & ((trunk.draws.to_numpy() > self.cell_rows) == large)
+            if not wanted.any() or not len((members := self._draw(np.array([tree]), rows)).row):
+                continue
+            walker = Trees.of(np.array([tree]), pack_nodes(*(trunk[name].to_numpy() for name in _NODE[1:])))
+            reached = walker.leaves(bins[members.row]).ravel()
+            wanted &= np.bincount(reached, minlength=len(trunk)) > 0
+            if wanted.any():
+                yield tree, trunk.node.to_numpy()[wanted], members._replace(owner=reached).of_nodes(wanted)
+
+
+def _grow_trunks(rows: DataFrame, n_rows: int, plantation: _Plantation, trees: Sequence[int]) -> Broadcast:
+    """Each tree's nodes down to those that fit a task, by one scan per level."""
+
+    def split(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return plantation.split(key, batches)
+
+    root = {"node": 1, "feature_pos": -1, "last_bin": 0, "draws": float(n_rows), "cover": 1.0, "node_value": 0.0}
+    nodes = pd.DataFrame({"tree": trees, **root, "is_open": True})
+    while True:
+        trunks = rows.sparkSession.sparkContext.broadcast(dict(iter(nodes.groupby("tree"))))
+        is_large = _is_open_leaf(nodes) & (nodes.draws > plantation.cell_rows)
+        if not is_large.any():
+            return trunks
+        tallies = rows.mapInArrow(partial(plantation.tally, trunks), _TALLIES)
+        schema = f"tree bigint, {_NODE_FIELDS}, draws double, is_open boolean"
+        grown = tallies.groupBy("tree", "node").applyInArrow(split, schema).toArrow().to_pandas()
+        nodes = pd.concat([grown, nodes.assign(is_open=nodes.is_open & ~is_large)])
+        nodes = nodes.drop_duplicates(["tree", "node"]).sort_values(["tree", "node"], ignore_index=True)
+        trunks.destroy()
+
+
+def _grow_trees(
+    rows: DataFrame, n_rows: int, plantation: _Plantation, trees: Sequence[int], row_nodes: int
+) -> DataFrame:
+    """The tree table of these trees."""
+    spark, trunks = rows.sparkSession, _grow_trunks(rows, n_rows, plantation, trees)
+    if n_rows <= plantation.cell_rows:
+        # All roots have the same rows, so a task can grow many trees from one copy.
+        stride = min(len(trees), n_cores(spark))
+        cells = rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(stride - 1))))
+        cells = cells.withColumn("root", F.lit(1)).repartitionById(stride, "tree")
+    else:
+        stride = len(plantation.seeds)
+        cells = rows.mapInArrow(partial(plantation.deal, trunks), f"{rows.schema.toDDL()}, tree bigint, root bigint")
+        cells = cells.repartition(n_tasks(spark), "tree", "root")
+
+    def finish(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
+        return plantation.finish(stride, key, cell)
+
+    def graft(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
+        return plantation.graft(trunks, key, parts)
+
+    subtrees = materialize(cells.groupBy("tree", "root").applyInArrow(finish, _SUBTREES))
+    size = F.size("subtree")
+    before = F.sum(size).over(Window.partitionBy("tree_id").orderBy("root")) - size
+    places = subtrees.select("tree_id", "root", F.floor(before / row_nodes).alias("part"))
+    bare = small_table(spark, [(tree, 0, [], 0) for tree in trees], f"{_SUBTREES}, part bigint")
+    parts = subtrees.join(places, ["tree_id", "root"]).union(bare).repartition(n_tasks(spark), "tree_id", "part")
+    return materialize(parts.groupBy("tree_id", "part").applyInArrow(graft, f"tree_id bigint, nodes {NODES_TYPE}"))
 
 
 def fit_forest(
-    examples: DataFrame,
-    *specs: ForestSpec,
-    n_labels: int | None = None,
-    partitioning: Partitioning = Partitioning(),
+    examples: Examples, *specs: ForestSpec, votes: bool = False, partitioning: Partitioning = Partitioning()
 ) -> Forest:
-    """Train on :func:`to_examples`. The same rows give the same trees in any order.
+    """Train on examples. The same rows give the same trees in any order and any partitioning.
 
-    A leaf holds its weighted share of attacks or, given ``n_labels``, its majority class. Several
-    specs share one shuffle and one tree table; :func:`with_attack_probs` tells them apart.
+    A leaf holds its weighted share of attacks or, with ``votes``, its majority class. Several specs
+    share their scans and one tree table; :func:`with_attack_probs` tells them apart.
     """
     specs = specs or (ForestSpec(),)
-    examples = examples.select("features", "class_no", "copies", "ticket")
-    per_class = examples.groupBy("class_no").agg(F.sum("copies"), F.count("*")).collect()
-    if not per_class:
+    rows = examples.rows.select("bins", "class_no", "copies", "ticket")
+    per_class = rows.groupBy("class_no").agg(F.sum("copies"), F.count("*")).toArrow()
+    if not len(per_class):
         raise EmptyInputError("there are no flows to train a random forest on")
-    class_nos, n_flows, n_rows = np.array(per_class).T
-    weights = np.ones(n_labels or 2)
+    class_nos, n_flows, n_examples = (column.to_numpy() for column in per_class.columns)
+    weights, n_rows = np.ones(class_nos.max() + 1), int(n_examples.sum())
     weights[class_nos] = n_flows.sum() / (len(class_nos) * n_flows)
 
-    groves = min(partitioning.groves, math.ceil(len(_spec_numbers(specs)) / _TREES_PER_GROVE))
-    cell_rows = max(partitioning.cell_rows, n_rows.sum() / partitioning.max_cells)
-    crowns = _grow_crowns(examples, n_rows.sum(), groves, cell_rows, specs[0].seed)
-    plantation = _Plantation(specs, groves, weights, votes=n_labels is not None)
-    every_row = np.ones(len(crowns))
-    schema = f"tree_id bigint, part array<{_NODE_TYPE}>"
-    parts = _per_cell(examples, crowns, every_row, plantation.grow_parts, schema)
-    return Forest(materialize(plantation.assemble(parts, crowns)))
+    features = np.flatnonzero(np.isfinite(examples.cuts[:, 0]))
+    growers = [
+        Grower(
+            features,
+            spec.features_per_split(examples.n_features),
+            weights if spec.balanced else None,
+            votes,
+            spec.depth_limit,
+            spec.min_split_rows,
+            spec.min_leaf_rows,
+        )
+        for spec in specs
+    ]
+    seeds = np.concatenate([np.random.default_rng(spec.seed).integers(1 << 62, size=spec.n_trees) for spec in specs])
+    plantation = _Plantation([growers[at] for at in _spec_numbers(specs)], seeds, examples.cuts, partitioning.cell_rows)
+
+    # The trunks of one wave of trees fit a broadcast, given how many large nodes a level can have.
+    per_level = n_flows.sum() / partitioning.cell_rows if n_rows > partitioning.cell_rows else 0
+    trunk_nodes = 1 + 2 * sum(min(2**depth, per_level) for depth in range(max(spec.depth_limit for spec in specs)))
+    waves = batched(range(len(seeds)), math.ceil(NODES_PER_SHARD / trunk_nodes))
+    tables = [_grow_trees(rows, n_rows, plantation, wave, partitioning.row_nodes) for wave in waves]
+    return Forest(reduce(DataFrame.union, tables))
 
 
 def with_attack_prob(flows: DataFrame, forest: Forest) -> DataFrame:
@@ -286,34 +319,33 @@ def with_attack_probs(flows: DataFrame, forest: Forest, specs: Sequence[ForestSp
 
 @dataclass(frozen=True)
 class LabelForest:
-    """A forest that names the attack type by majority vote of its trees."""
+    """A forest that names the attack type by majority vote; ``labels`` has each one's ``class_no``."""
 
-    labels: tuple[str, ...]
+    labels: DataFrame
     forest: Forest
 
     @classmethod
     def fit(cls, clean: DataFrame, spec: ForestSpec) -> "LabelForest":
-        """Learn every distinct ``label`` as a class."""
-        labels = sorted(row.label for row in clean.select("label").distinct().take(MAX_LABELS + 1))
-        if len(labels) > MAX_LABELS:
-            raise ValueError(f"more than {MAX_LABELS} distinct labels; map them to a taxonomy first")
-        class_no = F.array_position(F.lit(labels).cast("array<string>"), F.col("label")) - 1
-        examples = to_examples(clean, class_no=class_no)
-        return cls(tuple(labels), fit_forest(examples, spec, n_labels=len(labels)))
+        """Learn every distinct ``label`` as a class, however many there are."""
+        numbered = running(clean.select("label").distinct(), [], ["label"], number="class_no")
+        labels = materialize(numbered.withColumn("class_no", F.col("class_no") - 1))
+        flows = lookup_join(clean, labels, ["label"], "flow_id", "left")
+        return cls(labels, fit_forest(to_examples(flows, class_no=F.col("class_no")), spec, votes=True))
 
     def predict(self, flows: DataFrame) -> DataFrame:
-        """The flows with their ``predicted_label``."""
-        n_labels = len(self.labels)
-
-        def count_votes(trees: Trees, rows: np.ndarray) -> np.ndarray:
-            ballots = trees.value.take(trees.leaves(rows)).astype(np.intp)
-            ballots += np.arange(len(rows))[:, None] * n_labels
-            votes = np.bincount(ballots.ravel(), minlength=len(rows) * n_labels)
-            return votes.reshape(-1, n_labels).astype(float)
-
-        winner = F.array_position("votes", F.array_max("votes")).cast("int")
-        return (
-            with_tree_means(flows, {"votes": self.forest}, count_votes)
-            .withColumn("predicted_label", F.element_at(F.lit(list(self.labels)), winner))
-            .drop("votes")
-        )
+        """The flows with ``predicted_label`` for ``features``; a tie goes to the label that sorts first."""
+        n_trees = self.forest.n_trees
+
+        def ballots(trees: Trees, rows: np.ndarray) -> np.ndarray:
+            return trees.value.take(trees.leaves(rows)) @ (n_trees * np.eye(n_trees)[trees.ids])
+
+        @F.arrow_udf("bigint")
+        def most_common(votes: pa.Array) -> pa.Array:
+            ordered, place = np.sort(to_matrix(votes)), np.arange(n_trees)
+            streaks = place - np.maximum.accumulate(place * (np.diff(ordered, prepend=-1) != 0), axis=1)
+            return pa.array(ordered[np.arange(len(ordered)), streaks.argmax(axis=1)].astype(np.int64))
+
+        voted = with_tree_means(flows, {"votes": self.forest}, ballots)
+        voted = materialize(voted.withColumn("class_no", most_common("votes")).drop("votes", "features"))
+        names = self.labels.withColumnRenamed("label", "predicted_label")
+        return lookup_join(voted, names, ["class_no"], "flow_id").drop("class_no")

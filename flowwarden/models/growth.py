@@ -1,119 +1,156 @@
-"""What one training task does: grow Gini trees, level by level, on the rows of its cell.
+"""The rules by which a tree grows. They are the same for a node in one task and for one in many.
 
-Nodes carry heap numbers (the children of n are 2n and 2n + 1), so that parts of a tree grown by
-different tasks fit together without renumbering.
+All chance comes from hashes: of a tree and a row for the bootstrap, and of a tree and a node for
+the features to try. Nodes carry heap numbers (the children of n are 2n and 2n + 1), so that parts
+of a tree grown by different tasks fit together.
 """
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-N_BINS = 64
+from flowwarden.models.binning import N_BINS
+
 # Heap numbers must fit 64 bits.
 DEEPEST = 60
-
-
-def quantile_bins(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """With one row per feature: each value's bin, and the cut that closes each bin."""
-    bins = np.empty(features.T.shape, dtype=np.uint8)
-    cuts = np.zeros((features.shape[1], N_BINS))
-    for position, column in enumerate(features.T.copy()):
-        values, counts = np.unique(column, return_counts=True)
-        between = values[:-1] / 2 + values[1:] / 2
-        if len(values) > N_BINS:
-            quantiles = counts.cumsum()[:-1] * N_BINS // len(column)
-            between = between[np.diff(quantiles, prepend=0) > 0]
-        bins[position] = np.searchsorted(between, column)
-        cuts[position, : len(between)] = between
-    return bins, cuts
-
-
-class _Members(NamedTuple):
-    """The drawn rows of one level: the node that each is in, its row number, and its draws."""
+_EXACT_COPIES = 32
+# The Poisson distribution functions for 1 to 32 copies, each raised by its number of copies.
+_POISSON_STEPS = np.concatenate(
+    [
+        mean + np.cumsum([math.exp(-mean) * mean**n / math.factorial(n) for n in range(96)]).clip(max=1)
+        for mean in range(1, _EXACT_COPIES + 1)
+    ]
+)
+
+
+def uniform(*keys: np.ndarray) -> np.ndarray:
+    """Numbers in (0, 1) that depend only on the integer keys, which are broadcast together."""
+    state = np.zeros(1, np.uint64)
+    for key in keys:
+        state = state + np.asarray(key).astype(np.uint64) + 1
+        state = pd.util.hash_array(state.ravel()).reshape(state.shape)
+    return ((state >> 24) + 0.5) / 2**40
+
+
+def bootstrap(seeds: np.ndarray, tickets: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """How often each tree draws each row: Poisson around its copies, and normal for very many."""
+    chance, few = uniform(seeds[:, None], tickets), np.minimum(copies, _EXACT_COPIES)
+    draws = (np.searchsorted(_POISSON_STEPS, few + chance) % 96).astype(float)
+    many = copies > _EXACT_COPIES
+    normal = np.sqrt(-2 * np.log(chance[:, many])) * np.cos(np.pi * uniform(seeds[:, None], tickets[many], 0))
+    draws[:, many] = np.round(copies[many] + np.sqrt(copies[many]) * normal).clip(min=0)
+    return draws
+
+
+class Members(NamedTuple):
+    """Drawn rows: the node that each is in, its row number, its class and its draws."""
 
     owner: np.ndarray
     row: np.ndarray
+    class_no: np.ndarray
     draws: np.ndarray
 
-    def of_nodes(self, chosen: np.ndarray) -> "_Members":
-        kept = np.flatnonzero(chosen[self.owner])
-        return _Members((chosen.cumsum() - 1)[self.owner[kept]], self.row[kept], self.draws[kept])
-
-
-@dataclass
+    def of_nodes(self, chosen: np.ndarray) -> "Members":
+        if chosen.all():
+            return self
+        kept = np.flatnonzero(chosen.take(self.owner))
+        return Members((chosen.cumsum() - 1).take(self.owner.take(kept)), *(part.take(kept) for part in self[1:]))
+
+    def strata(self) -> tuple[np.ndarray, ...]:
+        """The pairs of node and class that occur, in order, their draws, and each member's pair."""
+        width = self.class_no.max(initial=0) + 1
+        stratum, pairs = pd.factorize(self.owner * width + self.class_no, sort=True, size_hint=1024)
+        return *np.divmod(pairs, width), np.bincount(stratum, self.draws), stratum
+
+    def histograms(self, bins: np.ndarray, tried: np.ndarray, group: np.ndarray, n_groups: int) -> np.ndarray:
+        """Per group of members, the draws by their node's tried feature and by bin."""
+        slots, tallies = group * N_BINS, np.empty((n_groups, tried.shape[1], N_BINS))
+        for trial, features in enumerate(tried.T):
+            if (features == features[0]).all():
+                seen = bins[features[0]].take(self.row)
+            else:
+                seen = bins.take((features * bins.shape[1]).take(self.owner) + self.row)
+            tallies[:, trial] = np.bincount(slots + seen, self.draws, n_groups * N_BINS).reshape(-1, N_BINS)
+        return tallies
+
+
+@dataclass(frozen=True)
 class Grower:
-    """Grows trees on binned rows. With ``even`` it favours equal halves and splits pure nodes."""
+    """One setting's rules. ``class_weights`` is None for unweighted classes, however many."""
 
-    bins: np.ndarray
-    cuts: np.ndarray
-    classes: np.ndarray
-    class_weights: np.ndarray
-    rng: np.random.Generator
+    features: np.ndarray
     n_tried: int
+    class_weights: np.ndarray | None = None
+    votes: bool = False
     max_depth: int = DEEPEST
-    min_split_rows: float = 2
+    min_split_rows: int = 2
     min_leaf_rows: int = 1
-    even: bool = False
-
-    def grow(self, bags: np.ndarray, root: int) -> tuple[pd.DataFrame, np.ndarray]:
-        """One tree below node ``root`` for each row of ``bags``, which counts the draws per row.
 
-        Gives the nodes (``tree``, ``node``, ``feature_pos``, ``cut``) and their rows per class.
-        """
-        members = _Members(*np.nonzero(bags), bags[bags > 0].astype(float))
-        tree, node = np.arange(len(bags)), np.full(len(bags), root)
-        n_classes = len(self.class_weights)
-        varying = np.flatnonzero(self.bins.any(axis=1))
-        levels = []
+    def grow(self, bins: np.ndarray, members: Members, seeds: np.ndarray, root: int) -> pd.DataFrame:
+        """The nodes below ``root`` of one ``tree`` per seed; a member's ``owner`` is its tree."""
+        tree, node, levels = np.arange(len(seeds)), np.full(len(seeds), root), []
         while len(node):
-            slots = members.owner * n_classes + self.classes[members.row]
-            counts = np.bincount(slots, members.draws, len(node) * n_classes).reshape(-1, n_classes)
-            is_open = (counts.sum(axis=1) >= self.min_split_rows) & (node < 1 << self.max_depth)
-            is_open &= self.even | ((counts > 0).sum(axis=1) > 1)
-            feature, last_bin = np.full(len(node), -1), np.zeros(len(node), dtype=int)
-            if is_open.any() and len(varying):
-                tried, histogram = self._histogram(members.of_nodes(is_open), is_open.sum(), varying)
-                feature[is_open], last_bin[is_open] = self._best_splits(tried, histogram, counts[is_open])
-            levels.append((tree, node, feature, self.cuts[feature, last_bin], counts))
-
-            is_split = feature >= 0
-            owner, row, draws = members.of_nodes(is_split)
-            bins = self.bins.take((feature[is_split] * len(self.classes))[owner] + row)
-            members = _Members(2 * owner + (bins > last_bin[is_split][owner]), row, draws)
+            owner, class_no, counts, stratum = members.strata()
+            level = {"tree": tree, **self.describe(node, owner, class_no, counts)}
+            # Histograms are sized by the classes present in a node, rounded up to a power of two.
+            rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
+            widths = level["is_open"] << np.frexp(np.bincount(owner, minlength=len(node)) - 1)[1].astype(int)
+            for width in np.unique(widths[widths > 0]):
+                chosen = widths == width
+                group, size = members._replace(class_no=rank.take(stratum)).of_nodes(chosen), chosen.sum()
+                tried, classes = self.tried(seeds[tree[chosen]], node[chosen]), np.zeros((width, size), int)
+                own = chosen[owner]
+                classes[rank[own], (chosen.cumsum() - 1)[owner[own]]] = class_no[own]
+                tallies = group.histograms(bins, tried, group.class_no * size + group.owner, width * size)
+                level["feature_pos"][chosen], level["last_bin"][chosen] = self.best_splits(tried, tallies, classes)
+            levels.append(level)
+
+            is_split = level["feature_pos"] >= 0
+            members = members.of_nodes(is_split)
+            seen = bins.take((level["feature_pos"][is_split] * bins.shape[1]).take(members.owner) + members.row)
+            goes_right = seen > level["last_bin"][is_split].take(members.owner)
+            members = members._replace(owner=2 * members.owner + goes_right)
             tree, node = tree[is_split].repeat(2), (2 * node[is_split, None] + [0, 1]).ravel()
-        *columns, counts = map(np.concatenate, zip(*levels))
-        return pd.DataFrame(dict(zip(("tree", "node", "feature_pos", "cut"), columns))), counts
-
-    def _histogram(self, members: _Members, n_nodes: int, varying: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The features that each node tries, and per class the rows by node, tried feature and bin."""
-        if self.n_tried >= len(varying):
-            tried = np.tile(varying, (n_nodes, 1))
-            bins = self.bins[varying].take(members.row, axis=1)
+        return pd.DataFrame({name: np.concatenate([level[name] for level in levels]) for name in levels[0]})
+
+    def describe(self, node: np.ndarray, owner: np.ndarray, class_no: np.ndarray, counts: np.ndarray) -> dict:
+        """Nodes as leaves, from the ``counts`` of their classes, and whether they may be split."""
+        mass, size = counts * self._weights(class_no), len(node)
+        draws, cover = np.bincount(owner, counts, size), np.bincount(owner, mass, size).clip(min=1e-300)
+        if self.votes:
+            value, weakest_first = np.zeros(size), np.lexsort((-class_no, mass))
+            value[owner[weakest_first]] = class_no[weakest_first]
         else:
-            tried = varying[self.rng.random((n_nodes, len(varying))).argsort()[:, : self.n_tried]]
-            bins = self.bins.take((tried.T * len(self.classes)).take(members.owner, axis=1) + members.row)
-        n_classes = len(self.class_weights)
-        slots = (self.classes[members.row] * n_nodes + members.owner) * N_BINS
-        tallies = [np.bincount(slots + each, members.draws, n_classes * n_nodes * N_BINS) for each in bins]
-        return tried, np.hstack([tally.reshape(-1, N_BINS) for tally in tallies]).reshape(n_classes, -1)
-
-    def _best_splits(self, tried: np.ndarray, histogram: np.ndarray, counts: np.ndarray) -> tuple:
-        """Each node's best feature, or -1 if it has no valid split, and the last bin that goes left."""
-        n_nodes, n_tried = tried.shape
+            # Shares on a binary grid add up without rounding errors, in any order.
+            value = np.round(np.bincount(owner, mass * class_no, size) / cover * 2**36) / 2**36
+        is_mixed = np.bincount(owner, counts > 0, size) > 1
+        is_open = is_mixed & (draws >= self.min_split_rows) & (node < 1 << self.max_depth) & (len(self.features) > 0)
+        unsplit = {"feature_pos": np.full(size, -1), "last_bin": np.zeros(size, int)}
+        return {"node": node, **unsplit, "draws": draws, "cover": cover, "node_value": value, "is_open": is_open}
+
+    def tried(self, seeds: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The features that each node chooses from."""
+        if self.n_tried >= len(self.features):
+            return np.tile(self.features, (len(nodes), 1))
+        return self.features[uniform(seeds[:, None], nodes[:, None], self.features).argsort()[:, : self.n_tried]]
+
+    def best_splits(self, tried: np.ndarray, tallies: np.ndarray, classes: np.ndarray) -> tuple:
+        """Each node's feature of the highest Gini gain, or -1, and the last bin that goes left.
+
+        ``tallies`` go by class, node, tried feature and bin; ``classes`` names each node's classes.
+        """
+        (n_nodes, n_tried), histogram = tried.shape, tallies.reshape(len(classes), -1)
         occupied = np.flatnonzero(histogram.any(axis=0))
         trial = occupied // N_BINS
         # Each trial's bins add up to its node's counts, so one running sum serves all trials.
-        totals = counts.T.repeat(n_tried, axis=1)
+        totals = tallies[:, 0].sum(axis=1).reshape(classes.shape).repeat(n_tried, axis=1)
         right = totals.cumsum(axis=1).take(trial, axis=1) - histogram.take(occupied, axis=1).cumsum(axis=1)
-        left = totals.take(trial, axis=1) - right
-        n_left, n_right = left.sum(axis=0), right.sum(axis=0)
-        merit = self._purity(left) + self._purity(right)
-        if self.even:
-            relative_gain = merit / self._purity(left + right) - 1
-            merit = (relative_gain + 0.01) * n_left * n_right
-        merit[np.minimum(n_left, n_right) < self.min_leaf_rows] = 0
+        left, weights = totals.take(trial, axis=1) - right, self._weights(classes).take(trial // n_tried, axis=1)
+        merit = sum((mass**2).sum(axis=0) / (mass.sum(axis=0) + 1e-300) for mass in (left * weights, right * weights))
+        merit[np.minimum(left.sum(axis=0), right.sum(axis=0)) < self.min_leaf_rows] = 0
 
         starts = np.searchsorted(trial, np.arange(n_nodes) * n_tried)
         top = np.maximum.reduceat(merit, starts)
@@ -122,6 +159,5 @@ class Grower:
         mid_gap = (occupied[best] + occupied.take(best + 1, mode="clip") - 1) // 2
         return np.where(top > 0, tried.ravel()[trial[best]], -1), mid_gap % N_BINS
 
-    def _purity(self, counts: np.ndarray) -> np.ndarray:
-        """Weighted rows times (1 - Gini impurity); 0 for no rows."""
-        return self.class_weights**2 @ counts**2 / (self.class_weights @ counts + 1e-300)
+    def _weights(self, class_no: np.ndarray) -> np.ndarray:
+        return np.ones(class_no.shape) if self.class_weights is None else self.class_weights[class_no]

@@ -1,11 +1,14 @@
 """Tree ensembles as tables, and their application to flows.
 
-An ensemble is a table of ``tree_id`` and ``nodes``. To score flows it is broadcast as flat
-arrays and walked for a whole Arrow batch at a time, so the flows are never shuffled. An ensemble
-too large for one broadcast is applied shard by shard, one pass over the flows each.
+An ensemble is a table of ``tree_id`` and ``nodes``; a large tree has several rows, whose values add
+up. To score flows it is broadcast as flat arrays and walked for a whole Arrow batch at a time, so
+the flows are not shuffled. An ensemble too large for one broadcast is applied shard by shard, one
+scan of the flows each, and only row numbers and partial sums pass between the scans.
 """
 
+import time
 from collections.abc import Callable, Mapping
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -57,9 +60,10 @@ class Trees(NamedTuple):
 
     def leaves(self, rows: np.ndarray) -> np.ndarray:
         """The node that each row reaches in each tree, found in tiles that fit the processor's cache."""
-        n_trees = max(_WALKS_PER_TILE // min(len(rows), _ROWS_PER_TILE), 1)
+        n_rows = max(_ROWS_PER_TILE, _WALKS_PER_TILE // len(self.roots))
+        n_trees = max(_WALKS_PER_TILE // min(len(rows), n_rows), 1)
         groups = np.split(self.roots, range(n_trees, len(self.roots), n_trees))
-        blocks = np.split(rows, range(_ROWS_PER_TILE, len(rows), _ROWS_PER_TILE))
+        blocks = np.split(rows, range(n_rows, len(rows), n_rows))
         return np.block([[self._walk(block, roots) for roots in groups] for block in blocks])
 
     def _walk(self, rows: np.ndarray, roots: np.ndarray) -> np.ndarray:
@@ -100,23 +104,24 @@ class Forest:
 
     def __init__(self, trees: DataFrame, nodes_per_shard: int = NODES_PER_SHARD):
         self.trees = trees.select("tree_id", "nodes")
-        self.shards: list[list[int]] = []
+        self.shards: list[list[tuple[int, int]]] = []
         self._only_shard = None
+        # A hash of the nodes tells the rows of one tree apart.
+        self._rows = self.trees.withColumn("digest", F.xxhash64("nodes.cover", "nodes.node_value"))
         room = 0
-        for tree_id, n_nodes in sorted(trees.select("tree_id", F.size("nodes")).collect()):
+        for tree_id, digest, n_nodes in sorted(self._rows.select("tree_id", "digest", F.size("nodes")).collect()):
             if n_nodes > room:
                 self.shards.append([])
                 room = nodes_per_shard
-            self.shards[-1].append(tree_id)
+            self.shards[-1].append((tree_id, digest))
             room -= n_nodes
-        self.n_trees = sum(map(len, self.shards))
+        self.n_trees = len({tree_id for shard in self.shards for tree_id, _ in shard})
 
     def _broadcast(self, shard_no: int):
         if self._only_shard:
             return self._only_shard
-        tree_ids = self.shards[shard_no]
-        table = self.trees.where(F.col("tree_id").between(tree_ids[0], tree_ids[-1])).toArrow()
-        table = table.sort_by("tree_id")
+        first, last = ("({}L AS tree_id, {}L AS digest)".format(*self.shards[shard_no][at]) for at in (0, -1))
+        table = self._rows.where(f"(tree_id, digest) BETWEEN {first} AND {last}").toArrow().sort_by("tree_id")
         trees = Trees.of(table["tree_id"].to_numpy(), table["nodes"].combine_chunks())
         shard = self.trees.sparkSession.sparkContext.broadcast(tuple(trees))
         if len(self.shards) == 1:
@@ -141,20 +146,25 @@ class Forest:
         return walk_trees.asNondeterministic()("features")
 
 
+def _added(one: Column, other: Column) -> Column:
+    return F.coalesce(F.zip_with(one, other, lambda a, b: a + b), other)
+
+
 def with_tree_means(
     flows: DataFrame, forests: Mapping[str, Forest], tree_sum: TreeSum, scaler: Scaler | None = None
 ) -> DataFrame:
     """Add one array column per forest: the mean over its trees of what ``tree_sum`` adds up."""
-    for shard_no in range(max(len(forest.shards) for forest in forests.values())):
-        sums = {
-            name: forest.shard_sum(shard_no, tree_sum, scaler)
-            for name, forest in forests.items()
-            if shard_no < len(forest.shards)
-        }
-        if shard_no:
-            flows = materialize(flows)
-            sums = {name: F.zip_with(name, more, lambda a, b: a + b) for name, more in sums.items()}
-        flows = flows.withColumns(sums)
+    sums = {name: forest.shard_sum(0, tree_sum, scaler) for name, forest in forests.items()}
+    sharded = {name: forest for name, forest in forests.items() if len(forest.shards) > 1}
+    if sharded:
+        numbered = flows = materialize(flows.withColumn("_row", F.monotonically_increasing_id()))
+    for name, forest in sharded.items():
+        further = (forest.shard_sum(at, tree_sum, scaler).alias("sum") for at in range(1, len(forest.shards)))
+        parts = reduce(DataFrame.union, (numbered.select("_row", part) for part in further))
+        total = F.aggregate(F.sort_array(F.collect_list("sum")), F.lit(None).cast("array<double>"), _added)
+        flows = flows.join(parts.groupBy("_row").agg(total.alias(f"_further_{name}")), "_row")
+        sums[name] = F.zip_with(f"_further_{name}", sums[name], lambda a, b: a + b)
+    flows = flows.withColumns(sums).drop("_row", *(f"_further_{name}" for name in sharded))
     return flows.withColumns(
         {
             name: F.expr(f"transform({name}, total -> total / {forest.n_trees})")
@@ -164,34 +174,41 @@ def with_tree_means(
 
 
 def with_leaf_means(
-    flows: DataFrame, forests: Mapping[str, Forest], scaler: Scaler | None = None
+    flows: DataFrame, forests: Mapping[str, Forest], scaler: Scaler | None = None, timed: bool = False
 ) -> DataFrame:
-    """Add one column per forest: the mean ``node_value`` of the leaves that the flow reaches."""
+    """Add one column per forest: the mean ``node_value`` of the leaves that the flow reaches.
+
+    ``timed`` also adds ``latency_ms``: the time that the flow's batch spent in the trees, per flow.
+    """
 
     def leaf_sum(trees: Trees, rows: np.ndarray) -> np.ndarray:
-        return trees.value.take(trees.leaves(rows)).sum(axis=1)
+        started = time.perf_counter()
+        sums = trees.value.take(trees.leaves(rows)).sum(axis=1)
+        return np.column_stack([sums, np.full(len(rows), 1e3 * (time.perf_counter() - started) / len(rows))])
 
-    means = with_tree_means(flows, forests, leaf_sum, scaler)
-    return means.withColumns({name: F.col(name)[0] for name in forests})
+    results = {name: F.col(name)[0] for name in forests}
+    if timed:
+        results["latency_ms"] = sum(F.col(name)[1] * forest.n_trees for name, forest in forests.items())
+    return with_tree_means(flows, forests, leaf_sum, scaler).withColumns(results)
 
 
 def impurity_importance(forest: Forest, names: tuple[str, ...] = FEATURES) -> DataFrame:
     """Rank a two-class forest's features by their share of a tree's Gini gains, on average."""
 
-    def impurity(node: Column) -> Column:
-        return node.cover * node.node_value * (1 - node.node_value)
-
     def gain(node: Column) -> Column:
-        left, right = (impurity(F.get("nodes", node[side])) for side in ("left_child", "right_child"))
-        return F.struct(node.feature_pos.alias("feature_pos"), (impurity(node) - left - right).alias("gain"))
+        """The gain depends only on the children's difference, which a tree's further rows preserve."""
+        left, right = (F.get("nodes", node[side]) for side in ("left_child", "right_child"))
+        gain = left.cover * right.cover / node.cover * (left.node_value - right.node_value) ** 2
+        return F.struct(node.feature_pos.alias("feature_pos"), gain.alias("gain"))
 
     splits = F.transform(F.filter("nodes", lambda node: node.left_child.isNotNull()), gain)
     shares = (
-        forest.trees.select(splits.alias("splits"))
-        .withColumn("total", F.aggregate("splits.gain", F.lit(0.0), lambda a, b: a + b))
-        .select("total", F.inline("splits"))
+        forest.trees.select("tree_id", F.inline(splits))
+        .groupBy("tree_id", "feature_pos")
+        .agg(F.sum("gain").alias("gain"))
+        .withColumn("share", F.try_divide("gain", F.sum("gain").over(Window.partitionBy("tree_id"))))
         .groupBy("feature_pos")
-        .agg(F.sum(F.try_divide("gain", "total")).alias("share"))
+        .agg(F.sum("share").alias("share"))
     )
     features = small_table(shares.sparkSession, enumerate(names), "feature_pos int, feature string")
     share = F.greatest("share", F.lit(0.0))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from flowwarden.errors import EmptyInputError
 from flowwarden.models import isolation, shapley, tuning
-from flowwarden.models.forest import ForestSpec, Partitioning, fit_forest, to_examples, with_attack_prob
-from flowwarden.models.growth import Grower, quantile_bins
+from flowwarden.models.binning import to_examples
+from flowwarden.models.forest import ForestSpec, LabelForest, Partitioning, fit_forest, with_attack_prob
+from flowwarden.models.growth import Grower, Members, bootstrap
 from flowwarden.models.trees import Forest, impurity_importance
 from flowwarden.operators.features import Scaler
 from tests.support import pairwise_auc, vectors
@@ -69,8 +70,9 @@ def test_the_first_split_has_the_lowest_weighted_gini():
     rng = np.random.default_rng(0)
     rows, classes = rng.integers(9, size=(200, 4)).astype(float), rng.integers(3, size=200)
     draws, weights = rng.integers(1, 4, size=200), np.array([1.0, 2.0, 0.5])
-    grower = Grower(*quantile_bins(rows), classes, weights, rng, n_tried=4, max_depth=1)
-    root = grower.grow(draws[None, :], root=1)[0].iloc[0]
+    grower = Grower(np.arange(4), n_tried=4, class_weights=weights, votes=True, max_depth=1)
+    members = Members(np.zeros(200, int), np.arange(200), classes, draws.astype(float))
+    root = grower.grow(rows.T.astype(np.uint8, order="C"), members, seeds=np.array([0]), root=1).iloc[0]
 
     def impurity(side):
         mass = np.bincount(classes[side], draws[side], 3) * weights
@@ -78,7 +80,7 @@ def test_the_first_split_has_the_lowest_weighted_gini():
 
     splits = [(feature, cut + 0.5) for feature in range(4) for cut in range(8)]
     best = min(splits, key=lambda s: impurity(rows[:, s[0]] <= s[1]) + impurity(rows[:, s[0]] > s[1]))
-    assert (root.feature_pos, root.cut) == best
+    assert (root.feature_pos, root.last_bin + 0.5) == best
 
 
 def test_partitioned_training_is_as_accurate_as_spark_ml(forest, train, unseen):
@@ -103,22 +105,67 @@ def test_trees_are_well_formed(forest):
                 assert node.cover == pytest.approx(left.cover + right.cover)
 
 
-def test_row_order_does_not_change_the_forest(forest, train):
-    again = fit_forest(to_examples(train.repartition(3)), SPEC, partitioning=SMALL_CELLS)
+def test_neither_row_order_nor_cell_size_changes_the_forest(forest, train):
+    again = fit_forest(to_examples(train.repartition(3)), SPEC, partitioning=Partitioning(cell_rows=10**9))
     assert sorted(again.trees.collect()) == sorted(forest.trees.collect())
 
 
+def test_the_settings_reach_the_root_of_large_trees(spark):
+    """Feature 0 marks some of the rare attacks and nothing else; feature 1 marks all, and others."""
+    rng = np.random.default_rng(0)
+    attacks, chance = rng.random(6000) < 0.05, rng.random(6000)
+    rows = np.column_stack([attacks & (chance < 0.3), attacks | (chance < 0.3), rng.normal(size=(6000, 7))])
+    specs = [ForestSpec(20, 1, max_features="all", balanced=balanced) for balanced in (False, True)]
+    stumps = fit_forest(to_examples(vectors(spark, rows, attacks)), *specs, ForestSpec(20, 1), partitioning=SMALL_CELLS)
+    roots = [nodes[0].feature_pos for _, nodes in sorted(stumps.trees.collect())]
+    assert (set(roots[:20]), set(roots[20:40])) == ({0}, {1})
+    assert len(set(roots[40:])) > 3
+
+
+@pytest.mark.parametrize("copies", [1, 5, 32, 1000])
+def test_bootstrap_draws_have_the_poisson_mean_and_variance(copies):
+    draws = bootstrap(np.arange(2), np.arange(50_000), np.full(50_000, copies))
+    assert (draws.mean(), draws.var()) == pytest.approx((copies, copies), rel=0.02)
+    assert abs(np.corrcoef(draws)[0, 1]) < 0.02
+
+
+def test_trees_larger_than_a_row_and_a_shard_act_like_whole_ones(train, unseen):
+    examples, spec = to_examples(train), ForestSpec(n_trees=2, max_depth=None)
+    whole = fit_forest(examples, spec)
+    pieces = Forest(fit_forest(examples, spec, partitioning=Partitioning(1500, row_nodes=40)).trees, 200)
+    assert len(pieces.shards) > pieces.n_trees == 2
+
+    def results(forest):
+        explained = shapley.with_contributions(unseen.where("flow_id < 4050"), forest, None).toPandas()
+        importance = impurity_importance(forest, tuple("abcdef")).orderBy("feature").toPandas().importance
+        explained = explained.sort_values("flow_id")
+        return np.concatenate([explained.attack_prob, *explained.contributions, importance])
+
+    np.testing.assert_allclose(results(pieces), results(whole), atol=1e-9)
+
+
+def test_hundreds_of_labels_are_learned(spark):
+    label = np.arange(3000) % 300
+    flows = vectors(spark, np.column_stack([label // 20, label % 20]).astype(float), label > 0)
+    flows = flows.withColumn("label", F.expr("concat('type ', flow_id % 300)"))
+    forest = LabelForest.fit(flows, ForestSpec(n_trees=5, max_depth=None, max_features="all", balanced=False))
+    assert forest.predict(flows).where("predicted_label = label").count() == 3000
+
+
 def test_size_limits_hold_and_every_row_counts(spark):
     rows, attacks = noisy_rule(3000, 2)
     rows[::3] = 7.0
     examples = to_examples(vectors(spark, rows, attacks))
     limited = ForestSpec(4, None, min_split_rows=30, min_leaf_rows=8, balanced=False)
-    for _, nodes in fit_forest(examples, limited, partitioning=Partitioning(cell_rows=500)).trees.collect():
-        assert nodes[0].cover == 3000
+    stored, seeds = examples.rows.toPandas(), np.random.default_rng(limited.seed).integers(1 << 62, size=4)
+    n_draws = bootstrap(seeds, stored.ticket.to_numpy(), stored.copies.to_numpy()).sum(axis=1)
+    assert stored.copies.sum() == 3000
+    for tree, nodes in fit_forest(examples, limited, partitioning=Partitioning(cell_rows=500)).trees.collect():
+        assert nodes[0].cover == n_draws[tree]
         assert all(node.cover >= (8 if node.left_child is None else 30) for node in nodes)
     stumps = fit_forest(examples, replace(limited, max_depth=2), partitioning=Partitioning(cell_rows=100))
-    for _, nodes in stumps.trees.collect():
-        assert (depth(nodes), nodes[0].cover) == (2, 3000)
+    for tree, nodes in stumps.trees.collect():
+        assert (depth(nodes), nodes[0].cover) == (2, n_draws[tree])
 
 
 def test_one_class_and_no_rows(spark):
