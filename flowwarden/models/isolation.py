@@ -86,4 +86,6 @@ def with_path_length(flows: DataFrame, forest: Forest) -> DataFrame:
 def score_offsets(normal: DataFrame, contaminations: Sequence[float]) -> list[float]:
     """The offsets that flag these shares of the normal flows, given their ``path_length``."""
     values = normal.select(F.lit("normal").alias("flows"), anomaly_score().alias("value"))
-    return exact_quantiles(materialize(values), ["flows"], contaminations).first().quantiles
+    # Scores lie between -1 and 0, so a fine linear grid leaves few of them to be ordered exactly.
+    found = exact_quantiles(materialize(values), ["flows"], contaminations, lambda value: F.floor(value * 2**15))
+    return found.first().quantiles

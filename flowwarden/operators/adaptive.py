@@ -1,33 +1,42 @@
 """A per-sensor decision threshold that feedback steers towards a target false-positive rate.
 
 Each step depends on the one before, yet a busy sensor must not end up in one task. Its history
-is therefore cut into segments that all run at once from a guessed state. Each segment then
-restarts from the state that its predecessor ended in, until no start changes any more. That
+is therefore cut into segments that all run at once from a guessed state. A segment whose
+predecessor ended in another state runs again from that one, until no start changes any more. That
 fixed point is exactly the sequential result. It comes quickly, because the controller forgets:
 it sees only the latest outcomes and keeps running into its limits. For feedback so regular that
-it never forgets, each further pass streams longer chains of segments through one task.
+it never forgets, each further pass settles longer chains of segments within a task.
 """
 
-from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.operators.feedback import ARRIVAL_ORDER
 from flowwarden.operators.ordered import running
-from flowwarden.runtime import materialize
+from flowwarden.runtime import materialize, materialize_counted
 
 SEGMENT_ROWS = 10_000
 STATE_TYPE = "struct<level: int, recent: array<int>>"
 
-_STATE = pa.struct({"level": pa.int32(), "recent": pa.list_(pa.int32())})
-_RUN = pa.struct({"end": _STATE, "flags": pa.list_(pa.bool_()), "levels": pa.list_(pa.int32())})
+_RUN_TYPE = f"struct<end: {STATE_TYPE}, flags: array<boolean>, levels: array<int>>"
 _SEGMENT = ["sensor_id", "segment"]
 _CHAIN_GROWTH = 4
-_ATTACK, _PASSED, _FALSE_ALARM = range(3)
+_ATTACK, _PASSED, _FALSE_ALARM, _NOTHING = range(4)
+
+
+def _filled(lists: pa.ListArray, width: int) -> np.ndarray:
+    """Which cells the lists occupy as the rows of a matrix."""
+    return np.arange(width) < lists.value_lengths().to_numpy()[:, None]
+
+
+def _lists(matrix: np.ndarray, filled: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, filled.sum(axis=1).cumsum()), matrix[filled])
 
 
 @dataclass(frozen=True)
@@ -41,52 +50,87 @@ class Controller:
     window: int = 200
     warm_up: int = 20
 
-    def advance(self, state: dict, probabilities: Sequence[float], attacks: Sequence[bool]) -> dict:
-        """Feed outcomes in order; gives the ``end`` state and each step's flag and new level."""
-        level, recent = state["level"], deque(state["recent"])
-        seen = [recent.count(kind) for kind in range(3)]
-        flags, levels = [], []
-        for probability, is_attack in zip(probabilities, attacks):
-            flagged = probability >= level / 100
-            kind = _ATTACK if is_attack else _FALSE_ALARM if flagged else _PASSED
-            recent.append(kind)
-            seen[kind] += 1
-            if len(recent) > self.window:
-                seen[recent.popleft()] -= 1
-            if len(recent) >= self.warm_up:
-                fpr = seen[_FALSE_ALARM] / max(seen[_FALSE_ALARM] + seen[_PASSED], 1)
-                if fpr > self.target_fpr:
-                    level = min(level + 1, self.max_level)
-                elif fpr < self.target_fpr / 2:
-                    level = max(level - 1, self.min_level)
-            flags.append(flagged)
-            levels.append(level)
-        return {"end": {"level": level, "recent": list(recent)}, "flags": flags, "levels": levels}
-
-
-def _run_chains(segments: DataFrame, controller: Controller, chain_length: int) -> DataFrame:
-    """Add each segment's ``run``. Within a chain, a segment starts where the one before ends."""
-
-    def run(batches):
-        successor, end = None, None
-        for batch in batches:
-            keys = zip(batch["sensor_id"].to_pylist(), batch["segment"].to_pylist())
-            starts, runs = [], []
-            for (sensor, segment), start, steps in zip(keys, batch["start"].to_pylist(), batch["steps"]):
-                starts.append(end if (sensor, segment) == successor else start)
-                feedback = (steps.values.field(name).to_pylist() for name in ("attack_prob", "is_attack"))
-                runs.append(controller.advance(starts[-1], *feedback))
-                successor, end = (sensor, segment + 1), runs[-1]["end"]
-            results = {"start": pa.array(starts, _STATE), "run": pa.array(runs, _RUN)}
-            yield pa.record_batch({name: batch[name] for name in (*_SEGMENT, "steps")} | results)
-
-    run_type = f"struct<end: {STATE_TYPE}, flags: array<boolean>, levels: array<int>>"
-    segments = segments.select(*_SEGMENT, "steps", "start")
-    return (
-        segments.repartition("sensor_id", F.expr(f"segment div {chain_length}"))
-        .sortWithinPartitions(*_SEGMENT)
-        .mapInArrow(run, segments.withColumn("run", F.lit(None).cast(run_type)).schema)
-    )
+    def advance(self, starts: pa.StructArray, steps: pa.ListArray) -> pa.StructArray:
+        """Run many segments in lockstep; gives each one's ``end`` state, ``flags`` and new ``levels``.
+
+        A row of the matrices is a segment: the window that it starts with, then its own outcomes.
+        """
+        window, lengths = self.window, steps.value_lengths().to_numpy()
+        is_step, outcomes = _filled(steps, lengths.max()), steps.flatten()
+        kinds = np.full((len(steps), window + lengths.max()), _NOTHING, np.int32)
+        kinds[:, :window][_filled(starts.field("recent"), window)[:, ::-1]] = starts.field("recent").flatten()
+        kinds[:, window:][is_step] = np.where(outcomes.field("is_attack"), _ATTACK, _PASSED)
+        flagged_below = np.zeros(is_step.shape, np.int32)
+        flagged_below[is_step] = np.searchsorted(np.arange(101) / 100, outcomes.field("attack_prob"), "right")
+
+        # Benign outcomes in the window do not depend on the level, so neither do the counts of false
+        # alarms at which it moves.
+        rates = np.arange(window + 1) / np.maximum(np.arange(window + 1), 1)[:, None]
+        n_seen, n_benign = (self._in_window(counted) for counted in (kinds != _NOTHING, kinds % _NOTHING != _ATTACK))
+        steers = is_step & (n_seen >= self.warm_up)
+        raise_from = np.where(steers, (rates <= self.target_fpr).sum(axis=1, dtype=np.int32)[n_benign], window + 1)
+        lower_below = np.where(steers, (rates < self.target_fpr / 2).sum(axis=1, dtype=np.int32)[n_benign], 0)
+
+        alarms, levels = (kinds == _FALSE_ALARM).T.astype(np.int32, order="C"), np.empty(is_step.T.shape, np.int32)
+        level, n_alarms = starts.field("level").to_numpy().astype(np.int32), alarms.sum(axis=0, dtype=np.int32)
+        alarm_below = flagged_below * (kinds[:, window:] == _PASSED)
+        for step, (below, high, low) in enumerate(zip(alarm_below.T, raise_from.T, lower_below.T)):
+            alarms[window + step] = level < below
+            n_alarms += alarms[window + step] - alarms[step]
+            level += (n_alarms >= high) & (level < self.max_level)
+            level -= (n_alarms < low) & (level > self.min_level)
+            levels[step] = level
+
+        kinds[alarms.T > 0] = _FALSE_ALARM
+        recent = _lists(kinds, (kinds != _NOTHING) & (np.arange(kinds.shape[1]) >= lengths[:, None]))
+        flags = np.vstack([starts.field("level"), levels[:-1]]).T < flagged_below
+        end = pa.StructArray.from_arrays([level, recent], ["level", "recent"])
+        return pa.StructArray.from_arrays(
+            [end, _lists(flags, is_step), _lists(levels.T, is_step)], ["end", "flags", "levels"]
+        )
+
+    def _in_window(self, counted: np.ndarray) -> np.ndarray:
+        totals = counted.cumsum(axis=1, dtype=np.int32)
+        return totals[:, self.window :] - totals[:, : -self.window]
+
+
+def _settle_chains(controller: Controller, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rerun the sorted segments whose start changes, until all neighbours at hand fit together."""
+    handed = {}
+    for batch in batches:
+        keys = list(zip(*(batch[name].to_pylist() for name in _SEGMENT)))
+        starts, ends, guesses = (batch[name].to_pylist() for name in ("start", "end", "handed"))
+        as_states, wanted = partial(pa.array, type=batch["start"].type), dict(zip(keys, guesses)) | handed
+        while stale := [at for at, key in enumerate(keys) if wanted[key] != starts[at]]:
+            restarts = [wanted[keys[at]] for at in stale]
+            runs = controller.advance(as_states(restarts), batch["steps"].take(stale))
+            for at, start, end in zip(stale, restarts, runs.field("end").to_pylist()):
+                starts[at], ends[at], wanted[keys[at][0], keys[at][1] + 1] = start, end, end
+        handed = {(keys[-1][0], keys[-1][1] + 1): ends[-1]}
+        yield batch.select(_SEGMENT).append_column("start", as_states(starts)).append_column("end", as_states(ends))
+
+
+def _true_starts(segments: DataFrame, controller: Controller) -> DataFrame:
+    """Each segment's ``start`` in a sequential run. Only states are stored between the passes."""
+    states, chain_length = segments.select(*_SEGMENT, "start", "run.end"), 1
+    while True:
+        handovers = states.selectExpr("sensor_id", "segment + 1 AS segment", "end AS handed")
+        states = states.join(handovers, _SEGMENT, "left").withColumns(
+            {"handed": F.coalesce("handed", "start"), "chain": F.expr(f"segment div {chain_length}")}
+        )
+        states, _, n_stale = materialize_counted(states, F.expr("start != handed"))
+        if not n_stale:
+            return states.select(*_SEGMENT, "start")
+        chains = states.where("start != handed").select("sensor_id", "chain").distinct()
+        settled = states.join(chains, chains.columns, "left_anti").select(*_SEGMENT, "start", "end")
+        rerun = (
+            states.join(chains, chains.columns, "left_semi")
+            .join(segments.select(*_SEGMENT, "steps"), _SEGMENT)
+            .repartition(*chains.columns)
+            .sortWithinPartitions(*_SEGMENT)
+            .mapInArrow(partial(_settle_chains, controller), settled.schema.toNullable())
+        )
+        states, chain_length = materialize(settled.union(rerun)), chain_length * _CHAIN_GROWTH
 
 
 def run_segments(
@@ -111,21 +155,18 @@ def run_segments(
         known = states.select("sensor_id", F.lit(0).alias("segment"), "state")
         segments = segments.join(known, _SEGMENT, "left")
         start = F.coalesce("state", start)
-    segments = materialize(_run_chains(segments.withColumn("start", start), controller, 1))
 
-    chain_length = 1
-    while True:
-        handovers = segments.selectExpr("sensor_id", "segment + 1 AS segment", "run.end AS handed")
-        stale = segments.join(handovers, _SEGMENT).where("start != handed")
-        stale = materialize(stale.select(*_SEGMENT, "handed"))
-        if stale.isEmpty():
-            return segments
-        first_stale = stale.groupBy("sensor_id").agg(F.min("segment").alias("first_stale"))
-        marked = segments.join(first_stale, "sensor_id", "left").join(stale, _SEGMENT, "left")
-        settled = marked.where("first_stale IS NULL OR segment < first_stale").select(segments.columns)
-        in_doubt = marked.where("segment >= first_stale").withColumn("start", F.coalesce("handed", "start"))
-        segments = materialize(settled.union(_run_chains(in_doubt, controller, chain_length)))
-        chain_length *= _CHAIN_GROWTH
+    @F.arrow_udf(_RUN_TYPE)
+    def advance(starts: pa.Array, steps: pa.Array) -> pa.Array:
+        return controller.advance(starts, steps)
+
+    run = advance("start", "steps")
+    segments = segments.select(*_SEGMENT, "steps", start.alias("start")).withColumn("run", run)
+    segments, _, n_guessed = materialize_counted(segments, F.col("segment") > 0)
+    if not n_guessed:
+        return segments
+    later = segments.where("segment > 0").select(*_SEGMENT, "steps").join(_true_starts(segments, controller), _SEGMENT)
+    return segments.where("segment = 0").unionByName(later.withColumn("run", run))
 
 
 def threshold_trace(segments: DataFrame) -> DataFrame:

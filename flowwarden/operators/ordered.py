@@ -1,11 +1,14 @@
 """Ordered computations per key that do not put a key's rows into one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowwarden.runtime import materialize, n_tasks
+from flowwarden.runtime import materialize
 
 _HEATS = 256
 
@@ -25,23 +28,18 @@ def running(
     the row, and ``previous`` are the latest non-null values before it.
 
     A window over the key would sort a hot key in a single task. Here the rows are cut into
-    equally large ranges, each range is windowed on its own, and a key that spans ranges is
+    equally large ranges, each range is summed up on its own, and a key that spans ranges is
     corrected by what it had reached at the end of the earlier ones.
     """
     sums = {**({number: F.lit(1)} if number else {}), **(sums or {})}
     previous = previous or {}
 
-    within = Window.partitionBy("_range", *keys).orderBy(*order)
-    through_row = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before_row = within.rowsBetween(Window.unboundedPreceding, -1)
-    local = {"_ends_range": F.lead(F.lit(False), 1, True).over(within)}
-    for name, value in sums.items():
-        local[name] = F.sum(value.cast("bigint")).over(through_row)
-    for name, value in previous.items():
-        local[name] = F.last(value, ignorenulls=True).over(before_row)
+    inputs = {name: F.coalesce(value.cast("bigint"), F.lit(0)) for name, value in sums.items()}
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    ranged = ranged.withColumns({**inputs, **previous, "_range": F.spark_partition_id(), "_ends_range": F.lit(True)})
+    accumulate = partial(_accumulate, list(keys), list(sums), list(previous))
     # Range boundaries come from a sample, so both readers below must see the same evaluation.
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged.repartitionById(n_tasks(rows.sparkSession), "_range").withColumns(local))
+    ranged = materialize(ranged.mapInArrow(accumulate, ranged.schema.toNullable()))
 
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     reached = [F.sum(name).over(earlier).alias(name) for name in sums]
@@ -68,6 +66,39 @@ def running(
     )
 
 
+def _accumulate(
+    keys: list[str], sums: list[str], previous: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn columns of one sorted range into running values; a window would need a second shuffle.
+
+    The last row of a batch is held back until the next shows whether it ends its key. It leads
+    that batch as ``carry``, with the values that it has reached.
+    """
+    carry = held = None
+    for batch in batches:
+        batch = batch if carry is None else pa.concat_batches([carry.cast(batch.schema), batch])
+        columns, position = dict(zip(batch.schema.names, batch.columns)), np.arange(len(batch))
+        starts_key = position == 0
+        for key in keys:
+            starts_key[1:] |= np.diff(columns[key].dictionary_encode("encode").indices.to_numpy()) != 0
+        first, reached = np.maximum.accumulate(position * starts_key), {}
+        for name in sums:
+            totals = np.append(0, columns[name].to_numpy().cumsum())
+            columns[name] = pa.array(totals[1:] - totals[first])
+        for name in previous:
+            latest = np.maximum.accumulate(np.append(-1, np.where(columns[name].is_valid(), position, -1)))
+            values = columns[name].take(pa.array(latest, mask=latest < np.append(first, first[-1])))
+            columns[name], reached[name] = values[:-1], values[-1:]
+            if held is not None:
+                columns[name] = pa.concat_arrays([held[name], values[1:-1]])
+        result = pa.record_batch(columns | {"_ends_range": np.append(starts_key[1:], True)})
+        held = result[-1:]
+        carry = pa.record_batch({name: reached.get(name, held[name]) for name in columns})
+        yield result[:-1]
+    if held is not None:
+        yield held
+
+
 def newest(rows: DataFrame, keys: Sequence[str], time: str, identity: str, limit: int) -> DataFrame:
     """Each key's newest ``limit`` rows, with ``position`` from 1; redelivered rows count once.
 

@@ -69,7 +69,12 @@ def values_at_ranks(
     )
 
 
-def exact_quantiles(values: DataFrame, keys: Sequence[str], levels: Sequence[float]) -> DataFrame:
+def exact_quantiles(
+    values: DataFrame,
+    keys: Sequence[str],
+    levels: Sequence[float],
+    bucket: Callable[[Column], Column] = log_bucket,
+) -> DataFrame:
     """Each group's ``quantiles`` of ``value``, interpolated linearly, one for each level."""
     if not all(0 <= level <= 1 for level in levels):
         raise ValueError(f"quantile levels must lie in [0, 1], not {list(levels)}")
@@ -82,6 +87,6 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], levels: Sequence[flo
         low, high = F.col("found")[2 * index], F.col("found")[2 * index + 1]
         position = (F.col("n_values") - 1) * level
         quantiles.append(low + (high - low) * (position - F.floor(position)))
-    return values_at_ranks(values, keys, around_levels).select(
+    return values_at_ranks(values, keys, around_levels, bucket).select(
         *keys, F.array(*quantiles).alias("quantiles")
     )

@@ -4,17 +4,18 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from flowwarden import runtime
-from flowwarden.operators import quantiles
+from flowwarden.operators import ordered, quantiles
 from flowwarden.operators.adaptive import Controller, run_segments, threshold_trace
 from flowwarden.operators.feedback import rolling_measures
 from flowwarden.operators.joins import lookup_join
 from flowwarden.operators.ordered import newest, running
 from flowwarden.runtime import small_table
-from tests.support import assert_rows, at, plan_of
+from tests.support import assert_rows, at, configured, plan_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -33,9 +34,9 @@ def test_running_values_equal_a_plain_window(spark):
     rows = spark.range(3000).selectExpr(
         "id", "CASE WHEN id % 2 = 0 THEN NULL ELSE id % 7 END AS key", "if(id % 611 = 0, id, NULL) AS rare"
     )
-    found = running(
-        rows, ["key"], [F.desc("id")], number="n", sums={"s": F.col("id") % 5}, previous={"p": F.col("rare")}
-    )
+    wanted = {"number": "n", "sums": {"s": F.col("id") % 5}, "previous": {"p": F.col("rare")}}
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = running(rows, ["key"], [F.desc("id")], **wanted)
     window = "PARTITION BY key ORDER BY id DESC"
     expected = rows.selectExpr(
         "*",
@@ -50,6 +51,13 @@ def test_running_splits_a_single_key(spark):
     assert largest_share(running(spark.range(20_000), [], ["id"], number="n")) < 0.2
 
 
+def test_running_shuffles_the_rows_once(spark, monkeypatch, capsys):
+    plans = []
+    monkeypatch.setattr(ordered, "materialize", lambda frame: plans.append(plan_of(frame, capsys)) or frame)
+    running(spark.range(100).selectExpr("id % 3 AS key", "id"), ["key"], ["id"], number="n")
+    assert len(re.findall(r"\(\d+\) Exchange", plans[0])) == 1 and "rangepartitioning" in plans[0]
+
+
 def test_newest_counts_copies_once_and_prunes_before_the_shuffle(spark, capsys):
     rows = spark.range(4000, numPartitions=5).selectExpr("if(id % 3 = 0, 3998, id) AS id")
     found = newest(rows.selectExpr("id", "id % 2 AS key", "id div 10 AS time"), ["key"], "time", "id", 3)
@@ -97,8 +105,23 @@ def test_rolling_window_forgets_old_outcomes(spark):
     assert list(found.n_window) == [min(i + 1, 40) for i in range(300)]
 
 
+def steered_one_by_one(probabilities, attacks) -> dict:
+    level, seen, flags, levels = 50, [], [], []
+    for probability, is_attack in zip(probabilities, attacks):
+        flags.append(probability >= level / 100)
+        seen.append(None if is_attack else flags[-1])
+        benign = [flag for flag in seen[-200:] if flag is not None]
+        rate = sum(benign) / max(len(benign), 1)
+        if len(seen) >= 20:
+            level = min(max(level + (rate > 0.02) - (rate < 0.01), 20), 80)
+        levels.append(level)
+    return {"flags": flags, "levels": levels}
+
+
 def test_threshold_first_moves_with_the_twentieth_outcome():
-    levels = Controller().advance({"level": 50, "recent": []}, [0.9] * 60, [True] * 60)["levels"]
+    start = pa.array([(50, [])], pa.struct({"level": pa.int32(), "recent": pa.list_(pa.int32())}))
+    attacks = pa.array([[{"attack_prob": 0.9, "is_attack": True}] * 60])
+    levels = Controller().advance(start, attacks)[0]["levels"].as_py()
     assert levels[18:21] == [50, 49, 48]
     assert levels[-1] == 20
 
@@ -111,6 +134,6 @@ def test_segmented_thresholds_equal_one_sequential_run(spark, noisy):
     rows = [(1, i, at(i // 3), probabilities[i], attacks[i], False) for i in range(6000)]
     segments = run_segments(small_table(spark, rows, OUTCOME), segment_rows=1000)
     trace = threshold_trace(segments).orderBy("step_no").collect()
-    expected = Controller().advance({"level": 50, "recent": []}, probabilities, attacks)
+    expected = steered_one_by_one(probabilities, attacks)
     assert [row.flagged for row in trace] == expected["flags"]
     assert [row.threshold_after for row in trace] == [level / 100 for level in expected["levels"]]
