@@ -1,5 +1,7 @@
 """Expressions over CSV and JSON text that arrives inside table rows."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,11 +63,13 @@ def evaluated_once(value: Column, use) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def json_members(body: str) -> Column:
+def json_members(frame: DataFrame, body: str) -> Column:
     """The members of a JSON object as ``map<string, variant>``; null for any other text.
 
-    Bare NaN and Infinity are read as numbers, and of a repeated name the last value counts.
+    Bare NaN and Infinity are read as numbers, and of a repeated name the last value counts. For
+    nested objects only a session setting can ask for that, so it is made in the session of ``frame``.
     """
+    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def last_of_each_name(members: Column) -> Column:
         names = F.map_keys(members)
@@ -78,14 +82,15 @@ def json_members(body: str) -> Column:
         unique = F.size(F.array_distinct(names)) == F.size(names)
         return F.when(unique, members).otherwise(F.map_from_entries(entries))
 
-    # from_json stops after the first value. Reaching a second one proves that the body was whole.
+    # from_json stops after the first value. A second one that no body can know proves it was whole.
+    marker = secrets.token_hex(16)
     pair = F.from_json(
-        F.concat(F.lit("["), F.col(body), F.lit(",{}]")),
+        F.concat(F.lit("["), F.col(body), F.lit(f',{{"{marker}":0}}]')),
         "array<map<string, variant>>",
         {"allowSingleQuotes": "false"},
     )
     return evaluated_once(
-        pair, lambda both: F.when(F.size(both) == 2, last_of_each_name(F.get(both, 0)))
+        pair, lambda both: F.when(F.map_contains_key(F.get(both, 1), marker), last_of_each_name(F.get(both, 0)))
     )
 
 

@@ -15,7 +15,7 @@ _HISTORY_ORDER = ("reported_at", "report_id")
 def parse_reports(reports: DataFrame) -> DataFrame:
     """The reports whose body is a JSON object, with its ``members``; redeliveries remain."""
     # As a generator the body is parsed once; a filter on a parsed column would parse it again.
-    members = F.explode(F.array_compact(F.array(json_members("json_body"))))
+    members = F.explode(F.array_compact(F.array(json_members(reports, "json_body"))))
     return reports.select(
         "report_id",
         "reported_at",
@@ -59,26 +59,33 @@ def last_reports(parsed: DataFrame, count: int) -> DataFrame:
 
 
 class MetricStore:
-    """Records of a UTC ``timestamp``, a ``source`` and the reported ``members``."""
+    """Records of a UTC ``timestamp``, a ``source`` and the reported ``members``, stored by ``day``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        schema = "report_id bigint, timestamp string, source string, members map<string, variant>"
-        self._records = Log(spark, f"{folder}/records", schema, file_format="json")
+        schema = "report_id bigint, timestamp string, source string, members map<string, variant>, day date"
+        self._records = Log(spark, f"{folder}/records", schema, "json", partition_by=["day"])
         self._clearings = Snapshots(spark, f"{folder}/cleared")
 
     def append(self, reports: DataFrame) -> None:
-        """Store the reports that are not stored yet, without text members other than "model"."""
+        """Store the reports that are not stored yet, without text members other than "model".
+
+        The copies of a report share its time, so only the days of these reports are searched.
+        """
+        if self._records.newest() is not None:
+            days = [day for (day,) in reports.select(F.to_date("reported_at")).distinct().collect()]
+            reports = reports.join(self.records().where(F.col("day").isin(days)), "report_id", "left_anti")
         members = F.map_filter(
             "members", lambda name, value: (name == "model") | json_text(value).isNull()
         )
-        records = parse_reports(reports.join(self.records(), "report_id", "left_anti").distinct()).select(
+        records = parse_reports(reports.distinct()).select(
             "report_id",
             iso_time("reported_at").alias("timestamp"),
             F.col("reporter").alias("source"),
             members.alias("members"),
+            F.to_date("reported_at").alias("day"),
         )
-        self._records.append(records)
+        self._records.append(records.hint("rebalance", "day"))
 
     def records(self) -> DataFrame:
         """All records since the last clearing, each with the ``load`` that brought it."""

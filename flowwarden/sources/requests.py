@@ -47,7 +47,7 @@ def single_flows(requests: DataFrame, feature_headers: Sequence[str] = HEADER_NA
     fault = F.when(members.isNull() | (F.size(members) == 0), "bad_body")
     vectors = (
         requests.where("request_kind = 'single'")
-        .withColumn("members", json_members("json_body"))
+        .withColumn("members", json_members(requests, "json_body"))
         .withColumn(
             "texts", F.when(positional, json_list(members["features"], "string")).otherwise(by_name)
         )
@@ -64,7 +64,7 @@ def _batch_elements(requests: DataFrame, max_flows: int | None = None) -> DataFr
     elements = F.posexplode_outer(F.when(fault.isNull(), F.col("flows")))
     return (
         requests.where("request_kind = 'batch'")
-        .withColumn("flows", json_list(json_members("json_body")["flows"], "array<string>"))
+        .withColumn("flows", json_list(json_members(requests, "json_body")["flows"], "array<string>"))
         .select("request_id", fault.alias("fault"), "flows")
         .select("request_id", "fault", elements.alias("flow_index", "texts"))
         .fillna(WHOLE_BATCH, ["flow_index"])

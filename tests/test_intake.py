@@ -169,6 +169,12 @@ def test_a_bad_vector_does_not_spoil_its_batch(spark):
     )
 
 
+def test_nested_repeats_spoil_only_their_flow_and_text_after_the_body_spoils_all(spark):
+    bodies = [f'{{"flows":[{vector()},{{"a":1,"a":2}}]}}', f'{{"flows":[{vector()}]}},{{}}] junk']
+    statuses = requests.batch_flows(request_table(spark.newSession(), "batch", bodies)).drop("features")
+    assert_rows(statuses, [(0, 0, "ok"), (0, 1, "wrong_length"), (1, -1, "bad_body")])
+
+
 @pytest.mark.parametrize(("allowed", "left"), [("allow_nan", "infinite"), ("allow_infinite", "nan")])
 def test_non_finite_values_can_be_allowed(spark, allowed, left):
     batches = request_table(spark, "batch", [{"flows": [vector(NAN), vector(INF)]}])
