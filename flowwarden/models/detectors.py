@@ -1,6 +1,9 @@
 """The deployable pair of detectors with their scaler: fitting, saving, loading and scoring."""
 
-from dataclasses import dataclass
+import json
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +12,10 @@ from pyspark.sql import functions as F
 from flowwarden.config import DEFAULTS, Settings
 from flowwarden.errors import MissingArtifactError
 from flowwarden.functions.decisions import FOREST, ISOLATION
-from flowwarden.models.forest import ForestSpec, fit_forest, to_examples
+from flowwarden.functions.text import fingerprint
+from flowwarden.functions.vectors import name_array
+from flowwarden.models.binning import to_examples
+from flowwarden.models.forest import ForestSpec, fit_forest
 from flowwarden.models.isolation import (
     anomaly_score,
     fit_isolation_forest,
@@ -59,6 +65,15 @@ def load_offset(spark: SparkSession, model_dir: str) -> float:
     return row.score_offset
 
 
+def load_metadata(spark: SparkSession, model_dir: str) -> dict:
+    """What was recorded when the models were saved; empty for a folder without such a record."""
+    path = table_path(model_dir, "model_metadata")
+    if not exists(spark, path):
+        return {}
+    record = spark.read.parquet(path).first().asDict()
+    return json.loads(record.pop("details")) | record
+
+
 def save_scaler(spark: SparkSession, model_dir: str, scaler: Scaler) -> None:
     """Write a scaler with the feature order and the class order; fails if the folder has one."""
     features = zip(FEATURES, range(len(FEATURES)), HEADER_NAMES, scaler.means, scaler.scales)
@@ -70,9 +85,16 @@ def save_scaler(spark: SparkSession, model_dir: str, scaler: Scaler) -> None:
 
 
 def save_models(
-    model_dir: str, forests: dict[str, Forest], scaler: Scaler = Scaler(), offset: float = 0.0
+    model_dir: str,
+    forests: dict[str, Forest],
+    scaler: Scaler = Scaler(),
+    offset: float = 0.0,
+    metadata: Mapping | None = None,
 ) -> None:
-    """Write named ensembles with their scaler and anomaly cut-off to a new folder."""
+    """Write named ensembles with their scaler and anomaly cut-off to a new folder.
+
+    The time, the feature fingerprint and any ``metadata`` that JSON can hold are recorded with them.
+    """
     parts = [
         forest.trees.withColumns({"model_name": F.lit(name), "score_offset": F.lit(offset)})
         for name, forest in forests.items()
@@ -80,6 +102,10 @@ def save_models(
     trees = reduce(DataFrame.union, parts)
     save_scaler(trees.sparkSession, model_dir, scaler)
     trees.write.parquet(table_path(model_dir, "model_trees"))
+    record = datetime.now(UTC).isoformat(timespec="seconds"), json.dumps(dict(metadata or {}))
+    described = small_table(trees.sparkSession, [record], "saved_at string, details string")
+    described = described.withColumn("feature_fingerprint", fingerprint(name_array(FEATURES)))
+    described.write.parquet(table_path(model_dir, "model_metadata"))
 
 
 @dataclass(frozen=True)
@@ -91,47 +117,53 @@ class Detectors:
     isolation: Forest
     offset: float
     header_names: tuple[str, ...] = HEADER_NAMES
+    metadata: Mapping = field(default_factory=dict)
 
     @classmethod
     def fit(
-        cls, train: DataFrame, settings: Settings = DEFAULTS, normal: Column | None = None
+        cls,
+        train: DataFrame,
+        settings: Settings = DEFAULTS,
+        normal: Column | None = None,
+        scaler: Scaler | None = None,
     ) -> "Detectors":
         """Train on clean flows; the isolation forest sees the ``normal``, by default benign, ones."""
         normal = ~F.col("is_attack") if normal is None else normal
-        scaler = Scaler.fit(train)
-        scaled = scaler.apply(train)
+        scaler = scaler or Scaler.fit(train)
 
         def supervised() -> Forest:
-            return fit_forest(to_examples(scaled), ForestSpec(settings.forest_trees, seed=settings.seed))
+            spec = ForestSpec(settings.forest_trees, seed=settings.seed)
+            return fit_forest(to_examples(train).scaled(scaler), spec)
 
         def unsupervised() -> tuple[Forest, float]:
-            usual = scaled.where(normal)
+            usual = scaler.apply(train).where(normal)
             isolation = fit_isolation_forest(usual, settings.isolation_trees, settings.seed)
             offsets = score_offsets(with_path_length(usual, isolation), [settings.contamination])
             return isolation, offsets[0]
 
         forest, (isolation, offset) = concurrently(train.sparkSession, supervised, unsupervised)
-        return cls(scaler, forest, isolation, offset)
+        return cls(scaler, forest, isolation, offset, metadata=asdict(settings))
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "Detectors":
         """Read saved detectors; fails with the name of the first part that is missing."""
-        (scaler, header_names), forest, isolation, offset = concurrently(
+        (scaler, header_names), forest, isolation, offset, metadata = concurrently(
             spark,
             lambda: load_catalog(spark, model_dir),
             lambda: load_forest(spark, model_dir, FOREST),
             lambda: load_forest(spark, model_dir, ISOLATION),
             lambda: load_offset(spark, model_dir),
+            lambda: load_metadata(spark, model_dir),
         )
-        return cls(scaler, forest, isolation, offset, header_names)
+        return cls(scaler, forest, isolation, offset, header_names, metadata)
 
-    def save(self, model_dir: str) -> None:
-        """Write everything that :meth:`load` needs to a new folder."""
+    def save(self, model_dir: str, **metadata) -> None:
+        """Write everything that :meth:`load` needs to a new folder, with the caller's own ``metadata``."""
         forests = {FOREST: self.forest, ISOLATION: self.isolation}
-        save_models(model_dir, forests, self.scaler, self.offset)
+        save_models(model_dir, forests, self.scaler, self.offset, {**self.metadata, **metadata})
 
-    def score(self, flows: DataFrame, scaled: bool = False) -> DataFrame:
-        """The flows with ``attack_prob`` and ``if_score``, null where ``features`` is."""
+    def score(self, flows: DataFrame, scaled: bool = False, timed: bool = False) -> DataFrame:
+        """The flows with ``attack_prob``, ``if_score`` and, if ``timed``, ``latency_ms``; null without features."""
         forests = {"attack_prob": self.forest, "path_length": self.isolation}
-        walked = with_leaf_means(flows, forests, None if scaled else self.scaler)
+        walked = with_leaf_means(flows, forests, None if scaled else self.scaler, timed)
         return walked.withColumn("if_score", anomaly_score(self.offset)).drop("path_length")

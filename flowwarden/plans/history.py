@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowwarden.runtime import concurrently, scratch_folder
+from flowwarden.runtime import concurrently, output_folder
 from flowwarden.sources import metric_store, registry
 from flowwarden.sources.storage import Snapshots
 from flowwarden.sources.tables import read_table
@@ -14,7 +14,7 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_store_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the reported results to a JSON-lines store and read every number back."""
-    store = metric_store.MetricStore(spark, scratch_folder(spark, "metrics"))
+    store = metric_store.MetricStore(spark, output_folder(spark, "metrics"))
     store.append(read_table(spark, data_dir, "metric_reports"))
     return store.numbers()
 
@@ -39,14 +39,14 @@ def latest_metric_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_registry_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the events to a stored registry, report futile deletions and list what remains."""
     events = read_table(spark, data_dir, "registry_events")
-    stored = registry.Registry(spark, scratch_folder(spark, "registry"))
+    stored = registry.Registry(spark, output_folder(spark, "registry"))
     futile = Snapshots(spark, f"{stored.folder}/unknown_deletions")
     concurrently(
         spark,
         lambda: stored.apply(events),
         lambda: futile.publish(registry.unknown_deletions(events)),
     )
-    return stored.entries().drop("feature_fingerprint")
+    return stored.entries().drop(*registry.EXTRAS)
 
 
 def unknown_version_deletions(spark: SparkSession, data_dir: str) -> DataFrame:

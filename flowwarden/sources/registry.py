@@ -22,10 +22,14 @@ from flowwarden.sources.storage import Log, Snapshots
 
 HIGHER_IS_BETTER = {"f1": True, "recall": True, "fpr": False, "auc": True}
 
+# What a registration made here records beyond the columns of the event table.
+EXTRAS = {"feature_fingerprint": "string", "metrics": "map<string, double>"}
+
+_EXTRA_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in EXTRAS.items())
 _MANIFEST = (
     "event_id bigint, model_name string, model_version string, model_tag string,"
     " registered_at timestamp_ntz, f1 double, recall double, fpr double, auc double,"
-    " feature_fingerprint string"
+    f" {_EXTRA_COLUMNS}"
 )
 
 
@@ -42,9 +46,8 @@ def _deletes() -> Column:
 
 
 def _normalised(events: DataFrame) -> DataFrame:
-    if "feature_fingerprint" not in events.columns:
-        events = events.withColumn("feature_fingerprint", F.lit(None).cast("string"))
-    return events.fillna("", ["model_tag"])
+    absent = {name: F.lit(None).cast(kind) for name, kind in EXTRAS.items() if name not in events.columns}
+    return events.withColumns(absent).fillna("", ["model_tag"])
 
 
 def remaining_entries(events: DataFrame) -> DataFrame:
@@ -67,13 +70,13 @@ def remaining_entries(events: DataFrame) -> DataFrame:
         "model_tag",
         F.col("happened_at").alias("registered_at"),
         *metrics,
-        "feature_fingerprint",
-    ).distinct()
+        *EXTRAS,
+    ).dropDuplicates(["event_id"])
 
 
 def unknown_deletions(events: DataFrame) -> DataFrame:
     """The deletions that found no entry of their version: it was gone or had not come yet."""
-    events = _normalised(events).where(_registers() | _deletes()).drop("quality").distinct()
+    events = _normalised(events).where(_registers() | _deletes()).drop("quality", *EXTRAS).distinct()
     backwards = [F.desc("happened_at"), F.desc("event_id")]
     replacement = {"next_replacement": F.when(_registers() & F.col("replaces"), _moment())}
     deletion = {"next_deletion": F.when(_deletes(), _moment())}
@@ -110,13 +113,13 @@ class Registry:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        schema = TABLES["registry_events"] + ", feature_fingerprint string"
+        schema = f"{TABLES['registry_events']}, {_EXTRA_COLUMNS}"
         self._events = Log(spark, f"{folder}/events", schema)
         self._manifest = Snapshots(spark, f"{folder}/manifest", _MANIFEST)
 
     def apply(self, events: DataFrame) -> None:
         """Merge a load of events into the manifest; events seen before change nothing."""
-        unseen = events.join(self._events.read(), "event_id", "left_anti").distinct()
+        unseen = events.join(self._events.read(), "event_id", "left_anti").dropDuplicates(["event_id"])
         self._events.append(_normalised(unseen))
         self._manifest.publish(remaining_entries(self._events.read()))
 
@@ -140,28 +143,26 @@ class Registry:
         tag: str = "",
         replaces: bool = False,
     ) -> str:
-        """Have ``save`` write a model to a new folder, record it, and return its version."""
-        if unknown := set(quality) - set(HIGHER_IS_BETTER):
-            raise ValueError(f"the registry records {list(HIGHER_IS_BETTER)}, not {sorted(unknown)}")
+        """Have ``save`` write a model to a new folder, record it with any metrics, and return its version."""
         version = datetime.now(UTC).strftime("%Y%m%d_%H%M%S_%f")
         save(self.model_dir(version))
-        event = self._event("register", version, name, tag, replaces, dict(quality))
+        standard = {metric: quality.get(metric) for metric in HIGHER_IS_BETTER}
+        event = self._event("register", version, name, tag, replaces, standard, dict(quality))
         self.apply(event.withColumn("feature_fingerprint", fingerprint(name_array(FEATURES))))
         return version
 
     def delete(self, version: str) -> bool:
         """Take a version off the manifest, leaving its files; False if it was not there."""
         found = not self.entries().where(F.col("model_version") == version).isEmpty()
-        self.apply(self._event("delete", version, None, None, None, None))
+        self.apply(self._event("delete", version, None, None, None, None, None))
         return found
 
     def best(self, name: str, metric: str = "f1", higher_is_better: bool | None = None) -> Row:
         """The model's best entry by a metric; fails if no version of it has that metric."""
-        best = None
-        if metric in HIGHER_IS_BETTER:
-            higher = HIGHER_IS_BETTER[metric] if higher_is_better is None else higher_is_better
-            entries = self.entries().where(F.col("model_name") == name)
-            best = best_entries(entries, {metric: higher}).first()
+        higher = HIGHER_IS_BETTER.get(metric, True) if higher_is_better is None else higher_is_better
+        value = F.col(metric) if metric in HIGHER_IS_BETTER else F.col("metrics")[metric]
+        entries = self.entries().where(F.col("model_name") == name).withColumn("chosen", value)
+        best = best_entries(entries, {"chosen": higher}).withColumn("metric", F.lit(metric)).first()
         if best is None:
             raise MissingArtifactError(f"no version of the model {name!r} has the metric {metric!r}")
         return best
@@ -169,4 +170,5 @@ class Registry:
     def _event(self, *fields) -> DataFrame:
         last_id = self._events.read().agg(F.max("event_id")).first()[0] or 0
         now = datetime.now(UTC).replace(tzinfo=None)
-        return small_table(self.spark, [(last_id + 1, now, *fields)], TABLES["registry_events"])
+        schema = f"{TABLES['registry_events']}, metrics {EXTRAS['metrics']}"
+        return small_table(self.spark, [(last_id + 1, now, *fields)], schema)

@@ -11,7 +11,7 @@ from flowwarden.errors import MissingArtifactError
 from flowwarden.runtime import scratch_folder, shared_folder
 from flowwarden.sources.metric_store import MetricStore, last_reports, trend
 from flowwarden.sources.outcome_table import OutcomeTable
-from flowwarden.sources.registry import Registry
+from flowwarden.sources.registry import EXTRAS, Registry
 from flowwarden.sources.storage import Log, Snapshots, write_report
 from flowwarden.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_rows, at, table
@@ -81,6 +81,15 @@ def test_metric_store(spark, folder):
     assert store.records().count() == 2
 
 
+def test_nested_repeats_are_valid_and_text_after_the_body_is_not(spark, folder):
+    # Made-up reports, the last two damaged on purpose.
+    bodies = ['{"f1":0.9,"cfg":{"a":1,"a":2}}', '{"f1":0.8},{}] junk', '{"f1":0.7},{}']
+    session = spark.newSession()
+    store = MetricStore(session, folder)
+    store.append(table(session, "metric_reports", [(i, at(i), None, body) for i, body in enumerate(bodies)]))
+    assert_rows(store.numbers().select("report_id", "metric", "metric_value"), [(0, "f1", 0.9)])
+
+
 def test_outcomes_do_not_depend_on_how_verdicts_are_loaded(spark, data_dir, folder):
     verdicts, outcomes = read_table(spark, data_dir, "verdicts"), OutcomeTable(spark, folder)
     for portion in (2, 0, 1, 2):
@@ -95,16 +104,18 @@ def test_manifest_does_not_depend_on_how_events_are_loaded(spark, data_dir, fold
     early = F.month("happened_at") == 1
     for load in (events.where(early), events.where(~early), events.where(early)):
         registry.apply(load)
-    assert_matches_sql(registry.entries().drop("feature_fingerprint"), "model_registry_manifest", data_dir)
+    assert_matches_sql(registry.entries().drop(*EXTRAS), "model_registry_manifest", data_dir)
     assert_matches_sql(registry.unknown_deletions(), "unknown_version_deletions", data_dir)
 
 
 def test_registering_choosing_and_deleting(spark, folder):
     registry, saved = Registry(spark, folder), []
-    first = registry.register("forest", saved.append, {"f1": 0.9}, tag="a")
-    second = registry.register("forest", saved.append, {"f1": 0.9, "fpr": 0.1}, tag="b")
+    first = registry.register("forest", saved.append, {"f1": 0.9, "mcc": 0.5}, tag="a")
+    second = registry.register("forest", saved.append, {"f1": 0.9, "fpr": 0.1, "mcc": 0.7}, tag="b")
     assert saved == [registry.model_dir(first), registry.model_dir(second)]
     assert registry.best("forest").model_version == first
+    assert registry.best("forest", "mcc").model_version == second
+    assert registry.best("forest", "mcc", higher_is_better=False).metric_value == 0.5
     registry.register("forest", saved.append, {"f1": 0.5}, tag="a", replaces=True)
     assert registry.best("forest").model_version == second
     assert (registry.delete(second), registry.delete(first)) == (True, False)
