@@ -32,7 +32,7 @@ ALERT_RECORD = (
     "flow_id bigint, alert_id string, sensor_id bigint, captured_at timestamp_ntz,"
     " ts_human string, severity string, final_decision string, rf_prediction string,"
     " rf_confidence double, attack_prob double, if_prediction string, if_score double,"
-    f" rule_matches array<string>, feature_snapshot {SNAPSHOT_TYPE}"
+    f" rule_matches array<string>, feature_snapshot {SNAPSHOT_TYPE}, latency_ms double"
 )
 
 
@@ -75,19 +75,37 @@ def to_alerts(decided: DataFrame, identity: str, time: str) -> DataFrame:
     )
 
 
+def _snapshot() -> Column:
+    return F.struct(*(feature_of(name).alias(name) for name in SNAPSHOT_FEATURES))
+
+
+def to_detections(scored: DataFrame) -> DataFrame:
+    """Scored and timed flows as rows of the ``detections`` table, logged now."""
+    return scored.select(
+        F.col("flow_id").alias("detection_id"),
+        "sensor_id",
+        F.col("captured_at").alias("scored_at"),
+        F.convert_timezone(None, F.lit("UTC"), F.current_timestamp()).alias("logged_at"),
+        "attack_prob",
+        "if_score",
+        "latency_ms",
+        _snapshot().alias("feature_snapshot"),
+    )
+
+
 def flow_alerts(
     scored: DataFrame,
     signatures: SignatureSet = BUILT_IN,
     threshold: float = DEFAULT_THRESHOLD,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """An ``ALERT_RECORD`` for every scored flow that a model or a signature flags."""
+    """An ``ALERT_RECORD`` for every scored and timed flow that a model or a signature flags."""
     decided = with_signatures(scored, signatures, feature_of, ensemble_flag("or", threshold))
     context = {
         "rf_prediction": class_name(forest_flag(threshold)),
         "rf_confidence": confidence(),
         "if_prediction": class_name(isolation_flag()),
-        "feature_snapshot": F.struct(*(feature_of(name).alias(name) for name in SNAPSHOT_FEATURES)),
+        "feature_snapshot": _snapshot(),
     }
     alerts = to_alerts(decided, "flow_id", "captured_at").withColumns(context)
     return alerts.select(*StructType.fromDDL(ALERT_RECORD).names, *keep)

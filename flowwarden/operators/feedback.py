@@ -61,6 +61,11 @@ def quality_measures() -> dict[str, Column]:
     return {name: F.when(enough, measure(name)) for name in MACRO}
 
 
+def is_degraded(below: float = DEGRADED_BELOW) -> Column:
+    """``macro_f1`` is known and under the limit by more than a rounding error."""
+    return (F.round("macro_f1", 9) < below).eqNullSafe(True)
+
+
 def rolling_measures(
     judged: DataFrame, window: int = QUALITY_WINDOW, degraded_below: float = DEGRADED_BELOW
 ) -> DataFrame:
@@ -74,12 +79,11 @@ def rolling_measures(
     expired = totals.select(
         "sensor_id", (F.col("step_no") + window).alias("step_no"), F.struct(*CELLS).alias("expired")
     )
-    degraded = (F.round("macro_f1", 9) < degraded_below).eqNullSafe(True)
     return (
         totals.join(expired, ["sensor_id", "step_no"], "left")
         .withColumns({cell: F.col(cell) - F.coalesce(f"expired.{cell}", F.lit(0)) for cell in CELLS})
         .withColumns({"n_window": measure("n_rows").cast("int"), **quality_measures()})
-        .withColumn("degraded", degraded)
+        .withColumn("degraded", is_degraded(degraded_below))
         .drop("expired", *CELLS)
     )
 

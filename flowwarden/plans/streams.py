@@ -1,7 +1,5 @@
 """Queries that run a streaming job over all that has arrived and return its table."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.config import TRAIN_DAYS
@@ -9,29 +7,29 @@ from flowwarden.models.detectors import Detectors, load_catalog
 from flowwarden.operators.cleaning import on_days, working_set
 from flowwarden.operators.drift import DriftBaseline
 from flowwarden.plans.inputs import read_flows
-from flowwarden.runtime import scratch_folder
-from flowwarden.sources.tables import read_table, stream_table
-from flowwarden.streaming import drift, feedback, feeds, ingest, scoring
+from flowwarden.runtime import output_folder
+from flowwarden.sources.tables import stream_table
+from flowwarden.streaming import drift, feedback, feeds, ingest, monitoring, scoring
 
 
 def stream_capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest capture files as they arrive and count each file's stored rows and attacks."""
     _, headers = load_catalog(spark, data_dir)
-    job = ingest.CaptureIngest(spark, scratch_folder(spark, "curated"), headers)
+    job = ingest.CaptureIngest(spark, output_folder(spark, "curated"), headers)
     return job.catch_up(stream_table(spark, data_dir, "capture_files"))
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and score single-flow JSON requests as they arrive."""
     detectors = Detectors.load(spark, data_dir)
-    job = scoring.RequestScoring(spark, scratch_folder(spark, "requests"), detectors)
+    job = scoring.RequestScoring(spark, output_folder(spark, "requests"), detectors)
     return job.catch_up(stream_table(spark, data_dir, "score_requests"))
 
 
 def stream_detect_and_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving flows with both detectors, apply the signatures and raise graded alerts."""
     detectors = Detectors.load(spark, data_dir)
-    job = scoring.LiveDetection(spark, scratch_folder(spark, "detection"), detectors)
+    job = scoring.LiveDetection(spark, output_folder(spark, "detection"), detectors)
     return job.catch_up(stream_table(spark, data_dir, "flows")).select(
         "flow_id",
         "alert_id",
@@ -47,32 +45,39 @@ def stream_detect_and_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running hits, misses and false alarms of the saved detectors on the labelled test days."""
     detectors = Detectors.load(spark, data_dir)
-    job = scoring.OutcomeCounts(spark, scratch_folder(spark, "counts"), detectors)
+    job = scoring.OutcomeCounts(spark, output_folder(spark, "counts"), detectors)
     return job.catch_up(stream_table(spark, data_dir, "flows"))
 
 
 def stream_latest_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's newest 200 scoring results, kept as a live feed."""
-    job = feeds.LatestFeed(spark, scratch_folder(spark, "feed"))
+    job = feeds.LatestFeed(spark, output_folder(spark, "feed"))
     return job.catch_up(stream_table(spark, data_dir, "detections"))
 
 
 def stream_alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's newest 500 alerts, graded by severity."""
-    job = feeds.AlertQueue(spark, scratch_folder(spark, "queue"))
+    job = feeds.AlertQueue(spark, output_folder(spark, "queue"))
     return job.catch_up(stream_table(spark, data_dir, "detections"))
 
 
 def stream_hourly_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts by severity per hour of event time, despite late and repeated deliveries."""
-    job = feeds.HourlyAlertCounts(spark, scratch_folder(spark, "counts"))
+    job = feeds.HourlyAlertCounts(spark, output_folder(spark, "counts"))
     return job.catch_up(stream_table(spark, data_dir, "detections"))
 
 
+def _baseline(spark: SparkSession, data_dir: str) -> DriftBaseline:
+    return DriftBaseline.fit(working_set(read_flows(spark, data_dir), TRAIN_DAYS, labelled=False))
+
+
+def _live_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "flows").where(~on_days(TRAIN_DAYS))
+
+
 def _watch_drift(spark: SparkSession, data_dir: str, job_type):
-    baseline = DriftBaseline.fit(working_set(read_flows(spark, data_dir), TRAIN_DAYS, labelled=False))
-    job = job_type(spark, scratch_folder(spark, "drift"), baseline)
-    job.start(stream_table(spark, data_dir, "flows").where(~on_days(TRAIN_DAYS))).awaitTermination()
+    job = job_type(spark, output_folder(spark, "drift"), _baseline(spark, data_dir))
+    job.start(_live_flows(spark, data_dir)).awaitTermination()
     return job
 
 
@@ -91,16 +96,23 @@ def stream_hourly_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     return _watch_drift(spark, data_dir, drift.HourlyDrift).result()
 
 
-def stream_verdict_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdicts given within 24 hours, paired with their detections while both arrive as streams."""
-    job = feedback.VerdictMatching(spark, scratch_folder(spark, "matching"))
-    return job.catch_up(*(stream_table(spark, data_dir, name) for name in ("detections", "verdicts")))
+def stream_score_and_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the flows after the training days, and give each sensor's feed, quality and drift in brief."""
+    detectors, baseline = Detectors.load(spark, data_dir), _baseline(spark, data_dir)
+    job = monitoring.MonitoredScoring(spark, output_folder(spark, "monitoring"), detectors, baseline)
+    return job.catch_up(_live_flows(spark, data_dir)).selectExpr(
+        "sensor_id", "n_scored", "n_attacks AS feed_attacks", "macro_f1", "degraded", "n_flagged_shift AS n_shifted"
+    )
 
 
 def _follow_feedback(spark: SparkSession, data_dir: str, job_type) -> DataFrame:
-    detections = partial(read_table, spark, data_dir, "detections")
-    job = job_type(spark, scratch_folder(spark, "feedback"), detections)
-    return job.catch_up(stream_table(spark, data_dir, "verdicts"))
+    job = job_type(spark, output_folder(spark, "feedback"))
+    return job.catch_up(*(stream_table(spark, data_dir, name) for name in ("detections", "verdicts")))
+
+
+def stream_verdict_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts given within 24 hours, paired with their detections while both arrive as streams."""
+    return _follow_feedback(spark, data_dir, feedback.VerdictMatching)
 
 
 def stream_quality_tracker(spark: SparkSession, data_dir: str) -> DataFrame:

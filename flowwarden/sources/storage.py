@@ -1,19 +1,24 @@
 """Folder conventions for the tables that jobs write.
 
-Nothing is overwritten or deleted. Each write goes to a hidden staging folder and is renamed to
+Nothing is overwritten. Each write goes to a hidden staging folder and is renamed to
 ``load=N`` or ``version=N`` when complete. Readers therefore never see half a write, and a
 micro-batch that is replayed after a crash finds its folder and does not write twice. Like
 Structured Streaming checkpoints, this needs a file system with atomic renames.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowwarden.runtime import small_table
 
+N_BUCKETS = 32
+KEPT_VERSIONS = 3
+
 _OPTIONS = {
     "csv": {
         "header": "true",
@@ -35,6 +40,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def bucket_of(key: str) -> Column:
+    """The bucket of a ``StateTable`` that holds a key."""
+    return F.pmod(F.hash(key), F.lit(N_BUCKETS))
+
+
 class _NumberedFolders:
     """A table made of folders named ``<prefix>=<number>``."""
 
@@ -106,6 +116,47 @@ class Snapshots(_NumberedFolders):
         return self._scan(self.folder(version), self.schema)
 
 
+class StateTable(_NumberedFolders):
+    """A stream's table, of which a micro-batch replaces only the buckets of ``key`` that it touches.
+
+    A bucket's content is its folder in the newest version that has one. Of the folders that this
+    object wrote, those beyond the newest ``KEPT_VERSIONS`` of a bucket are removed again.
+    """
+
+    prefix = "version"
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str | None = None):
+        super().__init__(spark, path, schema, partition_by=["bucket"])
+        self.bucket = bucket_of(key) if key else F.lit(0)
+        self._written = defaultdict(list)
+
+    def publish(self, frame: DataFrame, version: int) -> DataFrame:
+        """Replace the buckets for which ``frame`` has rows, and return it as stored."""
+        is_new = not exists(self.spark, self.folder(version))
+        self._commit(frame.withColumn("bucket", self.bucket).hint("rebalance", "bucket"), version)
+        for _, bucket in self._folders(version) if is_new else ():
+            self._written[bucket].append(version)
+            if len(self._written[bucket]) > KEPT_VERSIONS:
+                self._remove(self._written[bucket].pop(0), bucket)
+        return self._scan(self.folder(version), self.schema).drop("bucket")
+
+    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """All or some buckets, as they are now or were before a version."""
+        newest = {bucket: version for version, bucket in self._folders("*") if before is None or version < before}
+        paths = [f"{self.folder(newest[at])}/bucket={at}" for at in newest if buckets is None or at in buckets]
+        return self._scan(paths, self.schema) if paths else small_table(self.spark, [], self.schema)
+
+    def _folders(self, version: int | str) -> list[tuple[int, int]]:
+        file_system, pattern = _locate(self.spark, f"{self.folder(version)}/bucket=*")
+        paths = (status.getPath().toString() for status in file_system.globStatus(pattern) or [])
+        return sorted(tuple(int(name.partition("=")[2]) for name in path.split("/")[-2:]) for path in paths)
+
+    def _remove(self, version: int, bucket: int) -> None:
+        is_last = len(self._folders(version)) == 1
+        file_system, folder = _locate(self.spark, self.folder(version) + ("" if is_last else f"/bucket={bucket}"))
+        file_system.delete(folder, True)
+
+
 class Log(_NumberedFolders):
     """An append-only table: all of its ``load=N`` folders together are its content."""
 

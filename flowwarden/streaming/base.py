@@ -1,21 +1,21 @@
-"""What the streaming jobs share: running them, and recognising redelivered rows.
+"""What the streaming jobs share: running them, windows of newest rows, and resets.
 
-The jobs count every row however late it is, so they cannot bound state with a watermark. State
-that grows with the rows therefore lives in Parquet tables instead of the state store. Every
-write is numbered by its micro-batch, which makes a replay after a failure harmless.
+The jobs count every row however late it is, so they set no watermark. Ids and join partners are
+looked up in Spark's state store, and what is kept per sensor lies in tables of which a micro-batch
+rewrites only the part that it touches. Every write is numbered by its micro-batch, which makes a
+replay after a failure harmless.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowwarden.operators.joins import lookup_join, with_keys_of
-from flowwarden.runtime import materialize
-from flowwarden.sources.storage import Log, Snapshots
+from flowwarden.operators.joins import lookup_join
+from flowwarden.operators.ordered import newest
+from flowwarden.sources.storage import Log, StateTable, bucket_of
 
 
 class StreamJob(ABC):
@@ -34,7 +34,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the job's tables up to date with one micro-batch."""
+        """Bring the job's tables up to date with one micro-batch.
+
+        Computing the batch of a stateful plan commits its state, so that must happen exactly once.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -58,44 +61,9 @@ class StreamJob(ABC):
         return self.result()
 
 
-class Ledger(Log):
-    """A log that admits each id once, whenever and however often it is delivered."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, identity: str, time: str):
-        super().__init__(spark, path, schema)
-        self.identity = identity
-        self.time = time
-        self._spans: dict[int, tuple[datetime, datetime]] = {}
-        self._n_indexed = 0
-
-    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Append the rows of a micro-batch that are new, and return them.
-
-        Copies share their event time, so only the loads that overlap the batch are searched.
-        """
-        rows = batch.dropDuplicates([self.identity])
-        if batch_id > 0:
-            rows = materialize(rows)
-            seen = with_keys_of(self.overlapping(rows, self.time, batch_id), rows, self.identity)
-            rows = rows.join(seen.select(self.identity), self.identity, "left_anti")
-        return self.read_loads(self.append(rows, batch_id))
-
-    def overlapping(
-        self, rows: DataFrame, time: str, before: int, margin: timedelta = timedelta()
-    ) -> DataFrame:
-        """The earlier loads with event times within ``margin`` of those in a column of ``rows``."""
-        unindexed = self.read_loads(*range(self._n_indexed, before))
-        spans = unindexed.groupBy("load").agg(F.min(self.time), F.max(self.time)).collect()
-        self._spans |= {load: (first, last) for load, first, last in spans}
-        self._n_indexed = max(self._n_indexed, before)
-
-        start, end = rows.agg(F.min(time) - margin, F.max(time) + margin).first()
-        near = [
-            load
-            for load, (first, last) in self._spans.items()
-            if load < before and start is not None and first <= end and start <= last
-        ]
-        return self.read_loads(*near)
+def touched_buckets(rows: DataFrame) -> set[int]:
+    """The buckets of the sensors that these rows come from."""
+    return {bucket for (bucket,) in rows.select(bucket_of("sensor_id")).distinct().collect()}
 
 
 class Resets(Log):
@@ -104,7 +72,7 @@ class Resets(Log):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "sensor_id bigint, through_batch bigint")
 
-    def request(self, state: Snapshots, sensor_ids: Collection[int] | None) -> None:
+    def request(self, state: StateTable, sensor_ids: Collection[int] | None) -> None:
         """Record a reset of the given sensors, or else of all, as of the newest version of ``state``."""
         if (batch_id := state.newest()) is None:
             return
@@ -123,3 +91,31 @@ class Resets(Log):
             .where(F.col(batch_column) > F.coalesce("through_batch", F.lit(-1)))
             .select(*rows.columns)
         )
+
+
+class SensorWindows:
+    """Each sensor's newest ``size`` rows by ``time`` and then ``identity``, with ``position`` from 1.
+
+    The newest of the stored and the arriving rows are the newest of all rows, so late and
+    redelivered rows need no memory beyond the window itself.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, time: str, identity: str, size: int):
+        self.time, self.identity, self.size = time, identity, size
+        self.resets = Resets(spark, f"{folder}/resets")
+        self._rows = StateTable(spark, f"{folder}/newest", f"{schema}, batch_id bigint, position int", "sensor_id")
+
+    def update(self, arriving: DataFrame, batch_id: int) -> DataFrame:
+        """Take a micro-batch in, and return the windows of the buckets that it touched."""
+        rows = arriving.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        if batch_id > 0:
+            rows = rows.unionByName(self.read(batch_id, touched_buckets(arriving)).drop("position"))
+        return self._rows.publish(newest(rows, ["sensor_id"], self.time, self.identity, self.size), batch_id)
+
+    def read(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The stored rows that came after their sensor was last cleared."""
+        return self.resets.surviving(self._rows.read(before, buckets), "batch_id", self.identity)
+
+    def reset(self, sensor_ids: Collection[int] | None = None) -> None:
+        """Clear what these sensors, or all, have sent so far; the stream may keep running."""
+        self.resets.request(self._rows, sensor_ids)

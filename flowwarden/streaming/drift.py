@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from flowwarden.functions.clock import hour_start
 from flowwarden.operators.cleaning import finite_flows
-from flowwarden.operators.drift import MIN_LIVE_FLOWS, DriftBaseline, drift_verdicts
-from flowwarden.operators.ordered import newest
-from flowwarden.runtime import materialize, spread
-from flowwarden.sources.storage import Log, Snapshots
-from flowwarden.streaming.base import Resets, StreamJob
+from flowwarden.operators.drift import DriftBaseline, DriftLimits, drift_verdicts
+from flowwarden.runtime import materialize
+from flowwarden.sources.storage import Log, StateTable
+from flowwarden.streaming.base import SensorWindows, StreamJob
 
 DRIFT_WINDOW = 500
 
@@ -20,47 +19,49 @@ class DriftMonitor(StreamJob):
     """Keeps each sensor's newest flows, and per-feature drift reports and a verdict on them."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, baseline: DriftBaseline, size: int = DRIFT_WINDOW
+        self,
+        spark: SparkSession,
+        folder: str,
+        baseline: DriftBaseline,
+        size: int = DRIFT_WINDOW,
+        limits: DriftLimits = DriftLimits(),
     ):
         super().__init__(spark, folder)
         self.baseline = baseline
-        self.size = size
-        self._resets = Resets(spark, f"{folder}/resets")
-        self._windows = Snapshots(
-            spark,
-            f"{folder}/windows",
-            "sensor_id bigint, flow_id bigint, captured_at timestamp_ntz, features array<double>,"
-            " batch_id bigint",
-        )
-        self._reports = Snapshots(
+        self.limits = limits
+        schema = "sensor_id bigint, flow_id bigint, captured_at timestamp_ntz, features array<double>"
+        self._windows = SensorWindows(spark, folder, schema, "captured_at", "flow_id", size)
+        self._reports = StateTable(
             spark,
             f"{folder}/reports",
             "sensor_id bigint, feature string, n_flows bigint, psi double, status string,"
             " ref_mean double, live_mean double, abs_shift double, rel_shift double,"
             " shift_status string, batch_id bigint",
+            "sensor_id",
         )
 
     def prepare(self, flows: DataFrame) -> DataFrame:
         return finite_flows(flows).select("sensor_id", "flow_id", "captured_at", "features")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        this_batch = F.lit(batch_id).cast("bigint")
-        stored = self._resets.surviving(self._windows.read(before=batch_id), "batch_id", "flow_id")
-        flows = batch.withColumn("batch_id", this_batch).unionByName(stored)
-        windows = newest(flows, ["sensor_id"], "captured_at", "flow_id", self.size).drop("position")
-        report = self.baseline.compare(spread(self._windows.publish(windows, batch_id)), ["sensor_id"])
-        self._reports.publish(report.withColumn("batch_id", this_batch), batch_id)
+        self.update(batch, batch_id)
+
+    def update(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store a micro-batch, and return the verdicts on the sensors whose bucket it touched."""
+        report = self.baseline.compare(self._windows.update(batch, batch_id), ["sensor_id"], self.limits)
+        report = self._reports.publish(report.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        return drift_verdicts(report, ["sensor_id"], self.limits)
 
     def reset(self, sensor_ids: Collection[int] | None = None) -> None:
         """Empty the windows of these sensors, or of all; the stream may keep running."""
-        self._resets.request(self._reports, sensor_ids)
+        self._windows.reset(sensor_ids)
 
     def feature_reports(self) -> DataFrame:
         """The stability index and mean shift of every feature in every sensor's window."""
-        return self._resets.surviving(self._reports.read(), "batch_id", "feature").drop("batch_id")
+        return self._windows.resets.surviving(self._reports.read(), "batch_id", "feature").drop("batch_id")
 
     def result(self) -> DataFrame:
-        return drift_verdicts(self.feature_reports(), ["sensor_id"])
+        return drift_verdicts(self.feature_reports(), ["sensor_id"], self.limits)
 
 
 class HourlyDrift(StreamJob):
@@ -72,9 +73,10 @@ class HourlyDrift(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, baseline: DriftBaseline):
+    def __init__(self, spark: SparkSession, folder: str, baseline: DriftBaseline, limits: DriftLimits = DriftLimits()):
         super().__init__(spark, folder)
         self.baseline = baseline
+        self.limits = limits
         self.changes = Log(
             spark,
             f"{folder}/changes",
@@ -84,8 +86,8 @@ class HourlyDrift(StreamJob):
     def prepare(self, flows: DataFrame) -> DataFrame:
         hourly = finite_flows(flows).withColumn("hour_start", hour_start("captured_at"))
         return (
-            self.baseline.compare(hourly, ["hour_start"])
-            .where(F.col("n_flows") >= MIN_LIVE_FLOWS)
+            self.baseline.compare(hourly, ["hour_start"], self.limits)
+            .where(F.col("n_flows") >= self.limits.min_flows)
             .select("hour_start", "feature", "n_flows", "psi", "status")
         )
 

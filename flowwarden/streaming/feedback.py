@@ -5,7 +5,7 @@ run the balanced batch operators on each micro-batch and keep one row of state p
 """
 
 from abc import abstractmethod
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,46 +18,52 @@ from flowwarden.functions.measures import CELLS, MACRO, cell_counts, measure
 from flowwarden.operators.adaptive import STATE_TYPE, Controller, run_segments
 from flowwarden.operators.feedback import (
     ARRIVAL_ORDER,
+    DEGRADED_BELOW,
     QUALITY_WINDOW,
     is_definite,
-    outcomes,
     quality_measures,
     rolling_measures,
 )
-from flowwarden.operators.joins import lookup_join, with_keys_of
+from flowwarden.operators.joins import lookup_join
 from flowwarden.operators.ordered import newest
-from flowwarden.runtime import concurrently, materialize
+from flowwarden.runtime import materialize, materialize_counted
+from flowwarden.schema import ATTACK
 from flowwarden.sources.metric_store import MetricStore, metric_value
-from flowwarden.sources.storage import Log, Snapshots
-from flowwarden.streaming.base import Ledger, Resets, StreamJob
+from flowwarden.sources.storage import Log, StateTable, bucket_of
+from flowwarden.streaming.base import Resets, StreamJob, touched_buckets
+
+VERDICT_SALTS = 4
+USUAL_LATENESS = timedelta(hours=36)
 
 _ARRIVAL = "labelled_at timestamp_ntz, verdict_id bigint"
 
 
-class VerdictMatching(StreamJob):
-    """Pairs verdicts with the detections they judge, whichever arrives first.
+def _matched(detections: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each definite verdict once, beside its usable detection, whichever of the two arrives first.
 
-    Each micro-batch joins its new verdicts to all detections so far, and the earlier verdicts to
-    its new detections, so every pair is found exactly once.
+    A detection is kept under several salts, over which the verdicts on it are spread.
     """
+    decisions = (
+        detections.where(has_valid_scores())
+        .select("detection_id", "sensor_id", "scored_at", "attack_prob", either_flag().alias("alerted"))
+        .dropDuplicates(["detection_id"])
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(VERDICT_SALTS - 1))))
+    )
+    truths = (
+        verdicts.where(is_definite())
+        .select(*ARRIVAL_ORDER, "detection_id", (F.col("verdict") == ATTACK).alias("is_attack"))
+        .dropDuplicates(["verdict_id"])
+        .withColumn("salt", F.pmod(F.hash("verdict_id"), F.lit(VERDICT_SALTS)))
+    )
+    return truths.join(decisions, ["detection_id", "salt"]).drop("salt")
+
+
+class VerdictMatching(StreamJob):
+    """Pairs verdicts with the detections they judge, if they were given within ``horizon``."""
 
     def __init__(self, spark: SparkSession, folder: str, horizon: timedelta = timedelta(hours=24)):
         super().__init__(spark, folder)
         self.horizon = horizon
-        self._detections = Ledger(
-            spark,
-            f"{folder}/detections",
-            "detection_id bigint, sensor_id bigint, scored_at timestamp_ntz, decision string",
-            "detection_id",
-            "scored_at",
-        )
-        self._verdicts = Ledger(
-            spark,
-            f"{folder}/verdicts",
-            f"{_ARRIVAL}, detection_id bigint, verdict string",
-            "verdict_id",
-            "labelled_at",
-        )
         self.pairs = Log(
             spark,
             f"{folder}/pairs",
@@ -66,125 +72,123 @@ class VerdictMatching(StreamJob):
         )
 
     def prepare(self, detections: DataFrame, verdicts: DataFrame) -> DataFrame:
-        decisions = detections.where(has_valid_scores()).select(
-            "detection_id", "sensor_id", "scored_at", class_name(either_flag()).alias("decision")
-        )
-        truths = verdicts.where(is_definite()).select(*ARRIVAL_ORDER, "detection_id", "verdict")
-        return decisions.unionByName(truths, allowMissingColumns=True)
-
-    def _match(self, verdicts: DataFrame, detections: DataFrame) -> DataFrame:
         delay = F.timestamp_diff("MICROSECOND", "scored_at", "labelled_at") / 1e6
         return (
-            lookup_join(verdicts, detections, ["detection_id"], "verdict_id")
+            _matched(detections, verdicts)
             .where(delay.between(0, self.horizon.total_seconds()))
             .select(
                 "verdict_id",
                 "detection_id",
                 "sensor_id",
-                "decision",
-                F.col("verdict").alias("truth"),
+                class_name(F.col("alerted")).alias("decision"),
+                class_name(F.col("is_attack")).alias("truth"),
                 delay.alias("delay_seconds"),
             )
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        decisions = batch.where("verdict IS NULL").drop(*ARRIVAL_ORDER, "verdict")
-        truths = batch.where("verdict IS NOT NULL").drop("sensor_id", "scored_at", "decision")
-        detections, verdicts = concurrently(
-            self.spark,
-            lambda: self._detections.admit(decisions, batch_id),
-            lambda: self._verdicts.admit(truths, batch_id),
-        )
-        pairs = self._match(verdicts, detections)
-        if batch_id > 0:
-            judged = self._detections.overlapping(verdicts, "labelled_at", batch_id, self.horizon)
-            waiting = self._verdicts.overlapping(detections, "scored_at", batch_id, self.horizon)
-            pairs = pairs.union(self._match(verdicts, with_keys_of(judged, verdicts, "detection_id")))
-            pairs = pairs.union(self._match(with_keys_of(waiting, detections, "detection_id"), detections))
-        self.pairs.append(pairs, batch_id)
+        self.pairs.append(materialize(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self.pairs.read().drop("load")
 
 
 class _FeedbackJob(StreamJob):
-    """A stream of verdicts on stored detections.
-
-    ``detections`` is called for every micro-batch, so that it sees what was stored meanwhile.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, detections: Callable[[], DataFrame]):
-        super().__init__(spark, folder)
-        self.detections = detections
-        schema = f"sensor_id bigint, {_ARRIVAL}, is_attack boolean, alerted boolean, attack_prob double"
-        self.history = Ledger(spark, f"{folder}/outcomes", schema, "verdict_id", "labelled_at")
-
-    def new_outcomes(self, verdicts: DataFrame, batch_id: int) -> DataFrame:
-        """The micro-batch's outcomes that no earlier one brought."""
-        judged = with_keys_of(self.detections(), verdicts, "detection_id")
-        return self.history.admit(outcomes(judged, verdicts), batch_id)
+    """A stream of outcomes. The stored detections are followed too, so each is read only once."""
 
-    def prepare(self, verdicts: DataFrame) -> DataFrame:
-        return verdicts.select(*ARRIVAL_ORDER, "detection_id", "verdict")
+    def prepare(self, detections: DataFrame, verdicts: DataFrame) -> DataFrame:
+        outcome = "sensor_id", *ARRIVAL_ORDER, "is_attack", "alerted", "attack_prob"
+        return _matched(detections, verdicts).select(*outcome)
 
 
 class _SensorTracker(_FeedbackJob):
     """Folds each sensor's outcomes, in order of labelling, into one row of state.
 
-    A sensor whose new outcomes all follow its last one continues from its state. One with an
-    outcome out of order is recomputed from its history, so arrival order never matters.
+    A sensor whose new outcomes all follow its last one continues from its state. Otherwise it goes
+    back to its *anchor*, a second state that trails by ``lateness``, and only an outcome later than
+    that replays its whole history. Arrival order therefore affects the cost, never the result.
     """
 
     state_columns: str
 
-    def __init__(self, spark: SparkSession, folder: str, detections: Callable[[], DataFrame]):
-        super().__init__(spark, folder, detections)
+    def __init__(self, spark: SparkSession, folder: str, lateness: timedelta):
+        super().__init__(spark, folder)
+        self.lateness = lateness
+        outcome = f"sensor_id bigint, {_ARRIVAL}, is_attack boolean, alerted boolean, attack_prob double"
+        state = f"sensor_id bigint, last struct<{_ARRIVAL}>, since_batch bigint, {self.state_columns}"
+        self.history = Log(spark, f"{folder}/outcomes", f"{outcome}, bucket int")
         self._resets = Resets(spark, f"{folder}/resets")
-        self._states = Snapshots(
-            spark,
-            f"{folder}/sensors",
-            f"sensor_id bigint, last struct<{_ARRIVAL}>, since_batch bigint, {self.state_columns}",
-        )
+        self._states = StateTable(spark, f"{folder}/sensors", state, "sensor_id")
+        self._anchors = StateTable(spark, f"{folder}/anchors", f"{state}, next_load bigint", "sensor_id")
 
     @abstractmethod
     def advance(self, pending: DataFrame, states: DataFrame) -> DataFrame:
         """``sensor_id`` and the new ``state_columns`` of the sensors with pending outcomes."""
 
-    def states(self, before: int | None = None) -> DataFrame:
+    def states(self, before: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
         """The state of every sensor that has had outcomes since its last reset."""
-        return self._resets.surviving(self._states.read(before), "since_batch", "sensor_id")
+        return self._resets.surviving(self._states.read(before, buckets), "since_batch", "sensor_id")
 
     def reset(self, sensor_ids: Collection[int] | None = None) -> None:
         """Have these sensors, or all, start afresh; the stream may keep running."""
         self._resets.request(self._states, sensor_ids)
 
-    def _rewind(self, pending: DataFrame, states: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Trade the state of every sensor that was reset or is out of order for its stored outcomes."""
-        firsts = pending.groupBy("sensor_id").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
-        in_order = states.join(firsts, "sensor_id", "left").where("first IS NULL OR first > last")
-        states = materialize(in_order.drop("first"))
-        rewound = self._states.read(before=batch_id).join(states, "sensor_id", "left_anti")
-        rewound = materialize(rewound.select("sensor_id"))
-        if rewound.isEmpty():
-            return pending, states
-        history = self._resets.surviving(self.history.read(before=batch_id), "load", "verdict_id")
-        return pending.unionByName(lookup_join(history, rewound, ["sensor_id"], "verdict_id")), states
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        pending = self.new_outcomes(batch, batch_id)
-        states = self.states(before=batch_id)
+        by_bucket = materialize(batch).withColumn("bucket", bucket_of("sensor_id")).sortWithinPartitions("bucket")
+        pending = self.history.read_loads(self.history.append(by_bucket, batch_id))
+        buckets = touched_buckets(pending)
+        states = self.states(batch_id, buckets)
         if batch_id > 0:
-            pending, states = self._rewind(pending, states, batch_id)
+            pending, states = self._rewind(pending, states, batch_id, buckets)
+        self._states.publish(self._fold(pending, states), batch_id)
 
+    def _fold(self, pending: DataFrame, states: DataFrame) -> DataFrame:
+        """These states, and those of new sensors, after the pending outcomes."""
         spans = pending.select("sensor_id", F.struct(*ARRIVAL_ORDER).alias("last"), "load")
         spans = (
             spans.union(states.select("sensor_id", "last", "since_batch"))
             .groupBy("sensor_id")
             .agg(F.max("last").alias("last"), F.min("load").alias("since_batch"))
         )
-        advanced = self.advance(pending, states).join(spans, "sensor_id")
         idle = states.join(pending.select("sensor_id").distinct(), "sensor_id", "left_anti")
-        self._states.publish(advanced.unionByName(idle), batch_id)
+        return self.advance(pending, states).join(spans, "sensor_id").unionByName(idle)
+
+    def _rewind(
+        self, pending: DataFrame, states: DataFrame, batch_id: int, buckets: Collection[int]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Trade the state of each sensor that was reset or is out of order for its anchor and later outcomes."""
+        firsts = pending.groupBy("sensor_id").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
+
+        def before_pending(stored: DataFrame) -> DataFrame:
+            return stored.join(firsts, "sensor_id", "left").where("first IS NULL OR first > last").drop("first")
+
+        states = materialize(before_pending(states))
+        rewound = self._states.read(batch_id, buckets).join(states, "sensor_id", "left_anti")
+        anchors = self._resets.surviving(self._anchors.read(batch_id, buckets), "since_batch", "sensor_id")
+        rewound, n_rewound = materialize_counted(
+            rewound.select("sensor_id", (F.col("last.labelled_at") - self.lateness).alias("settled_at"))
+            .join(before_pending(anchors), "sensor_id", "left")
+            .fillna(0, ["next_load"])
+        )
+        if not n_rewound:
+            return pending, states
+
+        first_load, buckets = rewound.agg(F.min("next_load"), F.collect_set(bucket_of("sensor_id"))).first()
+        history = self.history.read_loads(*range(first_load, batch_id + 1)).where(F.col("bucket").isin(buckets))
+        marks = rewound.select("sensor_id", "last", "settled_at")
+        history = lookup_join(history, marks, ["sensor_id"], "verdict_id", n_keys=n_rewound)
+        history = history.where(F.isnull("last") | (F.struct(*ARRIVAL_ORDER) > F.col("last"))).drop("last")
+        is_settled = F.col("labelled_at") < F.col("settled_at")
+        history, _, n_settled = materialize_counted(self._resets.surviving(history, "load", "verdict_id"), is_settled)
+
+        moved, recent = rewound.where("last IS NOT NULL").select(states.columns), history.where(~is_settled)
+        if n_settled:
+            next_loads = recent.groupBy("sensor_id").agg(F.min("load").alias("next_load"))
+            moved = materialize(self._fold(history.where(is_settled), moved))
+            unmoved = anchors.where(bucket_of("sensor_id").isin(buckets)).join(marks, "sensor_id", "left_anti")
+            self._anchors.publish(moved.join(next_loads, "sensor_id", "left").unionByName(unmoved), batch_id)
+        others = lookup_join(pending, marks, ["sensor_id"], "verdict_id", "left", n_rewound).where("settled_at IS NULL")
+        return others.select(pending.columns).union(recent.select(pending.columns)), states.unionByName(moved)
 
 
 class QualityTracker(_SensorTracker):
@@ -200,18 +204,20 @@ class QualityTracker(_SensorTracker):
         self,
         spark: SparkSession,
         folder: str,
-        detections: Callable[[], DataFrame],
         window: int = QUALITY_WINDOW,
+        degraded_below: float = DEGRADED_BELOW,
+        lateness: timedelta = USUAL_LATENESS,
     ):
-        super().__init__(spark, folder, detections)
+        super().__init__(spark, folder, lateness)
         self.window = window
+        self.degraded_below = degraded_below
 
     def advance(self, pending: DataFrame, states: DataFrame) -> DataFrame:
         outcome = [*ARRIVAL_ORDER, "is_attack", "alerted"]
         remembered = states.select("sensor_id", F.inline("recent"), F.lit(False))
         judged = pending.select("sensor_id", *outcome, F.lit(True).alias("is_new")).union(remembered)
         checks = (
-            rolling_measures(judged, self.window)
+            rolling_measures(judged, self.window, self.degraded_below)
             .where("is_new")
             .groupBy("sensor_id")
             .agg(
@@ -244,10 +250,10 @@ class AdaptiveThresholds(_SensorTracker):
         self,
         spark: SparkSession,
         folder: str,
-        detections: Callable[[], DataFrame],
         controller: Controller = Controller(),
+        lateness: timedelta = USUAL_LATENESS,
     ):
-        super().__init__(spark, folder, detections)
+        super().__init__(spark, folder, lateness)
         self.controller = controller
 
     def advance(self, pending: DataFrame, states: DataFrame) -> DataFrame:
@@ -272,10 +278,10 @@ class AdaptiveThresholds(_SensorTracker):
 class MetricSnapshots(_FeedbackJob):
     """Appends a quality snapshot to ``metrics`` for every hour that gets feedback."""
 
-    def __init__(self, spark: SparkSession, folder: str, detections: Callable[[], DataFrame]):
-        super().__init__(spark, folder, detections)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         self.metrics = MetricStore(spark, f"{folder}/metrics")
-        self._counts = Snapshots(
+        self._counts = StateTable(
             spark,
             f"{folder}/counts",
             "hour_start timestamp_ntz, tp bigint, fp bigint, fn bigint, tn bigint, changed_in bigint",
@@ -283,7 +289,7 @@ class MetricSnapshots(_FeedbackJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         counts = (
-            self.new_outcomes(batch, batch_id)
+            materialize(batch)
             .groupBy(hour_start("labelled_at").alias("hour_start"))
             .agg(*cell_counts(F.col("is_attack"), F.col("alerted")), F.lit(batch_id).alias("changed_in"))
             .union(self._counts.read(before=batch_id))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from flowwarden.functions.clock import hour_start
 from flowwarden.functions.decisions import either_flag, has_valid_scores, predictions, severity
 from flowwarden.functions.numbers import is_finite
-from flowwarden.operators.detections import FEED_SIZE, feed_columns, feeds, to_alerts
-from flowwarden.sources.storage import Snapshots
-from flowwarden.streaming.base import Ledger, Resets, StreamJob
+from flowwarden.operators.detections import FEED_SIZE, feed_columns, to_alerts
+from flowwarden.runtime import materialize
+from flowwarden.sources.storage import StateTable
+from flowwarden.streaming.base import SensorWindows, StreamJob
 
 QUEUE_SIZE = 500
 
@@ -22,35 +23,24 @@ _COLUMNS = ("sensor_id", "detection_id", "scored_at", "attack_prob", "if_score",
 
 
 class LatestFeed(StreamJob):
-    """Keeps each sensor's newest detections.
-
-    The newest of the stored and the arriving rows are the newest of all rows, so late and
-    redelivered rows need no memory beyond the feed itself.
-    """
+    """Keeps each sensor's newest detections."""
 
     def __init__(self, spark: SparkSession, folder: str, size: int = FEED_SIZE):
         super().__init__(spark, folder)
-        self.size = size
-        self._resets = Resets(spark, f"{folder}/resets")
-        self._newest = Snapshots(spark, f"{folder}/newest", f"{_DETECTION}, batch_id bigint, position int")
+        self.windows = SensorWindows(spark, folder, _DETECTION, "scored_at", "detection_id", size)
 
     def prepare(self, detections: DataFrame) -> DataFrame:
-        return detections.select(*_COLUMNS)
+        return detections.where(has_valid_scores()).select(*_COLUMNS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id)).unionByName(self.kept(batch_id).drop("position"))
-        self._newest.publish(feeds(rows, self.size), batch_id)
-
-    def kept(self, before: int | None = None) -> DataFrame:
-        """The stored detections that came after their sensor was last cleared."""
-        return self._resets.surviving(self._newest.read(before), "batch_id", "detection_id")
+        self.windows.update(batch, batch_id)
 
     def reset(self, sensor_ids: Collection[int] | None = None) -> None:
         """Clear what these sensors, or all, have sent so far; the stream may keep running."""
-        self._resets.request(self._newest, sensor_ids)
+        self.windows.reset(sensor_ids)
 
     def result(self) -> DataFrame:
-        feed = self.kept().withColumns(feed_columns("scored_at"))
+        feed = self.windows.read().withColumns(feed_columns("scored_at"))
         return feed.select(
             "sensor_id",
             F.col("position").alias("feed_position"),
@@ -76,7 +66,7 @@ class AlertQueue(LatestFeed):
         return super().prepare(detections.where(either_flag()))
 
     def result(self) -> DataFrame:
-        alerts = to_alerts(self.kept().withColumns(predictions()), "detection_id", "scored_at")
+        alerts = to_alerts(self.windows.read().withColumns(predictions()), "detection_id", "scored_at")
         return alerts.select(
             "sensor_id",
             F.col("position").alias("queue_position"),
@@ -92,21 +82,21 @@ class HourlyAlertCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.alerts = Ledger(spark, f"{folder}/alerts", _DETECTION, "detection_id", "scored_at")
-        self.counts = Snapshots(
+        self.counts = StateTable(
             spark,
             f"{folder}/counts",
             "hour_start timestamp_ntz, severity string, n_alerts bigint, max_attack_prob double",
         )
 
     def prepare(self, detections: DataFrame) -> DataFrame:
-        return detections.where(has_valid_scores() & either_flag()).select(*_COLUMNS)
+        alerts = detections.where(has_valid_scores() & either_flag()).select(*_COLUMNS)
+        fresh = alerts.dropDuplicates(["detection_id"])
+        return fresh.select(hour_start("scored_at"), severity(), F.lit(1), "attack_prob")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = self.alerts.admit(batch, batch_id)
         totals = (
             self.counts.read(before=batch_id)
-            .union(fresh.select(hour_start("scored_at"), severity(), F.lit(1), "attack_prob"))
+            .union(materialize(batch))
             .groupBy("hour_start", "severity")
             .agg(
                 F.sum("n_alerts").alias("n_alerts"),

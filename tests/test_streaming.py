@@ -1,22 +1,28 @@
 """Streams must end up like their batch SQL, however rows arrive and wherever the job stops."""
 
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flowwarden import cli
 from flowwarden.config import TRAIN_DAYS
 from flowwarden.models.detectors import Detectors
 from flowwarden.operators.cleaning import on_days, working_set
 from flowwarden.operators.drift import DriftBaseline
-from flowwarden.runtime import small_table
+from flowwarden.runtime import SESSION_DEFAULTS, setting
+from flowwarden.schema import FEATURES
+from flowwarden.sources import storage
 from flowwarden.sources.tables import read_table, stream_table
-from flowwarden.streaming import drift, feedback, feeds, ingest, scoring
-from flowwarden.streaming.base import Ledger
-from tests.support import assert_matches_sql, assert_rows, at, flow, table
+from flowwarden.streaming import drift, feedback, feeds, ingest, monitoring, scoring
+from tests.by_hand import quality, saved_scores
+from tests.support import QUERIES, assert_matches_sql, assert_rows, at, configured, flow, table
 
 
 class Inbox:
@@ -32,8 +38,8 @@ class Inbox:
         pq.write_table(rows, self.folder / "arriving")
         (self.folder / "arriving").rename(self.folder / f"{name}.parquet" / f"{self.n_files}.parquet")
 
-    def stream(self, name: str):
-        return stream_table(self.spark, str(self.folder), name)
+    def stream(self, name: str, files_per_batch: int | None = None):
+        return stream_table(self.spark, str(self.folder), name, files_per_batch)
 
 
 @pytest.fixture
@@ -102,8 +108,8 @@ def test_self_contained_streams(spark, data_dir, folder, in_pieces, name, job_ty
     ],
 )
 def test_feedback_out_of_order(spark, data_dir, folder, in_pieces, name, job_type):
-    detections = partial(read_table, spark, data_dir, "detections")
-    job = in_pieces(partial(job_type, spark, folder, detections), "verdicts")
+    with configured(spark, {name: value for name, value in SESSION_DEFAULTS.items() if "stateStore" in name}):
+        job = in_pieces(partial(job_type, spark, folder), "detections", "verdicts")
     assert_matches_sql(job.result(), name, data_dir)
 
 
@@ -114,13 +120,14 @@ def test_feedback_out_of_order(spark, data_dir, folder, in_pieces, name, job_typ
         ("stream_adaptive_threshold", feedback.AdaptiveThresholds),
     ],
 )
-def test_feedback_in_order_continues_from_state(spark, data_dir, folder, inbox, name, job_type):
+def test_feedback_continues_from_states_and_anchors(spark, data_dir, folder, inbox, name, job_type):
     verdicts = pq.read_table(f"{data_dir}/verdicts.parquet")
     verdicts = verdicts.sort_by([("labelled_at", "ascending"), ("verdict_id", "ascending")])
-    job = job_type(spark, folder, partial(read_table, spark, data_dir, "detections"))
-    for portion in (verdicts[:2000], verdicts[1900:-5], verdicts[-5:]):
-        inbox.deliver("verdicts", portion)
-        job.catch_up(inbox.stream("verdicts"))
+    job = job_type(spark, folder)
+    # In order with redeliveries; then a little late, which sets anchors and next resumes from them.
+    for portion in (np.r_[:1000], np.r_[900:1900, 2000:2100], np.r_[1900:2000, 2200:2300], np.r_[2100 : len(verdicts)]):
+        inbox.deliver("verdicts", verdicts.take(portion))
+        job.catch_up(stream_table(spark, data_dir, "detections"), inbox.stream("verdicts"))
     assert_matches_sql(job.result(), name, data_dir)
 
 
@@ -155,12 +162,13 @@ def test_live_detection_quarantines_what_it_cannot_score(spark, data_dir, folder
 
 
 def test_resetting_a_sensor_clears_its_quality_window_and_alerts(spark, folder, inbox):
-    detections = table(spark, "detections", [(s, s, at(0), at(0), 0.9, 0.1, 1.0, None) for s in (1, 2)])
-    job = feedback.QualityTracker(spark, folder, lambda: detections, window=11)
+    inbox.deliver("detections", [(s, s, at(0), at(0), 0.9, 0.1, 1.0, None) for s in (1, 2)])
+    job = feedback.QualityTracker(spark, folder, window=11)
 
     def false_alarms(ids):
         inbox.deliver("verdicts", [(i, 1 + i % 2, at(i), "BENIGN", "siem", None) for i in ids])
-        return job.catch_up(inbox.stream("verdicts")).select("sensor_id", "n_window", "n_degradation_alerts")
+        states = job.catch_up(inbox.stream("detections"), inbox.stream("verdicts"))
+        return states.select("sensor_id", "n_window", "n_degradation_alerts")
 
     assert_rows(false_alarms(range(24)), [(1, 11, 3), (2, 11, 3)])
     job.reset([1])
@@ -194,16 +202,83 @@ def test_a_cleared_queue_fills_again(spark, folder, inbox):
     assert_rows(queued([7]), [(1, "ALT-7")])
 
 
-def test_a_ledger_searches_only_loads_that_overlap_in_time(spark, folder):
-    schema = "id bigint, time timestamp_ntz"
-    ledger = Ledger(spark, folder, schema, "id", "time")
+@pytest.fixture
+def rows_read(monkeypatch):
+    """Runs a job to its end, and gives the stored rows that each of its micro-batches opened."""
+    counts, scan = [], storage._NumberedFolders._scan
+
+    def counting_scan(table, paths, *rest, **options):
+        counts[-1] += sum(ds.dataset(path).count_rows() for path in ([paths] if isinstance(paths, str) else paths))
+        return scan(table, paths, *rest, **options)
+
+    def run(job, *streams):
+        store = job.store
+        job.store = lambda batch, batch_id: counts.append(0) or store(batch, batch_id)
+        with monkeypatch.context() as patch, setting(job.spark, "spark.sql.shuffle.partitions", 1):
+            patch.setattr(storage._NumberedFolders, "_scan", counting_scan)
+            job.start(*streams).awaitTermination()
+        return counts
+
+    return run
 
-    def rows(*ids):
-        return small_table(spark, [(i, at(i)) for i in ids], schema)
 
-    for batch_id, (ids, new) in enumerate([((1, 1, 2), 2), ((), 0), ((50, 60), 2), ((2, 3), 1)]):
-        assert ledger.admit(rows(*ids), batch_id).count() == new
-    assert_rows(ledger.overlapping(rows(55), "time", before=4).select("id"), [(50,), (60,)])
+@pytest.mark.parametrize("job_type", [partial(feeds.LatestFeed, size=5), feeds.HourlyAlertCounts])
+def test_fifty_batches_with_late_rows_cost_the_same(spark, folder, inbox, rows_read, job_type):
+    inbox.deliver("detections", [(-sensor, sensor, at(0), at(0), 0.9, 0.1, 1.0, None) for sensor in range(2, 200)])
+    for batch in range(50):
+        ids = [*range(10 * batch, 10 * batch + 10), 5 * batch]
+        inbox.deliver("detections", [(i, 1, at(i * 37 % 180), at(i), 0.9, 0.1, 1.0, None) for i in ids])
+    job = job_type(spark, folder)
+    counts = rows_read(job, inbox.stream("detections", files_per_batch=1))
+    assert len(counts) == 51 and len(set(counts[2:])) == 1 and counts[-1] < 40
+    versions = pd.Series([path.name for path in Path(folder).glob("*/version=*/bucket=*")])
+    assert versions.value_counts().max() == storage.KEPT_VERSIONS
+    if job_type is feeds.HourlyAlertCounts:
+        assert job.result().toPandas().n_alerts.sum() == 198 + 500
+    else:
+        newest = sorted(range(500), key=lambda i: (i * 37 % 180, i))[-5:]
+        assert sorted(job.result().toPandas().detection_id) == sorted([*range(-199, -1), *newest])
+
+
+def test_late_verdicts_replay_only_the_recent_past(spark, folder, inbox, rows_read):
+    inbox.deliver("detections", [(1, 1, at(0), at(0), 0.9, 0.1, 1.0, None)])
+    for start in range(0, 90, 10):
+        minutes = [start - 5, *(minute for minute in range(start, start + 10) if minute % 10 != 5)]
+        inbox.deliver("verdicts", [(minute, 1, at(minute), "BENIGN", "siem", None) for minute in minutes])
+    inbox.deliver("verdicts", [(-99, 1, at(-99), "BENIGN", "siem", None)])
+    job = feedback.QualityTracker(spark, folder, window=12, lateness=timedelta(minutes=8))
+    *usual, very_late = rows_read(job, inbox.stream("detections"), inbox.stream("verdicts", files_per_batch=1))
+    assert len(set(usual[4:])) == 1 and usual[-1] < very_late
+    assert_rows(job.result().select("n_window", "n_degradation_alerts"), [(12, 91 - 9)])
+
+
+def test_monitored_scoring_equals_pandas_and_feeds_the_monitoring_queries(
+    spark, data_dir, folder, in_pieces, detectors, baseline
+):
+    sizes = {"feed_size": 30, "quality_window": 40, "drift_window": 60}
+    limits = monitoring.MonitorLimits(shift_alert=0.5, degraded_below=0.8, **sizes)
+    make_job = partial(monitoring.MonitoredScoring, spark, folder, detectors, baseline, limits)
+    job = in_pieces(make_job, "flows", where=~on_days(TRAIN_DAYS))
+    flows = saved_scores(data_dir).sort_values(["captured_at", "flow_id"])
+    is_live, expected = ~flows.capture_day.isin(TRAIN_DAYS), []
+    usual = flows[~is_live][list(FEATURES)].mean()
+    for sensor, own in flows[is_live].groupby("sensor_id"):
+        judged, shifts = own.dropna(subset="label").tail(40), own.tail(60)[list(FEATURES)].mean() - usual
+        f1 = quality(judged.attack, judged.ensemble_or)["macro_f1"] if len(judged) >= 10 else None
+        n_shifted = int((shifts.abs() / (usual.abs() + 1e-9) >= 0.5).sum()) * (len(own) >= 50)
+        is_degraded = f1 is not None and round(f1, 9) < 0.8
+        expected.append((sensor, len(own), int(own.ensemble_or.tail(30).sum()), f1, bool(is_degraded), n_shifted))
+    status = job.result().select("sensor_id", "n_scored", "n_attacks", "macro_f1", "degraded", "n_flagged_shift")
+    assert_rows(status, expected)
+    assert job.alerts.read().where("latency_ms > 0").count() == flows[is_live].ensemble_or.sum()
+    own_feeds = QUERIES["feed_stats"](spark, folder).selectExpr("sensor_id", "n_total", "avg_latency_ms > 0")
+    assert_rows(own_feeds, [(sensor, min(n_scored, 200), True) for sensor, n_scored, *_ in expected])
+
+
+def test_limits_can_be_set_on_the_command_line(spark, tiny_dir, folder):
+    cli.main(["stream", "monitor", "--data", tiny_dir, "--output", folder, "--feed-size", "2", "--degraded-below", "2"])
+    status = spark.read.parquet(f"{folder}/status").toPandas()
+    assert status.n_total.max() == 2 and status.degraded.any() and (status.degraded == status.macro_f1.notna()).all()
 
 
 def test_resetting_empties_the_drift_windows(spark, folder, inbox, baseline):
