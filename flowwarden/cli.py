@@ -8,24 +8,24 @@ import pkgutil
 from argparse import Namespace
 from collections.abc import Sequence
 from dataclasses import fields
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden import plans
 from flowwarden.config import DEFAULTS, Settings
-from flowwarden.jobs import evaluation, lifecycle, preparation, retraining, scoring, training
+from flowwarden.jobs import batch_run, evaluation, lifecycle, preparation, retraining, scoring, training
 from flowwarden.models.detectors import Detectors
 from flowwarden.operators.cleaning import on_days, working_set
 from flowwarden.operators.drift import DriftBaseline
 from flowwarden.plans.inputs import Query
-from flowwarden.runtime import build_session, spread
+from flowwarden.runtime import OUTPUT_SETTING, build_session, setting, spread
 from flowwarden.sources.captures import CuratedFlows, list_capture_folder
 from flowwarden.sources.tables import read_table, stream_table
 from flowwarden.streaming.drift import DriftMonitor, HourlyDrift
 from flowwarden.streaming.feedback import AdaptiveThresholds, MetricSnapshots, QualityTracker, VerdictMatching
 from flowwarden.streaming.feeds import AlertQueue, HourlyAlertCounts, LatestFeed
 from flowwarden.streaming.ingest import CaptureIngest
+from flowwarden.streaming.monitoring import MonitoredScoring, MonitorLimits
 from flowwarden.streaming.scoring import LiveDetection, OutcomeCounts, RequestScoring
 
 
@@ -41,12 +41,19 @@ def available_queries() -> dict[str, Query]:
     return found
 
 
-def _settings(options: Namespace) -> Settings:
+def _chosen(kind: type, options: Namespace):
+    """A dataclass of settings, with the fields that the subcommand has options for."""
     given = vars(options)
-    return Settings(**{field.name: given[field.name] for field in fields(Settings) if field.name in given})
+    return kind(**{field.name: given[field.name] for field in fields(kind) if field.name in given})
+
+
+def _settings(options: Namespace) -> Settings:
+    return _chosen(Settings, options)
 
 
 def _flows(spark: SparkSession, options: Namespace) -> DataFrame:
+    if vars(options).get("curated"):
+        return CuratedFlows(spark, options.data).read()
     return read_table(spark, options.data, "flows", verify=True)
 
 
@@ -64,33 +71,41 @@ def _baseline(spark: SparkSession, options: Namespace) -> DriftBaseline:
     return DriftBaseline.fit(working_set(_flows(spark, options), options.train_days, labelled=False))
 
 
-def _detections(spark: SparkSession, options: Namespace):
-    return partial(read_table, spark, options.data, "detections")
-
-
+_FEEDBACK = ["detections", "verdicts"]
 # Per streaming job: its class, the tables that it follows, and what else it needs.
 _STREAMS = {
-    "ingest": (CaptureIngest, ["capture_files"], None),
-    "detect": (LiveDetection, ["flows"], _detectors),
-    "requests": (RequestScoring, ["score_requests"], _detectors),
-    "outcome-counts": (OutcomeCounts, ["flows"], _detectors),
-    "feed": (LatestFeed, ["detections"], None),
-    "alert-queue": (AlertQueue, ["detections"], None),
-    "alert-counts": (HourlyAlertCounts, ["detections"], None),
-    "sensor-drift": (DriftMonitor, ["flows"], _baseline),
-    "hourly-drift": (HourlyDrift, ["flows"], _baseline),
-    "matching": (VerdictMatching, ["detections", "verdicts"], None),
-    "quality": (QualityTracker, ["verdicts"], _detections),
-    "thresholds": (AdaptiveThresholds, ["verdicts"], _detections),
-    "snapshots": (MetricSnapshots, ["verdicts"], _detections),
+    "ingest": (CaptureIngest, ["capture_files"], []),
+    "detect": (LiveDetection, ["flows"], [_detectors]),
+    "monitor": (MonitoredScoring, ["flows"], [_detectors, _baseline]),
+    "requests": (RequestScoring, ["score_requests"], [_detectors]),
+    "outcome-counts": (OutcomeCounts, ["flows"], [_detectors]),
+    "feed": (LatestFeed, ["detections"], []),
+    "alert-queue": (AlertQueue, ["detections"], []),
+    "alert-counts": (HourlyAlertCounts, ["detections"], []),
+    "sensor-drift": (DriftMonitor, ["flows"], [_baseline]),
+    "hourly-drift": (HourlyDrift, ["flows"], [_baseline]),
+    "matching": (VerdictMatching, _FEEDBACK, []),
+    "quality": (QualityTracker, _FEEDBACK, []),
+    "thresholds": (AdaptiveThresholds, _FEEDBACK, []),
+    "snapshots": (MetricSnapshots, _FEEDBACK, []),
 }
 
 
+def _limits_for(job_type: type, limits: MonitorLimits) -> list:
+    return {
+        MonitoredScoring: [limits],
+        LatestFeed: [limits.feed_size],
+        DriftMonitor: [limits.drift_window, limits],
+        HourlyDrift: [limits],
+        QualityTracker: [limits.quality_window, limits.degraded_below],
+    }.get(job_type, [])
+
+
 def ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Load capture files into the curated table."""
     curated = CuratedFlows(spark, options.output)
     curated.upsert(spread(_deliveries(spark, options)))
-    return curated.manifest().groupBy("status").sum("n_lines", "n_dropped", "n_kept")
+    return curated.summary()
 
 
 def prepare(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -101,8 +116,7 @@ def prepare(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def train(spark: SparkSession, options: Namespace) -> DataFrame:
     """Train both detectors into a new model folder."""
-    flows = CuratedFlows(spark, options.data).read() if options.curated else _flows(spark, options)
-    return training.train(flows, options.output, _settings(options))
+    return training.train(_flows(spark, options), options.output, _settings(options))
 
 
 def evaluate(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -111,6 +125,11 @@ def evaluate(spark: SparkSession, options: Namespace) -> DataFrame:
     return evaluation.evaluate(_flows(spark, options), model_dir, options.output, _settings(options))
 
 
+def run_batch(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Ingest capture files, prepare, train and evaluate, in one go."""
+    return batch_run.ingest_to_evaluation(spread(_deliveries(spark, options)), options.output, _settings(options))
+
+
 def score_uploads(spark: SparkSession, options: Namespace) -> DataFrame:
     """Score uploaded CSV files and export the results."""
     uploads = spread(read_table(spark, options.data, "uploads"))
@@ -139,21 +158,23 @@ def run_lifecycle(spark: SparkSession, options: Namespace) -> DataFrame:
 def stream(spark: SparkSession, options: Namespace) -> DataFrame:
     """Start or resume a streaming job."""
     job_type, tables, needs = _STREAMS[options.job]
-    job = job_type(spark, options.output, *([needs(spark, options)] if needs else []))
+    limits = _limits_for(job_type, _chosen(MonitorLimits, options))
+    job = job_type(spark, options.output, *(need(spark, options) for need in needs), *limits)
     if job_type is CaptureIngest:
         streams = [_deliveries(spark, options, streaming=True)]
     else:
         streams = [stream_table(spark, options.data, name, options.files_per_batch) for name in tables]
-    if needs is _baseline:
+    if _baseline in needs:
         streams = [flows.where(~on_days(options.train_days)) for flows in streams]
     job.start(*streams, every=options.every).awaitTermination()
     return job.result()
 
 
 def query(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run a ready-made query and write its result as Parquet."""
-    available_queries()[options.name](spark, options.data).write.parquet(options.output)
-    return spark.read.parquet(options.output)
+    """Run a ready-made query into ``result``, with any models, reports and stores beside it."""
+    with setting(spark, OUTPUT_SETTING, options.output):
+        available_queries()[options.name](spark, options.data).write.parquet(f"{options.output}/result")
+    return spark.read.parquet(f"{options.output}/result")
 
 
 def _days(text: str) -> tuple[str, ...]:
@@ -179,17 +200,21 @@ def build_parser() -> argparse.ArgumentParser:
         "job": {"choices": list(_STREAMS)},
         "name": {"choices": sorted(available_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     }
+    limits = {f"--{field.name.replace('_', '-')}": field for field in fields(MonitorLimits)}
+    arguments |= {name: {"type": field.type, "default": field.default} for name, field in limits.items()}
     days = ["--train-days", "--test-days"]
+    forests = ["--forest-trees", "--isolation-trees", "--contamination", "--seed"]
     commands = {
         ingest: ["--csv-files"],
-        prepare: days,
-        train: [*days, "--curated", "--forest-trees", "--isolation-trees", "--contamination", "--seed"],
-        evaluate: [*days, "--models"],
+        prepare: [*days, "--curated"],
+        train: [*days, "--curated", *forests],
+        evaluate: [*days, "--curated", "--models"],
+        run_batch: [*days, "--csv-files", *forests],
         score_uploads: ["--models"],
         score_batches: ["--models"],
         retrain: [],
         run_lifecycle: [],
-        stream: ["job", "--models", "--csv-files", "--train-days", "--every", "--files-per-batch"],
+        stream: ["job", "--models", "--csv-files", "--train-days", "--every", "--files-per-batch", *limits],
         query: ["name"],
     }
     parser = argparse.ArgumentParser(prog="flowwarden", description="Flow analytics and intrusion detection.")

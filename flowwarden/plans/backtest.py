@@ -19,7 +19,7 @@ from flowwarden.functions.measures import MACRO, measure, measures, two_class_me
 from flowwarden.operators import bootstrap, confusion, curves, thresholds
 from flowwarden.operators.detections import score_range
 from flowwarden.plans.inputs import read_backtest
-from flowwarden.runtime import scratch_folder
+from flowwarden.runtime import output_folder
 from flowwarden.sources.storage import write_report
 from flowwarden.sources.tables import read_table
 
@@ -48,7 +48,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four decision rules ranked by macro F1, also written as CSV and JSON."""
     ranking = confusion.rank_models(_counts(spark, data_dir, FOREST, ISOLATION, EITHER, BOTH))
-    return write_report(ranking, scratch_folder(spark, "ranking"), formats=("csv", "json"))
+    return write_report(ranking, output_folder(spark, "ranking"), formats=("csv", "json"))
 
 
 def metrics_per_day(spark: SparkSession, data_dir: str) -> DataFrame:

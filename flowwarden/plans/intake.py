@@ -6,7 +6,7 @@ from flowwarden.functions.vectors import feature_vector
 from flowwarden.jobs.scoring import score_batches, score_uploads, upload_results, upload_summary
 from flowwarden.models.detectors import Detectors, load_catalog
 from flowwarden.operators.cleaning import with_classes
-from flowwarden.runtime import scratch_folder, spread
+from flowwarden.runtime import output_folder, spread
 from flowwarden.sources.captures import CuratedFlows, delivery_report
 from flowwarden.sources.requests import batch_problems
 from flowwarden.sources.tables import read_table
@@ -15,7 +15,7 @@ from flowwarden.sources.uploads import check_columns
 
 def _ingested(spark: SparkSession, data_dir: str) -> CuratedFlows:
     _, headers = load_catalog(spark, data_dir)
-    curated = CuratedFlows(spark, scratch_folder(spark, "curated"), headers)
+    curated = CuratedFlows(spark, output_folder(spark, "curated"), headers)
     curated.upsert(spread(read_table(spark, data_dir, "capture_files")))
     return curated
 
@@ -47,7 +47,7 @@ def upload_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every line of every upload with the saved detectors and export the results."""
     uploads = spread(read_table(spark, data_dir, "uploads"))
-    return score_uploads(uploads, Detectors.load(spark, data_dir), scratch_folder(spark, "uploads"))
+    return score_uploads(uploads, Detectors.load(spark, data_dir), output_folder(spark, "uploads"))
 
 
 def upload_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +64,4 @@ def validate_batch_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_batch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each flow of the JSON batches, with per-flow errors beside the results."""
     requests = spread(read_table(spark, data_dir, "score_requests"))
-    return score_batches(requests, Detectors.load(spark, data_dir), scratch_folder(spark, "batches"))
+    return score_batches(requests, Detectors.load(spark, data_dir), output_folder(spark, "batches"))

@@ -10,7 +10,7 @@ from flowwarden.functions.labels import class_name
 from flowwarden.functions.measures import MACRO
 from flowwarden.operators import adaptive, detections, feedback, site_rules
 from flowwarden.operators.cleaning import finite_flows
-from flowwarden.runtime import concurrently, scratch_folder
+from flowwarden.runtime import concurrently, output_folder
 from flowwarden.sources.outcome_table import OutcomeTable
 from flowwarden.sources.tables import read_table
 
@@ -106,7 +106,7 @@ def adaptive_threshold_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_outcomes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load detections and verdicts into a stored outcome table and list each detection's outcome."""
-    table = OutcomeTable(spark, scratch_folder(spark, "outcomes"))
+    table = OutcomeTable(spark, output_folder(spark, "outcomes"))
     logged, verdicts = _with_verdicts(spark, data_dir)
     concurrently(spark, lambda: table.add_detections(logged), lambda: table.upsert_verdicts(verdicts))
     return table.read()

@@ -12,7 +12,7 @@ from flowwarden.operators import balancing, sampling
 from flowwarden.operators.features import Scaler
 from flowwarden.operators.neighbours import nearest_others
 from flowwarden.plans.inputs import read_clean, scan_clean
-from flowwarden.runtime import concurrently, materialize, scratch_folder
+from flowwarden.runtime import concurrently, materialize, output_folder
 from flowwarden.sources.storage import Snapshots
 
 
@@ -31,7 +31,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     flows = sampling.with_holdout(_population(scan_clean(spark, data_dir)))
     split_name = F.when(F.col("held_out"), "test").otherwise("train").alias("split_name")
     membership = flows.select("flow_id", "binary_label", split_name)
-    return Snapshots(spark, scratch_folder(spark, "split")).publish(membership)
+    return Snapshots(spark, output_folder(spark, "split")).publish(membership)
 
 
 def stratified_subsample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,14 +58,14 @@ def class_quota_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training flows with random repeats of the minority, until the classes are equal."""
     train = read_clean(spark, data_dir, TRAIN_DAYS)
-    return oversample(train, scratch_folder(spark, "oversampled")).drop("features")
+    return oversample(train, output_folder(spark, "oversampled")).drop("features")
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The synthetic minority flows of a stored, balanced training table."""
     train = _scaled_train(spark, data_dir)
     balanced = balancing.with_synthetic(train, balancing.smote(train))
-    stored = Snapshots(spark, scratch_folder(spark, "smote")).publish(balanced)
+    stored = Snapshots(spark, output_folder(spark, "smote")).publish(balanced)
     return stored.where("synthetic_id IS NOT NULL").select(
         "synthetic_id", "base_flow_id", "neighbour_flow_id", "gap", "features"
     )

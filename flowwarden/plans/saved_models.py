@@ -12,7 +12,7 @@ from flowwarden.models.trees import Forest
 from flowwarden.operators.detections import coverage
 from flowwarden.operators.features import Scaler
 from flowwarden.plans.inputs import read_clean, read_flows
-from flowwarden.runtime import scratch_folder
+from flowwarden.runtime import output_folder
 
 
 def _test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,25 +32,25 @@ def score_all_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluation job: a report on both detectors and their OR ensemble."""
-    results_dir = scratch_folder(spark, "results")
+    results_dir = output_folder(spark, "results")
     return evaluation.evaluate(read_flows(spark, data_dir), data_dir, results_dir)
 
 
 def model_comparison_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two detectors side by side, one row per measure."""
-    results_dir = scratch_folder(spark, "results")
+    results_dir = output_folder(spark, "results")
     return evaluation.compare_detectors(_test_scores(spark, data_dir), results_dir)
 
 
 def ensemble_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detectors beside their OR, AND and weighted-vote ensembles."""
-    results_dir = scratch_folder(spark, "results")
+    results_dir = output_folder(spark, "results")
     return evaluation.compare_ensembles(_test_scores(spark, data_dir), results_dir)
 
 
 def anomaly_threshold_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The isolation forest's saved cut-off beside the F1-optimal and F2-optimal ones."""
-    results_dir = scratch_folder(spark, "results")
+    results_dir = output_folder(spark, "results")
     return evaluation.compare_anomaly_cutoffs(_test_scores(spark, data_dir), results_dir)
 
 

@@ -7,18 +7,20 @@ from flowwarden.config import DEFAULTS, TEST_DAYS, TRAIN_DAYS
 from flowwarden.functions.decisions import FOREST, ISOLATION, forest_flag, isolation_flag
 from flowwarden.functions.labels import class_name
 from flowwarden.jobs import training
+from flowwarden.jobs.batch_run import ingest_to_evaluation
 from flowwarden.jobs.lifecycle import run_lifecycle
 from flowwarden.jobs.preparation import prepare
 from flowwarden.jobs.retraining import DAILY_REPORT, retrain_on_drift
 from flowwarden.models import isolation, tuning
 from flowwarden.models.baselines import compare_baselines, neighbour_vote
+from flowwarden.models.binning import to_examples
 from flowwarden.models.detectors import load_catalog, save_models
-from flowwarden.models.forest import fit_forest, to_examples, with_attack_prob
+from flowwarden.models.forest import fit_forest, with_attack_prob
 from flowwarden.operators.cleaning import on_days, split_by_day
 from flowwarden.operators.confusion import label_confusion, label_report
 from flowwarden.operators.features import Scaler
 from flowwarden.plans.inputs import empty_without_clean_flows, read_clean, read_flows
-from flowwarden.runtime import materialize, scratch_folder, spread
+from flowwarden.runtime import materialize, output_folder, spread
 from flowwarden.sources.tables import read_table, stream_table
 
 _COUNTS = "n_test bigint, n_attacks bigint, tp bigint, fp bigint, fn bigint, tn bigint"
@@ -32,17 +34,16 @@ def _scaled_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return scaled.where("split_name = 'train'"), scaled.where("split_name = 'test'")
 
 
-@empty_without_clean_flows("flow_id bigint, split_name string, class_code int, scaled array<float>")
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data job: both splits, cleaned, labelled and scaled by the training days alone."""
     flows = read_table(spark, data_dir, "flows", verify=True)
-    return prepare(flows, scratch_folder(spark, "prepared"))
+    return prepare(flows, output_folder(spark, "prepared"))
 
 
 @empty_without_clean_flows(f"model_name string, n_train bigint, {_QUALITY}")
 def train_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job: train and save both detectors and summarise their test quality."""
-    return training.train(read_flows(spark, data_dir), scratch_folder(spark, "models"))
+    return training.train(read_flows(spark, data_dir), output_folder(spark, "models"))
 
 
 @empty_without_clean_flows(
@@ -52,7 +53,7 @@ def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the supervised detector and give every test flow an attack probability."""
     flows = read_clean(spark, data_dir)
     forest = fit_forest(to_examples(flows.where(on_days(TRAIN_DAYS))))
-    save_models(scratch_folder(spark, "models"), {FOREST: forest})
+    save_models(output_folder(spark, "models"), {FOREST: forest})
     return with_attack_prob(flows.where(on_days(TEST_DAYS)), forest).select(
         "flow_id", "binary_label", "attack_prob", class_name(forest_flag()).alias("prediction")
     )
@@ -70,7 +71,7 @@ def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     walked = isolation.with_path_length(flows, forest).select(*identity, "is_attack", "path_length")
     walked = materialize(walked)
     (offset,) = isolation.score_offsets(walked.where(is_normal), [DEFAULTS.contamination])
-    save_models(scratch_folder(spark, "models"), {ISOLATION: forest}, offset=offset)
+    save_models(output_folder(spark, "models"), {ISOLATION: forest}, offset=offset)
     scored = walked.select(*identity, isolation.anomaly_score(offset).alias("if_score"))
     return scored.withColumn("prediction", class_name(isolation_flag()))
 
@@ -82,7 +83,7 @@ def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The isolation forest's test quality at each candidate contamination."""
-    table = training.tune_contamination(read_flows(spark, data_dir), scratch_folder(spark, "models"))
+    table = training.tune_contamination(read_flows(spark, data_dir), output_folder(spark, "models"))
     return table.drop("score_offset")
 
 
@@ -93,7 +94,7 @@ def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def cross_day_drift_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """How detectors trained on Monday and Tuesday decay as new attack types appear."""
-    return training.study_decay(read_flows(spark, data_dir), scratch_folder(spark, "results"))
+    return training.study_decay(read_flows(spark, data_dir), output_folder(spark, "results"))
 
 
 @empty_without_clean_flows(
@@ -108,7 +109,7 @@ def port_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def multiclass_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training-day flow's attack type as named by a forest, a fifth of them held out."""
     flows = read_clean(spark, data_dir, TRAIN_DAYS)
-    return training.study_attack_naming(flows, scratch_folder(spark, "results"))
+    return training.study_attack_naming(flows, output_folder(spark, "results"))
 
 
 def multiclass_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +127,7 @@ def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty cross-validated random settings of the forest; the best is refitted and saved."""
     trials, best = tuning.random_search(read_clean(spark, data_dir, TRAIN_DAYS))
-    save_models(scratch_folder(spark, "models"), {FOREST: best})
+    save_models(output_folder(spark, "models"), {FOREST: best})
     return trials
 
 
@@ -150,7 +151,14 @@ def knn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_clean_flows(DAILY_REPORT)
 def drift_triggered_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk through the days, retraining and registering the forest after significant drift."""
-    return retrain_on_drift(read_flows(spark, data_dir), scratch_folder(spark, "retraining"))
+    return retrain_on_drift(read_flows(spark, data_dir), output_folder(spark, "retraining"))
+
+
+def raw_files_to_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the capture files, prepare and train on the first days, and report on the later ones."""
+    _, headers = load_catalog(spark, data_dir)
+    deliveries = spread(read_table(spark, data_dir, "capture_files"))
+    return ingest_to_evaluation(deliveries, output_folder(spark, "batch"), feature_headers=headers)
 
 
 def raw_files_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +166,7 @@ def raw_files_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     _, headers = load_catalog(spark, data_dir)
     deliveries = spread(read_table(spark, data_dir, "capture_files"))
     arriving = stream_table(spark, data_dir, "flows")
-    alerts = run_lifecycle(deliveries, arriving, scratch_folder(spark, "lifecycle"), headers)
+    alerts = run_lifecycle(deliveries, arriving, output_folder(spark, "lifecycle"), headers)
     return alerts.select(
         "flow_id",
         "alert_id",

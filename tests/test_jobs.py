@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from flowwarden import cli
 from flowwarden.config import TEST_DAYS, TRAIN_DAYS, WEEKDAYS
 from flowwarden.errors import EmptyInputError, MissingArtifactError, MissingColumnsError
-from flowwarden.jobs import preparation, retraining
+from flowwarden.jobs import evaluation, preparation, retraining
 from flowwarden.models.detectors import Detectors
 from flowwarden.models.forest import ForestSpec
 from flowwarden.schema import FEATURES
 from flowwarden.sources.registry import Registry
 from flowwarden.sources.tables import read_table
+from tests.by_hand import quality
 from tests.support import NAN, QUERIES, clean_with_pandas, flow, table
 
 
@@ -23,6 +24,14 @@ def report(folder: str, name: str) -> pd.DataFrame:
     return pd.read_csv(max(Path(folder).glob(f"{name}/csv/*/*.csv")), index_col=0)
 
 
+def drop_folder(data_dir: str, parent: Path) -> str:
+    files = pd.read_parquet(f"{data_dir}/capture_files.parquet").sort_values(["arrived_at", "file_id"])
+    (parent / "drop").mkdir()
+    for file in files.itertuples():
+        (parent / "drop" / file.file_name).write_bytes((file.csv_text or "").encode())
+    return str(parent / "drop")
+
+
 def test_prepared_flows_are_scaled_by_the_training_days_alone(spark, tiny_dir):
     prepared = QUERIES["prepare_training_data"](spark, tiny_dir).toPandas().set_index("flow_id").sort_index()
     flows = clean_with_pandas(tiny_dir, WEEKDAYS)
@@ -37,6 +46,9 @@ def test_preparation_fails_on_an_empty_split_or_a_missing_column(spark, tmp_path
     flows = table(spark, "flows", [flow(1), flow(2, "Friday", idle_min=NAN)])
     with pytest.raises(EmptyInputError, match="test"):
         preparation.prepare(flows, folder)
+    flows.where("flow_id = 2").write.parquet(f"{tmp_path}/unclean/flows.parquet")
+    with pytest.raises(EmptyInputError, match="train"):
+        QUERIES["prepare_training_data"](spark, f"{tmp_path}/unclean")
     flows.drop("idle_max").write.parquet(f"{tmp_path}/flows.parquet")
     with pytest.raises(MissingColumnsError, match="idle_max"):
         cli.main(["prepare", "--data", str(tmp_path), "--output", folder])
@@ -51,12 +63,39 @@ def test_a_later_run_scores_like_the_training_run(spark, tiny_dir, tmp_path, fol
     trained, evaluated = report(models, "test_quality").macro_f1, report(folder, "evaluation").macro_f1
     assert trained["random_forest"] == evaluated["RandomForest"]
     assert trained["isolation_forest"] == evaluated["IsolationForest"]
-    assert Detectors.load(spark, models).forest.n_trees == 9
+    saved = Detectors.load(spark, models)
+    assert (saved.forest.n_trees, saved.metadata["seed"], saved.metadata["train_days"]) == (9, 42, list(TRAIN_DAYS))
+    saved.save(f"{models}-copy", owner="night shift")
+    assert {"owner", "contamination", "feature_fingerprint"} < set(Detectors.load(spark, f"{models}-copy").metadata)
     assert len(list(Path(folder).glob("scaled_test/*/*"))) == 1
     with pytest.raises(FileExistsError):
         cli.main(train)
 
 
+def test_changed_features_are_evaluated_anew(spark, tiny_dir, folder):
+    flows = read_table(spark, tiny_dir, "flows")
+    changed = flows.withColumns({name: F.col(name) * 50 for name in FEATURES})
+    runs = (flows, folder), (changed, folder), (changed, f"{folder}-fresh")
+    before, after, fresh = (sorted(evaluation.evaluate(rows, tiny_dir, results).collect()) for rows, results in runs)
+    assert before != after == fresh
+
+
+def test_csv_files_lead_to_the_same_report_stage_by_stage_and_in_one_go(spark, data_dir, tmp_path, folder):
+    drop, curated, models = drop_folder(data_dir, tmp_path), f"{folder}/curated", f"{folder}/models"
+    small = ["--forest-trees", "9", "--isolation-trees", "9"]
+    cli.main(["ingest", "--csv-files", "--data", drop, "--output", curated])
+    cli.main(["prepare", "--curated", "--data", curated, "--output", f"{folder}/prepared"])
+    cli.main(["train", "--curated", "--data", curated, "--output", models, *small])
+    cli.main(["evaluate", "--curated", "--data", curated, "--models", models, "--output", folder])
+    cli.main(["run-batch", "--csv-files", "--data", drop, "--output", folder, *small])
+    staged, at_once = report(folder, "evaluation"), report(folder, "runs/*/evaluation")
+    pd.testing.assert_frame_equal(staged, at_once, atol=0.01)
+    tp, fp, fn, tn = at_once.loc["RandomForest", ["tp", "fp", "fn", "tn"]].astype(int)
+    truth, flagged = (np.repeat(cells, [tp, fp, fn, tn]) > 0 for cells in ([1, 0, 1, 0], [1, 1, 0, 0]))
+    assert at_once.macro_f1["RandomForest"] == pytest.approx(quality(truth, flagged)["macro_f1"])
+    assert len(truth) == spark.read.parquet(f"{folder}/prepared/scaled").where("split_name = 'test'").count()
+
+
 def test_loading_names_the_missing_part(spark, tiny_dir, folder):
     with pytest.raises(MissingArtifactError, match="scaler"):
         Detectors.load(spark, folder)
@@ -69,12 +108,9 @@ def test_loading_names_the_missing_part(spark, tiny_dir, folder):
 
 @pytest.mark.parametrize("command", [["ingest"], ["stream", "ingest"]], ids=" ".join)
 def test_ingesting_a_folder_twice_stores_it_once(spark, tiny_dir, tmp_path, folder, command):
-    files = pd.read_parquet(f"{tiny_dir}/capture_files.parquet").sort_values(["arrived_at", "file_id"])
-    (tmp_path / "drop").mkdir()
-    for file in files.itertuples():
-        (tmp_path / "drop" / file.file_name).write_bytes((file.csv_text or "").encode())
+    drop = drop_folder(tiny_dir, tmp_path)
     for _ in range(2):
-        cli.main([*command, "--csv-files", "--data", str(tmp_path / "drop"), "--output", folder])
+        cli.main([*command, "--csv-files", "--data", drop, "--output", folder])
     n_kept = QUERIES["capture_file_report"](spark, tiny_dir).agg(F.sum("n_kept")).first()[0]
     assert spark.read.parquet(f"{folder}/lines").count() == n_kept
 
@@ -93,8 +129,11 @@ def test_retraining_resumes_at_the_next_unfinished_day(spark, data_dir, folder):
     assert entries[["f1", "feature_fingerprint"]].notna().all(axis=None)
 
 
-def test_the_life_cycle_raises_explained_alerts_on_unseen_attacks(spark, data_dir):
-    alerts = QUERIES["raw_files_to_alerts"](spark, data_dir).toPandas().set_index("flow_id")
+def test_the_life_cycle_raises_explained_alerts_on_unseen_attacks(spark, data_dir, folder):
+    cli.main(["query", "raw_files_to_alerts", "--data", data_dir, "--output", folder])
+    alerts = pd.read_parquet(f"{folder}/result").set_index("flow_id")
+    registry = Registry(spark, f"{folder}/lifecycle/registry")
+    assert Detectors.load(spark, registry.model_dir(registry.best("detectors").model_version)).forest.n_trees == 150
     flows = clean_with_pandas(data_dir, WEEKDAYS)
     confident = flows.index.isin(alerts.index[alerts.attack_prob > 0.7])
     assert flows.index.isin(alerts.index)[flows.label != "BENIGN"].mean() > 0.75
