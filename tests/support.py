@@ -103,3 +103,18 @@ def assert_matches_sql(frame, name: str, data_dir) -> None:
 def plan_of(frame, capsys) -> str:
     frame.explain("formatted")
     return capsys.readouterr().out
+
+
+@contextmanager
+def executed_plans(spark):
+    """Collects the plans of all that runs in the block, also of checkpoints, writes and micro-batches."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_execution() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    before = last_execution()
+    yield plans
+    executions = map(history.execution, range(before + 1, last_execution() + 1))
+    plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]

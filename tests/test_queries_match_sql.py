@@ -1,18 +1,24 @@
-"""Every deterministic query against its DuckDB version."""
+"""Every deterministic query against its DuckDB version, and the reports also against pandas."""
 
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from tests.support import INF, NAN, QUERIES, assert_matches_sql, at, flow, plan_of, sql_version, table
+from flowwarden.runtime import materialize
+from tests import by_hand
+from tests.support import INF, NAN, QUERIES, assert_matches_sql, at, executed_plans, flow, sql_version, table
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_version(name)])
-def test_on_sample_data(spark, data_dir, capsys, name):
-    result = QUERIES[name](spark, data_dir)
+def test_on_sample_data(spark, data_dir, name):
+    with executed_plans(spark) as plans:
+        result = materialize(QUERIES[name](spark, data_dir))
+    assert plans and not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
     assert_matches_sql(result, name, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result, capsys))
+    if recompute := getattr(by_hand, name, None):
+        by_hand.assert_same(result.toPandas(), pd.DataFrame(recompute(data_dir)))
 
 
 @pytest.fixture(scope="module")
