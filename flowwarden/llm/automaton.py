@@ -8,11 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from flowwarden.llm.arrays import list_array, offsets_of, ranges, struct_array
+from flowwarden.llm.arrays import binary_array, list_array, offsets_of, ranges, raw_bytes, struct_array
 from flowwarden.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
 
 SPANS = "array<struct<first_word: bigint, end_word: bigint, first_byte: bigint, end_byte: bigint>>"
-MATCHES = f"n_words bigint, longest_match bigint, spans {SPANS}, item_ids array<string>"
+MATCHES = f"n_words bigint, longest_match bigint, spans {SPANS}, item_ids array<string>, rejoins boolean"
 
 
 class _Builder:
@@ -93,7 +93,18 @@ class ItemAutomaton:
         self._freeze_windows(holders)
 
     def match(self, texts: pa.Array) -> pa.StructArray:
-        """The ``MATCHES`` of each text; spans are the disjoint stretches that windows cover."""
+        """The ``MATCHES`` of each text.
+
+        Spans are the disjoint stretches that windows cover. ``rejoins`` tells whether cutting them
+        out would bring a new window together.
+        """
+        found = self._find(texts)
+        is_hit = found["spans"].value_lengths().to_numpy() > 0
+        rejoins = np.zeros(len(texts), bool)
+        rejoins[is_hit] = self._find(_without(texts.filter(is_hit), found["spans"].filter(is_hit)))["longest_match"] > 0
+        return struct_array(**found, rejoins=rejoins)
+
+    def _find(self, texts: pa.Array) -> dict:
         words = split_words(texts, ASCII_NON_ALPHANUMERIC)
         tokens = pc.index_in(words.distinct, self.vocabulary).fill_null(-1).to_numpy()[words.codes]
         positions, states, lengths = self._stream(tokens, *self._promising_runs(tokens, words.offsets))
@@ -103,7 +114,7 @@ class ItemAutomaton:
         owners = np.searchsorted(words.offsets, positions, "right") - 1
         longest = np.zeros(len(texts), np.int64)
         np.maximum.at(longest, owners, lengths)
-        return struct_array(
+        return dict(
             n_words=np.diff(words.offsets),
             longest_match=longest,
             spans=_covered(words, owners, positions + 1 - (self.windows[windows] & 0xFFFFFFFF), positions + 1),
@@ -195,3 +206,11 @@ def _covered(words: Words, owners: np.ndarray, starts: np.ndarray, stops: np.nda
         end_byte=words.ends[stops - 1],
     )
     return list_array(spans, np.searchsorted(owners, np.arange(len(words.offsets))))
+
+
+def _without(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
+    data, offsets = raw_bytes(texts)
+    starts, ends = (spans.flatten().field(name).to_numpy() for name in ("first_byte", "end_byte"))
+    stays = np.ones(len(data), bool)
+    stays[ranges(offsets[spans.value_parent_indices().to_numpy()] + starts, ends - starts)] = False
+    return binary_array(data[stays], offsets_of(stays)[offsets]).view(pa.string())

@@ -86,9 +86,11 @@ class Benchmark:
         found = self._search(spread(_packed(documents)), F.col("row.text"), "found")
         spans = F.col("found.spans")
         cut = found.withColumn("cut", _cut(F.col("row.text"), spans))
-        kept = self._search(cut, F.col("cut"), "found_again").where(
-            (_words_in(spans) <= max_hit_share * F.col("found.n_words")) & (F.size("found_again.spans") == 0)
-        )
+        rejoins = F.col("found.rejoins")
+        if len(self._automata) > 1:
+            # No single part knows all cuts, so the cut texts are searched anew.
+            cut, rejoins = self._search(cut, F.col("cut"), "again"), F.size("again.spans") > 0
+        kept = cut.where((_words_in(spans) <= max_hit_share * F.col("found.n_words")) & ~rejoins)
         changes = {"text": F.coalesce("cut", "row.text")}
         if "n_chars" in documents.columns:
             n_chars = F.length("cut").cast(documents.schema["n_chars"].dataType)
@@ -151,6 +153,7 @@ def _merged(matches: Column) -> Column:
         F.array_max(matches["longest_match"]).alias("longest_match"),
         F.aggregate(F.sort_array(F.flatten(matches["spans"])), F.array().cast(SPANS), add_span).alias("spans"),
         F.flatten(matches["item_ids"]).alias("item_ids"),
+        F.lit(None).cast("boolean").alias("rejoins"),
     )
 
 

@@ -23,6 +23,15 @@ def text_or_empty(column: Column | str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a few megabytes at a time, unless it has a limit of its own.
+
+    The JVM and each Python worker keep buffers of several times the largest batch they have seen.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(name, spark.conf.get(name, None) or "3500k")
+
+
 def map_texts(
     kernel: Callable[[pa.Array], pa.Array],
     returns: str,
@@ -38,6 +47,7 @@ def map_texts(
     def text_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(kernel, slices(texts, slice_bytes))
+        pa.default_memory_pool().release_unused()
 
     # Unless told that it may not, Catalyst copies the call into each filter on its result.
     return text_kernel.asNondeterministic()(F.make_valid_utf8(text_or_empty(text)))

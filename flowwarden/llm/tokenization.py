@@ -17,7 +17,7 @@ from flowwarden.runtime import BROADCAST_BYTES
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Larger than usual: the more text a slice has, the more of its words are repeats.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 class BpeTokenizer:
