@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.llm.decontamination import Benchmark
 from flowwarden.llm.exact_dedup import drop_exact_duplicates
-from flowwarden.llm.frames import read_corpus_table
+from flowwarden.llm.frames import limit_arrow_batches, read_corpus_table
 from flowwarden.llm.language_id import LanguageIdentifier
 from flowwarden.llm.near_dedup import drop_near_duplicates
 from flowwarden.llm.tokenization import BpeTokenizer
@@ -19,6 +19,7 @@ from flowwarden.sources.storage import Snapshots
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop the texts that fit none of them or have no letter."""
+    limit_arrow_batches(spark)
     return LanguageIdentifier.fit(docs).drop_rejected(docs)
 
 
@@ -29,16 +30,19 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by 80% similarity of five-word shingles, keep the row with the smallest id."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages of the ``benchmark`` table, and drop documents that are mostly those."""
+    limit_arrow_batches(spark)
     return Benchmark(read_corpus_table(spark, sf_dir, "benchmark")).decontaminate(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by ``n_tokens``, ``token_ids`` and ``decoded``, the text those ids stand for."""
+    limit_arrow_batches(spark)
     return BpeTokenizer(spark).encode(docs, round_trip=True).drop("text")
 
 
