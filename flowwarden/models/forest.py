@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.config import SEED
 from flowwarden.errors import EmptyInputError
-from flowwarden.functions.vectors import to_matrix
+from flowwarden.functions.vectors import to_lists, to_matrix
 from flowwarden.models.binning import N_BINS, Examples, to_examples
 from flowwarden.models.growth import DEEPEST, Grower, Members, bootstrap
 from flowwarden.models.trees import NODES_PER_SHARD, Forest, Trees, pack_nodes, with_leaf_means, with_tree_means
@@ -38,6 +38,7 @@ from flowwarden.schema import NODES_TYPE
 _ROWS_PER_STEP = 1 << 17
 _NODE = ("node", "feature_pos", "last_bin", "cover", "node_value")
 _NODE_FIELDS = "node bigint, feature_pos bigint, last_bin bigint, cover double, node_value double"
+_TREES = f"tree_id bigint, nodes {NODES_TYPE}"
 _SUBTREES = f"tree_id bigint, root bigint, subtree array<struct<{_NODE_FIELDS}>>"
 _TALLIES = "tree bigint, node bigint, class_no bigint, slots array<bigint>, draws array<double>"
 
@@ -148,19 +149,22 @@ class _Plantation:
                 dealt = rows.take(members.row).append_column("tree", [np.full(len(members.row), tree)])
                 yield from dealt.append_column("root", [nodes[members.owner]]).to_batches()
 
-    def finish(self, stride: int, key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        """Grow the subtree of a cell, in its own tree and in every ``stride``-th tree after it."""
-        (first, root), bins = (part.as_py() for part in key), _bins_of(rows).T.copy()
-        step, parts = max(_ROWS_PER_STEP // len(rows), 1), []
-        for _, alike in groupby(range(first, len(self.seeds), stride), lambda tree: id(self.growers[tree])):
-            for trees in map(np.array, batched(alike, step)):
-                nodes = self.growers[trees[0]].grow(bins, self._draw(trees, rows), self.seeds[trees], root)
-                parts.append(nodes.assign(tree=trees[nodes.tree]))
-        nodes = pd.concat(parts).sort_values("tree", kind="stable")
-        trees, starts = np.unique(nodes.tree, return_index=True)
-        structs = pa.StructArray.from_arrays([nodes[name].to_numpy() for name in _NODE], _NODE)
-        subtrees = pa.ListArray.from_arrays([*starts, len(nodes)], structs)
-        return pa.table({"tree_id": trees, "root": np.full(len(trees), root), "subtree": subtrees})
+    def finish(self, key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        """Grow the subtree of a cell."""
+        tree, root = (np.array([part.as_py()]) for part in key)
+        nodes = self.growers[tree[0]].grow(_bins_of(rows).T.copy(), self._draw(tree, rows), self.seeds[tree], root[0])
+        subtree = pa.StructArray.from_arrays([nodes[name].to_numpy() for name in _NODE], _NODE)
+        return pa.table({"tree_id": tree, "root": root, "subtree": to_lists(subtree, 1)})
+
+    def grow_whole(self, tree_ids: range, rows: pa.Table) -> pa.Table:
+        """Grow trees whose roots are cells. They all have the same rows, so several grow at a time."""
+        bins, packed = _bins_of(rows).T.copy(), []
+        for _, alike in groupby(tree_ids, lambda tree: id(self.growers[tree])):
+            for trees in map(np.array, batched(alike, max(_ROWS_PER_STEP // len(rows), 1))):
+                nodes = self.growers[trees[0]].grow(bins, self._draw(trees, rows), self.seeds[trees], root=1)
+                tree_of, *columns = (nodes[name].to_numpy() for name in ("tree", *_NODE[1:]))
+                packed += [self._pack(*(column[tree_of == at] for column in columns)) for at in range(len(trees))]
+        return pa.table({"tree_id": tree_ids, "nodes": pa.concat_arrays(packed)})
 
     def graft(self, trunks: Broadcast, key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         """One row of a tree: its trunk with some subtrees. The rows of a tree add up to it.
@@ -176,8 +180,11 @@ class _Plantation:
             trunk = trunk.assign(node_value=0.0)
             below.node_value -= below.node_value.to_numpy()[sizes.cumsum() - sizes].repeat(sizes)
         _, level_order = np.unique(np.concatenate([below.node, trunk.node]), return_index=True)
-        feature, last_bin, cover, value = (np.concatenate([below[n], trunk[n]])[level_order] for n in _NODE[1:])
-        return pa.table({"tree_id": [tree], "nodes": pack_nodes(feature, self.cuts[feature, last_bin], cover, value)})
+        columns = (np.concatenate([below[name], trunk[name]])[level_order] for name in _NODE[1:])
+        return pa.table({"tree_id": [tree], "nodes": self._pack(*columns)})
+
+    def _pack(self, feature: np.ndarray, last_bin: np.ndarray, cover: np.ndarray, value: np.ndarray) -> pa.ListArray:
+        return pack_nodes(feature, self.cuts[feature, last_bin], cover, value)
 
     def _chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held = []
@@ -229,23 +236,28 @@ def _grow_trunks(rows: DataFrame, n_rows: int, plantation: _Plantation, trees: S
         trunks.destroy()
 
 
-def _grow_trees(
+def _grow_small_trees(rows: DataFrame, plantation: _Plantation) -> DataFrame:
+    """The tree table if the rows fit a task: each core gets one copy of them and a share of the trees."""
+    n_trees = len(plantation.seeds)
+    n_shares = min(n_trees, n_cores(rows.sparkSession))
+
+    def grow(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
+        return plantation.grow_whole(range(key[0].as_py(), n_trees, n_shares), cell)
+
+    copies = rows.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+    return materialize(copies.repartitionById(n_shares, "share").groupBy("share").applyInArrow(grow, _TREES))
+
+
+def _grow_large_trees(
     rows: DataFrame, n_rows: int, plantation: _Plantation, trees: Sequence[int], row_nodes: int
 ) -> DataFrame:
-    """The tree table of these trees."""
+    """The tree table of these trees, from their trunks and the subtrees of their cells."""
     spark, trunks = rows.sparkSession, _grow_trunks(rows, n_rows, plantation, trees)
-    if n_rows <= plantation.cell_rows:
-        # All roots have the same rows, so a task can grow many trees from one copy.
-        stride = min(len(trees), n_cores(spark))
-        cells = rows.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(stride - 1))))
-        cells = cells.withColumn("root", F.lit(1)).repartitionById(stride, "tree")
-    else:
-        stride = len(plantation.seeds)
-        cells = rows.mapInArrow(partial(plantation.deal, trunks), f"{rows.schema.toDDL()}, tree bigint, root bigint")
-        cells = cells.repartition(n_tasks(spark), "tree", "root")
+    cells = rows.mapInArrow(partial(plantation.deal, trunks), f"{rows.schema.toDDL()}, tree bigint, root bigint")
+    cells = cells.repartition(n_tasks(spark), "tree", "root")
 
     def finish(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
-        return plantation.finish(stride, key, cell)
+        return plantation.finish(key, cell)
 
     def graft(key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
         return plantation.graft(trunks, key, parts)
@@ -256,7 +268,7 @@ def _grow_trees(
     places = subtrees.select("tree_id", "root", F.floor(before / row_nodes).alias("part"))
     bare = small_table(spark, [(tree, 0, [], 0) for tree in trees], f"{_SUBTREES}, part bigint")
     parts = subtrees.join(places, ["tree_id", "root"]).union(bare).repartition(n_tasks(spark), "tree_id", "part")
-    return materialize(parts.groupBy("tree_id", "part").applyInArrow(graft, f"tree_id bigint, nodes {NODES_TYPE}"))
+    return materialize(parts.groupBy("tree_id", "part").applyInArrow(graft, _TREES))
 
 
 def fit_forest(
@@ -292,11 +304,13 @@ def fit_forest(
     seeds = np.concatenate([np.random.default_rng(spec.seed).integers(1 << 62, size=spec.n_trees) for spec in specs])
     plantation = _Plantation([growers[at] for at in _spec_numbers(specs)], seeds, examples.cuts, partitioning.cell_rows)
 
+    if n_rows <= partitioning.cell_rows:
+        return Forest(_grow_small_trees(rows, plantation))
     # The trunks of one wave of trees fit a broadcast, given how many large nodes a level can have.
-    per_level = n_flows.sum() / partitioning.cell_rows if n_rows > partitioning.cell_rows else 0
+    per_level = n_flows.sum() / partitioning.cell_rows
     trunk_nodes = 1 + 2 * sum(min(2**depth, per_level) for depth in range(max(spec.depth_limit for spec in specs)))
     waves = batched(range(len(seeds)), math.ceil(NODES_PER_SHARD / trunk_nodes))
-    tables = [_grow_trees(rows, n_rows, plantation, wave, partitioning.row_nodes) for wave in waves]
+    tables = [_grow_large_trees(rows, n_rows, plantation, wave, partitioning.row_nodes) for wave in waves]
     return Forest(reduce(DataFrame.union, tables))
 
 
