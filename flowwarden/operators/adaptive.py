@@ -51,10 +51,14 @@ class Controller:
     warm_up: int = 20
 
     def advance(self, starts: pa.StructArray, steps: pa.ListArray) -> pa.StructArray:
-        """Run many segments in lockstep; gives each one's ``end`` state, ``flags`` and new ``levels``.
-
-        A row of the matrices is a segment: the window that it starts with, then its own outcomes.
-        """
+        """Each segment's ``end`` state, ``flags`` and new ``levels``; those of like length run together."""
+        size_class = np.frexp(steps.value_lengths().to_numpy())[1] // 2
+        groups = [np.flatnonzero(size_class == each) for each in np.unique(size_class)]
+        runs = pa.concat_arrays([self._in_lockstep(starts.take(group), steps.take(group)) for group in groups])
+        return runs.take(np.concatenate(groups).argsort())
+
+    def _in_lockstep(self, starts: pa.StructArray, steps: pa.ListArray) -> pa.StructArray:
+        """A row of the matrices is a segment: the window that it starts with, then its own outcomes."""
         window, lengths = self.window, steps.value_lengths().to_numpy()
         is_step, outcomes = _filled(steps, lengths.max()), steps.flatten()
         kinds = np.full((len(steps), window + lengths.max()), _NOTHING, np.int32)
