@@ -1,6 +1,8 @@
 """Session helpers: shared scratch space, lineage cuts and size-checked broadcasts."""
 
+import atexit
 import posixpath
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -43,7 +45,7 @@ def build_session(app_name: str = "flowwarden") -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, visible to every executor.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -53,7 +55,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="flowwarden-"))
+        temporary = tempfile.mkdtemp(prefix="flowwarden-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 

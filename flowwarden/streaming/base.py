@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowwarden.operators.joins import lookup_join
 from flowwarden.operators.ordered import newest
+from flowwarden.runtime import n_cores, setting
 from flowwarden.sources.storage import Log, StateTable, bucket_of
 
 
@@ -46,14 +47,11 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Runs at the interval ``every``, or else until the backlog is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .foreachBatch(self.store)
-            .start()
-        )
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        # State partitions are never merged, so without a configured width there is one per core.
+        width = "spark.sql.shuffle.partitions"
+        with setting(self.spark, width, self.spark.conf.get(width, None) or n_cores(self.spark)):
+            return writer.foreachBatch(self.store).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
