@@ -1,35 +1,60 @@
 """Connected components of a graph that is given as a table of links."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.operators.joins import lookup_join
-from flowwarden.runtime import materialize
+from flowwarden.runtime import materialize, materialize_counted
+
+LINKS_PER_TASK = 1_000_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """(``node``, ``root``) for every node that can reach a smaller one; ``root`` is the smallest.
 
-    ``links`` has two columns of node ids. Each pass applies both star operations of Kiveris et al.
-    (2014), so a path of n nodes takes about log n passes and the number of edges never grows.
-    Minima are pre-aggregated and hubs are salted, so no task sees all neighbours of a node.
+    ``links`` has two columns of node ids. Each task first reduces a bounded share of them to stars.
+    Then each pass applies both star operations of Kiveris et al. (2014) across tasks, so a path of
+    n nodes takes about log n passes and the number of edges never grows. Minima are pre-aggregated
+    and hubs are salted, so no task has to hold all neighbours of a node.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")
+    links, n_edges = materialize_counted(links.toDF("node", "root"))
+    if not n_edges:
+        return links
+    edges = materialize(links.repartition(math.ceil(n_edges / links_per_task)).mapInArrow(_stars, links.schema))
     while True:
         lowest = materialize(edges.groupBy("node").agg(F.min("root").alias("lowest")))
         # A node keeps its lowest neighbour, and hands its other lower neighbours over to that one.
         is_spare = F.col("root") != F.col("lowest")
-        hooked = lookup_join(edges, lowest, ["node"], "root").select(
+        hooked = lookup_join(edges, lowest, ["node"], "root", n_keys=n_edges).select(
             F.when(is_spare, F.col("root")).otherwise(F.col("node")).alias("node"),
             F.col("lowest").alias("root"),
             is_spare.alias("moved"),
         )
         # Then every edge skips its lower end, if that has a lower neighbour itself.
-        edges = materialize(
-            lookup_join(hooked, lowest.withColumnRenamed("node", "root"), ["root"], "node", "left")
+        skipped = (
+            lookup_join(hooked, lowest.withColumnRenamed("node", "root"), ["root"], "node", "left", n_edges)
             .groupBy("node", F.coalesce("lowest", "root").alias("root"))
             .agg(F.bool_or(F.col("moved") | F.col("lowest").isNotNull()).alias("moved"))
         )
-        if not edges.where("moved").count():
+        edges, n_edges, n_moved = materialize_counted(skipped, F.col("moved"))
+        if not n_moved:
             return edges.drop("moved")
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node of a partition to the smallest node that it reaches within the partition."""
+    if not (batches := list(batches)):
+        return
+    nodes, ends = np.unique([column.to_numpy() for column in pa.concat_batches(batches)], return_inverse=True)
+    root = np.arange(len(nodes))
+    while (ends := root[ends[:, root[ends[0]] != root[ends[1]]]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    is_leaf = root != np.arange(len(nodes))
+    yield pa.record_batch({"node": nodes[is_leaf], "root": nodes[root[is_leaf]]})

@@ -21,12 +21,12 @@ from flowwarden.llm.components import connected_components
 from flowwarden.llm.frames import keep_winners, map_texts, row_key
 from flowwarden.llm.sketches import SUMMARY, Similarity, least_differences
 from flowwarden.operators.joins import lookup_join
-from flowwarden.runtime import broadcast_if_small, materialize, n_tasks, spread
+from flowwarden.runtime import broadcast_if_small, fits_broadcast, materialize, materialize_counted, n_tasks, spread
 
 BLOCK_NODES = 256
-_EFFORT_GROWTH = 16
+_EFFORT_GROWTH = 256
 _PAIRS_AT_ONCE = 1 << 18
-_PROPOSAL = "bucket bigint, component bigint, node bigint, other_component bigint, other bigint, distance double"
+_PROPOSAL = "bucket bigint, component bigint, node bigint, other_component bigint, other bigint, doubt double"
 
 
 def near_duplicates(
@@ -51,21 +51,24 @@ def _classify(documents: DataFrame, similarity: Similarity, block_nodes: int) ->
     keyed = documents.select(row_key().alias("key"), "text")
     summary = map_texts(similarity.summarise, SUMMARY).alias("summary")
     rows = materialize(spread(keyed).select("key", summary).select("key", "summary.*"))
+    of_the_set = (F.first(name).alias(name) for name in ("n_shingles", "parity", "buckets"))
     nodes = materialize(
         rows.where("n_shingles > 0")
         .groupBy("fingerprint")
-        .agg(_first_key().alias("key"), *(F.first(name).alias(name) for name in ("n_shingles", "parity", "buckets")))
+        .agg(_first_key().alias("key"), F.count("*").alias("n_rows"), *of_the_set)
         .withColumn("node", F.monotonically_increasing_id())
     )
-    labels = _link(nodes, keyed, similarity, block_nodes)
+    labels, n_labels = _link(nodes, keyed, similarity, block_nodes)
 
-    grouped = materialize(nodes.select("node", "fingerprint", "key").join(labels, "node"))
-    winners = materialize(grouped.groupBy("component").agg(_first_key().alias("winner")))
-    linked = lookup_join(grouped, winners, ["component"], "node").select("fingerprint", "winner")
-    alone = nodes.join(labels, "node", "left_anti").select("fingerprint", F.col("key").alias("winner"))
-    named = lookup_join(rows.drop("parity", "buckets"), linked.union(alone), ["fingerprint"], "key", "left")
+    grouped, n_grouped = materialize_counted(
+        nodes.join(broadcast_if_small(labels, n_labels), "node", "left")
+        .where("component IS NOT NULL OR n_rows > 1")
+        .select("fingerprint", "key", F.coalesce("component", "node").alias("component"))
+    )
+    winners = grouped.groupBy("component").agg(_first_key().alias("winner"))
+    winners = lookup_join(grouped, winners, ["component"], "key", n_keys=n_grouped).select("fingerprint", "winner")
     winner = F.coalesce("winner", "key")
-    return named.select(
+    return lookup_join(rows, winners, ["fingerprint"], "key", "left", n_grouped).select(
         "key.doc_id",
         "n_shingles",
         winner["doc_id"].alias("component_id"),
@@ -78,17 +81,16 @@ def _first_key() -> Column:
     return F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key"))
 
 
-def _link(nodes: DataFrame, keyed: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
-    """(``node``, ``component``) for the nodes that share a bucket with another."""
+def _link(nodes: DataFrame, keyed: DataFrame, similarity: Similarity, block_nodes: int) -> tuple[DataFrame, int]:
+    """(``node``, ``component``) for the nodes that share a bucket with another, and their number."""
     members = nodes.select(F.explode("buckets").alias("bucket"), "node")
-    shared = materialize(members.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = materialize(members.join(broadcast_if_small(shared, shared.count()), "bucket", "left_semi"))
-    candidates = materialize(
+    shared, n_buckets = materialize_counted(members.groupBy("bucket").count().where("count > 1").select("bucket"))
+    members = materialize(members.join(broadcast_if_small(shared, n_buckets), "bucket", "left_semi"))
+    candidates, n_nodes = materialize_counted(
         nodes.join(members.select("node").distinct(), "node").select("node", "key", "n_shingles", "parity")
     )
-    wanted = broadcast_if_small(candidates.select("key", "node"), candidates.count())
     texts = materialize(
-        keyed.join(wanted, "key")
+        keyed.join(broadcast_if_small(candidates.select("key", "node"), n_nodes), "key")
         .select("node", F.make_valid_utf8("text").cast("binary").alias("text"))
         .dropDuplicates(["node"])
     )
@@ -96,20 +98,21 @@ def _link(nodes: DataFrame, keyed: DataFrame, similarity: Similarity, block_node
     labelled, effort = candidates.drop("key").withColumn("component", F.col("node")), 1
     while True:
         placed = materialize(members.join(labelled, "node"))
-        buckets = materialize(_mixed_buckets(placed, block_nodes))
-        tiles = _tiles(placed, buckets, effort)
+        is_unfinished = F.col("n_blocks") > effort
+        buckets, n_buckets, n_unfinished = materialize_counted(_mixed_buckets(placed, block_nodes), is_unfinished)
+        tiles = _tiles(lookup_join(placed, buckets, ["bucket"], "node", n_keys=n_buckets), effort)
         proposals = materialize(tiles.mapInArrow(partial(_propose, similarity, effort + 1), _PROPOSAL))
-        ranked = materialize(_rank(proposals, effort + 1))
-        n_pairs, n_postponed = ranked.agg(F.count("*"), F.count_if(F.col("rank") > effort)).first()
+        ranked, n_pairs, n_postponed = materialize_counted(_rank(proposals, effort + 1), F.col("rank") > effort)
         if n_pairs:
-            links = materialize(_verify(ranked.where(F.col("rank") <= effort), texts, similarity))
-            labelled = _merge(labelled, links) if links.count() else labelled
-
-        unfinished = buckets.where(F.col("n_blocks") > effort).select("bucket")
-        if not n_postponed and not unfinished.count():
-            return labelled.select("node", "component")
-        still_open = materialize(proposals.select("bucket").union(unfinished).distinct())
-        members = placed.select("bucket", "node").join(still_open, "bucket", "left_semi")
+            links = _verify(ranked.where(F.col("rank") <= effort), n_pairs, texts, similarity)
+            roots = connected_components(links).toDF("component", "root")
+            merged = lookup_join(labelled, roots, ["component"], "node", "left", n_pairs)
+            labelled = materialize(merged.withColumn("component", F.coalesce("root", "component")).drop("root"))
+        if not n_postponed and not n_unfinished:
+            return labelled.select("node", "component"), n_nodes
+
+        still_open = proposals.select("bucket").union(buckets.where(is_unfinished).select("bucket")).distinct()
+        members = lookup_join(placed.select("bucket", "node"), still_open, ["bucket"], "node", n_keys=n_buckets)
         effort *= _EFFORT_GROWTH
 
 
@@ -118,10 +121,10 @@ def _mixed_buckets(placed: DataFrame, block_nodes: int) -> DataFrame:
     total, largest = F.sum("count"), F.max("count")
     return (
         placed.groupBy("bucket", "component")
-        .count()
+        .agg(F.count("*").alias("count"), F.bool_or(F.col("node") != F.col("component")).alias("has_grown"))
         .groupBy("bucket")
         .agg(
-            F.max_by("component", F.struct("count", -F.col("component"))).alias("largest"),
+            F.max_by("component", F.struct("count", "has_grown", -F.col("component"))).alias("largest"),
             F.ceil(total / block_nodes).alias("n_blocks"),
             F.ceil((total - largest) / block_nodes).alias("n_seeker_blocks"),
         )
@@ -129,7 +132,7 @@ def _mixed_buckets(placed: DataFrame, block_nodes: int) -> DataFrame:
     )
 
 
-def _tiles(placed: DataFrame, buckets: DataFrame, reach: int) -> DataFrame:
+def _tiles(placed: DataFrame, reach: int) -> DataFrame:
     """Rows of bounded size that pair a block of seekers with one of a bucket's first ``reach`` blocks.
 
     Seekers are the nodes outside the bucket's largest component; every open pair has one.
@@ -154,8 +157,7 @@ def _tiles(placed: DataFrame, buckets: DataFrame, reach: int) -> DataFrame:
     )
     member = F.struct("seeks", "node", "component", "n_shingles", "parity")
     return (
-        lookup_join(placed, buckets, ["bucket"], "node")
-        .select(*placed.columns, F.inline(seats))
+        placed.select("*", F.inline(seats))
         .repartition(n_tasks(placed.sparkSession), "bucket", "row", "column")
         .groupBy("bucket", "row", "column")
         .agg(F.sort_array(F.collect_list(member)).alias("members"), F.count_if("seeks").alias("n_seekers"))
@@ -173,7 +175,11 @@ def _propose(similarity: Similarity, quota: int, batches: Iterator[pa.RecordBatc
 def _best_pairs(
     tiles: pa.RecordBatch, n_seekers: np.ndarray, n_sought: np.ndarray, similarity: Similarity, quota: int
 ) -> pa.RecordBatch:
-    """Per bucket and component, the ``quota`` closest pairs that sizes and bitmaps cannot rule out."""
+    """Per bucket and component, the ``quota`` best pairs that sizes and bitmaps cannot rule out.
+
+    Pairs that are all but certain have no ``doubt``. Among them the lowest partner is best, which
+    draws a group towards one hub where choosing the closest would leave it in fragments.
+    """
     members = tiles["members"].flatten()
     node, component, size = (members.field(name).to_numpy() for name in ("node", "component", "n_shingles"))
     bucket = np.repeat(tiles["bucket"].to_numpy(), n_seekers + n_sought)
@@ -188,9 +194,11 @@ def _best_pairs(
     bitmaps, offsets = raw_bytes(members.field("parity"))
     differing = least_differences(bitmaps.view(np.uint64), offsets // 8, left, right)
     possible = similarity.reached(total - differing, total + differing)
-    left, right, distance = left[possible], right[possible], (differing / total)[possible]
+    left, right, total, differing = (values[possible] for values in (left, right, total, differing))
+    at_worst = differing + differing // 8 + 2
+    doubt = np.where(similarity.reached(total - at_worst, total + at_worst), 0, (differing + 1) / total)
 
-    order = np.lexsort((distance, component[left], bucket[left]))
+    order = np.lexsort((node[right], doubt, component[left], bucket[left]))
     starts_group = np.ones(len(order), bool)
     starts_group[1:] = (np.diff(component[left[order]]) != 0) | (np.diff(bucket[left[order]]) != 0)
     position = np.arange(len(order))
@@ -202,19 +210,19 @@ def _best_pairs(
             "node": node[left[best]],
             "other_component": component[right[best]],
             "other": node[right[best]],
-            "distance": distance[best],
+            "doubt": doubt[best],
         }
     )
 
 
 def _rank(proposals: DataFrame, quota: int) -> DataFrame:
-    """The ``quota`` closest distinct pairs of each component."""
-    closest_first = Window.partitionBy("component").orderBy("distance", "other", "node")
-    ranked = proposals.drop("bucket").distinct().withColumn("rank", F.row_number().over(closest_first))
+    """The ``quota`` best distinct pairs of each component."""
+    best_first = Window.partitionBy("component").orderBy("doubt", "other", "node")
+    ranked = proposals.drop("bucket").distinct().withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= quota)
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(pairs: DataFrame, n_pairs: int, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The two components of each pair whose full sets of shingles are similar enough."""
 
     def is_link(text: pa.Scalar, other_text: pa.Scalar) -> bool:
@@ -227,11 +235,8 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
             confirmed = pa.array(map(is_link, batch["text"], batch["other_text"]), pa.bool_())
             yield batch.select(["component", "other_component"]).filter(confirmed)
 
+    if fits_broadcast(2 * n_pairs):
+        needed = pairs.select(F.explode(F.array("node", "other")).alias("node"))
+        texts = texts.join(F.broadcast(needed), "node", "left_semi")
     with_texts = lookup_join(pairs, texts.toDF("other", "other_text"), ["other"], "node").join(texts, "node")
     return with_texts.mapInArrow(links, "component bigint, other_component bigint")
-
-
-def _merge(labelled: DataFrame, links: DataFrame) -> DataFrame:
-    roots = connected_components(links).toDF("component", "root")
-    merged = lookup_join(labelled, roots, ["component"], "node", "left")
-    return materialize(merged.withColumn("component", F.coalesce("root", "component")).drop("root"))

@@ -13,7 +13,7 @@ from flowwarden.llm.words import ASCII_WHITE_SPACE, split_words
 SUMMARY = "n_shingles bigint, fingerprint binary, parity binary, buckets array<bigint>"
 
 _UNFILLED = np.iinfo(np.uint64).max
-_PARITY_BITS_PER_SHINGLE = 2
+_PARITY_BITS_PER_SHINGLE = 4
 _MAX_PARITY_WORDS = 1024
 
 
