@@ -25,6 +25,7 @@ from flowwarden.runtime import broadcast_if_small, fits_broadcast, materialize,
 
 BLOCK_NODES = 256
 _EFFORT_GROWTH = 256
+_PAIRS_PER_LANE = 16
 _PAIRS_AT_ONCE = 1 << 18
 _PROPOSAL = "bucket bigint, component bigint, node bigint, other_component bigint, other bigint, doubt double"
 
@@ -102,9 +103,9 @@ def _link(nodes: DataFrame, keyed: DataFrame, similarity: Similarity, block_node
         buckets, n_buckets, n_unfinished = materialize_counted(_mixed_buckets(placed, block_nodes), is_unfinished)
         tiles = _tiles(lookup_join(placed, buckets, ["bucket"], "node", n_keys=n_buckets), effort)
         proposals = materialize(tiles.mapInArrow(partial(_propose, similarity, effort + 1), _PROPOSAL))
-        ranked, n_pairs, n_postponed = materialize_counted(_rank(proposals, effort + 1), F.col("rank") > effort)
+        pairs, n_pairs, n_postponed = materialize_counted(_choose(proposals, effort), F.col("postponed"))
         if n_pairs:
-            links = _verify(ranked.where(F.col("rank") <= effort), n_pairs, texts, similarity)
+            links = _verify(pairs.where("NOT postponed"), n_pairs, texts, similarity)
             roots = connected_components(links).toDF("component", "root")
             merged = lookup_join(labelled, roots, ["component"], "node", "left", n_pairs)
             labelled = materialize(merged.withColumn("component", F.coalesce("root", "component")).drop("root"))
@@ -215,11 +216,21 @@ def _best_pairs(
     )
 
 
-def _rank(proposals: DataFrame, quota: int) -> DataFrame:
-    """The ``quota`` best distinct pairs of each component."""
-    best_first = Window.partitionBy("component").orderBy("doubt", "other", "node")
-    ranked = proposals.drop("bucket").distinct().withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= quota)
+def _choose(proposals: DataFrame, effort: int) -> DataFrame:
+    """Each component's best distinct pairs, ``effort`` at most, and some ``postponed`` if it has more.
+
+    A greater effort adds lanes instead of lengthening them, which spreads a component over tasks.
+    """
+    per_lane = min(effort, _PAIRS_PER_LANE)
+    best_first = Window.partitionBy("component", "lane").orderBy("doubt", "other", "node")
+    return (
+        proposals.drop("bucket")
+        .distinct()
+        .withColumn("lane", F.pmod(F.xxhash64("node", "other"), F.lit(effort // per_lane)))
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= per_lane + 1)
+        .withColumn("postponed", F.col("rank") > per_lane)
+    )
 
 
 def _verify(pairs: DataFrame, n_pairs: int, texts: DataFrame, similarity: Similarity) -> DataFrame:
