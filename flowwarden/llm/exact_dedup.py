@@ -5,12 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.llm.frames import keep_winners, row_key, text_or_empty, unpack
+from flowwarden.llm.frames import text_or_empty, unpack
 from flowwarden.operators.joins import lookup_join
 from flowwarden.runtime import broadcast_if_small, fits_broadcast, materialize, materialize_counted
 
-_SURVIVOR = {"smallest": F.min, "largest": F.max}
-
 
 def md5_bytes(text: Column) -> Column:
     """The default content hash. Its known collisions are harmless, because bytes are compared."""
@@ -26,20 +24,13 @@ def exact_duplicates(
     ``"smallest"`` or ``"largest"`` id stays, and a null id only if the group has no other. Repeated
     rows all count, and are all ``kept`` if their id stays.
     """
-    if keep not in _SURVIVOR:
-        raise ValueError(f"keep must be one of {list(_SURVIVOR)}, not {keep!r}")
+    survivor = _survivor(F.col("doc_id"), keep).alias("keep_id")
 
     def equal_texts(rows: DataFrame) -> DataFrame:
         """The text is part of the key, and each task sends a text once however often it saw it."""
-        survivor = _SURVIVOR[keep]("doc_id").alias("keep_id")
         return rows.groupBy("hash", "text").agg(survivor, F.count("*").alias("group_size"))
 
-    hashed = documents.select(
-        F.struct("*").alias("row"),
-        "doc_id",
-        text_or_empty().alias("text"),
-        content_hash(text_or_empty()).alias("hash"),
-    ).withColumn("row", F.col("row").dropFields("text"))
+    hashed = _hashed(documents, content_hash).withColumn("row", F.col("row").dropFields("text"))
     index = materialize(hashed.drop("text"))
 
     # A text whose hash is unique needs no comparison, and is spared the shuffle where possible.
@@ -58,8 +49,38 @@ def exact_duplicates(
 
 def drop_exact_duplicates(documents: DataFrame, keep: str = "smallest") -> DataFrame:
     """One unchanged row per distinct text, chosen as in ``exact_duplicates``; repeats stay once."""
-    keyed = documents.select("doc_id", "text", row_key().alias("key"))
-    return keep_winners(documents, exact_duplicates(keyed, keep))
+    hashed = _hashed(documents, md5_bytes)
+    by_id = F.struct(F.isnull("doc_id") == (keep == "smallest"), "doc_id", F.to_json("row"))
+    survivor = _survivor(F.col("row"), keep, by_id).alias("row")
+
+    def one_per_text(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hash", "text").agg(survivor)
+
+    shared, n_shared = _repeated_hashes(hashed)
+    if fits_broadcast(n_shared):
+        unique = hashed.join(shared, "hash", "left_anti").drop("doc_id")
+        winners = unique.unionByName(one_per_text(hashed.join(shared, "hash", "left_semi")))
+    else:
+        winners = one_per_text(hashed)
+    return unpack(winners, text=F.concat("row.text", "text"))
+
+
+def _survivor(value: Column, keep: str, order: Column | None = None) -> Column:
+    """An aggregate: the smallest or largest value, by itself or by ``order``."""
+    if keep not in ("smallest", "largest"):
+        raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
+    plain, ordered = (F.min, F.min_by) if keep == "smallest" else (F.max, F.max_by)
+    return plain(value) if order is None else ordered(value, order)
+
+
+def _hashed(documents: DataFrame, content_hash: Callable[[Column], Column]) -> DataFrame:
+    """The text lies beside ``row``, whose own text is emptied but stays null if it was."""
+    return documents.select(
+        F.struct("*").withField("text", F.substring("text", 1, 0)).alias("row"),
+        "doc_id",
+        text_or_empty().alias("text"),
+        content_hash(text_or_empty()).alias("hash"),
+    )
 
 
 def _repeated_hashes(rows: DataFrame) -> tuple[DataFrame, int]:
