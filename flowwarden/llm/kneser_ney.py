@@ -5,7 +5,7 @@ low bits. Shifting it gives its context, and masking it gives its suffix.
 """
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -119,7 +119,7 @@ class _SortedHashes:
 class CharacterModels:
     """Some models of a collected ``estimate``."""
 
-    def __init__(self, estimates: pa.Table, models: range):
+    def __init__(self, estimates: pa.Table, models: Sequence[int]):
         self.n_models, self.levels = len(models), []
         model_of, order_of = estimates["model"].to_numpy(), estimates["order"].to_numpy()
         for order in range(1, ORDER + 1):

@@ -46,8 +46,8 @@ class LanguageIdentifier:
         the runner-up, whose fit shows how a foreign text scores.
         """
         labelled = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
+        languages = sorted(row.lang for row in labelled.select("lang").dropna().distinct().take(max_grams // ORDER + 1))
         labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-        languages = sorted(row.lang for row in labelled.select("lang").distinct().take(max_grams // ORDER + 1))
         if ORDER * len(languages) > max_grams:
             raise ValueError(f"max_grams={max_grams} is too small for so many languages")
 
@@ -61,8 +61,9 @@ class LanguageIdentifier:
         both = pooled.union(counts.where(F.col("model") >= n))
         estimates = estimate(both, max_grams // (ORDER * max(n, 1))).toArrow()
 
-        identifier = cls(languages, CharacterModels(estimates, range(n)))
-        unseen = _best_fits(labelled.where(calibrates).select("text"), CharacterModels(estimates, range(n, 2 * n)))
+        learned = np.intersect1d(estimates["model"].to_numpy(), np.arange(n))
+        identifier = cls([languages[number] for number in learned], CharacterModels(estimates, learned))
+        unseen = _best_fits(labelled.where(calibrates).select("text"), CharacterModels(estimates, learned + n))
         identifier._calibrate(unseen.drop("text").where(F.isnotnull("language")), false_rejections)
         return identifier
 
