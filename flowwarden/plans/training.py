@@ -1,5 +1,7 @@
 """Queries that train and tune models on the flows."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +55,7 @@ def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the supervised detector and give every test flow an attack probability."""
     flows = read_clean(spark, data_dir)
     forest = fit_forest(to_examples(flows.where(on_days(TRAIN_DAYS))))
-    save_models(output_folder(spark, "models"), {FOREST: forest})
+    save_models(output_folder(spark, "models"), {FOREST: forest}, metadata=asdict(DEFAULTS))
     return with_attack_prob(flows.where(on_days(TEST_DAYS)), forest).select(
         "flow_id", "binary_label", "attack_prob", class_name(forest_flag()).alias("prediction")
     )
@@ -71,7 +73,7 @@ def isolation_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     walked = isolation.with_path_length(flows, forest).select(*identity, "is_attack", "path_length")
     walked = materialize(walked)
     (offset,) = isolation.score_offsets(walked.where(is_normal), [DEFAULTS.contamination])
-    save_models(output_folder(spark, "models"), {ISOLATION: forest}, offset=offset)
+    save_models(output_folder(spark, "models"), {ISOLATION: forest}, offset=offset, metadata=asdict(DEFAULTS))
     scored = walked.select(*identity, isolation.anomaly_score(offset).alias("if_score"))
     return scored.withColumn("prediction", class_name(isolation_flag()))
 
@@ -127,7 +129,8 @@ def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty cross-validated random settings of the forest; the best is refitted and saved."""
     trials, best = tuning.random_search(read_clean(spark, data_dir, TRAIN_DAYS))
-    save_models(output_folder(spark, "models"), {FOREST: best})
+    chosen = {**trials.where("is_best").first().asDict(), "seed": DEFAULTS.seed, "train_days": TRAIN_DAYS}
+    save_models(output_folder(spark, "models"), {FOREST: best}, metadata=chosen)
     return trials
 
 
