@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from flowwarden.config import TEST_DAYS, TRAIN_DAYS
+from flowwarden.runtime import materialize_counted
 from flowwarden.schema import FEATURES
 from tests.support import QUERIES, clean_with_pandas, pairwise_auc
 
@@ -85,7 +86,9 @@ def test_cross_validation_is_stable(run, train):
     np.testing.assert_allclose(metrics.std_value, metrics.fold_values.map(np.std))
 
 
-def test_learning_baselines_beat_guessing(run, later):
+def test_learning_baselines_beat_guessing(spark, run, later):
+    # Earlier jobs of a session observe metrics, after which it is no longer serialisable.
+    materialize_counted(spark.range(1))
     baselines = run("baseline_comparison").set_index("model_name")
     assert_counts_add_up(baselines, later)
     assert (baselines.auc["majority"], baselines.auc["stratified"]) == pytest.approx((0.5, 0.5), abs=0.05)
