@@ -78,6 +78,17 @@ def reply_examples(turns: DataFrame, template: Template = Template(), keep_unans
     conversation is gathered once, being no larger than its last example. Its examples are far
     larger together, so those of a long one are dealt out over the cluster.
     """
+    of_short, of_long = reply_examples_by_length(turns, template, keep_unanswered)
+    return of_short.union(of_long)
+
+
+def reply_examples_by_length(
+    turns: DataFrame, template: Template = Template(), keep_unanswered: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The ``reply_examples`` of the conversations that one task expands, and those of the longer ones.
+
+    The first frame is still partitioned by ``conv_id``, so work per conversation needs no shuffle.
+    """
     turn = F.struct(F.isnull("turn"), "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
     ends_example = F.transform(
         "turns",
@@ -92,17 +103,24 @@ def reply_examples(turns: DataFrame, template: Template = Template(), keep_unans
             "conv_id",
             F.transform("turns", lambda one: template.render(one["role"], one["text"])).alias("rendered"),
             F.array_compact(ends_example).alias("ends"),
+            F.size("turns").alias("all_turns"),
         )
     )
     is_long = F.size("ends") > EXAMPLES_PER_TASK
-    firsts = F.sequence(F.lit(1), F.size("ends"), F.lit(EXAMPLES_PER_TASK))
-    dealt_out = (
-        conversations.where(is_long)
-        .withColumn("first", F.explode(F.when(is_long, firsts)))
-        .repartition(n_tasks(turns.sparkSession), "conv_id", "first")
-        .select("conv_id", "rendered", F.slice("ends", F.col("first"), EXAMPLES_PER_TASK).alias("ends"))
+    return _expand(conversations.where(~is_long), template), _expand(_deal_out(conversations.where(is_long)), template)
+
+
+def _deal_out(conversations: DataFrame) -> DataFrame:
+    """Cut each conversation's examples into at most one share per task, with only the turns it needs."""
+    width = n_tasks(conversations.sparkSession)
+    share = F.greatest(F.lit(EXAMPLES_PER_TASK), F.ceil(F.size("ends") / width).cast("int"))
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("ends"), F.lit(1)), share)
+    return (
+        conversations.withColumn("first", F.explode(firsts))
+        .withColumn("ends", F.slice("ends", F.col("first"), share))
+        .withColumn("rendered", F.slice("rendered", 1, F.array_max("ends")))
+        .repartition(width, "conv_id", "first")
     )
-    return _expand(conversations.where(~is_long).union(dealt_out), template)
 
 
 def _expand(conversations: DataFrame, template: Template) -> DataFrame:
@@ -114,7 +132,7 @@ def _expand(conversations: DataFrame, template: Template) -> DataFrame:
         "n_turns",
         F.concat_ws("", F.slice("rendered", 1, F.col("n_turns"))).alias("formatted"),
         F.when(last.startswith(reply_header), reply_chars).otherwise(0).alias("loss_chars"),
-        (F.col("n_turns") == F.size("rendered")).alias("is_whole"),
+        (F.col("n_turns") == F.col("all_turns")).alias("is_whole"),
     )
     loss_end = F.length("formatted") - len(template.turn_end)
     loss_start = loss_end - F.col("loss_chars")

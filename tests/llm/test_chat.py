@@ -1,12 +1,13 @@
 """Training examples from conversations. All turns are made up for these tests."""
 
 import hashlib
+import re
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from flowwarden.llm.chat import Template, audit_examples, reply_examples
+from flowwarden.llm.chat import Template, audit_examples, reply_examples, reply_examples_by_length
 from flowwarden.runtime import small_table
 from tests.llm.support import with_clashes
 from tests.support import plan_of
@@ -66,6 +67,21 @@ def test_odd_and_long_conversations_read_back_whole(spark, many_partitions):
     assert tasks.count() == 151 and tasks.select("task").distinct().count() > 2
 
 
+def test_a_conversation_with_a_third_of_all_rows_has_each_example_once(spark, many_partitions):
+    places = [(0, turn) for turn in range(2_000)] + [(1 + n // 4, n % 4) for n in range(4_000)]
+    rows = [(conv_id, turn, ("user", "assistant")[turn % 2], str(turn)) for conv_id, turn in places]
+    of_short, of_long = reply_examples_by_length(turns(spark, rows))
+    reply = F.expr("substr(formatted, loss_start + 1, loss_end - loss_start)")
+    found = of_long.select("n_turns", F.regexp_count("formatted", F.lit("</s>")), reply, "is_whole").collect()
+    assert sorted(found) == [(n, n, str(n - 1), n == 2_000) for n in range(2, 2_001, 2)]
+    assert of_short.count() == 2_000
+
+
+def test_short_conversations_are_expanded_and_audited_with_one_shuffle(spark, capsys):
+    of_short, _ = reply_examples_by_length(turns(spark, [(1, 0, "assistant", "a"), (2, 0, "assistant", "b")]))
+    assert len(re.findall(r"hashpartitioning", plan_of(audit_examples(of_short), capsys))) == 1
+
+
 def test_no_python_runs_and_an_empty_table_stays_empty(spark, capsys):
     plan = plan_of(audit_examples(reply_examples(turns(spark, [(1, 0, "assistant", "a")]))), capsys)
     assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
