@@ -94,8 +94,11 @@ class LanguageIdentifier:
         return judged.where(~F.col("rejected")).select("document.*")
 
     def _calibrate(self, fits: DataFrame, false_rejections: float) -> None:
-        """A language that fewer than ``MIN_CALIBRATION_TEXTS`` texts chose rejects none."""
-        fits = materialize(fits)
+        """A language that fewer than ``MIN_CALIBRATION_TEXTS`` texts chose rejects none.
+
+        Copies of a text fit alike and count once, or one large group of them would set the limits.
+        """
+        fits = materialize(fits.distinct())
         centres = fits.groupBy("language").agg(F.avg("cross_entropy").alias("usual"))
         excess = (F.col("cross_entropy") - F.col("usual")) / F.col("noise")
         tolerated = F.percentile_approx(excess, 1 - false_rejections, accuracy=100_000)

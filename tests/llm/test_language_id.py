@@ -18,11 +18,16 @@ SYLLABLES = {
 
 
 @pytest.fixture(scope="module")
-def identifier(spark):
+def labelled(spark):
     langs = [*SYLLABLES] * 250
     texts = [prose(seed, 5 + seed % 60, SYLLABLES[lang]) for seed, lang in enumerate(langs)]
     odd_texts, odd_langs = [None, "123", prose(0, 500, ("xq", "wy"))], ["dd", "ee", None]
-    return LanguageIdentifier.fit(with_clashes(documents(spark, texts + odd_texts, langs + odd_langs)))
+    return with_clashes(documents(spark, texts + odd_texts, langs + odd_langs))
+
+
+@pytest.fixture(scope="module")
+def identifier(labelled):
+    return LanguageIdentifier.fit(labelled)
 
 
 def fitted(spark, texts, max_grams):
@@ -80,6 +85,13 @@ def test_foreign_and_letterless_texts_are_rejected(spark, identifier):
     assert identifier.drop_rejected(documents(spark, [])).isEmpty()
 
 
+def test_many_copies_of_a_calibrating_text_do_not_move_the_limits(labelled, identifier):
+    one = labelled.where("lang = 'aa' AND pmod(xxhash64(text), 10) = 0").orderBy("doc_id").limit(1)
+    copies = one.selectExpr("*", "explode(sequence(1, 400)) AS copy").drop("copy")
+    flooded = LanguageIdentifier.fit(labelled.union(copies))
+    assert flooded.usual + flooded.margins == pytest.approx(identifier.usual + identifier.margins)
+
+
 def test_ties_go_to_the_first_name(spark):
     twins = documents(spark, ["same text", "same text"], ["zz", "yy"])
     assert rows_of(LanguageIdentifier.fit(twins).identify(twins), "lang_pred", "score") == [("yy", 0.5)] * 2
