@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.llm.arrays import offsets_of, scramble, slices
-from flowwarden.runtime import materialize, spread
+from flowwarden.operators.joins import lookup_join
+from flowwarden.runtime import materialize, materialize_counted, spread
 
 ORDER = 4
 _BITS = 16
@@ -88,9 +89,10 @@ def estimate(counts: DataFrame, max_grams: int) -> DataFrame:
     orders = grams.groupBy("model", "order").agg(
         (once / (once + 2 * twice)).alias("discount"), (F.sum("count") / max_grams).alias("least")
     )
+    orders, n_orders = materialize_counted(orders)
     mass = F.when(F.col("count") >= F.col("least"), F.col("count") - F.col("discount"))
     return (
-        grams.join(orders, ["model", "order"])
+        lookup_join(grams, orders, ["model", "order"], "gram", n_keys=n_orders)
         .withColumn("mass", mass)
         .groupBy("model", "order", F.shiftrightunsigned("gram", _BITS).alias("context"))
         .agg(
