@@ -6,6 +6,7 @@ null, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowwarden.llm.decontamination import Benchmark
 from flowwarden.llm.exact_dedup import drop_exact_duplicates
@@ -15,6 +16,7 @@ from flowwarden.llm.near_dedup import drop_near_duplicates
 from flowwarden.llm.tokenization import BpeTokenizer
 from flowwarden.runtime import scratch_folder
 from flowwarden.sources.storage import Snapshots
+from flowwarden.sources.tables import table_path
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +61,24 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to ``documents``; each writes Parquet, which the next one reads.
 
     The results go to ``output``, or to a new folder under ``spark.checkpoint.dir``. A run into the
-    ``output`` of an interrupted one resumes after its last complete stage.
+    ``output`` of an interrupted one resumes after its last complete stage. If the input files have
+    changed since, it starts over, and every stage gets a new version.
     """
+    version = _input_version(spark, sf_dir, output) if output else 0
     output = output or scratch_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stored = Snapshots(spark, f"{output}/{name}")
-        docs = stored.publish(stage(spark, docs, sf_dir)) if stored.newest() is None else stored.read()
+        docs = stored.read() if stored.newest() == version else stored.publish(stage(spark, docs, sf_dir), version)
     return docs
+
+
+def _input_version(spark: SparkSession, sf_dir: str, output: str) -> int:
+    """A number that rises whenever the names, sizes or times of the input files differ from the last run's."""
+    tables = [table_path(sf_dir, name) for name in ("documents", "benchmark")]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    current = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("digest"))
+    recorded = Snapshots(spark, f"{output}/input", "digest bigint")
+    if recorded.read().first() != current.first():
+        recorded.publish(current)
+    return recorded.newest()
