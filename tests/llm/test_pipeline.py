@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pytest
+
 import corpus_pipeline
 from flowwarden.runtime import small_table
 from tests.llm.support import documents, prose, rows_of, with_clashes
@@ -43,5 +45,29 @@ def test_each_stage_removes_its_own_faults_and_nothing_else(spark, tmp_path, fol
     assert sorted(Path(folder).rglob("*")) == files
 
 
+def test_a_rerun_resumes_on_the_same_input_and_starts_over_on_another(spark, tmp_path, folder, monkeypatch):
+    ran = []
+
+    def first(spark, docs, sf_dir):
+        ran.append("first")
+        return docs
+
+    def second(spark, docs, sf_dir):
+        ran.append("second")
+        if len(ran) == 2:
+            raise InterruptedError
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    data_dir = write_tables(spark, tmp_path, documents(spark, ["old"]))
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, data_dir, folder)
+    assert rows_of(corpus_pipeline.run(spark, data_dir, folder), "text") == [("old",)]
+    assert ran == ["first", "second", "second"]
+
+    documents(spark, [(1, "new")]).write.parquet(f"{data_dir}/documents.parquet", mode="append")
+    assert rows_of(corpus_pipeline.run(spark, data_dir, folder), "text") == [("new",), ("old",)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, []))).isEmpty()
