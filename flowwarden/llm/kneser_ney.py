@@ -1,4 +1,4 @@
-"""Interpolated Kneser-Ney models of character 4-grams: estimated by Spark, applied from sorted arrays.
+"""Interpolated Kneser-Ney models of character 4-grams: estimated by Spark, applied from arrays or by joins.
 
 A character is a 16-bit symbol, so an n-gram is one 64-bit integer with its last character in the
 low bits. Shifting it gives its context, and masking it gives its suffix.
@@ -10,10 +10,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.llm.arrays import offsets_of, scramble, slices
+from flowwarden.llm.arrays import list_array, offsets_of, owners_of, scramble, slices, struct_array
+from flowwarden.llm.frames import map_texts
 from flowwarden.operators.joins import lookup_join
 from flowwarden.runtime import materialize, materialize_counted, spread
 
@@ -21,6 +22,8 @@ ORDER = 4
 _BITS = 16
 _SPACE, _BORDER = ord(" "), 0
 _SURROGATES = range(0xD800, 0xE000)
+# Code lengths are multiples of this, as fine as the 32-bit weights, so that they add up alike in any order.
+_BIT_STEP = 2.0**-24
 
 
 def character_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -72,12 +75,11 @@ def count_grams(texts: DataFrame) -> DataFrame:
     return tallies.groupBy("model", "gram").agg(F.sum("count").alias("count"))
 
 
-def estimate(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Per ``model``, ``order`` and ``context``: the ``backoff`` weight and the ``grams`` that it keeps.
+def estimate(counts: DataFrame) -> DataFrame:
+    """Per ``model``, ``order`` and ``context``: the ``backoff`` weight and all ``grams`` that were counted.
 
     Lower orders count the distinct characters that precede a gram. The discount of each order comes
-    from how many grams occur once and twice. A gram with less than 1 / ``max_grams`` of its order's
-    count leaves its mass to the backoff, so at most that many stay per order.
+    from how many grams occur once and twice.
     """
     levels = [counts.select("model", F.lit(ORDER).alias("order"), "gram", "count")]
     for order in range(ORDER - 1, 0, -1):
@@ -86,21 +88,17 @@ def estimate(counts: DataFrame, max_grams: int) -> DataFrame:
     grams = materialize(reduce(DataFrame.union, levels))
 
     once, twice = (F.count_if(F.col("count") == times) + 1 for times in (1, 2))
-    orders = grams.groupBy("model", "order").agg(
-        (once / (once + 2 * twice)).alias("discount"), (F.sum("count") / max_grams).alias("least")
-    )
+    orders = grams.groupBy("model", "order").agg((once / (once + 2 * twice)).alias("discount"))
     orders, n_orders = materialize_counted(orders)
-    mass = F.when(F.col("count") >= F.col("least"), F.col("count") - F.col("discount"))
     return (
         lookup_join(grams, orders, ["model", "order"], "gram", n_keys=n_orders)
-        .withColumn("mass", mass)
+        .withColumn("mass", F.col("count") - F.col("discount"))
         .groupBy("model", "order", F.shiftrightunsigned("gram", _BITS).alias("context"))
         .agg(
             F.sum("count").alias("total"),
             (1 - F.sum("mass") / F.sum("count")).alias("backoff"),
-            F.collect_list(F.when(F.isnotnull("mass"), F.struct("gram", "mass"))).alias("grams"),
+            F.collect_list(F.struct("gram", "mass")).alias("grams"),
         )
-        .where(F.isnotnull("backoff"))
     )
 
 
@@ -148,7 +146,8 @@ class CharacterModels:
         coded, sizes = pa.array(grams).dictionary_encode(), np.diff(offsets)
         codes, bits = coded.indices.to_numpy().astype(np.intp), np.zeros((len(texts), self.n_models))
         for model, probabilities in enumerate(self.probabilities(coded.dictionary.to_numpy())):
-            bits[sizes > 0, model] = np.add.reduceat(-np.log2(probabilities).take(codes), offsets[:-1][sizes > 0])
+            lengths = np.rint(-np.log2(probabilities) / _BIT_STEP) * _BIT_STEP
+            bits[sizes > 0, model] = np.add.reduceat(lengths.take(codes), offsets[:-1][sizes > 0])
         return bits / np.maximum(sizes, 1)[:, None], sizes
 
 
@@ -160,3 +159,66 @@ def _level(contexts: pa.Table) -> tuple[_SortedHashes, _SortedHashes]:
         _SortedHashes(grams.field("gram").to_numpy(), grams.field("mass").to_numpy() / totals, default=0),
         _SortedHashes(contexts["context"].to_numpy(), contexts["backoff"].to_numpy(), default=1),
     )
+
+
+class JoinedModels:
+    """Some models of an ``estimate`` of any size. It stays a table, and scores as ``CharacterModels`` do."""
+
+    def __init__(self, estimates: DataFrame, models: Sequence[int]):
+        place = F.array_position(F.lit(list(models)).cast("array<int>"), F.col("model")) - 1
+        self.n_models = len(models)
+        self.estimates = estimates.withColumn("model", place.cast("int")).where(F.col("model") >= 0)
+
+    def probabilities(self, grams: DataFrame, order: int = ORDER) -> DataFrame:
+        """Each distinct ``gram`` with its ``probabilities``, one per model.
+
+        At most one gram per symbol shares a context or a suffix, so no key of these joins is hot.
+        """
+        grams = grams.select("gram").distinct()
+        if not order:
+            return grams.withColumn("probabilities", F.array_repeat(F.lit(2.0**-_BITS), self.n_models))
+
+        def by_model(weight: Column) -> Column:
+            return F.map_from_entries(F.collect_list(F.struct("model", weight.cast("float"))))
+
+        def interpolate(shorter: Column, model: Column) -> Column:
+            share, backoff = F.try_element_at("shares", model), F.try_element_at("backoffs", model)
+            return F.coalesce(share, F.lit(0.0)) + F.coalesce(backoff, F.lit(1.0)) * shorter
+
+        level = self.estimates.where(F.col("order") == order)
+        counted = level.select("model", "total", F.inline("grams"))
+        shares = counted.groupBy("gram").agg(by_model(F.col("mass") / F.col("total")).alias("shares"))
+        backoffs = level.groupBy("context").agg(by_model(F.col("backoff")).alias("backoffs"))
+        suffix = F.col("gram").bitwiseAND((1 << _BITS * (order - 1)) - 1)
+        suffixes = self.probabilities(grams.select(suffix.alias("gram")), order - 1).toDF("suffix", "shorter")
+        return (
+            grams.withColumns({"suffix": suffix, "context": F.shiftrightunsigned("gram", _BITS)})
+            .join(suffixes, "suffix")
+            .join(backoffs, "context", "left")
+            .join(shares, "gram", "left")
+            .select("gram", F.transform("shorter", interpolate).alias("probabilities"))
+        )
+
+    def cross_entropies(self, texts: DataFrame) -> DataFrame:
+        """For each ``text`` under its unique ``key``: the ``entropies`` under all models, and its ``size``."""
+        tally = map_texts(_tally_grams, "array<struct<gram: bigint, count: bigint>>")
+        tallies = spread(texts).select("key", tally.alias("tally")).select("key", F.inline_outer("tally"))
+        lengths = F.transform("probabilities", lambda chance: F.rint(-F.log2(chance) / _BIT_STEP) * _BIT_STEP)
+        grams = materialize(tallies.select("gram").dropna().distinct())
+        coded = self.probabilities(grams).select("gram", lengths.alias("lengths"))
+        size = F.sum("count")
+        entropies = (F.sum(F.col("count") * F.col("lengths")[model]) / size for model in range(self.n_models))
+        return (
+            lookup_join(tallies, coded, ["gram"], "key", "left")
+            .groupBy("key")
+            .agg(F.array(*map(F.zeroifnull, entropies)).alias("entropies"), F.zeroifnull(size).alias("size"))
+        )
+
+
+def _tally_grams(texts: pa.Array) -> pa.Array:
+    """Per text, its distinct grams and how often each occurs."""
+    grams, offsets = character_grams(texts.to_pylist())
+    distinct, codes = np.unique(grams.view(np.int64), return_inverse=True)
+    pairs, counts = np.unique(owners_of(offsets) * len(distinct) + codes, return_counts=True)
+    owners, codes = np.divmod(pairs, len(distinct))
+    return list_array(struct_array(gram=distinct[codes], count=counts), owners.searchsorted(np.arange(len(offsets))))

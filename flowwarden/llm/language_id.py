@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.llm.arrays import struct_array
-from flowwarden.llm.frames import broadcast_model, map_texts, unpack, with_fields
-from flowwarden.llm.kneser_ney import ORDER, CharacterModels, count_grams, estimate
+from flowwarden.llm.frames import broadcast_model, map_texts, text_or_empty, unpack, with_fields
+from flowwarden.llm.kneser_ney import CharacterModels, JoinedModels, count_grams, estimate
+from flowwarden.operators.joins import lookup_join
 from flowwarden.runtime import materialize
 
 UNDETERMINED = "und"
@@ -30,7 +31,7 @@ class LanguageIdentifier:
     where the margin widens for short texts.
     """
 
-    def __init__(self, languages: Sequence[str], models: CharacterModels):
+    def __init__(self, languages: Sequence[str], models: CharacterModels | JoinedModels):
         self.languages, self.models = list(languages), models
         self.usual, self.margins = [0.0] * len(languages), [math.inf] * len(languages)
 
@@ -40,16 +41,16 @@ class LanguageIdentifier:
     ) -> "LanguageIdentifier":
         """Count every ``text`` that has a letter and a non-null ``lang``, repeated rows each time.
 
-        ``max_grams`` bounds the n-grams that all models together keep, and with that the broadcast.
+        The models keep every n-gram. With up to ``max_grams`` in all they are broadcast, and beyond
+        that joined to the texts' grams, which costs more and gives the same results.
+
         Rejection is calibrated on a tenth of the texts, with models of the other nine tenths. A
         margin rejects at most ``false_rejections`` of those texts, and reaches at least halfway to
         the runner-up, whose fit shows how a foreign text scores.
         """
         labelled = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
-        languages = sorted(row.lang for row in labelled.select("lang").dropna().distinct().take(max_grams // ORDER + 1))
+        languages = sorted(row.lang for row in labelled.select("lang").dropna().distinct().collect())
         labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-        if ORDER * len(languages) > max_grams:
-            raise ValueError(f"max_grams={max_grams} is too small for so many languages")
 
         # Models 0 to n - 1 learn from all texts, and n to 2n - 1 from those that do not calibrate.
         n = len(languages)
@@ -59,11 +60,17 @@ class LanguageIdentifier:
         counts = materialize(count_grams(labelled.select(model.alias("model"), "text")))
         pooled = counts.groupBy((F.col("model") % n).alias("model"), "gram").agg(F.sum("count").alias("count"))
         both = pooled.union(counts.where(F.col("model") >= n))
-        estimates = estimate(both, max_grams // (ORDER * max(n, 1))).toArrow()
+        estimates = materialize(estimate(both))
+        n_grams = dict(estimates.groupBy("model").agg(F.sum(F.size("grams"))).collect())
+
+        def models_of(numbers: list[int]) -> CharacterModels | JoinedModels:
+            if sum(n_grams.get(number, 0) for number in numbers) > max_grams:
+                return JoinedModels(estimates, numbers)
+            return CharacterModels(estimates.where(F.col("model").isin(numbers)).toArrow(), numbers)
 
-        learned = np.intersect1d(estimates["model"].to_numpy(), np.arange(n))
-        identifier = cls([languages[number] for number in learned], CharacterModels(estimates, learned))
-        unseen = _best_fits(labelled.where(calibrates).select("text"), CharacterModels(estimates, learned + n))
+        learned = [number for number in range(n) if number in n_grams]
+        identifier = cls([languages[number] for number in learned], models_of(learned))
+        unseen = _best_fits(labelled.where(calibrates).select("text"), models_of([number + n for number in learned]))
         identifier._calibrate(unseen.drop("text").where(F.isnotnull("language")), false_rejections)
         return identifier
 
@@ -112,27 +119,53 @@ class LanguageIdentifier:
             self.usual[row.language], self.margins[row.language] = row.usual, row.margin
 
 
-def _best_fits(texts: DataFrame, models: CharacterModels) -> DataFrame:
+def _best_fits(texts: DataFrame, models: CharacterModels | JoinedModels) -> DataFrame:
     """Add the best model, its share of the evidence, its bits per character and its lead over the next.
 
     ``noise`` is the factor by which the text's length widens the margin; it is null without a letter.
     """
+    if isinstance(models, JoinedModels):
+        return _joined_fits(texts, models)
     shared = broadcast_model(texts.sparkSession, models)
 
     def fit_slice(part: pa.Array) -> pa.Array:
-        entropies, sizes = shared.value.cross_entropies(part)
-        no_letter = ~pc.match_substring_regex(part, r"\pL").to_numpy(zero_copy_only=False)
-        unknown = no_letter | (shared.value.n_models == 0)
-        entropies = entropies if shared.value.n_models else np.zeros((len(part), 1))
-        ranked = np.sort(entropies, axis=1)
-        # Characters are far from independent, so the evidence grows with the root of their number.
-        odds = np.exp2((ranked[:, :1] - ranked) * np.sqrt(sizes)[:, None])
-        return struct_array(
-            language=pa.array(entropies.argmin(axis=1), pa.int32(), mask=unknown),
-            score=np.where(unknown, 0, 1 / odds.sum(axis=1)),
-            cross_entropy=pa.array(ranked[:, 0], mask=unknown),
-            lead=ranked[:, 1] - ranked[:, 0] if ranked.shape[1] > 1 else ranked[:, 0].copy(),
-            noise=pa.array(np.sqrt(1 + _NOISY_SYMBOLS / np.maximum(sizes, 1)), mask=no_letter),
-        )
+        return _rank(*shared.value.cross_entropies(part), _has_letter(part))
 
     return with_fields(texts, map_texts(fit_slice, _FIT))
+
+
+def _joined_fits(texts: DataFrame, models: JoinedModels) -> DataFrame:
+    """``_best_fits`` without a broadcast: each distinct text is scored once, and found again by its digest."""
+
+    @F.arrow_udf(_FIT)
+    def rank(entropies: pa.Array, sizes: pa.Array, has_letter: pa.Array) -> pa.Array:
+        return _rank(entropies.flatten().to_numpy().reshape(len(sizes), -1), sizes.to_numpy(), has_letter)
+
+    rows = texts.select(F.struct("*").alias("row"), F.unhex(F.sha2(text_or_empty(), 256)).alias("digest"))
+    key = F.struct("digest", map_texts(_has_letter, "boolean").alias("has_letter"))
+    distinct = materialize(rows.select("digest", "row.text").dropDuplicates(["digest"]).withColumn("key", key))
+    fit = rank("entropies", "size", "key.has_letter").alias("fit")
+    fits = materialize(models.cross_entropies(distinct).select("key.digest", fit))
+    fields = {name: F.col("fit")[name] for name in fits.schema["fit"].dataType.names}
+    return unpack(lookup_join(rows, fits, ["digest"], "digest"), **fields)
+
+
+def _has_letter(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, r"\pL")
+
+
+def _rank(entropies: np.ndarray, sizes: np.ndarray, has_letter: pa.Array) -> pa.Array:
+    """The fit of each text, from its row of cross-entropies and its number of symbols."""
+    no_letter, n_models = ~has_letter.to_numpy(zero_copy_only=False), entropies.shape[1]
+    unknown = no_letter | (n_models == 0)
+    entropies = entropies if n_models else np.zeros((len(sizes), 1))
+    ranked = np.sort(entropies, axis=1)
+    # Characters are far from independent, so the evidence grows with the root of their number.
+    odds = np.exp2((ranked[:, :1] - ranked) * np.sqrt(sizes)[:, None])
+    return struct_array(
+        language=pa.array(entropies.argmin(axis=1), pa.int32(), mask=unknown),
+        score=np.where(unknown, 0, 1 / odds.sum(axis=1)),
+        cross_entropy=pa.array(ranked[:, 0], mask=unknown),
+        lead=ranked[:, 1] - ranked[:, 0] if ranked.shape[1] > 1 else ranked[:, 0].copy(),
+        noise=pa.array(np.sqrt(1 + _NOISY_SYMBOLS / np.maximum(sizes, 1)), mask=no_letter),
+    )

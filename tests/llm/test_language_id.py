@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from flowwarden.llm.kneser_ney import CharacterModels, character_grams, count_grams, estimate
+from flowwarden.llm.kneser_ney import CharacterModels, JoinedModels, character_grams, count_grams, estimate
 from flowwarden.llm.language_id import LanguageIdentifier
 from flowwarden.runtime import small_table
 from tests.llm.support import documents, prose, rows_of, with_clashes
@@ -30,9 +30,9 @@ def identifier(labelled):
     return LanguageIdentifier.fit(labelled)
 
 
-def fitted(spark, texts, max_grams):
+def fitted(spark, texts):
     counts = count_grams(small_table(spark, [(0, text) for text in texts], "model int, text string"))
-    return estimate(counts, max_grams).toArrow()
+    return estimate(counts).toArrow()
 
 
 def test_probabilities_follow_the_kneser_ney_recursion(spark):
@@ -52,19 +52,39 @@ def test_probabilities_follow_the_kneser_ney_recursion(spark):
         return (max(level[gram] - discount, 0) + discount * len(followers) * probability(gram[1:])) / sum(followers)
 
     text = f"{prose(9, 10)} qkaq"
-    models = CharacterModels(fitted(spark, texts, max_grams=10**6), range(1))
+    models = CharacterModels(fitted(spark, texts), range(1))
     found = models.probabilities(character_grams([f"1. {text.upper().replace(' ', ', ')}!"])[0])
     np.testing.assert_allclose(found[0], [probability(f"   {text} "[n : n + 4]) for n in range(len(text) + 1)], 1e-5)
 
 
-def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
-    estimates = fitted(spark, [prose(0, 500)], max_grams=150)
-    assert len(estimates["grams"].combine_chunks().flatten()) <= 4 * 150
+def test_a_model_keeps_every_gram_and_sums_to_one(spark):
+    text = prose(0, 500)
+    estimates, padded = fitted(spark, [text]), f"   {text} "
+    counted = {padded[end - order : end] for end in range(4, len(padded) + 1) for order in (1, 2, 3, 4)}
+    assert len(estimates["grams"].combine_chunks().flatten()) == len(counted)
     for context in character_grams(["kalomi xyz"])[0] >> 16:
         grams = context << 16 | np.arange(1 << 16, dtype=np.uint64)
         assert CharacterModels(estimates, range(1)).probabilities(grams).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_a_word_seen_once_in_a_large_corpus_still_tells_its_language(spark):
+    corpus = documents(spark, ["kalo " * 200_000 + rare for rare in ("abcd xbcy", "abcy xbcd")], ["aa", "bb"])
+    found = LanguageIdentifier.fit(corpus).identify(documents(spark, ["abcd", "abcy"]))
+    assert rows_of(found, "text", "lang_pred") == [("abcd", "aa"), ("abcy", "bb")]
+
+
+def test_the_broadcast_bound_does_not_change_the_results(spark, labelled, many_partitions):
+    texts = [prose(2_000 + n, 1 + n, SYLLABLES[lang]) for n, lang in enumerate([*SYLLABLES] * 10)]
+    texts += [None, "", "12 + 3 \u0301", "한국어 kalo", prose(1, 50, ("xq", "wy", "ol", "im")), prose(2, 20_000)]
+    rows = with_clashes(documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[1])]))
+    tiny, huge = (LanguageIdentifier.fit(labelled, max_grams=bound) for bound in (100, 10**9))
+    assert isinstance(tiny.models, JoinedModels) and isinstance(huge.models, CharacterModels)
+    assert tiny.usual + tiny.margins == pytest.approx(huge.usual + huge.margins)
+    joined, broadcast = (each.identify(rows).orderBy("doc_id").collect() for each in (tiny, huge))
+    assert {row.rejected for row in broadcast} == {False, True}
+    assert [row.asDict() for row in joined] == [pytest.approx(row.asDict()) for row in broadcast]
+
+
 def test_unseen_texts_get_their_language_whatever_their_label(spark, identifier):
     langs = [*SYLLABLES] * 40
     texts = [prose(1_000 + n, 200_000 if n == 0 else 4 + n, SYLLABLES[lang]) for n, lang in enumerate(langs)]
@@ -97,6 +117,12 @@ def test_ties_go_to_the_first_name(spark):
     assert rows_of(LanguageIdentifier.fit(twins).identify(twins), "lang_pred", "score") == [("yy", 0.5)] * 2
 
 
+def test_ties_go_to_the_first_name_also_without_a_broadcast(spark):
+    twins = documents(spark, [prose(0, 300)] * 2, ["zz", "yy"])
+    found = LanguageIdentifier.fit(twins, max_grams=1).identify(twins)
+    assert rows_of(found, "lang_pred", "score") == [("yy", 0.5)] * 2
+
+
 def test_without_labels_only_letterless_texts_are_rejected(spark):
     found = LanguageIdentifier.fit(documents(spark, [])).identify(documents(spark, ["words", "42"]))
     assert rows_of(found, "doc_id", "lang_pred", "score", "rejected") == [(0, "und", 0, False), (1, "und", 0, True)]
