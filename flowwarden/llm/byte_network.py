@@ -20,16 +20,20 @@ _CHUNKS_IN_CACHE = 32
 _TEXTS_PER_STEP, _CHUNKS_PER_TEXT = 48, 3
 
 
-def cut_chunks(texts: pa.Array, at_most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def count_chunks(sizes: np.ndarray) -> np.ndarray:
+    """How many chunks cover texts of so many bytes."""
+    return 1 + -(-np.maximum(sizes - CHUNK_BYTES, 0) // (CHUNK_BYTES - _OVERLAP))
+
+
+def cut_chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Evenly spaced chunks from each text's first byte to its last, and the texts' offsets in them.
 
-    They overlap by more than a filter's width unless ``at_most`` thins them out. A short or empty
-    text is one chunk, filled up with a byte that UTF-8 never uses.
+    They overlap by more than a filter's width. A short or empty text is one chunk, filled up with a
+    byte that UTF-8 never uses.
     """
     data, text_offsets = raw_bytes(texts)
     sizes = np.diff(text_offsets)
-    slack = np.maximum(sizes - CHUNK_BYTES, 0)
-    counts = np.clip(1 + -(-slack // (CHUNK_BYTES - _OVERLAP)), 1, at_most)
+    slack, counts = np.maximum(sizes - CHUNK_BYTES, 0), count_chunks(sizes)
     offsets = offsets_of(counts)
     text = owners_of(offsets)
     shift = (np.arange(len(text)) - offsets[text]) * slack[text] // np.maximum(counts - 1, 1)[text]
@@ -84,17 +88,19 @@ class ByteNetwork:
             d_logits.sum(keepdims=True),
         ]
 
-    def train(self, chunks: np.ndarray, offsets: np.ndarray, labels: np.ndarray, steps: int) -> None:
-        """Fit labels between 0 and 1. A step sees a few random chunks each of some random texts."""
-        step_offsets = np.arange(_TEXTS_PER_STEP + 1) * _CHUNKS_PER_TEXT
+    def draw_steps(self, offsets: np.ndarray, steps: int) -> np.ndarray:
+        """Chunk numbers by step, text and draw: a few of all the chunks of each of some random texts."""
+        drawn = np.empty((steps, _TEXTS_PER_STEP * _CHUNKS_PER_TEXT), np.int64)
+        for step in drawn:
+            owners = np.repeat(self.random.integers(len(offsets) - 1, size=_TEXTS_PER_STEP), _CHUNKS_PER_TEXT)
+            step[:] = self.random.integers(offsets[owners], offsets[owners + 1])
+        return drawn.reshape(steps, _TEXTS_PER_STEP, _CHUNKS_PER_TEXT)
 
-        def step_gradients() -> list[np.ndarray]:
-            texts = self.random.integers(len(labels), size=_TEXTS_PER_STEP)
-            owners = np.repeat(texts, _CHUNKS_PER_TEXT)
-            drawn = self.random.integers(offsets[owners], offsets[owners + 1])
-            return self.gradients(chunks[drawn], step_offsets, labels[texts])
-
-        minimise(self.parameters, step_gradients, steps, rate=0.02)
+    def train(self, chunks: np.ndarray, labels: np.ndarray, drawn: np.ndarray) -> None:
+        """Take the ``drawn`` steps over ``chunks``, each of which has its text's label between 0 and 1."""
+        step_offsets = np.arange(_TEXTS_PER_STEP + 1) * _CHUNKS_PER_TEXT
+        gradients = (self.gradients(chunks[step.ravel()], step_offsets, labels[step[:, 0]]) for step in drawn)
+        minimise(self.parameters, lambda: next(gradients), len(drawn), rate=0.02)
 
     def _draw(self, *shape: int, scale: float) -> np.ndarray:
         return self.random.normal(0, scale, shape).astype(np.float32)

@@ -5,9 +5,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.llm.arrays import binary_array, raw_bytes, struct_array
-from flowwarden.llm.byte_network import CHUNK_BYTES, ByteNetwork, cut_chunks
-from flowwarden.llm.frames import map_texts, with_fields
+from flowwarden.llm.arrays import binary_array, list_array, offsets_of, raw_bytes, struct_array
+from flowwarden.llm.byte_network import CHUNK_BYTES, ByteNetwork, count_chunks, cut_chunks
+from flowwarden.llm.frames import map_texts, text_or_empty, with_fields
 from flowwarden.runtime import broadcast_if_small, materialize
 
 
@@ -24,16 +24,15 @@ class QualityClassifier:
         labels: DataFrame,
         label: str = "quality",
         max_rows: int = 16_384,
-        chunks_per_row: int = 12,
         steps: int = 800,
         seed: int = 0,
     ) -> "QualityClassifier":
         """Learn the 0/1 column ``label`` of ``labels``, which refers to documents by ``doc_id``.
 
-        The sample is at most ``max_rows`` documents, drawn by hash from all labelled ones, each as at
-        most ``chunks_per_row`` chunks spread over its whole length: 25 MB with the defaults. Null
-        labels and ids are ignored, and a document's conflicting labels are averaged. Without any
-        labelled document, every score is 0.5.
+        The sample is at most ``max_rows`` whole documents, drawn by hash from all labelled ones. The
+        steps draw from all their chunks beforehand, so only the drawn ones are collected: at most
+        15 MB with the defaults, however long the texts. Null labels and ids are ignored, and a
+        document's conflicting labels are averaged. Without any labelled document, every score is 0.5.
         """
         draw = F.xxhash64("doc_id", F.lit(seed))
         chosen = materialize(
@@ -45,24 +44,23 @@ class QualityClassifier:
             .limit(max_rows)
         )
 
-        def thinned_chunks(texts: pa.Array) -> pa.Array:
-            chunks, offsets = cut_chunks(texts, chunks_per_row)
-            return binary_array(chunks.ravel(), offsets * CHUNK_BYTES)
-
         # Of several texts under one id, one stands for all.
-        sample = (
+        sample = materialize(
             documents.select("doc_id", "text")
             .join(broadcast_if_small(chosen, max_rows), "doc_id")
-            .withColumn("chunks", map_texts(thinned_chunks, "binary"))
             .groupBy("doc_id", "target")
-            .agg(F.max("chunks").alias("chunks"))
-            .toArrow()
-            .sort_by("doc_id")
+            .agg(F.max(F.make_valid_utf8(text_or_empty())).alias("text"))
         )
+        sized = sample.select("doc_id", "target", F.octet_length("text").alias("size")).toArrow().sort_by("doc_id")
         network = ByteNetwork(seed)
-        if len(sample):
-            data, offsets = raw_bytes(sample["chunks"].combine_chunks())
-            network.train(data.reshape(-1, CHUNK_BYTES), offsets // CHUNK_BYTES, sample["target"].to_numpy(), steps)
+        if len(sized):
+            offsets = offsets_of(count_chunks(sized["size"].to_numpy()))
+            drawn = network.draw_steps(offsets, steps)
+            needed = np.unique(drawn)
+            owners = offsets.searchsorted(needed, "right") - 1
+            numbers = list_array(needed - offsets[owners], needed.searchsorted(offsets))
+            chunks = _collect_chunks(sample, pa.table({"doc_id": sized["doc_id"], "numbers": numbers}))
+            network.train(chunks, sized["target"].to_numpy()[owners], needed.searchsorted(drawn))
         return cls(network)
 
     def score(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -74,3 +72,17 @@ class QualityClassifier:
             return struct_array(score=scores, predicted=(scores >= threshold).astype(np.int32))
 
         return with_fields(documents, map_texts(score_slice, "score double, predicted int"))
+
+
+def _collect_chunks(sample: DataFrame, wanted: pa.Table) -> np.ndarray:
+    """The chunks with the ``numbers`` wanted of each ``doc_id``, in the order of the ids."""
+
+    @F.arrow_udf("binary")
+    def pick(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        (chunks, offsets), counts = cut_chunks(texts), numbers.value_lengths().to_numpy()
+        picked = chunks[np.repeat(offsets[:-1], counts) + numbers.flatten().to_numpy()]
+        return binary_array(picked.ravel(), offsets_of(counts) * CHUNK_BYTES)
+
+    asked = sample.join(broadcast_if_small(sample.sparkSession.createDataFrame(wanted), len(wanted)), "doc_id")
+    found = asked.select("doc_id", pick("text", "numbers").alias("chunks")).toArrow().sort_by("doc_id")
+    return raw_bytes(found["chunks"].combine_chunks())[0].reshape(-1, CHUNK_BYTES)

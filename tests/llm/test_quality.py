@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from flowwarden.llm.arrays import owners_of
 from flowwarden.llm.byte_network import CHUNK_BYTES, ByteNetwork, cut_chunks
 from flowwarden.llm.quality import QualityClassifier
 from flowwarden.runtime import small_table
@@ -75,6 +76,27 @@ def test_the_sample_does_not_depend_on_row_order(training, classifier):
     np.testing.assert_array_equal(again.network.filters, classifier.network.filters)
 
 
+def test_defects_anywhere_in_long_texts_are_learned(spark):
+    def spoiled(text):
+        # Made up for the test: upper case everywhere but in twelve evenly spaced stretches.
+        return "".join(letter if at % 1_200 < CHUNK_BYTES else letter.upper() for at, letter in enumerate(text))
+
+    good = [prose(seed, 2_000)[: 11 * 1_200 + CHUNK_BYTES] for seed in range(15)]
+    rows = documents(spark, [version for text in good for version in (spoiled(text), text)])
+    labels = small_table(spark, [(doc_id, doc_id % 2) for doc_id in range(20)], LABELS)
+    scored = QualityClassifier.fit(rows, labels, steps=150).score(rows.where("doc_id >= 20"))
+    assert scored.where("abs(score - doc_id % 2) < 0.2").count() == 10
+
+
+def test_the_fit_equals_training_with_all_chunks_in_memory(spark):
+    texts = ["", prose(0, 20_000), *map(sample, range(200))]
+    labels = small_table(spark, [(doc_id, doc_id % 2) for doc_id in range(len(texts))], LABELS)
+    network, (chunks, offsets) = ByteNetwork(), cut_chunks(pa.array(texts))
+    network.train(chunks, owners_of(offsets) % 2, network.draw_steps(offsets, 10))
+    fitted = QualityClassifier.fit(documents(spark, texts), labels, steps=10)
+    np.testing.assert_array_equal(fitted.network.filters, network.filters)
+
+
 def test_without_labels_every_score_is_a_half(spark):
     rows = documents(spark, ["text", None])
     assert rows_of(QualityClassifier.fit(rows, small_table(spark, [], LABELS)).score(rows), "score") == [(0.5,)] * 2
