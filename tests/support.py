@@ -3,7 +3,7 @@
 import importlib
 import importlib.util
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -118,3 +118,13 @@ def executed_plans(spark):
     yield plans
     executions = map(history.execution, range(before + 1, last_execution() + 1))
     plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+
+
+def shuffle_files(spark) -> dict[Path, int]:
+    """The sizes of the shuffle files that the session has on disk."""
+    manager = spark._jsc.sc().env().blockManager().diskBlockManager()
+    folders, sizes = manager.localDirsString(), {}
+    for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+        with suppress(FileNotFoundError):
+            sizes[path] = path.stat().st_size
+    return sizes

@@ -17,7 +17,7 @@ from flowwarden.models.forest import ForestSpec, LabelForest, Partitioning, fit_
 from flowwarden.models.growth import Grower, Members, bootstrap
 from flowwarden.models.trees import Forest, impurity_importance
 from flowwarden.operators.features import Scaler
-from tests.support import pairwise_auc, vectors
+from tests.support import pairwise_auc, shuffle_files, vectors
 
 SPEC = ForestSpec(n_trees=24, max_depth=12)
 SMALL_CELLS = Partitioning(cell_rows=600)
@@ -110,6 +110,26 @@ def test_neither_row_order_nor_cell_size_changes_the_forest(forest, train):
     assert sorted(again.trees.collect()) == sorted(forest.trees.collect())
 
 
+def test_training_leaves_no_copy_of_the_rows_per_tree_on_disk(spark):
+    rows = np.random.default_rng(0).random((3000, 78))
+    examples = to_examples(vectors(spark, rows, rows.sum(axis=1) > 39))
+    before = shuffle_files(spark)
+    fit_forest(examples, ForestSpec(n_trees=30, max_depth=3), partitioning=Partitioning(cell_rows=2000))
+    assert sum(size for path, size in shuffle_files(spark).items() if path not in before) < rows.size
+
+
+def test_deep_trunks_and_many_shuffles_give_the_same_trees(spark):
+    rng = np.random.default_rng(0)
+    rows = rng.integers(7, size=(3000, 4)).astype(float)
+    rows[::5] = 3.0
+    class_no = F.expr("if(flow_id % 7 = 0, flow_id % 300, features[0] + features[1])")
+    examples = to_examples(vectors(spark, rows, [True] * 3000), class_no=class_no)
+    spec = ForestSpec(n_trees=4, max_depth=7, min_leaf_rows=2, balanced=False)
+    layout = Partitioning(cell_rows=1000, trunk_rows=60, shuffle_copies=0.5)
+    whole, divided = (fit_forest(examples, spec, votes=True, partitioning=one) for one in (Partitioning(), layout))
+    assert sorted(divided.trees.collect()) == sorted(whole.trees.collect())
+
+
 def test_the_settings_reach_the_root_of_large_trees(spark):
     """Feature 0 marks some of the rare attacks and nothing else; feature 1 marks all, and others."""
     rng = np.random.default_rng(0)
