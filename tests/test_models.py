@@ -1,6 +1,7 @@
 """Training, scoring and explaining forests on made-up vectors."""
 
 import math
+import re
 from dataclasses import replace
 from itertools import permutations
 
@@ -17,7 +18,7 @@ from flowwarden.models.forest import ForestSpec, LabelForest, Partitioning, fit_
 from flowwarden.models.growth import Grower, Members, bootstrap
 from flowwarden.models.trees import Forest, impurity_importance
 from flowwarden.operators.features import Scaler
-from tests.support import pairwise_auc, shuffle_files, vectors
+from tests.support import executed_plans, pairwise_auc, shuffle_files, vectors
 
 SPEC = ForestSpec(n_trees=24, max_depth=12)
 SMALL_CELLS = Partitioning(cell_rows=600)
@@ -130,6 +131,14 @@ def test_deep_trunks_and_many_shuffles_give_the_same_trees(spark):
     assert sorted(divided.trees.collect()) == sorted(whole.trees.collect())
 
 
+def test_more_rows_in_cells_get_more_tasks(spark, train):
+    examples, layout = to_examples(train), Partitioning(cell_rows=3500, trunk_rows=3500, task_draws=500)
+    with executed_plans(spark) as plans:
+        fit_forest(examples, ForestSpec(n_trees=2, max_depth=2, max_features="all"), partitioning=layout)
+    (width,) = set(re.findall(r"hashpartitioning\(tree\S+ bundle\S+ (\d+)\), REPARTITION", "".join(plans)))
+    assert int(width) == pytest.approx(2 * 4000 / 500, abs=1)
+
+
 def test_the_settings_reach_the_root_of_large_trees(spark):
     """Feature 0 marks some of the rare attacks and nothing else; feature 1 marks all, and others."""
     rng = np.random.default_rng(0)
