@@ -1,10 +1,15 @@
 """Neighbour joins and the balancing methods built on them, against brute force."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flowwarden.config import TEST_DAYS, TRAIN_DAYS
+from flowwarden.functions.vectors import to_lists
 from flowwarden.operators import balancing
+from flowwarden.operators.cell_search import NEAREST, best_residents, to_cells_in_reach
 from flowwarden.operators.neighbours import Sizing, farthest, nearest, nearest_others
 from flowwarden.schema import FEATURES
 from tests.support import QUERIES, assert_rows, clean_with_pandas, distances, vectors
@@ -38,6 +43,33 @@ def test_joins_are_exact(spark, join, sign, sizing):
     assert_rows(found.selectExpr("flow_id", "neighbours.flow_id AS ids", "neighbours.distance"), expected)
 
 
+def in_one_cell(points: np.ndarray, **constants) -> pa.Table:
+    columns = {"flow_id": np.arange(len(points)), "features": to_lists(points.ravel(), len(points))}
+    constants |= {"is_attack": True, "cell": 0, "is_leaf": True}
+    return pa.table(columns | {name: [value] * len(points) for name, value in constants.items()})
+
+
+def test_a_task_holds_no_vector_per_visited_cell():
+    rng = np.random.default_rng(0)
+    visitors, pivots = in_one_cell(rng.random((500, 78)), reach=99.0), in_one_cell(rng.random((50, 78)), radius=1.0)
+    listed = to_cells_in_reach(visitors, pivots, NEAREST)
+    assert listed.nbytes < 2 * visitors.nbytes
+    assert listed["visits"].to_pylist() == [[{"cell": cell, "is_leaf": True} for cell in range(50)]] * 500
+
+
+def test_a_task_holds_no_vector_per_tied_pair():
+    corners = np.random.default_rng(0).choice([-1.0, 1.0], size=(1000, 78))
+    visitors, residents = in_one_cell(np.zeros((200, 78)), reach=99.0), in_one_cell(corners)
+    tracemalloc.start()
+    try:
+        found = best_residents(visitors, residents, 3, NEAREST)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 200 * corners.nbytes / 4
+    assert [[one["flow_id"] for one in row] for row in found["neighbours"].to_pylist()] == [[0, 1, 2]] * 200
+
+
 def test_few_or_no_candidates(spark):
     flows = vectors(spark, [[0.0], [0.0], [2.0]], [True] * 3)
     others = nearest_others(flows, 5).selectExpr("flow_id", "neighbours.flow_id AS ids")
