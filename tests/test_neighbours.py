@@ -18,6 +18,7 @@ SIZINGS = {
     "one cell": Sizing(),
     "broadcast cells": Sizing(cell_rows=20, task_rows=400, undivided_distances=0),
     "nested cells": Sizing(broadcast_rows=10, cell_rows=8, task_rows=60, fan_out=8),
+    "cells of patches": Sizing(broadcast_rows=10, cell_rows=150, task_rows=500, patch_rows=4),
 }
 
 
@@ -70,6 +71,21 @@ def test_a_task_holds_no_vector_per_tied_pair():
     assert [[one["flow_id"] for one in row] for row in found["neighbours"].to_pylist()] == [[0, 1, 2]] * 200
 
 
+def test_a_query_is_not_sent_to_a_cell_behind_another():
+    pivots = in_one_cell(np.array([[0.0, 2.0], [2.1, 0.0], [3.0, 0.0]]), radius=9.0)
+    listed = to_cells_in_reach(in_one_cell(np.zeros((1, 2)), reach=1.0), pivots, NEAREST)
+    assert [visit["cell"] for visit in listed["visits"][0].as_py()] == [0, 1]
+
+
+@pytest.mark.parametrize("patch_rows", [2, 16, 100])
+def test_patches_lose_no_neighbour(patch_rows):
+    rng = np.random.default_rng(patch_rows)
+    queries, points = awkward_points(rng, 1200), awkward_points(rng, 1000)
+    found = best_residents(in_one_cell(queries, reach=np.inf), in_one_cell(points), 5, NEAREST, patch_rows)
+    expected = np.argsort(distances(queries, points), axis=1, kind="stable")[:, :5]
+    assert [[one["flow_id"] for one in row] for row in found["neighbours"].to_pylist()] == expected.tolist()
+
+
 def test_few_or_no_candidates(spark):
     flows = vectors(spark, [[0.0], [0.0], [2.0]], [True] * 3)
     others = nearest_others(flows, 5).selectExpr("flow_id", "neighbours.flow_id AS ids")
