@@ -1,7 +1,9 @@
 """Training, scoring and explaining forests on made-up vectors."""
 
+import gc
 import math
 import re
+import tracemalloc
 from dataclasses import replace
 from itertools import permutations
 
@@ -16,7 +18,7 @@ from flowwarden.models import isolation, shapley, tuning
 from flowwarden.models.binning import to_examples
 from flowwarden.models.forest import ForestSpec, LabelForest, Partitioning, fit_forest, with_attack_prob
 from flowwarden.models.growth import Grower, Members, bootstrap
-from flowwarden.models.trees import Forest, impurity_importance
+from flowwarden.models.trees import Forest, Trees, impurity_importance, pack_nodes
 from flowwarden.operators.features import Scaler
 from tests.support import executed_plans, pairwise_auc, shuffle_files, vectors
 
@@ -237,6 +239,21 @@ def test_contributions_equal_the_shapley_definition(spark, train):
         assert row.contributions[3] == 0
 
 
+def test_explaining_keeps_nothing_of_earlier_batches():
+    nodes = pack_nodes(np.array([0, -1, -1]), np.zeros(3), np.array([2.0, 1.0, 1.0]), np.array([0.5, 0.0, 1.0]))
+    trees, rows = Trees.of(np.array([0]), nodes), np.random.default_rng(0).normal(size=(5000, 78))
+    gc.disable()
+    tracemalloc.start()
+    try:
+        for _ in range(5):
+            shapley._attribute(trees, rows)
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+        gc.enable()
+    assert kept < rows.nbytes
+
+
 def test_isolation_forest_ranks_planted_outliers_first(spark, train):
     forest = isolation.fit_isolation_forest(train, n_trees=40)
     assert {tree.nodes[0].cover for tree in forest.trees.collect()} == {256}
