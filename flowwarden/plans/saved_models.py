@@ -12,7 +12,7 @@ from flowwarden.models.trees import Forest
 from flowwarden.operators.detections import coverage
 from flowwarden.operators.features import Scaler
 from flowwarden.plans.inputs import read_clean, read_flows
-from flowwarden.runtime import output_folder
+from flowwarden.runtime import in_tasks_of, output_folder
 
 
 def _test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,8 @@ def _test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _to_explain(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Forest, Scaler]:
     detectors = Detectors.load(spark, data_dir)
-    return read_clean(spark, data_dir, TEST_DAYS), detectors.forest, detectors.scaler
+    flows = in_tasks_of(read_clean(spark, data_dir, TEST_DAYS), shapley.FLOWS_PER_TASK)
+    return flows, detectors.forest, detectors.scaler
 
 
 def score_all_flows(spark: SparkSession, data_dir: str) -> DataFrame:

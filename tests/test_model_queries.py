@@ -3,8 +3,10 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from flowwarden.config import TEST_DAYS, TRAIN_DAYS
+from flowwarden.models import shapley
 from flowwarden.runtime import materialize_counted
 from flowwarden.schema import FEATURES
 from tests.support import QUERIES, clean_with_pandas, pairwise_auc
@@ -137,6 +139,12 @@ def test_contributions_add_up_to_the_probability(attributed, parts):
     np.testing.assert_allclose(attributed.base_value + parts.sum(axis=1), attributed.attack_prob, atol=1e-12)
 
 
+def test_no_task_explains_more_than_its_share_of_flows(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(shapley, "FLOWS_PER_TASK", 8, raising=False)
+    reasons = QUERIES["shap_benign_explanations"](spark, tiny_dir).withColumn("task", F.spark_partition_id())
+    assert reasons.toPandas().groupby("task").flow_id.nunique().max() <= 2 * 8
+
+
 def test_explanations_list_the_strongest_contributions(run, tiny_dir, attributed, parts):
     flagged = attributed.attack_prob >= 0.5
     passed = ~flagged & (clean_with_pandas(tiny_dir, TEST_DAYS).label == "BENIGN")
