@@ -36,13 +36,14 @@ def ingest_to_evaluation(
     write_report(curated.summary(), f"{run}/ingestion")
 
     flows = curated.read()
-    prepared = prepare(flows, f"{run}/prepared", settings)
+    # Rounded to a float, a value that lies on a tree's cut could end up on the other side of it.
+    prepared = prepare(flows, f"{run}/prepared", settings, precision="double")
     scaler, _ = load_catalog(spark, f"{run}/prepared")
     Detectors.fit(working_set(flows, settings.train_days), settings, scaler=scaler).save(f"{run}/models")
 
     test = prepared.where("split_name = 'test'").select(
         (F.col("class_code") == class_code(F.lit(True))).alias("is_attack"),
-        F.col("scaled").cast("array<double>").alias("features"),
+        F.col("scaled").alias("features"),
     )
     n_train = F.lit(prepared.where("split_name = 'train'").count()).cast("bigint")
     return evaluate_scaled(Detectors.load(spark, f"{run}/models"), test, run).select(
