@@ -48,6 +48,17 @@ def forest(train):
     return fit_forest(to_examples(train), SPEC, partitioning=SMALL_CELLS)
 
 
+@pytest.fixture(scope="module")
+def wide(spark):
+    """Flows with 78 features that do not compress."""
+    rows = np.random.default_rng(0).random((3000, 78))
+    return vectors(spark, rows, rows.sum(axis=1) > 39)
+
+
+def shuffled_since(spark, before) -> int:
+    return sum(size for path, size in shuffle_files(spark).items() if path not in before)
+
+
 def accuracy(forest, flows) -> float:
     right = (F.col("attack_prob") >= 0.5) == F.col("is_attack")
     return with_attack_prob(flows, forest).agg(F.avg(right.cast("int"))).first()[0]
@@ -218,6 +229,13 @@ def test_scores_equal_a_plain_walk(forest, unseen, nodes_per_shard):
         assert row.attack_prob == pytest.approx(walked)
 
 
+def test_scoring_by_shards_does_not_shuffle_the_features(spark, forest, wide, many_partitions):
+    before = shuffle_files(spark)
+    scores = with_attack_prob(wide, Forest(forest.trees, 4000)).select("flow_id", "attack_prob")
+    assert len(scores.collect()) == 3000
+    assert shuffled_since(spark, before) < 3000 * 78 * 8 / 4
+
+
 def test_importance_finds_the_rule(forest):
     ranking = impurity_importance(forest, tuple("abcdef")).orderBy("rank_no").collect()
     assert [row.feature for row in ranking[:2]] == ["a", "b"]
