@@ -5,6 +5,7 @@ import math
 import re
 import tracemalloc
 from dataclasses import replace
+from functools import partial
 from itertools import permutations
 
 import numpy as np
@@ -20,6 +21,7 @@ from flowwarden.models.forest import ForestSpec, LabelForest, Partitioning, fit_
 from flowwarden.models.growth import Grower, Members, bootstrap
 from flowwarden.models.trees import Forest, Trees, impurity_importance, pack_nodes
 from flowwarden.operators.features import Scaler
+from flowwarden.runtime import concurrently
 from tests.support import executed_plans, pairwise_auc, shuffle_files, vectors
 
 SPEC = ForestSpec(n_trees=24, max_depth=12)
@@ -152,6 +154,19 @@ def test_more_rows_in_cells_get_more_tasks(spark, train):
     assert int(width) == pytest.approx(2 * 4000 / 500, abs=1)
 
 
+def test_fits_on_other_features_share_one_stored_copy_of_the_rows(spark, train):
+    examples, spec = to_examples(train), ForestSpec(n_trees=2, max_depth=1, max_features="all", balanced=False)
+
+    def root(chosen):
+        return min(fit_forest(chosen, spec, partitioning=SMALL_CELLS).trees.collect()).nodes[0]
+
+    with executed_plans(spark) as plans:
+        roots = concurrently(spark, *(partial(root, examples.using([feature])) for feature in (0, 1)))
+    assert [node.feature_pos for node in roots] == [0, 1]
+    assert sum("hashpartitioning(ticket" in plan for plan in plans) == 1
+    assert root(examples.where("ticket % 2 = 0")).cover == pytest.approx(2000, rel=0.1)
+
+
 def test_the_settings_reach_the_root_of_large_trees(spark):
     """Feature 0 marks some of the rare attacks and nothing else; feature 1 marks all, and others."""
     rng = np.random.default_rng(0)
