@@ -167,6 +167,16 @@ def test_fits_on_other_features_share_one_stored_copy_of_the_rows(spark, train):
     assert root(examples.where("ticket % 2 = 0")).cover == pytest.approx(2000, rel=0.1)
 
 
+@pytest.mark.parametrize("cell_rows", [2999, 3000], ids=["large trees", "small trees"])
+def test_binning_and_assembly_free_their_shuffles(spark, wide, cell_rows):
+    before = shuffle_files(spark)
+    examples = to_examples(wide.withColumn("features", F.expr("transform(features, value -> round(value * 9))")))
+    after_binning, before = shuffled_since(spark, before), shuffle_files(spark)
+    fit_forest(examples, ForestSpec(n_trees=12), partitioning=Partitioning(cell_rows, trunk_rows=cell_rows))
+    assert after_binning < 3000 * 78 * 0.8
+    assert shuffled_since(spark, before) < 10_000
+
+
 def test_the_settings_reach_the_root_of_large_trees(spark):
     """Feature 0 marks some of the rare attacks and nothing else; feature 1 marks all, and others."""
     rng = np.random.default_rng(0)
