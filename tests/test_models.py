@@ -14,6 +14,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from flowwarden import runtime
 from flowwarden.errors import EmptyInputError
 from flowwarden.models import isolation, shapley, tuning
 from flowwarden.models.binning import to_examples
@@ -61,6 +62,25 @@ def shuffled_since(spark, before) -> int:
     return sum(size for path, size in shuffle_files(spark).items() if path not in before)
 
 
+@pytest.fixture
+def shuffle_peaks(spark, monkeypatch):
+    """How many bytes of new shuffle files lie on disk each time just before some are freed."""
+    before, peaks, materialize = shuffle_files(spark), [], runtime.materialize
+
+    def measured(frame):
+        stored = materialize(frame)
+        peaks.append(shuffled_since(spark, before))
+        return stored
+
+    monkeypatch.setattr(runtime, "materialize", measured)
+    return peaks
+
+
+@pytest.fixture(scope="module")
+def wide_examples(wide):
+    return to_examples(wide)
+
+
 def accuracy(forest, flows) -> float:
     right = (F.col("attack_prob") >= 0.5) == F.col("is_attack")
     return with_attack_prob(flows, forest).agg(F.avg(right.cast("int"))).first()[0]
@@ -177,6 +197,14 @@ def test_binning_and_assembly_free_their_shuffles(spark, wide, cell_rows):
     assert shuffled_since(spark, before) < 10_000
 
 
+def test_cells_near_the_depth_limit_get_only_the_features_they_can_try(wide_examples, shuffle_peaks):
+    spec, layout = ForestSpec(n_trees=40, max_depth=3), Partitioning(2999, trunk_rows=2999, shuffle_copies=99)
+    divided = fit_forest(wide_examples, spec, partitioning=layout)
+    drawn_bins = spec.n_trees * 3000 * (1 - 1 / math.e) * 78
+    assert max(shuffle_peaks) < 0.6 * drawn_bins
+    assert sorted(divided.trees.collect()) == sorted(fit_forest(wide_examples, spec).trees.collect())
+
+
 def test_the_settings_reach_the_root_of_large_trees(spark):
     """Feature 0 marks some of the rare attacks and nothing else; feature 1 marks all, and others."""
     rng = np.random.default_rng(0)
