@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from flowwarden import runtime
 from flowwarden.errors import EmptyInputError
+from flowwarden.models import forest as forests
 from flowwarden.models import isolation, shapley, tuning
 from flowwarden.models.binning import to_examples
 from flowwarden.models.forest import ForestSpec, LabelForest, Partitioning, fit_forest, with_attack_prob
@@ -205,6 +206,20 @@ def test_cells_near_the_depth_limit_get_only_the_features_they_can_try(wide_exam
     assert sorted(divided.trees.collect()) == sorted(fit_forest(wide_examples, spec).trees.collect())
 
 
+def test_a_bootstrap_is_drawn_once_for_all_levels_and_settings(spark, train, monkeypatch):
+    examples, n_drawn = to_examples(train), spark.sparkContext.accumulator(0)
+    specs = ForestSpec(3, max_depth=3), ForestSpec(2, max_depth=4, max_features="all"), ForestSpec(1, 2, seed=1)
+    expected = sorted(fit_forest(examples, *specs).trees.collect())
+
+    def counted(seeds, tickets, copies):
+        n_drawn.add(len(seeds) * len(tickets))
+        return bootstrap(seeds, tickets, copies)
+
+    monkeypatch.setattr(forests, "bootstrap", counted)
+    assert sorted(fit_forest(examples, *specs, partitioning=SMALL_CELLS).trees.collect()) == expected
+    assert n_drawn.value == (3 + 1) * 4000
+
+
 def test_the_settings_reach_the_root_of_large_trees(spark):
     """Feature 0 marks some of the rare attacks and nothing else; feature 1 marks all, and others."""
     rng = np.random.default_rng(0)
