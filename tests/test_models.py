@@ -220,6 +220,18 @@ def test_a_bootstrap_is_drawn_once_for_all_levels_and_settings(spark, train, mon
     assert n_drawn.value == (3 + 1) * 4000
 
 
+@pytest.fixture(scope="module")
+def wide_folds(wide):
+    return tuning.Folds(wide, 3)
+
+
+def test_folds_share_the_shuffle_space_of_one_forest(wide_folds, shuffle_peaks):
+    layout = Partitioning(1999, trunk_rows=1999, shuffle_copies=24)
+    (folds,) = wide_folds.validate([ForestSpec(n_trees=24, max_depth=7)], layout)
+    assert sum(fold.n_rows for fold in folds) == 3000
+    assert max(shuffle_peaks) < layout.shuffle_copies * 2000 * 78
+
+
 def test_the_settings_reach_the_root_of_large_trees(spark):
     """Feature 0 marks some of the rare attacks and nothing else; feature 1 marks all, and others."""
     rng = np.random.default_rng(0)
