@@ -7,6 +7,8 @@ import tracemalloc
 from dataclasses import replace
 from functools import partial
 from itertools import permutations
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
@@ -232,6 +234,37 @@ def test_folds_share_the_shuffle_space_of_one_forest(wide_folds, shuffle_peaks):
     assert max(shuffle_peaks) < layout.shuffle_copies * 2000 * 78
 
 
+def test_the_levels_of_a_trunk_leave_nothing_on_disk(spark, wide_examples):
+    folder, layout = Path(urlsplit(runtime.shared_folder(spark)).path), Partitioning(2999, trunk_rows=1)
+
+    def n_checkpoints(max_depth: int) -> int:
+        earlier = set(folder.iterdir())
+        fit_forest(wide_examples, ForestSpec(n_trees=2, max_depth=max_depth), partitioning=layout)
+        return len(set(folder.iterdir()) - earlier)
+
+    # The first fit also stores the examples.
+    n_checkpoints(1)
+    before = shuffle_files(spark)
+    assert n_checkpoints(4) == n_checkpoints(1)
+    assert shuffled_since(spark, before) < 10_000
+
+
+def test_rows_reach_their_leaves_through_dense_and_sparse_masks():
+    rng = np.random.default_rng(0)
+    bins, is_drawn = rng.integers(128, size=(5, 4000), dtype=np.uint8), rng.random(4000) < 0.6
+    members = Members(np.zeros(4000, int), np.arange(4000), (rng.random(4000) < 0.05).astype(int), np.ones(4000))
+    trunk = Grower(np.arange(5), n_tried=2, max_depth=14).grow(bins, members, np.array([0]), root=1)
+    splits = {node.node: node for node in trunk.itertuples() if node.feature_pos >= 0}
+    targets, expected = trunk.node[trunk.feature_pos < 0].to_numpy()[::2], {}
+    for row in np.flatnonzero(is_drawn):
+        node = 1
+        while split := splits.get(node):
+            node = 2 * node + int(bins[split.feature_pos, row] > split.last_bin)
+        if node in targets:
+            expected.setdefault(node, []).append(row)
+    assert {node: rows.tolist() for node, rows in forests._descend(trunk, targets, bins, is_drawn).items()} == expected
+
+
 def test_the_settings_reach_the_root_of_large_trees(spark):
     """Feature 0 marks some of the rare attacks and nothing else; feature 1 marks all, and others."""
     rng = np.random.default_rng(0)
