@@ -71,6 +71,22 @@ def test_a_task_holds_no_vector_per_tied_pair():
     assert [[one["flow_id"] for one in row] for row in found["neighbours"].to_pylist()] == [[0, 1, 2]] * 200
 
 
+def test_a_task_does_not_hold_all_visits_to_patches_at_once():
+    """Among evenly spread points of many dimensions, hardly a patch can be ruled out."""
+    rng = np.random.default_rng(0)
+    queries, points = rng.random((30_000, 24)), rng.random((1000, 24))
+    visitors, residents = in_one_cell(queries, reach=np.inf), in_one_cell(points)
+    tracemalloc.start()
+    try:
+        found = best_residents(visitors, residents, 3, NEAREST, patch_rows=4)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 100e6
+    expected = np.argsort(distances(queries[::50], points), axis=1)[:, :3]
+    assert [[one["flow_id"] for one in row] for row in found["neighbours"][::50].to_pylist()] == expected.tolist()
+
+
 def test_a_query_is_not_sent_to_a_cell_behind_another():
     pivots = in_one_cell(np.array([[0.0, 2.0], [2.1, 0.0], [3.0, 0.0]]), radius=9.0)
     listed = to_cells_in_reach(in_one_cell(np.zeros((1, 2)), reach=1.0), pivots, NEAREST)
