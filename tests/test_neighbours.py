@@ -1,5 +1,6 @@
 """Neighbour joins and the balancing methods built on them, against brute force."""
 
+import re
 import tracemalloc
 
 import numpy as np
@@ -12,7 +13,7 @@ from flowwarden.operators import balancing
 from flowwarden.operators.cell_search import NEAREST, best_residents, to_cells_in_reach
 from flowwarden.operators.neighbours import Sizing, farthest, nearest, nearest_others
 from flowwarden.schema import FEATURES
-from tests.support import QUERIES, assert_rows, clean_with_pandas, distances, vectors
+from tests.support import QUERIES, assert_rows, clean_with_pandas, distances, plan_of, vectors
 
 SIZINGS = {
     "one cell": Sizing(),
@@ -87,6 +88,14 @@ def test_a_task_does_not_hold_all_visits_to_patches_at_once():
     assert [[one["flow_id"] for one in row] for row in found["neighbours"][::50].to_pylist()] == expected.tolist()
 
 
+@pytest.mark.parametrize("sizing", ["one cell", "cells of patches"])
+def test_the_last_search_hands_no_vectors_back(spark, capsys, sizing):
+    flows = vectors(spark, np.random.default_rng(0).random((400, 4)), [True] * 400)
+    plan = plan_of(nearest_others(flows, 5, SIZINGS[sizing]), capsys)
+    (returned,) = re.findall(r"InArrow\n(?:.+\n)+?Arguments: .*\[(.*neighbours.*)\]", plan)
+    assert "features" not in returned
+
+
 def test_a_query_is_not_sent_to_a_cell_behind_another():
     pivots = in_one_cell(np.array([[0.0, 2.0], [2.1, 0.0], [3.0, 0.0]]), radius=9.0)
     listed = to_cells_in_reach(in_one_cell(np.zeros((1, 2)), reach=1.0), pivots, NEAREST)
