@@ -2,18 +2,21 @@
 
 import re
 import tracemalloc
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from flowwarden import runtime
 from flowwarden.config import TEST_DAYS, TRAIN_DAYS
 from flowwarden.functions.vectors import to_lists
 from flowwarden.operators import balancing
 from flowwarden.operators.cell_search import NEAREST, best_residents, to_cells_in_reach
 from flowwarden.operators.neighbours import Sizing, farthest, nearest, nearest_others
 from flowwarden.schema import FEATURES
-from tests.support import QUERIES, assert_rows, clean_with_pandas, distances, plan_of, vectors
+from tests.support import QUERIES, assert_rows, clean_with_pandas, distances, plan_of, shuffle_files, vectors
 
 SIZINGS = {
     "one cell": Sizing(),
@@ -96,6 +99,27 @@ def test_the_last_search_hands_no_vectors_back(spark, capsys, sizing):
     assert "features" not in returned
 
 
+def test_only_frequent_vectors_are_shuffled_to_drop_their_copies(spark, monkeypatch):
+    points = np.random.default_rng(0).random((2000, 78))
+    points[::100] = 0.5
+    flows, before = vectors(spark, points, [True] * 2000), shuffle_files(spark)
+    monkeypatch.setattr("pyspark.RDD.cleanShuffleDependencies", lambda *_, **__: None)
+    found = nearest(flows.where("flow_id = 1900"), flows, 3)
+    assert sum(size for path, size in shuffle_files(spark).items() if path not in before) < points.nbytes / 10
+    assert [one.flow_id for one in found.first().neighbours] == [0, 100, 200]
+
+
+def test_a_vector_is_not_stored_once_per_visited_cell(spark):
+    rng, folder = np.random.default_rng(0), Path(urlsplit(runtime.shared_folder(spark)).path)
+    queries, points, earlier = rng.random((1000, 78)), rng.random((200, 78)), set(folder.iterdir())
+    sizing = Sizing(broadcast_rows=100, cell_rows=5, task_rows=2000)
+    found = nearest(vectors(spark, queries, [False] * 1000), vectors(spark, points, [True] * 200), 1, sizing)
+    stored = [spark.sparkContext._jsc.checkpointFile(str(path)).count() for path in set(folder.iterdir()) - earlier]
+    assert max(stored) == len(queries)
+    expected = distances(queries, points).argmin(axis=1).tolist()
+    assert_rows(found.selectExpr("flow_id", "neighbours[0].flow_id AS nearest"), list(enumerate(expected)))
+
+
 def test_a_query_is_not_sent_to_a_cell_behind_another():
     pivots = in_one_cell(np.array([[0.0, 2.0], [2.1, 0.0], [3.0, 0.0]]), radius=9.0)
     listed = to_cells_in_reach(in_one_cell(np.zeros((1, 2)), reach=1.0), pivots, NEAREST)
