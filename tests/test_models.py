@@ -11,6 +11,7 @@ from pathlib import Path
 from urllib.parse import urlsplit
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -26,7 +27,7 @@ from flowwarden.models.growth import Grower, Members, bootstrap
 from flowwarden.models.trees import Forest, Trees, impurity_importance, pack_nodes
 from flowwarden.operators.features import Scaler
 from flowwarden.runtime import concurrently
-from tests.support import executed_plans, pairwise_auc, shuffle_files, vectors
+from tests.support import configured, executed_plans, pairwise_auc, shuffle_files, vectors
 
 SPEC = ForestSpec(n_trees=24, max_depth=12)
 SMALL_CELLS = Partitioning(cell_rows=600)
@@ -370,6 +371,44 @@ def test_contributions_equal_the_shapley_definition(spark, train):
         assert row.contributions[3] == 0
 
 
+def pass_sizes(spark, monkeypatch, n_flows: int, batch_rows: int) -> list:
+    """With how many flows each flow of one task is explained together; every tenth has no features."""
+    monkeypatch.setattr(shapley, "_attribute", lambda _, rows: np.insert(rows, 1, len(rows), axis=1))
+    leaf = pack_nodes(np.array([-1]), np.zeros(1), np.ones(1), np.zeros(1))
+    forest = Forest(spark.createDataFrame(pa.table({"tree_id": [0], "nodes": leaf})))
+    flows = spark.range(0, n_flows, 1, 1).selectExpr("id", "if(id % 10 = 0, NULL, array(double(id))) AS features")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        explained = shapley.with_contributions(flows, forest, None).collect()
+    assert [row.attack_prob for row in explained] == [at if at % 10 else None for at in range(n_flows)]
+    return [row.base_value for row in explained if row.features]
+
+
+def test_flows_of_many_batches_are_explained_in_one_pass(spark, monkeypatch):
+    assert pass_sizes(spark, monkeypatch, n_flows=500, batch_rows=30) == [450] * 450
+
+
+def test_grouping_flows_changes_no_contribution(forest):
+    table = forest.trees.where("tree_id < 3").toArrow()
+    trees, rows = Trees.of(table["tree_id"].to_numpy(), table["nodes"].combine_chunks()), noisy_rule(3000, 3)[0]
+    together = shapley._attribute(trees, rows)
+    alone = np.vstack([shapley._attribute(trees, row[None]) for row in rows[::300]])
+    np.testing.assert_allclose(together[::300], alone, rtol=0, atol=1e-13)
+    np.testing.assert_allclose(together[:, 1:].sum(axis=1), together[:, 0], rtol=0, atol=1e-12)
+
+
+@pytest.mark.parametrize("n_splits", [8, 33, 64, 78])
+def test_paths_over_any_number_of_features_are_explained(n_splits):
+    """The tree is 1 if all features are positive, as nine in ten values of each are."""
+    features = np.array([0, *(part for at in range(1, n_splits) for part in (-1, at)), -1, -1])
+    covers = np.array([1, *(0.9**at * share for at in range(n_splits) for share in (0.1, 0.9))])
+    nodes = pack_nodes(features, np.zeros(len(covers)), covers, np.eye(len(covers))[-1])
+    rows = np.vstack([np.ones(n_splits), *[1 - 2 * np.eye(n_splits)] * 300])
+    parts = shapley._attribute(Trees.of(np.array([0]), nodes), rows)
+    np.testing.assert_allclose(parts[0, 2:], (1 - 0.9**n_splits) / n_splits, rtol=0, atol=1e-12)
+    np.testing.assert_allclose(parts[1:, 2:].diagonal(), parts[1, 2], rtol=0, atol=1e-12)
+    np.testing.assert_allclose(parts[:, 1:].sum(axis=1), parts[:, 0], rtol=0, atol=1e-12)
+
+
 def test_explaining_keeps_nothing_of_earlier_batches():
     nodes = pack_nodes(np.array([0, -1, -1]), np.zeros(3), np.array([2.0, 1.0, 1.0]), np.array([0.5, 0.0, 1.0]))
     trees, rows = Trees.of(np.array([0]), nodes), np.random.default_rng(0).normal(size=(5000, 78))
