@@ -308,6 +308,35 @@ def test_hundreds_of_labels_are_learned(spark):
     assert forest.predict(flows).where("predicted_label = label").count() == 3000
 
 
+def test_numbering_the_labels_does_not_shuffle_the_features(spark, wide, many_partitions):
+    flows = wide.withColumn("label", F.expr("concat('type ', flow_id % 3)"))
+    with executed_plans(spark) as plans:
+        LabelForest.fit(flows, ForestSpec(n_trees=2, max_depth=2))
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(plans))
+    assert shuffled and not any("features#" in columns for columns in shuffled)
+
+
+def test_short_ballots_of_divided_trees_give_the_majority(train, unseen, monkeypatch):
+    flows = train.withColumn("class_no", F.expr("if(features[0] > 1, 15, flow_id % 16)"))
+    labels = flows.selectExpr("string(class_no) AS label", "class_no").distinct()
+    examples, spec = to_examples(flows, class_no=F.col("class_no")), ForestSpec(24, max_depth=6, balanced=False)
+    pieces = Forest(fit_forest(examples, spec, votes=True, partitioning=Partitioning(3000, row_nodes=20)).trees, 1500)
+    table, rows = pieces.trees.toArrow(), noisy_rule(1500, 1)[0]
+    assert len(table) > pieces.n_trees and len(pieces.shards) > 1
+    trees = Trees.of(table["tree_id"].to_numpy(), table["nodes"].combine_chunks())
+    votes = (trees.value.take(trees.leaves(rows)) @ np.eye(24)[trees.ids]).astype(int)
+    lengths, with_tree_means = [], forests.with_tree_means
+
+    def measured(flows, named, ballots):
+        lengths.append(ballots(trees, rows).shape[1])
+        return with_tree_means(flows, named, ballots)
+
+    monkeypatch.setattr(forests, "with_tree_means", measured)
+    predicted = LabelForest(labels, pieces).predict(unseen).orderBy("flow_id").collect()
+    assert [int(row.predicted_label) for row in predicted] == [np.bincount(own).argmax() for own in votes]
+    assert lengths == [3]
+
+
 def test_size_limits_hold_and_every_row_counts(spark):
     rows, attacks = noisy_rule(3000, 2)
     rows[::3] = 7.0
