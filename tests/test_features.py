@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flowwarden.config import TRAIN_DAYS
 from flowwarden.operators import features, profile, selection
@@ -90,3 +91,12 @@ def test_day_filter_and_column_pruning_reach_the_scan(spark, data_dir, capsys):
     plan = plan_of(QUERIES["class_balance_and_weights"](spark, data_dir), capsys)
     assert "In(capture_day" in plan
     assert "source_file" not in plan
+
+
+def test_one_split_of_many_flows_is_stored_in_bounded_partitions(spark, monkeypatch):
+    monkeypatch.setattr("flowwarden.operators.cleaning.FLOWS_PER_PARTITION", 50, raising=False)
+    n_flows = 3 * 50 * spark.sparkContext.defaultParallelism
+    flows = table(spark, "flows", map(flow, range(n_flows))).coalesce(1)
+    sizes = working_set(flows).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.sum() == n_flows
+    assert sizes.max() < 2 * 50

@@ -379,6 +379,15 @@ def test_scoring_by_shards_does_not_shuffle_the_features(spark, forest, wide, ma
     assert shuffled_since(spark, before) < 3000 * 78 * 8 / 4
 
 
+@pytest.mark.parametrize("nodes_per_shard", [4000, 2000])
+def test_more_shards_get_more_tasks_to_add_up_their_sums(forest, unseen, monkeypatch, many_partitions, nodes_per_shard):
+    monkeypatch.setattr("flowwarden.models.trees.SUMS_PER_TASK", 200, raising=False)
+    sharded = Forest(forest.trees, nodes_per_shard)
+    tasks = with_attack_prob(unseen, sharded).select("attack_prob", F.spark_partition_id().alias("task")).toPandas()
+    assert len(tasks) == 1500
+    assert tasks.task.nunique() == math.ceil(1500 * len(sharded.shards) / 200)
+
+
 def test_importance_finds_the_rule(forest):
     ranking = impurity_importance(forest, tuple("abcdef")).orderBy("rank_no").collect()
     assert [row.feature for row in ranking[:2]] == ["a", "b"]
