@@ -425,6 +425,30 @@ def test_flows_of_many_batches_are_explained_in_one_pass(spark, monkeypatch):
     assert pass_sizes(spark, monkeypatch, n_flows=500, batch_rows=30) == [450] * 450
 
 
+@pytest.mark.parametrize("batch_rows", [30, 100, 1000])
+def test_a_pass_is_bounded_whatever_the_size_of_tasks_and_batches(spark, monkeypatch, batch_rows):
+    monkeypatch.setattr(shapley, "FLOWS_PER_PASS", 100, raising=False)
+    assert pass_sizes(spark, monkeypatch, 450, batch_rows) == [90] * 360 + [45] * 45
+
+
+def test_a_small_forest_is_explained_in_small_passes(spark, monkeypatch):
+    assert max(pass_sizes(spark, monkeypatch, n_flows=25_000, batch_rows=25_000)) == 9000
+
+
+def test_explaining_holds_no_matrix_of_flows_by_trees():
+    nodes = pack_nodes(np.array([0, -1, -1]), np.zeros(3), np.array([2.0, 1.0, 1.0]), np.array([0.5, 0.0, 1.0]))
+    trees = Trees.of(np.arange(200), pa.concat_arrays([nodes] * 200))
+    rows = np.random.default_rng(0).normal(size=(10_000, 78))
+    tracemalloc.start()
+    try:
+        parts = shapley._attribute(trees, rows)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(parts[:, 0], 200 * (rows[:, 0] > 0))
+    assert peak < 3 * rows.nbytes
+
+
 def test_grouping_flows_changes_no_contribution(forest):
     table = forest.trees.where("tree_id < 3").toArrow()
     trees, rows = Trees.of(table["tree_id"].to_numpy(), table["nodes"].combine_chunks()), noisy_rule(3000, 3)[0]
